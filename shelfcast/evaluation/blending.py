@@ -90,11 +90,8 @@ def _tangent_planes(errors: DataFrame, trials: np.ndarray) -> np.ndarray:
     """Per trial ``w``, the vector ``g`` with ``g @ w`` equal to its MAE and ``g @ v`` at most that of ``v``."""
     own = [F.col("errors")[place] for place in range(trials.shape[1])]
     side = F.signum(sum(error * F.col("weights")[place] for place, error in enumerate(own)))
-    planes = (
-        errors.select("errors", F.posexplode(constant_array(trials.tolist(), "array<double>")).alias("trial", "weights"))
-        .groupBy("trial")
-        .agg(*(F.avg(side * error) for error in own))
-    )
+    each_trial = F.posexplode(constant_array(trials.tolist(), "array<double>")).alias("trial", "weights")
+    planes = errors.select("errors", each_trial).groupBy("trial").agg(*(F.avg(side * error) for error in own))
     return np.array([plane for _, *plane in sorted(planes.collect())])
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.timeline import HORIZON
+from shelfcast.functions.arrays import constant_array
+from shelfcast.operators.timeline import HORIZON, distinct_dates
 
 FOLD_COUNT = 3
 MIN_TRAIN_DAYS = 365
@@ -35,10 +36,13 @@ class Fold(NamedTuple):
         """Whether a row's date lies in the test period."""
         return (F.col("date") > self.cutoff) & (F.col("date") <= self.test_end)
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Training rows with known sales, and all test rows with their ``step``."""
-        targets = rows.where(self.is_test()).withColumn("step", F.datediff("date", F.lit(self.cutoff)))
-        return rows.where(self.is_train()).dropna(subset="sales"), targets
+    def train(self, rows: DataFrame) -> DataFrame:
+        """The rows to learn from: those with known sales through the cutoff."""
+        return rows.where(self.is_train()).dropna(subset="sales")
+
+    def targets(self, rows: DataFrame) -> DataFrame:
+        """All rows of the test period, with their ``step``."""
+        return rows.where(self.is_test()).withColumn("step", F.datediff("date", F.lit(self.cutoff)))
 
 
 def spread_folds(
@@ -55,61 +59,71 @@ def spread_folds(
     testable = dates[: max(0, len(dates) - horizon)]
     spacing = max(1, len(testable) // count)
     cutoffs = testable[min_train_days - 1 + spacing :: spacing][:count]
-    return _required([Fold(k, cutoff, horizon) for k, cutoff in enumerate(cutoffs, start=1)], dates, min_train_days)
+    return [Fold(number, cutoff, horizon) for number, cutoff in enumerate(cutoffs, start=1)]
 
 
 def tail_folds(
     dates: Sequence[datetime.date], count: int = FOLD_COUNT, horizon: int = HORIZON, min_train_days: int = 0
 ) -> list[Fold]:
     """Back-to-back folds that end on the last of the ascending distinct ``dates``."""
-    folds = [
-        Fold(k, last - datetime.timedelta((count - k + 1) * horizon), horizon)
+    folds = (
+        Fold(number, last - datetime.timedelta((count - number + 1) * horizon), horizon)
         for last in dates[-1:]
-        for k in range(1, count + 1)
-    ]
-    return _required([f for f in folds if bisect_right(dates, f.cutoff) >= min_train_days], dates, min_train_days)
+        for number in range(1, count + 1)
+    )
+    return [fold for fold in folds if bisect_right(dates, fold.cutoff) >= min_train_days]
 
 
 FOLD_SCHEMES = {"spread": spread_folds, "tail": tail_folds}
 
 
-def _required(folds: list[Fold], dates: Sequence[datetime.date], min_train_days: int) -> list[Fold]:
+def require_folds(folds: Sequence[Fold]) -> Sequence[Fold]:
+    """The folds, unless there are none."""
     if not folds:
-        raise ValueError(
-            f"No backtest fold fits into {len(dates)} dates when {min_train_days} are reserved for training."
-        )
+        raise ValueError("No backtest fold exists: the history is too short for its training period and horizon.")
     return folds
 
 
+def final_fold(rows: DataFrame, horizon: int = HORIZON) -> Fold:
+    """The fold that holds out the rows' last ``horizon`` days."""
+    return require_folds(tail_folds(distinct_dates(rows), 1, horizon))[0]
+
+
+def _tags(folds: Sequence[Fold]) -> Column:
+    tags = [{"fold": fold.number, "cutoff": fold.cutoff.isoformat()} for fold in folds]
+    return F.inline(constant_array(tags, "struct<fold: int, cutoff: date>"))
+
+
 def with_folds(rows: DataFrame, folds: Sequence[Fold], belongs: Callable[[Fold], Column]) -> DataFrame:
     """Repeat each row for every fold it belongs to, adding ``fold`` and ``cutoff``.
 
     Folds are constants in the plan, so this needs no join and prunes the scan by date.
     """
-    tags = (F.struct(F.lit(fold.number).alias("fold"), F.lit(fold.cutoff).alias("cutoff")) for fold in folds)
     in_any, in_own = F.lit(False), F.lit(False)
     for fold in folds:
         in_any |= belongs(fold)
         in_own |= (F.col("fold") == fold.number) & belongs(fold)
-    return rows.where(in_any).select("*", F.inline(F.array(*tags))).where(in_own)
+    return rows.where(in_any).select("*", _tags(folds)).where(in_own)
 
 
-def _series_sizes(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
-    is_train = F.col("date") <= F.col("cutoff")
+def fold_sizes(rows: DataFrame, schemes: Mapping[str, Sequence[Fold]]) -> DataFrame:
+    """Training rows, test rows and test series of each fold of each named scheme, in one pass."""
+    tags = [
+        {"scheme": name, "fold": fold.number, "cutoff": fold.cutoff.isoformat(), "test_end": fold.test_end.isoformat()}
+        for name, folds in schemes.items()
+        for fold in folds
+    ]
+    each_fold = F.inline(constant_array(tags, "struct<scheme: string, fold: int, cutoff: date, test_end: date>"))
+    keys, is_train = ["scheme", "fold", "cutoff", "test_end"], F.col("date") <= F.col("cutoff")
     return (
-        with_folds(rows, folds, lambda fold: F.col("date") <= fold.test_end)
-        .groupBy("fold", "cutoff", "id")
-        .agg(F.count_if(is_train).alias("train_rows"), F.count_if(~is_train).alias("test_rows"))
-    )
-
-
-def fold_sizes(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
-    """Training rows, test rows and test series of each fold."""
-    return _series_sizes(rows, folds).groupBy("fold", "cutoff").agg(
-        F.date_add("cutoff", folds[0].horizon).alias("test_end"),
-        F.sum("train_rows").alias("train_rows"),
-        F.sum("test_rows").alias("test_rows"),
-        F.count_if(F.col("test_rows") > 0).alias("test_series"),
+        rows.select("*", each_fold)
+        .where(F.col("date") <= F.col("test_end"))
+        .groupBy(*keys)
+        .agg(
+            F.count_if(is_train).alias("train_rows"),
+            F.count_if(~is_train).alias("test_rows"),
+            F.count_distinct(F.when(~is_train, F.col("id"))).alias("test_series"),
+        )
     )
 
 
@@ -119,9 +133,10 @@ def lag_leakage(rows: DataFrame, folds: Sequence[Fold], lags: Sequence[int]) ->
     Those are all but a series' first ``lag`` test rows, so counting rows is enough.
     """
     sizes = with_folds(rows, folds, Fold.is_test).groupBy("fold", "cutoff", "id").count().drop("id")
-    no_rows = [F.struct(F.lit(fold.number), F.lit(fold.cutoff), F.lit(0)) for fold in folds]
+    # A count of 0 for every fold keeps those without test rows in the report.
+    no_rows = rows.sparkSession.range(1, numPartitions=1).select(_tags(folds), F.lit(0))
     return (
-        sizes.union(rows.sparkSession.range(1).select(F.inline(F.array(*no_rows))))
+        sizes.union(no_rows)
         .withColumn("lag_rows", F.explode(F.lit(list(lags))))
         .groupBy("fold", "lag_rows", "cutoff")
         .agg(

@@ -53,6 +53,16 @@ def benefit_flag(available: Collection[str]) -> Column:
     return F.coalesce(*flags, F.lit(0))
 
 
+def day_block() -> Column:
+    """The run of 64 days that ``date`` lies in. With ``day_bit``, a set of days takes a bit per day."""
+    return F.shiftright(F.unix_date("date"), 6)
+
+
+def day_bit() -> Column:
+    """The bit that stands for ``date`` within its ``day_block``."""
+    return F.expr("shiftleft(1L, unix_date(date) & 63)")
+
+
 def price_week(date: Column | str = "date") -> Column:
     """The key that prices are stored under: calendar year times 100 plus ISO week."""
     return F.year(date) * 100 + F.weekofyear(date)

@@ -17,11 +17,13 @@ from pyspark.sql.types import NumericType
 from shelfcast.functions.dates import BENEFIT_FLAGS
 from shelfcast.functions.numeric import as_demand
 from shelfcast.models.base import Forecaster
-from shelfcast.operators.encoding import TARGET_ENCODED, LabelEncoder, TargetEncoder
-from shelfcast.session import cached
+from shelfcast.operators.encoding import TARGET_ENCODED, LabelEncoder, TargetEncoder, sales_subtotals
+from shelfcast.operators.rolling import drop_warm_up
 from shelfcast.sources import files
+from shelfcast.sources.csv_files import quoted
 from shelfcast.sources.published import Output, Version
 from shelfcast.sources.schemas import HIERARCHY
+from shelfcast.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +31,10 @@ log = logging.getLogger(__name__)
 NOT_INPUTS = frozenset({"sales", "step", "fold", "wm_yr_wk", "price_lag1", *BENEFIT_FLAGS.values()})
 # Stands for a missing input. It lies below all real values, so a tree can split it off.
 MISSING = -1e12
+# Swings in demand grow somewhat more slowly than demand itself (Taylor's law).
+SWING_POWER = 0.85
 
-_FEWEST_TASK_ROWS = 20_000
+_FEWEST_TASK_ROWS = 30_000
 _MOST_TASK_ROWS = 2_000_000
 
 
@@ -38,37 +42,53 @@ _MOST_TASK_ROWS = 2_000_000
 class ModelInputs:
     """Turns feature rows into what the trees read, the same way in training and in scoring."""
 
-    names: Sequence[str]
+    features: Sequence[str]
     labels: LabelEncoder | None
     means: TargetEncoder | None
 
     @classmethod
     def fit(cls, train: DataFrame, target_encoding: bool) -> ModelInputs:
-        """Take every numeric feature column, and learn codes for the hierarchy columns present."""
+        """Take every numeric feature column, and learn encodings of the hierarchy columns present."""
+        numeric = (field.name for field in train.schema if isinstance(field.dataType, NumericType))
         hierarchy = [name for name in HIERARCHY if name in train.columns]
         unencoded = [name for name in TARGET_ENCODED if name in hierarchy and f"te_{name}" not in train.columns]
-        labels = LabelEncoder.fit(train, hierarchy) if hierarchy else None
-        means = TargetEncoder.fit(train, unencoded) if target_encoding and unencoded else None
-        fields = cls((), labels, means)._encode(train).schema
-        numeric = (field.name for field in fields if isinstance(field.dataType, NumericType))
-        return cls([name for name in numeric if name.lower() not in NOT_INPUTS], labels, means)
-
-    def _encode(self, rows: DataFrame) -> DataFrame:
-        for encoder in filter(None, (self.labels, self.means)):
-            rows = encoder.transform(rows)
-        return rows
+        subtotals = checkpoint(sales_subtotals(train, hierarchy))
+        return cls(
+            [name for name in numeric if name.lower() not in NOT_INPUTS],
+            LabelEncoder.fit(subtotals, hierarchy) if hierarchy else None,
+            TargetEncoder.from_subtotals(subtotals, unencoded) if target_encoding and unencoded else None,
+        )
+
+    @property
+    def encoders(self) -> dict[str, LabelEncoder | TargetEncoder]:
+        return {name: encoder for name, encoder in (("labels", self.labels), ("means", self.means)) if encoder}
 
-    def _level(self) -> Column:
-        """The row's usual daily sales plus 1, judged by its own inputs."""
-        rolling = [F.col(name) for name in self.names if name.startswith("rolling_mean_")]
-        guesses = [sum(rolling) / len(rolling), *rolling] if rolling else []
-        guesses += [name for name in ("te_item_id", "te_cat_id", "te_store_id") if name in self.names]
-        return as_demand(*guesses, F.lit(0.0)) + 1
+    @property
+    def names(self) -> list[str]:
+        """All inputs in the order the trees know them: the features, then the encodings."""
+        return [*self.features, *(name for encoder in self.encoders.values() for name in encoder.outputs)]
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """Add ``_inputs`` and ``_level``, in single precision so that summation order leaves no trace."""
-        inputs = (F.coalesce(F.col(name).cast("float"), F.lit(MISSING).cast("float")) for name in self.names)
-        return self._encode(rows).withColumns({"_inputs": F.array(*inputs), "_level": self._level().cast("float")})
+        """Add the vector ``_inputs``, and ``_unit``: the size of the row's swings, judged by its usual sales."""
+        rolling = [F.col(name) for name in self.features if name.startswith("rolling_mean_")]
+        recent = F.coalesce(sum(rolling) / len(rolling), *rolling) if rolling else F.lit(None)
+        of_peers = [name for name in ("te_item_id", "te_cat_id", "te_store_id") if name in self.names]
+        # Packed first, the features pass the encoders' joins as a single value.
+        rows = rows.withColumns({"_features": _packed(self.features), "_recent": recent})
+        for encoder in self.encoders.values():
+            rows = encoder.transform(rows)
+        return rows.withColumns(
+            {
+                "_inputs": array_to_vector(F.concat("_features", _packed(self.names[len(self.features) :]))),
+                "_unit": ((as_demand("_recent", *of_peers) + 1) ** SWING_POWER).cast("float"),
+            }
+        )
+
+
+def _packed(names: Sequence[str]) -> Column:
+    """Columns as one array, in single precision so that the order of summation leaves no trace in it."""
+    values = ", ".join(f"coalesce(float({quoted(name)}), float({MISSING}))" for name in names)
+    return F.expr(f"array({values})").cast("array<float>")
 
 
 @dataclass(frozen=True)
@@ -80,8 +100,8 @@ class BoostedModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to feature rows. Missing inputs and unseen items drop no row."""
-        scored = self.trees.transform(self.inputs.prepare(rows).withColumn("_inputs", array_to_vector("_inputs")))
-        return scored.select(*rows.columns, as_demand(F.col("_multiple") * F.col("_level")).alias("prediction"))
+        scored = self.trees.transform(self.inputs.prepare(rows))
+        return scored.select(*rows.columns, as_demand(F.col("_multiple") * F.col("_unit")).alias("prediction"))
 
     def importance(self, spark: SparkSession, top: int = 20) -> DataFrame:
         """The ``top`` inputs by total split gain, with each one's share among them."""
@@ -98,14 +118,13 @@ class BoostedModel:
 
     def save(self, spark: SparkSession, path: str) -> str:
         """Publish the model under ``path``; scoring picks it up only once all of it is written."""
-        encoders = {"labels": self.inputs.labels, "means": self.inputs.means}
-        encoders = {name: encoder for name, encoder in encoders.items() if encoder}
 
         def write(version: Version) -> None:
             self.trees.save(f"{version.path}/trees")
-            for name, encoder in encoders.items():
+            layout = {"inputs": self.inputs.names, "features": self.inputs.features}
+            for name, encoder in self.inputs.encoders.items():
                 encoder.table.write.parquet(f"{version.path}/{name}")
-            layout = {"inputs": self.inputs.names, **{name: encoder.columns for name, encoder in encoders.items()}}
+                layout[name] = encoder.columns
             files.write_text(spark, f"{version.path}/inputs.json", json.dumps(layout, indent=2))
 
         return Output(spark, path).publish(write)
@@ -122,7 +141,7 @@ class BoostedModel:
             encoder(spark.read.parquet(f"{folder}/{name}"), layout[name]) if name in layout else None
             for name, encoder in (("labels", LabelEncoder), ("means", TargetEncoder))
         )
-        return cls(GBTRegressionModel.load(f"{folder}/trees"), ModelInputs(layout["inputs"], labels, means))
+        return cls(GBTRegressionModel.load(f"{folder}/trees"), ModelInputs(layout["features"], labels, means))
 
 
 @dataclass(frozen=True)
@@ -130,9 +149,9 @@ class GlobalBoosted(Forecaster):
     """Boosted trees with absolute-error loss, on the rows whose longest lag is known.
 
     Under this loss MLlib moves a forecast by at most the learning rate per tree, far too little
-    for a best seller and too much for a slow one. So the trees learn sales as a multiple of the
-    row's level, and the row is weighted by that level. The loss is still the absolute error in
-    units, and every series converges at the same pace.
+    for a best seller and too much for a slow one. So the trees learn sales in a unit the size of
+    the row's own swings, and the row is weighted by that unit. The loss is still the absolute
+    error in sales, and every series converges at the same pace.
     """
 
     trees: int = 500
@@ -148,33 +167,30 @@ class GlobalBoosted(Forecaster):
     needs_features = True
 
     def fit(self, train: DataFrame) -> BoostedModel:
-        """Train on feature rows, which are read three times and should be stored, not recomputed."""
+        """Train on feature rows; those with unknown sales are skipped."""
         train = train.dropna(subset="sales")
         inputs = ModelInputs.fit(train, self.target_encoding)
         lags = [int(name.removeprefix("lag_")) for name in train.columns if name.startswith("lag_")]
-        warm = train.dropna(subset=f"lag_{max(lags)}") if lags else train
-        count = warm.count()
-        if not count:
-            raise ValueError("No series has enough history to train the boosted model.")
-        log.info("Training %d trees on %d rows of %d inputs", self.trees, count, len(inputs.names))
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, math.ceil(count / _FEWEST_TASK_ROWS)), math.ceil(count / _MOST_TASK_ROWS))
-        # Row sampling goes by position. A fixed order makes it repeat, also in a recomputed task.
-        examples = (
-            inputs.prepare(warm)
-            .select(F.xxhash64("id", "date").alias("_order"), "_inputs", "_level", "sales")
+        count, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(cores, count // _FEWEST_TASK_ROWS), count // _MOST_TASK_ROWS, 1)
+        # Row sampling goes by position, so a fixed order makes training repeatable. The checkpoint
+        # spares MLlib's hundreds of passes the feature plan, also after an executor is lost.
+        examples = checkpoint(
+            inputs.prepare(drop_warm_up(train, lags) if lags else train)
+            .select(F.xxhash64("id", "date").alias("_order"), "_inputs", "_unit", "sales")
             .repartition(tasks, "_order")
             .sortWithinPartitions("_order")
-            .select("_inputs", "_level", (F.col("sales") / F.col("_level")).alias("label"))
+            .select("_inputs", "_unit", (F.col("sales") / F.col("_unit")).alias("label"))
         )
-        with cached(examples):
-            trees = self._estimator().fit(examples.withColumn("_inputs", array_to_vector("_inputs")))
-        return BoostedModel(trees, inputs)
+        if examples.isEmpty():
+            raise ValueError("No series has enough history to train the boosted model.")
+        log.info("Training %d trees on %d inputs in %d tasks", self.trees, len(inputs.names), tasks)
+        return BoostedModel(self._estimator().fit(examples), inputs)
 
     def _estimator(self) -> GBTRegressor:
         return GBTRegressor(
             featuresCol="_inputs",
-            weightCol="_level",
+            weightCol="_unit",
             predictionCol="_multiple",
             lossType="absolute",
             maxIter=self.trees,

@@ -64,15 +64,18 @@ class Ensemble(Forecaster):
         return any(member.needs_features for member in self.members.values())
 
     def forecast(self, train: DataFrame, targets: DataFrame) -> DataFrame:
-        return self._run(targets, lambda member: member.forecast(train, targets))
+        return self._run(targets, lambda member, wanted: member.forecast(train, wanted))
 
     def forecast_history(self, history: DataFrame, targets: DataFrame) -> DataFrame:
-        return self._run(targets, lambda member: member.forecast_history(history, targets))
+        return self._run(targets, lambda member, wanted: member.forecast_history(history, wanted))
+
+    def _run(self, targets: DataFrame, forecast: Callable[[Forecaster, DataFrame], DataFrame]) -> DataFrame:
+        targets = checkpoint(targets)
 
-    def _run(self, targets: DataFrame, forecast: Callable[[Forecaster], DataFrame]) -> DataFrame:
         def computed(name: str) -> DataFrame:
+            member = self.members[name]
+            rows = forecast(member, targets if member.needs_features else targets.select("id", "date", "step"))
             # Computed here, so that a failure surfaces for this member alone and not in the blend.
-            rows = forecast(self.members[name])
             return checkpoint(rows.select("id", "date", "prediction", F.lit(name).alias("model")))
 
         results = run_skipping_failures(targets.sparkSession, {name: partial(computed, name) for name in self.members})

@@ -26,7 +26,7 @@ SAME_WEEKDAY = (7, 14, 21, 28)
 LEVEL_FLOOR = 0.25
 # Per token: its steps per unit, and how many different tokens there are.
 TOKENS = {"level": (2, 24), "weekday": (4, 13), "next": (16, 128)}
-# A context seen this often weighs as much as what is known about its level in general.
+# A context seen this often weighs as much as what it would otherwise lean on.
 BACKOFF_COUNT = 5.0
 
 
@@ -66,19 +66,19 @@ class PretrainedSampler(SamplingForecaster):
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, paths: int = 20, seed: int = 42) -> PretrainedSampler:
-        """Load stored counts. Rare contexts lean on their level, and rare levels on the one below."""
+        """Load stored counts as probabilities.
+
+        A rare context leans on the same one a level lower, so series larger than any in the corpus
+        behave like its largest. With nothing seen at all, a day repeats its weekday's recent mean.
+        """
         counts = np.zeros([count for _, count in TOKENS.values()])
         for *tokens, count in StoredTable(spark, path).read().select(*TOKENS, "count").collect():
             counts[tuple(tokens)] = count
-
-        def smoothed(seen: np.ndarray, prior: np.ndarray) -> np.ndarray:
-            return (seen + BACKOFF_COUNT * prior) / (seen.sum(axis=-1, keepdims=True) + BACKOFF_COUNT)
-
-        of_level = np.arange(counts.shape[-1]) == _token("next", np.ones(1))
-        chances = []
+        weekday_means = np.arange(counts.shape[1]) / TOKENS["weekday"][0]
+        prior, chances = np.eye(counts.shape[2])[_token("next", weekday_means)], []
         for seen in counts:
-            of_level = smoothed(seen.sum(axis=0), of_level)
-            chances.append(smoothed(seen, of_level))
+            prior = (seen + BACKOFF_COUNT * prior) / (seen.sum(axis=1, keepdims=True) + BACKOFF_COUNT)
+            chances.append(prior)
         return cls(np.cumsum(chances, axis=-1), paths, seed)
 
     def draw(self, history: DataFrame, targets: DataFrame, by: Sequence[str]) -> DataFrame:

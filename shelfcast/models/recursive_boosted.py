@@ -89,6 +89,7 @@ class RecursiveBoosted(PerSeriesModel):
         left_count, left_sum = left = np.array(histograms).transpose(1, 2, 0, 3).cumsum(axis=3)
         right_count, right_sum = left[..., -1:] - left
         allowed = np.minimum(left_count, right_count) >= self.min_leaf_rows
-        gain = np.where(allowed, left_sum**2 / left_count + right_sum**2 / right_count, -1).reshape(shape[0], -1)
+        explained = left_sum**2 / np.maximum(left_count, 1) + right_sum**2 / np.maximum(right_count, 1)
+        gain = np.where(allowed, explained, -1).reshape(shape[0], -1)
         choice, threshold = np.divmod(gain.argmax(axis=1), shape[1])
         return order[choice], np.where(gain.max(axis=1) < 0, self.bins, threshold)

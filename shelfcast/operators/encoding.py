@@ -24,17 +24,22 @@ NULL_LABEL = "nan"
 UNSEEN_CODE = -1
 
 
+def sales_subtotals(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All that encoders need of the rows: the count and sum of sales per combination of values."""
+    return rows.groupBy(*columns).agg(F.count("sales").alias("_count"), F.sum("sales").alias("_sum"))
+
+
 @dataclass(frozen=True)
 class _Encoder:
     table: DataFrame
     columns: Sequence[str]
 
     @cached_property
-    def _lookups(self) -> dict[str, DataFrame]:
+    def _lookups(self) -> list[DataFrame]:
         """Each column's part of the table, sized on its own: stores are few where items are many."""
         sizes = dict(self.table.groupBy("column").agg(total_bytes(self.table)).collect())
         parts = {name: self.table.where(F.col("column") == name).drop("column") for name in self.columns}
-        return {name: broadcast_if_small(part, sizes.get(name, 0)) for name, part in parts.items()}
+        return [broadcast_if_small(part, sizes.get(name, 0)) for name, part in parts.items()]
 
 
 @dataclass(frozen=True)
@@ -53,11 +58,16 @@ class TargetEncoder(_Encoder):
         by: Sequence[str] = (),
     ) -> TargetEncoder:
         """Learn from the non-null sales, separately for each combination of the ``by`` columns."""
+        return cls.from_subtotals(sales_subtotals(train, [*by, *columns]), columns, smoothing, by)
+
+    @classmethod
+    def from_subtotals(
+        cls, subtotals: DataFrame, columns: Sequence[str], smoothing: float = SMOOTHING, by: Sequence[str] = ()
+    ) -> TargetEncoder:
+        """Like ``fit``, from ``sales_subtotals`` by these columns or by more."""
         sums = [F.sum("_count").alias("_count"), F.sum("_sum").alias("_sum")]
-        groups = checkpoint(
-            train.groupBy(*by, *columns)
-            .agg(F.count("sales").alias("_count"), F.sum("sales").alias("_sum"))
-            .where(F.col("_count") > 0)
+        groups = (
+            subtotals.where(F.col("_count") > 0)
             .unpivot([*by, "_count", "_sum"], list(columns), "column", "value")
             .groupBy(*by, "column", "value")
             .agg(*sums)
@@ -65,6 +75,10 @@ class TargetEncoder(_Encoder):
         overall = groups.groupBy(*by, "column").agg((F.sum("_sum") / F.sum("_count")).alias("_overall"))
         return cls(checkpoint(groups.join(overall, [*by, "column"], "left")), columns, smoothing, by)
 
+    @property
+    def outputs(self) -> list[str]:
+        return [f"te_{name}" for name in self.columns]
+
     def transform(self, rows: DataFrame, leave_one_out: bool = False) -> DataFrame:
         """Add ``te_<column>``, null for null values and for values without training sales.
 
@@ -79,9 +93,9 @@ class TargetEncoder(_Encoder):
             total = F.zeroifnull(total) - F.zeroifnull("sales")
             overall = F.lit(self.table.agg(F.max("_overall")).first()[0]).cast("double")
         encoding = F.try_divide(total + self.smoothing * overall, count + self.smoothing)
-        for name, lookup in self._lookups.items():
+        for name, lookup, output in zip(self.columns, self._lookups, self.outputs):
             joined = rows.join(lookup.withColumnRenamed("value", name), [*self.by, name], "left")
-            rows = joined.select(*rows.columns, F.when(F.col(name).isNotNull(), encoding).alias(f"te_{name}"))
+            rows = joined.select(*rows.columns, F.when(F.col(name).isNotNull(), encoding).alias(output))
         return rows
 
 
@@ -89,11 +103,6 @@ def _label(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(NULL_LABEL))
 
 
-def code_name(column: str) -> str:
-    """The name of a column's label code: ``item_id`` gives ``item_code``."""
-    return f"{column.removesuffix('_id')}_code"
-
-
 @dataclass(frozen=True)
 class LabelEncoder(_Encoder):
     """Encodes a value by its place, from 0, among the sorted training values of its column."""
@@ -106,11 +115,15 @@ class LabelEncoder(_Encoder):
         ranked = with_rank(values, ["column"], "value")
         return cls(checkpoint(ranked.select("column", "value", F.col("before").cast("int").alias("_code"))), columns)
 
+    @property
+    def outputs(self) -> list[str]:
+        return [f"{name.removesuffix('_id')}_code" for name in self.columns]
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add each column's code, -1 for a value that training did not see."""
         code = F.coalesce("_code", F.lit(UNSEEN_CODE))
-        for name, lookup in self._lookups.items():
+        for name, lookup, output in zip(self.columns, self._lookups, self.outputs):
             labelled = rows.withColumn("_label", _label(name))
             joined = labelled.join(lookup.withColumnRenamed("value", "_label"), "_label", "left")
-            rows = joined.select(*rows.columns, code.alias(code_name(name)))
+            rows = joined.select(*rows.columns, code.alias(output))
         return rows

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import price_week
+from shelfcast.functions.dates import day_bit, day_block, price_week
 from shelfcast.functions.keys import series_key, store_prefix
 from shelfcast.operators.hierarchy import SEGMENTS, by_segment
 from shelfcast.operators.joins import join_prices
@@ -35,16 +36,25 @@ def select_series(
 def catalog(rows: DataFrame) -> DataFrame:
     """Exact numbers of series, items and days behind each filter choice. Repeats do not matter.
 
-    The daily rows are first cut down to each segment's series and each segment's days, so that
-    the distinct counts at four levels multiply only that small remainder.
+    The daily rows are first cut down to each segment's series and a bitmap of its days, so that
+    counting at four levels multiplies only that small remainder.
     """
     segment = list(SEGMENTS.values())
-    members = rows.groupingSets(
-        [[*segment, "id", "item_id"], [*segment, "date"]], *segment, "id", "item_id", "date"
-    ).count()
-    counts = {"n_series": "id", "n_items": "item_id", "n_days": "date"}
-    distinct = [F.count_distinct(column).alias(name) for name, column in counts.items()]
-    return by_segment(members, [*distinct, F.min("id").alias("first_series")])
+    counts = [F.count_distinct("id").alias("n_series"), F.count_distinct("item_id").alias("n_items")]
+    members = rows.select(*segment, "id", "item_id").distinct()
+    bitmaps = rows.groupBy(*segment, day_block().alias("block")).agg(F.bit_or(day_bit()).alias("days"))
+    # Kept apart, since a text aggregate beside the others would turn them all into sorts.
+    parts = (
+        by_segment(members, counts),
+        by_segment(bitmaps, [F.bit_count(F.bit_or("days")).alias("n_days")], by=["block"]),
+        by_segment(members.groupBy(*segment).agg(F.min("id").alias("id")), [F.min("id").alias("id")]),
+    )
+    totals = (F.sum(name).alias(name) for name in ("n_series", "n_items", "n_days"))
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy("level", *segment)
+        .agg(*totals, F.min("id").alias("first_series"))
+    )
 
 
 def active_assortment(rows: DataFrame) -> DataFrame:

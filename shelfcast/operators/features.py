@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import benefit_flag, cyclical, date_parts, event_name
 from shelfcast.operators.encoding import TARGET_ENCODED, TargetEncoder
 from shelfcast.operators.joins import as_lookup
-from shelfcast.operators.rolling import LAGS, WINDOWS, add_lags, add_rolling
-from shelfcast.operators.timeline import HORIZON, oldest_first
+from shelfcast.operators.rolling import LAGS, WINDOWS, add_lags, add_rolling, reach
+from shelfcast.operators.timeline import HORIZON, last_rows, oldest_first
 
 CALENDAR_FEATURES = (
     *("dayofweek", "dayofmonth", "dayofyear", "weekofyear", "is_weekend", "is_month_start", "is_month_end"),
@@ -21,6 +21,7 @@ PRICE_FEATURES = ("price_lag1", "price_change", "price_change_pct", "price_rolli
 
 # Added to a price before dividing by it, since zero is a valid price.
 PRICE_FLOOR = 1e-6
+PRICE_WINDOW = 28
 
 
 def add_calendar_features(rows: DataFrame) -> DataFrame:
@@ -36,32 +37,31 @@ def add_calendar_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def add_price_features(rows: DataFrame) -> DataFrame:
-    """Add how ``sell_price`` compares with the series' recent prices and its category's that week.
+def add_category_price(rows: DataFrame) -> DataFrame:
+    """Add ``category_price``, the mean price over all rows of the same category and week.
 
-    A category's week can hold a large share of all rows, so its mean is aggregated and joined
-    back rather than taken over a window.
+    Such a group can hold a large share of all rows, so it is aggregated and joined back rather
+    than taken as a window.
     """
     group = ["cat_id", "wm_yr_wk"]
-    category_prices = as_lookup(rows.groupBy(*group).agg(F.avg("sell_price").alias("category_price")))
-    price, previous = F.col("sell_price"), F.col("price_lag1")
-    return (
-        rows.join(category_prices, group, "left")
-        .withColumns(
-            {
-                "price_lag1": F.lag(price).over(oldest_first()),
-                "price_rolling_mean_28": F.avg(price).over(oldest_first().rowsBetween(-27, 0)),
-            }
-        )
-        .withColumns(
-            {
-                "price_change": price - previous,
-                "price_change_pct": F.try_divide(price - previous, previous + PRICE_FLOOR),
-                "price_vs_cat_mean": F.try_divide(price, F.col("category_price") + PRICE_FLOOR),
-            }
-        )
-        .select(*rows.columns, *PRICE_FEATURES)
-    )
+    means = as_lookup(rows.groupBy(*group).agg(F.avg("sell_price").alias("category_price")))
+    return rows.join(means, group, "left").select(*rows.columns, "category_price")
+
+
+def add_price_features(rows: DataFrame) -> DataFrame:
+    """Add how ``sell_price`` compares with the series' recent prices and its category's that week."""
+    if "category_price" not in rows.columns:
+        rows = add_category_price(rows)
+    price, previous = F.col("sell_price"), F.lag("sell_price").over(oldest_first())
+    return rows.withColumns(
+        {
+            "price_lag1": previous,
+            "price_change": price - previous,
+            "price_change_pct": F.try_divide(price - previous, previous + PRICE_FLOOR),
+            "price_rolling_mean_28": F.avg(price).over(oldest_first().rowsBetween(1 - PRICE_WINDOW, 0)),
+            "price_vs_cat_mean": F.try_divide(price, F.col("category_price") + PRICE_FLOOR),
+        }
+    ).drop("category_price")
 
 
 @dataclass(frozen=True)
@@ -78,9 +78,11 @@ class FeatureSet:
         if not self.lags or min([*self.lags, *self.windows]) < 1:
             raise ValueError("Features need at least one lag, and lags and windows must be positive.")
 
-    def add_to(self, rows: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    def add_to(self, rows: DataFrame, horizon: int = HORIZON, last: int | None = None) -> DataFrame:
         """Add the features to long rows. Rolling windows end ``horizon`` rows before their row.
 
+        With ``last``, only so many rows at the end of each series are computed and returned.
+
         Target encodings see all the given rows, and lags below the horizon read sales that a real
         forecast would not know yet. ``leak_free`` gives a set without either.
         """
@@ -90,9 +92,14 @@ class FeatureSet:
         if self.target_encoding:
             rows = TargetEncoder.fit(rows).transform(rows)
         if use_prices:
-            rows = add_price_features(rows)
-        before = set(rows.columns)
-        rows = add_rolling(add_lags(rows, self.lags), self.windows, horizon)
+            rows = add_category_price(rows)
+        if last:
+            rows = last_rows(rows, last + max(PRICE_WINDOW, reach(self.lags, self.windows, horizon)))
+        before = {*rows.columns, *PRICE_FEATURES}
+        rows = add_lags(rows, self.lags)
+        rows = add_rolling(add_price_features(rows) if use_prices else rows, self.windows, horizon)
+        if last:
+            rows = rows.where(F.col("age") <= last)
         return (add_calendar_features(rows) if self.calendar else rows).select(
             *loaded,
             *(name for name in rows.columns if name not in before),

@@ -31,7 +31,8 @@ def summarize_paths(paths: DataFrame) -> DataFrame:
     Paths are shuffled whole and transposed within their forecast. Only if some forecast has too
     many draws for that are the draws ranked one by one across the cluster.
     """
-    sizes = paths.groupBy(*_ORIGIN).agg(F.sum(F.array_size("units")).alias("draws"))
+    most_paths = F.least(F.count("*"), F.max("sample_no").cast("long") - F.min("sample_no") + 1)
+    sizes = paths.groupBy(*_ORIGIN).agg((most_paths * F.max(F.array_size("units"))).alias("draws"))
     largest = sizes.agg(F.max("draws")).first()[0]
     drawn = paths.where(F.array_size("units") > 0)
     steps = _transposed(drawn) if fits_in_memory(paths.sparkSession, largest) else _ranked(drawn)

@@ -8,14 +8,30 @@ the tests compare them with.
 
 from __future__ import annotations
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import PROFILES, Config, load_config
+from shelfcast.session import tuned
 from shelfcast.sources.scratch import new_folder
 
 
-def scratch_config(spark: SparkSession, purpose: str, profile: str = "quick") -> Config:
-    """A packaged profile that publishes into a new shared folder."""
-    return replace(load_config(PROFILES / f"{profile}.toml"), output=new_folder(spark, purpose))
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    names = (module.name for module in pkgutil.iter_modules(__path__) if not module.name.endswith("_sql"))
+    return {
+        name: function
+        for module in (importlib.import_module(f"{__name__}.{name}") for name in names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def prepare_job(spark: SparkSession, purpose: str, profile: str = "quick") -> Config:
+    """Tune the session as the command line would, and point a packaged profile at a new shared folder."""
+    return replace(load_config(PROFILES / f"{profile}.toml"), output=new_folder(tuned(spark), purpose))

@@ -7,12 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.evaluation import blending, scores
-from shelfcast.evaluation.folds import tail_folds
+from shelfcast.evaluation.folds import final_fold
 from shelfcast.evaluation.forecast_log import ForecastLog
 from shelfcast.evaluation.scaled_error import scaled_errors, scales_and_weights
 from shelfcast.models.ensemble import ENSEMBLE_WEIGHTS, SERVING_WEIGHTS
 from shelfcast.operators.hierarchy import PLACE, roll_up
-from shelfcast.operators.timeline import distinct_dates
 from shelfcast.sources.published import publish_report
 from shelfcast.sources.scratch import materialize, new_folder
 from shelfcast.sources.tables import Tables, distinct_forecasts
@@ -45,7 +44,7 @@ def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 def series_scale_weight(spark: SparkSession, folder: str) -> DataFrame:
     """What WRMSSE needs of each series for the last four weeks: its naive error and its dollar share."""
     tables = Tables(spark, folder)
-    cutoff = tail_folds(distinct_dates(tables.raw_daily()), count=1)[0].cutoff
+    cutoff = final_fold(tables.raw_daily()).cutoff
     return scales_and_weights(tables.raw_daily(), tables.calendar(), tables.prices(), cutoff)
 
 

@@ -59,7 +59,9 @@ WITH {sql.PAIRS},
 runs AS (SELECT model, fold, max(cutoff) AS cutoff FROM pairs GROUP BY ALL),
 errors AS (
     SELECT model, fold, level, node, avg(residual * residual) AS mse
-    FROM (SELECT model, fold, level, node, date, sum(residual) AS residual FROM (SELECT *, {_NODES} FROM pairs) GROUP BY ALL)
+    FROM (
+        SELECT model, fold, level, node, date, sum(residual) AS residual
+        FROM (SELECT *, {_NODES} FROM pairs) GROUP BY ALL)
     GROUP BY ALL),
 totals AS (
     SELECT level, node, date, sum(sales)::DOUBLE AS units, sum(sales * sell_price) AS dollars
@@ -123,7 +125,8 @@ sums AS (
         sum(weight) FILTER (usable IS NOT NULL) AS present
     FROM (SELECT DISTINCT *, if(isfinite(prediction), prediction, NULL) AS usable FROM forecast_log)
     JOIN weights USING (model) GROUP BY ALL)
-SELECT fold, id, date, members, greatest(0, total) AS prediction, greatest(0, total) / present AS reweighted FROM sums"""
+SELECT fold, id, date, members, greatest(0, total) AS prediction, greatest(0, total) / present AS reweighted
+FROM sums"""
 
 ENSEMBLE_VS_MEMBERS = f"""
 WITH {sql.PAIRS}, {_WEIGHTS},

@@ -8,7 +8,8 @@ by_series AS (
     SELECT fold, id, count(*) AS n, avg(sales) AS series_mean,
         list_aggregate(list(sales::DOUBLE ORDER BY date DESC)[:28], 'median') AS recent_median
     FROM train GROUP BY fold, id),
-by_weekday AS (SELECT fold, id, dow, avg(sales) AS weekday_mean, arg_max(sales, date) AS latest FROM train GROUP BY ALL),
+by_weekday AS (
+    SELECT fold, id, dow, avg(sales) AS weekday_mean, arg_max(sales, date) AS latest FROM train GROUP BY ALL),
 test AS (
     SELECT * FROM (SELECT *, isodow(date) AS dow FROM daily JOIN tail_folds ON date > cutoff AND date <= cutoff + 28)
     LEFT JOIN by_series USING (fold, id) LEFT JOIN by_weekday USING (fold, id, dow))"""

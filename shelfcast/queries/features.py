@@ -83,7 +83,7 @@ def label_encoding(spark: SparkSession, folder: str) -> DataFrame:
 def future_scoring_features(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows for each series' next 28 days, built only from what is known today."""
     tables, lags = Tables(spark, folder), FeatureSet().leak_free().lags
-    extended = append_future(last_rows(tables.daily("store_id", "item_id", "state_id"), reach()))
+    extended = append_future(last_rows(tables.daily("store_id", "item_id", "state_id"), reach(lags)))
     future = add_rolling(add_lags(extended, lags), stats=["mean"]).where(F.col("step") > 0)
     return add_calendar_features(with_calendar_and_prices(future, tables.calendar(), tables.prices())).select(
         *("id", "date", "step"),

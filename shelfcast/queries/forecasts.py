@@ -6,10 +6,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.evaluation.bands import SeriesConformal, headline_figures, outlook, with_half_width
-from shelfcast.evaluation.folds import Fold, tail_folds
+from shelfcast.evaluation.bands import SeriesConformal, headline_figures, holdout_split, outlook, with_half_width
+from shelfcast.evaluation.folds import Fold, final_fold
+from shelfcast.evaluation.scores import residual_bins
 from shelfcast.models.additive import TrendSeasonal
 from shelfcast.models.arima import SeasonalArima
+from shelfcast.models.base import Forecaster
 from shelfcast.models.baselines import WeekdayMean
 from shelfcast.models.pretrained import PretrainedSampler, pretrain
 from shelfcast.models.recursive_boosted import RecursiveBoosted
@@ -18,11 +20,10 @@ from shelfcast.models.sampling import ResampledPaths
 from shelfcast.models.sequence import GlobalSequence
 from shelfcast.operators.history import next_days, pack_history
 from shelfcast.operators.matrix import SalesMatrix
-from shelfcast.operators.timeline import distinct_dates
 from shelfcast.operators.weekdays import weekday_outlook, weekday_totals
 from shelfcast.plans import scoring, serving
 from shelfcast.plans.lineup import build_model
-from shelfcast.queries import scratch_config
+from shelfcast.queries import prepare_job
 from shelfcast.sources.published import StoredTable
 from shelfcast.sources.schemas import HIERARCHY
 from shelfcast.sources.scratch import materialize, new_folder
@@ -30,21 +31,21 @@ from shelfcast.sources.tables import Tables
 
 
 def _last_four_weeks(tables: Tables) -> Fold:
-    return tail_folds(distinct_dates(tables.raw_daily().dropna(subset="sales")), count=1)[0]
+    return final_fold(tables.raw_daily().dropna(subset="sales"))
 
 
 def _holdout(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Histories before the last four weeks, and the known sales of those weeks."""
     tables = Tables(spark, folder)
     fold = _last_four_weeks(tables)
-    return pack_history(tables.raw_daily().where(fold.is_train())), fold.split(tables.values())[1]
+    return pack_history(tables.raw_daily().where(fold.is_train())), fold.targets(tables.values())
 
 
-def _feature_holdout(spark: SparkSession, folder: str, name: str):
+def _feature_holdout(spark: SparkSession, folder: str, name: str) -> tuple[Forecaster, DataFrame, DataFrame]:
     """The named model, and feature rows before and within the last four weeks."""
-    tables, config = Tables(spark, folder), scratch_config(spark, name)
-    features = scoring.leak_free_features(tables.values(*HIERARCHY), tables, config)
-    return build_model(name, config), *_last_four_weeks(tables).split(features)
+    tables, config = Tables(spark, folder), prepare_job(spark, name)
+    rows, fold = scoring.ModelRows.of(tables.values(*HIERARCHY), tables, config), _last_four_weeks(tables)
+    return build_model(name, config), fold.train(rows.features()), fold.targets(rows.features(last=fold.horizon))
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,10 +103,9 @@ def ensemble_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def boosted_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Train and store the global boosted model, then load it to score every series' next four weeks."""
-    config = scratch_config(spark, "scoring")
-    features = scoring.catalogue_features(Tables(spark, folder), config)
-    scoring.train_model(features, config)
-    return scoring.score_catalogue(features, config)
+    rows = scoring.ModelRows.with_future(Tables(spark, folder), prepare_job(spark, "scoring"))
+    scoring.train_model(rows)
+    return scoring.score_catalogue(rows)
 
 
 def recursive_linear_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +136,7 @@ def pretrained_zero_shot_forecast(spark: SparkSession, folder: str, model_path:
 
 def serve_series_forecasts(spark: SparkSession, folder: str, model: str = "boosted", horizon: int = 28) -> DataFrame:
     """Store a forecast with its own 95% band for every series, ready to be looked up by id."""
-    config = replace(scratch_config(spark, "serving"), horizon=horizon)
+    config = replace(prepare_job(spark, "serving"), horizon=horizon)
     return serving.serve_forecasts(_history(spark, folder), model, config)
 
 
@@ -147,5 +147,22 @@ def series_kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy, coverage and band width of five forecasters on every series' last 28 values."""
-    config = scratch_config(spark, "comparison")
+    config = prepare_job(spark, "comparison")
     return serving.compare_on_holdout(_history(spark, folder), config.backtest.models, config)
+
+
+def serve_ensemble_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the blend of the boosted, recurrent and zero-shot forecasts of every series, with a 95% band."""
+    return serve_series_forecasts(spark, folder, model="ensemble")
+
+
+def model_outlook_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The next four weeks of every series from all five forecasters, formatted for display."""
+    config = prepare_job(spark, "outlooks")
+    return serving.for_display(serving.side_by_side_outlooks(_history(spark, folder), config.backtest.models, config))
+
+
+def series_residual_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """The default forecaster's errors on each series' last 28 values, in 20 bins per series."""
+    pairs = RecursiveBoosted().forecast_history(*holdout_split(_history(spark, folder)))
+    return residual_bins(materialize(pairs), by=["id"])

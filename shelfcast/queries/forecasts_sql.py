@@ -25,7 +25,8 @@ WITH {_AGED},
 earlier AS (SELECT * FROM aged WHERE age > 28),
 held AS (SELECT * FROM aged WHERE age <= 28 AND n > 56),
 tested AS (
-    SELECT id, {sql.MAE} AS holdout_mae, {sql.SHIFTED_MAPE} AS holdout_mape, 100 * avg({sql.COVERED}::INT) AS coverage_pct
+    SELECT id, {sql.MAE} AS holdout_mae, {sql.SHIFTED_MAPE} AS holdout_mape,
+        100 * avg({sql.COVERED}::INT) AS coverage_pct
     FROM (
         SELECT *, abs(sales - forecast) AS error, {sql.band("forecast", "deviation")}
         FROM {sql.weekday_forecast("earlier", "held")})

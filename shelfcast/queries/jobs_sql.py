@@ -2,10 +2,9 @@
 
 from shelfcast.queries import shared_sql as sql
 
-_CELLS = """
+_CELLS = f"""
 cells AS (
-    SELECT nullif(id, '') AS id, nullif(item_id, '') AS item_id, nullif(dept_id, '') AS dept_id,
-        nullif(cat_id, '') AS cat_id, nullif(store_id, '') AS store_id, nullif(state_id, '') AS state_id, d, sales
+    SELECT {sql.IDENTIFIERS_FROM_CSV}, d, sales
     FROM demand_wide UNPIVOT INCLUDE NULLS (sales FOR d IN (COLUMNS('^d_'))))"""
 
 _LONG = f"""{_CELLS}, {sql.PRICES},

@@ -77,6 +77,10 @@ checked AS (
         END AS reason
     FROM data_lines LEFT JOIN bad_cells USING (upload_id, line_no) WHERE kind IN ('matrix', 'prices'))"""
 
+IDENTIFIERS_FROM_CSV = ", ".join(
+    f"nullif({name}, '') AS {name}" for name in ("id", "item_id", "dept_id", "cat_id", "store_id", "state_id")
+)
+
 BY_DATE = "PARTITION BY id ORDER BY date"
 MAE = "avg(error)"
 RMSE = "sqrt(avg(error * error))"

@@ -28,8 +28,8 @@ def stream_store_daily_units(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_next_day_features(spark: SparkSession, folder: str) -> DataFrame:
     """The lags and rolling means of each series' next day, kept current as reports arrive."""
-    tables, job = Tables(spark, folder), NextDayFeatures(spark, new_folder(spark, "next-day"))
-    job.start_from(tables.raw_daily())
+    tables = Tables(spark, folder)
+    job = NextDayFeatures(spark, new_folder(spark, "next-day"), tables.raw_daily())
     return _backfill(job, tables.reports())
 
 

@@ -67,4 +67,4 @@ cells AS (
     SELECT id, list(sales ORDER BY date) AS day_sales
     FROM (SELECT id, unnest((SELECT dates FROM days)) AS date FROM latest) LEFT JOIN daily USING (id, date)
     GROUP BY id)
-SELECT latest.*, coalesce(day_sales, []) AS day_sales FROM latest LEFT JOIN cells USING (id)"""
+SELECT {sql.IDENTIFIERS_FROM_CSV}, coalesce(day_sales, []) AS day_sales FROM latest LEFT JOIN cells USING (id)"""

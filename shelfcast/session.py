@@ -17,20 +17,27 @@ log = logging.getLogger(__name__)
 Name = TypeVar("Name", bound=Hashable)
 Result = TypeVar("Result")
 
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that change how fast queries run, but never what they return.
+TUNING = {
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
+    # The JVM only interprets longer methods, which makes wide feature rows several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("shelfcast").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a tuned session. Leave ``master`` unset under ``spark-submit``."""
+    builder = SparkSession.builder.appName("shelfcast").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Apply ``TUNING`` wherever the session has no setting of its own."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def task_count(spark: SparkSession) -> int:

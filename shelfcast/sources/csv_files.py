@@ -67,8 +67,10 @@ class RawFiles:
         """Weekly shelf prices as written, repeats included."""
         return self._read(spark, self.prices, schemas.PRICES)
 
-    def write(self, matrix: DataFrame, calendar: DataFrame, prices: DataFrame | None = None) -> None:
-        """Lay tables out as raw sources. Existing sources are never overwritten."""
+    def write(
+        self, matrix: DataFrame | None = None, calendar: DataFrame | None = None, prices: DataFrame | None = None
+    ) -> None:
+        """Lay the given tables out as raw sources. Existing sources are never overwritten."""
         for name, rows in ((self.matrix, matrix), (self.calendar, calendar), (self.prices, prices)):
             if rows is not None:
                 write_csv(rows, self.path(name))

@@ -8,6 +8,7 @@ may expire. An output has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import read_csv, write_csv
 
+log = logging.getLogger(__name__)
+
 MARKER = "_FINISHED"
 FULL, CHANGES = "full", "changes"
 _FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{CHANGES})(?:-(.+))?")
@@ -54,6 +57,7 @@ class Output:
         version = Version(number, kind, label, f"{self.path}/{name}")
         write(version)
         files.write_text(self.spark, f"{version.path}/{MARKER}", "")
+        log.info("Published %s", version.path)
         return version.path
 
     def current(self) -> list[Version]:

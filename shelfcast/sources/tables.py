@@ -37,9 +37,13 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        """Where the table of that name lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str, schema: str | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+        return reader.parquet(self.path(name))
 
     def raw_daily(self) -> DataFrame:
         """Daily sales as they arrived, repeats included."""

@@ -14,11 +14,12 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shelfcast.functions.dates import day_bit, day_block
 from shelfcast.plans.intake import stored_rows_for
 from shelfcast.sources import files
 from shelfcast.sources.published import StoredTable
@@ -82,17 +83,13 @@ class SeenDays:
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, ["id", "block"], "id string, block int, seen bigint")
 
-    @staticmethod
-    def _bit() -> Column:
-        return F.expr("shiftleft(1L, unix_date(date) & 63)")
-
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose day is new, computed now so that they can feed several tables."""
-        blocked = rows.withColumn("block", F.shiftright(F.unix_date("date"), 6))
+        blocked = rows.withColumn("block", day_block())
         marked = blocked.join(self.table.read(), self.table.key, "left").fillna(0, ["seen"])
-        return checkpoint(marked.where(F.col("seen").bitwiseAND(self._bit()) == 0))
+        return checkpoint(marked.where(F.col("seen").bitwiseAND(day_bit()) == 0))
 
     def record(self, unseen: DataFrame, label: str) -> None:
         """Mark the days of rows that ``unseen`` returned."""
-        seen = F.bit_or(F.col("seen").bitwiseOR(self._bit())).alias("seen")
+        seen = F.bit_or(F.col("seen").bitwiseOR(day_bit())).alias("seen")
         self.table.upsert(unseen.groupBy(*self.table.key).agg(seen), label)

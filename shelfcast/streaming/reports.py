@@ -66,12 +66,14 @@ class NextDayFeatures(FeedJob):
 
     They depend only on a series' latest rows, and as rows are never removed, an older one can never
     matter again. So the state is that ``tail``, newest first, and a batch never reads the history.
+    The daily ``history``, which may hold repeats, is read once, when the table is first made.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
+        history: DataFrame,
         lags: tuple[int, ...] = LAGS,
         windows: tuple[int, ...] = WINDOWS,
         shift: int = HORIZON,
@@ -80,14 +82,13 @@ class NextDayFeatures(FeedJob):
         self.lags, self.windows, self.shift = lags, windows, shift
         self.length = reach(lags, windows, shift)
         self.features = StoredTable(spark, f"{folder}/next_day_features", key=["id"])
+        if not self.features.current():
+            self._start_from(history)
 
-    def start_from(self, daily: DataFrame) -> None:
-        """Fill the table from the history, which may hold repeats, unless that was done before."""
-        if self.features.current():
-            return
+    def _start_from(self, daily: DataFrame) -> None:
         days = F.slice(F.sort_array(F.collect_set(F.struct("date", "sales")), asc=False), 1, self.length)
-        no_report = [F.lit(None).cast("timestamp_ntz").alias("reported_at"), F.lit(None).cast("long").alias("report_id")]
-        tail = F.transform(days, lambda day: F.struct(day.date.alias("date"), *no_report, day.sales.alias("sales")))
+        entries = F.transform(days, lambda day: F.struct(day.date, F.lit(None), F.lit(None), day.sales))
+        tail = entries.cast("array<struct<date: date, reported_at: timestamp_ntz, report_id: bigint, sales: int>>")
         self.features.replace(self._with_features(daily.groupBy("id").agg(tail.alias("tail"))))
 
     def apply(self, batch: DataFrame, label: str) -> None:
