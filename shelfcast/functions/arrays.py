@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,15 @@ def constant_array(elements: list, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(elements)), f"array<{element_type}>")
 
 
+def select_where(values: Column | str, labels: Column | str, keep: Callable[[Column], Column]) -> Column:
+    """The non-null values whose label, at the same position of another array, passes a test.
+
+    Looking labels up by index would be quadratic: the optimizer may inline the expression behind
+    an array into the lambda, which then rebuilds the whole array for every element.
+    """
+    return F.array_compact(F.zip_with(values, labels, lambda value, label: F.when(keep(label), value)))
+
+
 def array_sum(values: Column | str) -> Column:
     """Sum of an array without nulls, as a double."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

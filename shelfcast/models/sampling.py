@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import array_mean
+from shelfcast.functions.arrays import array_mean, select_where
 from shelfcast.functions.numeric import as_demand
 from shelfcast.models.base import HistoryForecaster
 from shelfcast.operators.history import n_values
@@ -53,7 +53,7 @@ class ResampledPaths(SamplingForecaster):
 
     def draw(self, history: DataFrame, targets: DataFrame, by: Sequence[str]) -> DataFrame:
         def on_weekday(weekday: Column) -> Column:
-            return F.filter("values", lambda _, place: F.pmod(F.get("days", place), F.lit(7)) == weekday)
+            return select_where("values", "days", lambda day: F.pmod(day, F.lit(7)) == weekday)
 
         def or_all_days(pool: Column) -> Column:
             return F.when(F.array_size(pool) > 0, pool).otherwise(F.col("values"))

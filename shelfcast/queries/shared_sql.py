@@ -60,9 +60,10 @@ data_lines AS (
     SELECT *, string_split(line, ',') AS f
     FROM all_lines JOIN headers USING (upload_id) WHERE line_no > 1 AND line <> ''),
 day_cells AS (
-    SELECT upload_id, line_no, place, header[place] AS d, f[place] AS cell
-    FROM (SELECT *, generate_subscripts(header, 1) AS place FROM data_lines WHERE kind = 'matrix')
-    WHERE place > 6 AND starts_with(header[place], 'd_')),
+    SELECT * FROM (
+        SELECT upload_id, line_no, generate_subscripts(header, 1) AS place, unnest(header) AS d, unnest(f) AS cell
+        FROM data_lines WHERE kind = 'matrix')
+    WHERE place > 6 AND starts_with(d, 'd_')),
 bad_cells AS (
     SELECT DISTINCT upload_id, line_no, true AS has_bad_cell
     FROM day_cells WHERE cell <> '' AND NOT regexp_full_match(cell, '-?[0-9]{1,9}')),

@@ -6,8 +6,8 @@ INGEST_MATRIX_UPLOADS = f"""
 WITH {sql.UPLOAD_LINES}
 SELECT f[1] AS id, nullif(f[2], '') AS item_id, nullif(f[3], '') AS dept_id, nullif(f[4], '') AS cat_id,
     nullif(f[5], '') AS store_id, nullif(f[6], '') AS state_id, d, date, try_cast(cell AS INT) AS sales, upload_id
-FROM checked JOIN day_cells USING (upload_id, line_no) LEFT JOIN retail_calendar USING (d)
-WHERE reason IS NULL
+FROM (SELECT upload_id, line_no, f[:6] AS f FROM checked WHERE reason IS NULL)
+JOIN day_cells USING (upload_id, line_no) LEFT JOIN retail_calendar USING (d)
 QUALIFY row_number() OVER (PARTITION BY f[1], d ORDER BY upload_id DESC, line_no DESC, place DESC) = 1"""
 
 MERGE_PRICE_UPLOADS = f"""

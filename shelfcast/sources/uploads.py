@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.arrays import select_where
 from shelfcast.session import task_count
 from shelfcast.sources.schemas import DAY_PREFIX, IDENTIFIERS
 
@@ -31,27 +32,25 @@ def _field(position: Column | int) -> Column:
     return F.get("fields", position)
 
 
-def header_fields() -> Column:
-    """The fields of an upload's first line."""
-    return F.split(_without_carriage_return(F.substring_index("body", "\n", 1)), ",")
+def _number(text: Column, kind: str) -> Column:
+    # A failed cast throws and catches an exception inside, too slow for every empty cell.
+    return F.nullif(text, F.lit("")).try_cast(kind)
 
 
-def day_columns(header: Column) -> Column:
-    """``position`` and name ``d`` of each day column in a matrix header."""
-    placed = F.transform(header, lambda name, i: F.struct(i.alias("position"), name.alias("d")))
-    return F.filter(placed, lambda day: (day.position >= len(IDENTIFIERS)) & day.d.startswith(DAY_PREFIX))
+def _day_names() -> Column:
+    """One entry per field of an upload's header: the day it names, or null if it is no day column."""
+    header = F.split(_without_carriage_return(F.substring_index("body", "\n", 1)), ",")
+    return F.transform(header, lambda name, i: F.when((i >= len(IDENTIFIERS)) & name.startswith(DAY_PREFIX), name))
+
+
+def _day_cells() -> Column:
+    return select_where("fields", "day_names", F.isnotnull)
 
 
 def _lines(uploads: DataFrame) -> DataFrame:
     """The non-empty lines after each header. Long files are dealt out to all tasks in chunks."""
-    about = ["upload_id", "kind", "file_name", "width", "day_columns"]
-    split = uploads.withColumns(
-        {
-            "width": F.array_size(header_fields()),
-            "day_columns": day_columns(header_fields()),
-            "lines": F.split("body", "\n"),
-        }
-    )
+    about = ["upload_id", "kind", "file_name", "day_names"]
+    split = uploads.withColumns({"day_names": _day_names(), "lines": F.split("body", "\n")})
     starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(LINES_PER_CHUNK))
     chunks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_CHUNK))
     return (
@@ -79,9 +78,9 @@ def checked_lines(uploads: DataFrame, *kinds: str) -> DataFrame:
     """Every data line of the uploads of the given kinds, with the ``reason`` if it is rejected."""
     faults = {
         MATRIX: _first_fault(
-            F.col("width"),
+            F.array_size("day_names"),
             _field(0) == "",
-            F.forall("day_columns", lambda day: _field(day.position).rlike(UNITS_PATTERN)),
+            F.forall(_day_cells(), lambda cell: cell.rlike(UNITS_PATTERN)),
         ),
         PRICES: _first_fault(
             4,
@@ -106,9 +105,9 @@ def _accepted(lines: DataFrame, kind: str) -> DataFrame:
 def matrix_cells(lines: DataFrame) -> DataFrame:
     """One row per day cell of the accepted matrix lines, with the place it came from."""
     identifiers = (F.nullif(_field(i), F.lit("")).alias(name) for i, name in enumerate(IDENTIFIERS))
-    cells = _accepted(lines, MATRIX).select("upload_id", "line_no", "fields", F.inline("day_columns"))
-    sales = _field(F.col("position")).try_cast("int").alias("sales")
-    return cells.select(*identifiers, "d", sales, "upload_id", "line_no", "position")
+    cells = _accepted(lines, MATRIX).select("*", F.posexplode("day_names").alias("position", "d"))
+    sales = _number(_field(F.col("position")), "int").alias("sales")
+    return cells.dropna(subset="d").select(*identifiers, "d", sales, "upload_id", "line_no", "position")
 
 
 def price_rows(lines: DataFrame) -> DataFrame:
@@ -116,8 +115,8 @@ def price_rows(lines: DataFrame) -> DataFrame:
     return _accepted(lines, PRICES).select(
         _field(0).alias("store_id"),
         _field(1).alias("item_id"),
-        _field(2).try_cast("int").alias("wm_yr_wk"),
-        _field(3).try_cast("double").alias("sell_price"),
+        _number(_field(2), "int").alias("wm_yr_wk"),
+        _number(_field(3), "double").alias("sell_price"),
         "upload_id",
         "line_no",
     )
@@ -127,9 +126,7 @@ def matrix_receipts(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Per matrix upload, empty ones included: its day columns, good and bad lines, and units."""
     accepted = F.col("reason").isNull()
     line_units = F.aggregate(
-        "day_columns",
-        F.lit(0).cast("long"),
-        lambda total, day: total + F.zeroifnull(_field(day.position).try_cast("int")),
+        _day_cells(), F.lit(0).cast("long"), lambda total, cell: total + F.zeroifnull(_number(cell, "int"))
     )
     totals = lines.groupBy("upload_id").agg(
         F.count_if(accepted).alias("good_lines"),
@@ -138,7 +135,7 @@ def matrix_receipts(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     )
     return (
         uploads.where(F.col("kind") == MATRIX)
-        .select("upload_id", "file_name", F.array_size(day_columns(header_fields())).alias("day_columns"))
+        .select("upload_id", "file_name", F.array_size(F.array_compact(_day_names())).alias("day_columns"))
         .join(totals, "upload_id", "left")
         .fillna(0, ["day_columns", "good_lines", "bad_lines", "units"])
     )

@@ -21,7 +21,7 @@ TABLES = (
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a statement over the tables in a folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
     for name in TABLES:
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     return pa.table(connection.sql(statement))

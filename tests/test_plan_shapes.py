@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import re
+from itertools import accumulate
 
+from shelfcast.models.sampling import ResampledPaths
 from shelfcast.operators.features import FeatureSet
+from shelfcast.operators.history import next_days, pack_history
 from shelfcast.operators.matrix import SalesMatrix
 from shelfcast.queries import accuracy, features
 from shelfcast.sources.tables import Tables
+from shelfcast.sources.uploads import MATRIX, checked_lines, matrix_cells
 from tests.frames import plan_of
 
 
@@ -41,3 +45,21 @@ def test_the_matrix_is_not_shuffled_once_it_is_long(spark, odd_tables):
     matrix = SalesMatrix.from_wide(tables.matrix()).with_prices(tables.raw_prices(), tables.calendar())
     steps = operators(FeatureSet().add_to(matrix.to_long(tables.calendar())))
     assert "Exchange" not in steps[steps.index("Generate") :]
+
+
+def lambda_bodies(rows) -> list[str]:
+    """The text of every lambda in the optimized plan."""
+    plan, bodies = plan_of(rows), []
+    for found in re.finditer(r"lambdafunction(?=\()", plan):
+        depths = accumulate({"(": 1, ")": -1}.get(letter, 0) for letter in plan[found.end() :])
+        bodies.append(plan[found.end() :][: list(depths).index(0)])
+    return bodies
+
+
+def test_no_array_is_rebuilt_for_each_of_its_elements(spark, small_tables):
+    tables = Tables(spark, small_tables)
+    checks = lambda_bodies(matrix_cells(checked_lines(tables.uploads(), MATRIX)))
+    assert checks and not [body for body in checks if "split(" in body]
+    history = pack_history(tables.raw_daily())
+    draws = lambda_bodies(ResampledPaths().summarize(history, next_days(history)))
+    assert draws and not [body for body in draws if ".day" in body and "lambdafunction" not in body]
