@@ -122,15 +122,16 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
         case "convert":
             return loading.convert_sources(tables, config)
         case "train":
-            return scoring.train_model(scoring.ModelRows.with_future(tables, config)).importance(spark)
+            past = scoring.model_rows(tables.values(*schemas.HIERARCHY), tables)
+            return scoring.train_model(past, config).importance(spark)
         case "score":
-            return scoring.score_catalogue(scoring.ModelRows.with_future(tables, config))
+            return scoring.score_catalogue(*scoring.past_and_future(tables, config.horizon), config)
         case "serve":
             return serving.serve_forecasts(serving.stored_history(tables.raw_daily()), options.model, config)
         case "compare":
             history = serving.stored_history(tables.raw_daily())
             scores = serving.compare_on_holdout(history, options.models or config.backtest.models, config)
-            return StoredTable(spark, config.path("holdout_scores")).replace(scores)
+            return serving.for_display(StoredTable(spark, config.path("holdout_scores")).replace(scores))
         case "query":
             result = all_queries()[options.name](spark, options.tables)
             return StoredTable(spark, config.path(options.name)).replace(result)

@@ -29,6 +29,7 @@ class BacktestSettings:
     scheme: str = "spread"
     folds: int = FOLD_COUNT
     min_train_days: int = MIN_TRAIN_DAYS
+    leak_free: bool = False
     intervals: bool = True
     at_once: int = 4
 

@@ -37,10 +37,16 @@ _SKETCH_ACCURACY = 10_000
 _SKETCH_STEP = 0.0005
 
 
-def calibrate(pairs: DataFrame, by: Sequence[str], coverage: float = COVERAGE) -> DataFrame:
-    """Per group: ``n_scores`` and the exact half-width ``q_hat``. The pairs are read twice."""
-    levels = {"q_hat": partial(conformal_level, coverage=coverage)}
-    return group_quantiles(pairs, by, F.abs(residual()), levels).select(*by, F.col("n").alias("n_scores"), "q_hat")
+def calibrate(pairs: DataFrame, by: Sequence[str], coverage: float = COVERAGE, strict: bool = False) -> DataFrame:
+    """Per group: ``n_scores`` and the exact half-width ``q_hat``. The pairs are read twice.
+
+    A group with too few scores to guarantee the coverage gets its largest one, or null if ``strict``.
+    """
+    n, q_hat = F.col("n"), F.col("q_hat")
+    groups = group_quantiles(pairs, by, F.abs(residual()), {"q_hat": partial(conformal_level, coverage=coverage)})
+    if strict:
+        q_hat = F.when(n / (n + 1) >= coverage, q_hat)
+    return groups.select(*by, n.alias("n_scores"), q_hat.alias("q_hat"))
 
 
 def calibrate_targets(pairs: DataFrame, by: Sequence[str], percents: Sequence[int]) -> DataFrame:

@@ -20,7 +20,7 @@ class Forecaster(ABC):
     """
 
     needs_features = False
-    """Whether training rows and targets must carry feature columns."""
+    """Whether the model reads more of the rows than their series, date and sales."""
 
     @abstractmethod
     def forecast(self, train: DataFrame, targets: DataFrame) -> DataFrame:

@@ -2,109 +2,56 @@
 
 from __future__ import annotations
 
-import json
 import logging
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from shelfcast.functions.dates import BENEFIT_FLAGS
 from shelfcast.functions.numeric import as_demand
 from shelfcast.models.base import Forecaster
-from shelfcast.operators.encoding import TARGET_ENCODED, LabelEncoder, TargetEncoder, sales_subtotals
+from shelfcast.models.boosted_inputs import ModelInputs
+from shelfcast.operators.features import FeatureSet
 from shelfcast.operators.rolling import drop_warm_up
-from shelfcast.sources import files
-from shelfcast.sources.csv_files import quoted
+from shelfcast.operators.timeline import HORIZON
 from shelfcast.sources.published import Output, Version
-from shelfcast.sources.schemas import HIERARCHY
 from shelfcast.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-# Numeric columns that are not inputs: the target, bookkeeping, and raw forms of other inputs.
-NOT_INPUTS = frozenset({"sales", "step", "fold", "wm_yr_wk", "price_lag1", *BENEFIT_FLAGS.values()})
-# Stands for a missing input. It lies below all real values, so a tree can split it off.
-MISSING = -1e12
-# Swings in demand grow somewhat more slowly than demand itself (Taylor's law).
-SWING_POWER = 0.85
-
 _FEWEST_TASK_ROWS = 30_000
 _MOST_TASK_ROWS = 2_000_000
 
 
-@dataclass(frozen=True)
-class ModelInputs:
-    """Turns feature rows into what the trees read, the same way in training and in scoring."""
-
-    features: Sequence[str]
-    labels: LabelEncoder | None
-    means: TargetEncoder | None
-
-    @classmethod
-    def fit(cls, train: DataFrame, target_encoding: bool) -> ModelInputs:
-        """Take every numeric feature column, and learn encodings of the hierarchy columns present."""
-        numeric = (field.name for field in train.schema if isinstance(field.dataType, NumericType))
-        hierarchy = [name for name in HIERARCHY if name in train.columns]
-        unencoded = [name for name in TARGET_ENCODED if name in hierarchy and f"te_{name}" not in train.columns]
-        subtotals = checkpoint(sales_subtotals(train, hierarchy))
-        return cls(
-            [name for name in numeric if name.lower() not in NOT_INPUTS],
-            LabelEncoder.fit(subtotals, hierarchy) if hierarchy else None,
-            TargetEncoder.from_subtotals(subtotals, unencoded) if target_encoding and unencoded else None,
-        )
-
-    @property
-    def encoders(self) -> dict[str, LabelEncoder | TargetEncoder]:
-        return {name: encoder for name, encoder in (("labels", self.labels), ("means", self.means)) if encoder}
-
-    @property
-    def names(self) -> list[str]:
-        """All inputs in the order the trees know them: the features, then the encodings."""
-        return [*self.features, *(name for encoder in self.encoders.values() for name in encoder.outputs)]
-
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """Add the vector ``_inputs``, and ``_unit``: the size of the row's swings, judged by its usual sales."""
-        rolling = [F.col(name) for name in self.features if name.startswith("rolling_mean_")]
-        recent = F.coalesce(sum(rolling) / len(rolling), *rolling) if rolling else F.lit(None)
-        of_peers = [name for name in ("te_item_id", "te_cat_id", "te_store_id") if name in self.names]
-        # Packed first, the features pass the encoders' joins as a single value.
-        rows = rows.withColumns({"_features": _packed(self.features), "_recent": recent})
-        for encoder in self.encoders.values():
-            rows = encoder.transform(rows)
-        return rows.withColumns(
-            {
-                "_inputs": array_to_vector(F.concat("_features", _packed(self.names[len(self.features) :]))),
-                "_unit": ((as_demand("_recent", *of_peers) + 1) ** SWING_POWER).cast("float"),
-            }
-        )
-
-
-def _packed(names: Sequence[str]) -> Column:
-    """Columns as one array, in single precision so that the order of summation leaves no trace in it."""
-    values = ", ".join(f"coalesce(float({quoted(name)}), float({MISSING}))" for name in names)
-    return F.expr(f"array({values})").cast("array<float>")
-
-
 @dataclass(frozen=True)
 class BoostedModel:
-    """Trained trees together with the encodings and input list they depend on."""
+    """Trained trees together with the encodings and inputs they depend on."""
 
     trees: GBTRegressionModel
     inputs: ModelInputs
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` to feature rows. Missing inputs and unseen items drop no row."""
-        scored = self.trees.transform(self.inputs.prepare(rows))
-        return scored.select(*rows.columns, as_demand(F.col("_multiple") * F.col("_unit")).alias("prediction"))
+    def predict(self, history: DataFrame, targets: DataFrame) -> DataFrame:
+        """Add ``prediction`` to the targets. Missing inputs and unseen items drop no row.
+
+        A model with features of its own builds them from the ``history`` that the targets follow.
+        """
+        rows = targets
+        if self.inputs.features:
+            both = history.unionByName(targets.withColumn("_is_target", F.lit(True)), allowMissingColumns=True)
+            rows = self.inputs.add_features(both, only=F.isnotnull("_is_target"))
+        scored = self.trees.transform(
+            self.inputs.encode(rows).withColumn("_inputs", array_to_vector(self.inputs.packed()))
+        )
+        return scored.select(*targets.columns, as_demand(F.col("_units") * self.inputs.unit()).alias("prediction"))
 
     def importance(self, spark: SparkSession, top: int = 20) -> DataFrame:
-        """The ``top`` inputs by total split gain, with each one's share among them."""
+        """The ``top`` inputs by total split gain, with each one's share among them.
+
+        Rolling means matter more than their gain shows, since they also set each row's unit.
+        """
         gains = zip(self.inputs.names, self.trees.featureImportances.toArray().tolist())
         ranked = sorted(gains, key=lambda entry: (-entry[1], entry[0]))[:top]
         total = sum(gain for _, gain in ranked)
@@ -121,11 +68,7 @@ class BoostedModel:
 
         def write(version: Version) -> None:
             self.trees.save(f"{version.path}/trees")
-            layout = {"inputs": self.inputs.names, "features": self.inputs.features}
-            for name, encoder in self.inputs.encoders.items():
-                encoder.table.write.parquet(f"{version.path}/{name}")
-                layout[name] = encoder.columns
-            files.write_text(spark, f"{version.path}/inputs.json", json.dumps(layout, indent=2))
+            self.inputs.save(spark, version.path)
 
         return Output(spark, path).publish(write)
 
@@ -136,12 +79,7 @@ class BoostedModel:
         if not published:
             raise FileNotFoundError(f"There is no trained model at {path}. Train one before scoring.")
         folder = published[-1].path
-        layout = json.loads(files.read_text(spark, f"{folder}/inputs.json"))
-        labels, means = (
-            encoder(spark.read.parquet(f"{folder}/{name}"), layout[name]) if name in layout else None
-            for name, encoder in (("labels", LabelEncoder), ("means", TargetEncoder))
-        )
-        return cls(GBTRegressionModel.load(f"{folder}/trees"), ModelInputs(layout["features"], labels, means))
+        return cls(GBTRegressionModel.load(f"{folder}/trees"), ModelInputs.load(spark, folder))
 
 
 @dataclass(frozen=True)
@@ -152,6 +90,9 @@ class GlobalBoosted(Forecaster):
     for a best seller and too much for a slow one. So the trees learn sales in a unit the size of
     the row's own swings, and the row is weighted by that unit. The loss is still the absolute
     error in sales, and every series converges at the same pace.
+
+    By default the rows bring their features with them. Given ``features``, the model builds its
+    own from rows with calendar columns and prices, and remembers how when it is stored.
     """
 
     trees: int = 500
@@ -163,24 +104,29 @@ class GlobalBoosted(Forecaster):
     bins: int = 32
     seed: int = 42
     target_encoding: bool = True
+    features: FeatureSet | None = None
+    horizon: int = HORIZON
 
     needs_features = True
 
     def fit(self, train: DataFrame) -> BoostedModel:
-        """Train on feature rows; those with unknown sales are skipped."""
+        """Train on the rows with known sales. They are read several times, so store them first."""
         train = train.dropna(subset="sales")
-        inputs = ModelInputs.fit(train, self.target_encoding)
-        lags = [int(name.removeprefix("lag_")) for name in train.columns if name.startswith("lag_")]
+        inputs = ModelInputs.fit(train, self.features, self.horizon, self.target_encoding)
+        # Encoded first, so that the windows carry short numbers in place of the hierarchy's text.
+        rows = inputs.add_features(inputs.encode(train))
+        lags = [int(name.removeprefix("lag_")) for name in inputs.names if name.startswith("lag_")]
         count, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(cores, count // _FEWEST_TASK_ROWS), count // _MOST_TASK_ROWS, 1)
         # Row sampling goes by position, so a fixed order makes training repeatable. The checkpoint
         # spares MLlib's hundreds of passes the feature plan, also after an executor is lost.
         examples = checkpoint(
-            inputs.prepare(drop_warm_up(train, lags) if lags else train)
-            .select(F.xxhash64("id", "date").alias("_order"), "_inputs", "_unit", "sales")
+            (drop_warm_up(rows, lags) if lags else rows)
+            .withColumns({"_order": F.xxhash64("id", "date"), "_inputs": inputs.packed(), "_unit": inputs.unit()})
             .repartition(tasks, "_order")
             .sortWithinPartitions("_order")
-            .select("_inputs", "_unit", (F.col("sales") / F.col("_unit")).alias("label"))
+            .withColumns({"_inputs": array_to_vector("_inputs"), "label": F.col("sales") / F.col("_unit")})
+            .select("_inputs", "_unit", "label")
         )
         if examples.isEmpty():
             raise ValueError("No series has enough history to train the boosted model.")
@@ -191,7 +137,7 @@ class GlobalBoosted(Forecaster):
         return GBTRegressor(
             featuresCol="_inputs",
             weightCol="_unit",
-            predictionCol="_multiple",
+            predictionCol="_units",
             lossType="absolute",
             maxIter=self.trees,
             stepSize=self.learning_rate,
@@ -204,4 +150,4 @@ class GlobalBoosted(Forecaster):
         )
 
     def forecast(self, train: DataFrame, targets: DataFrame) -> DataFrame:
-        return self.fit(train).predict(targets)
+        return self.fit(train).predict(train, targets)

@@ -1,0 +1,102 @@
+"""What the global boosted model reads, derived the same way in training and in scoring."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from shelfcast.functions.dates import BENEFIT_FLAGS
+from shelfcast.functions.numeric import as_demand
+from shelfcast.operators.encoding import TARGET_ENCODED, LabelEncoder, TargetEncoder, sales_subtotals
+from shelfcast.operators.features import FeatureSet
+from shelfcast.sources import files
+from shelfcast.sources.csv_files import quoted
+from shelfcast.sources.schemas import HIERARCHY
+from shelfcast.sources.scratch import checkpoint
+
+# Numeric columns that are not inputs: the target, bookkeeping, and raw forms of other inputs.
+NOT_INPUTS = frozenset({"sales", "step", "fold", "wm_yr_wk", "price_lag1", *BENEFIT_FLAGS.values()})
+# Stands for a missing input. It lies below all real values, so a tree can split it off.
+MISSING = -1e12
+# Swings in demand grow somewhat more slowly than demand itself (Taylor's law).
+SWING_POWER = 0.8
+
+_ENCODERS = {"labels": LabelEncoder, "means": TargetEncoder}
+
+
+@dataclass(frozen=True)
+class ModelInputs:
+    """The inputs' ``names`` in order, and the encoders and own ``features``, if any, that make them."""
+
+    names: Sequence[str]
+    encoders: dict[str, LabelEncoder | TargetEncoder]
+    features: FeatureSet | None
+    horizon: int
+
+    @classmethod
+    def fit(cls, train: DataFrame, features: FeatureSet | None, horizon: int, target_encoding: bool) -> ModelInputs:
+        """Learn encodings of the hierarchy. Without ``features``, every numeric column is an input."""
+        if features:
+            names = [*features.names(train.columns), *(name for name in train.columns if name == "sell_price")]
+        else:
+            names = [field.name for field in train.schema if isinstance(field.dataType, NumericType)]
+        hierarchy = [name for name in HIERARCHY if name in train.columns]
+        unencoded = [name for name in TARGET_ENCODED if name in hierarchy and f"te_{name}" not in names]
+        encoders = {}
+        if hierarchy:
+            subtotals = checkpoint(sales_subtotals(train, hierarchy))
+            encoders["labels"] = LabelEncoder.fit(subtotals, hierarchy)
+            if target_encoding and unencoded:
+                encoders["means"] = TargetEncoder.from_subtotals(subtotals, unencoded)
+        names += [name for encoder in encoders.values() for name in encoder.outputs]
+        return cls([name for name in names if name.lower() not in NOT_INPUTS], encoders, features, horizon)
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the learned encodings, in place of any that the rows came with."""
+        for encoder in self.encoders.values():
+            rows = encoder.transform(rows.drop(*encoder.outputs))
+        return rows
+
+    def add_features(self, rows: DataFrame, only: Column | None = None) -> DataFrame:
+        """Add the model's own features, if it has any."""
+        return self.features.add_to(rows, self.horizon, only) if self.features else rows
+
+    def packed(self) -> Column:
+        """All inputs as one array, in single precision so that the order of summation leaves no trace."""
+        values = ", ".join(f"coalesce(float({quoted(name)}), float({MISSING}))" for name in self.names)
+        return F.expr(f"array({values})")
+
+    def unit(self) -> Column:
+        """The size of a row's day-to-day swings, judged by its recent sales or else by those of its peers."""
+        rolling = [F.col(name) for name in self.names if name.startswith("rolling_mean_")]
+        recent = sum(rolling) / len(rolling) if rolling else F.lit(None)
+        of_peers = [name for name in ("te_item_id", "te_cat_id", "te_store_id") if name in self.names]
+        return ((as_demand(recent, *rolling, *of_peers) + 1) ** SWING_POWER).cast("float")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the encoders as Parquet, and everything else as JSON."""
+        for name, encoder in self.encoders.items():
+            encoder.table.write.parquet(f"{folder}/{name}")
+        layout = {
+            "names": self.names,
+            "encoded": {name: encoder.columns for name, encoder in self.encoders.items()},
+            "features": self.features and asdict(self.features),
+            "horizon": self.horizon,
+        }
+        files.write_text(spark, f"{folder}/inputs.json", json.dumps(layout, indent=2))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ModelInputs:
+        """Read what ``save`` wrote."""
+        layout = json.loads(files.read_text(spark, f"{folder}/inputs.json"))
+        encoders = {
+            name: _ENCODERS[name](spark.read.parquet(f"{folder}/{name}"), columns)
+            for name, columns in layout["encoded"].items()
+        }
+        features = layout["features"] and FeatureSet(**layout["features"])
+        return cls(layout["names"], encoders, features, layout["horizon"])

@@ -39,7 +39,7 @@ class Series(NamedTuple):
 BatchFunction = Callable[[list[Series]], Sequence[np.ndarray]]
 
 
-def _attempt(function: BatchFunction, batch: list[Series]) -> list[np.ndarray | None]:
+def _attempt(function: BatchFunction, batch: list[Series], errors: list[str]) -> list[np.ndarray | None]:
     """Flat outputs per series, ``None`` for failures. A failing batch is retried series by series."""
     try:
         with np.errstate(all="ignore"):
@@ -47,8 +47,8 @@ def _attempt(function: BatchFunction, batch: list[Series]) -> list[np.ndarray |
             outputs = [np.asarray(result, float).reshape(len(series.steps), -1) for result, series in results]
     except Exception as error:
         if len(batch) > 1:
-            return [_attempt(function, [series])[0] for series in batch]
-        log.warning("A series of %d values falls back to its mean: %r", len(batch[0].values), error)
+            return [_attempt(function, [series], errors)[0] for series in batch]
+        errors.append(repr(error))
         return [None]
     return [output.ravel() if output.size and np.isfinite(output).all() else None for output in outputs]
 
@@ -77,11 +77,13 @@ def map_series(
         ]
         # Series of like length go together, so that little of a batch is padding.
         ready.sort(key=lambda entry: len(entry[1].values))
-        outputs = [None] * len(series)
+        outputs, errors = [None] * len(series), []
         for start in range(0, len(ready), batch_size):
             rows, batch = zip(*ready[start : start + batch_size])
-            for row, output in zip(rows, _attempt(function, list(batch))):
+            for row, output in zip(rows, _attempt(function, list(batch), errors)):
                 outputs[row] = output
+        if errors:
+            log.warning("%d of %d series fall back to their mean, the first on %s", len(errors), len(ready), errors[0])
         return pd.Series(outputs, dtype=object)
 
     keys = [*by, "id"]

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import benefit_flag, cyclical, date_parts, event_name
 from shelfcast.operators.encoding import TARGET_ENCODED, TargetEncoder
 from shelfcast.operators.joins import as_lookup
-from shelfcast.operators.rolling import LAGS, WINDOWS, add_lags, add_rolling, reach
+from shelfcast.operators.rolling import LAGS, STATS, WINDOWS, add_lags, add_rolling, reach
 from shelfcast.operators.timeline import HORIZON, last_rows, oldest_first
 
 CALENDAR_FEATURES = (
@@ -37,21 +38,21 @@ def add_calendar_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def add_category_price(rows: DataFrame) -> DataFrame:
-    """Add ``category_price``, the mean price over all rows of the same category and week.
+def add_category_price(rows: DataFrame, priced: DataFrame) -> DataFrame:
+    """Add ``category_price``, the mean price over the ``priced`` rows of the same category and week.
 
     Such a group can hold a large share of all rows, so it is aggregated and joined back rather
     than taken as a window.
     """
     group = ["cat_id", "wm_yr_wk"]
-    means = as_lookup(rows.groupBy(*group).agg(F.avg("sell_price").alias("category_price")))
+    means = as_lookup(priced.groupBy(*group).agg(F.avg("sell_price").alias("category_price")))
     return rows.join(means, group, "left").select(*rows.columns, "category_price")
 
 
 def add_price_features(rows: DataFrame) -> DataFrame:
     """Add how ``sell_price`` compares with the series' recent prices and its category's that week."""
     if "category_price" not in rows.columns:
-        rows = add_category_price(rows)
+        rows = add_category_price(rows, rows)
     price, previous = F.col("sell_price"), F.lag("sell_price").over(oldest_first())
     return rows.withColumns(
         {
@@ -78,35 +79,41 @@ class FeatureSet:
         if not self.lags or min([*self.lags, *self.windows]) < 1:
             raise ValueError("Features need at least one lag, and lags and windows must be positive.")
 
-    def add_to(self, rows: DataFrame, horizon: int = HORIZON, last: int | None = None) -> DataFrame:
+    def names(self, available: Collection[str]) -> list[str]:
+        """The features that rows with these columns get. Without ``sell_price``, none are of prices."""
+        return [
+            *(f"lag_{lag}" for lag in self.lags),
+            *(f"rolling_{stat}_{window}" for window in self.windows for stat in STATS),
+            *(CALENDAR_FEATURES if self.calendar else ()),
+            *(PRICE_FEATURES if self.prices and "sell_price" in available else ()),
+            *(f"te_{name}" for name in TARGET_ENCODED if self.target_encoding),
+        ]
+
+    def add_to(self, rows: DataFrame, horizon: int = HORIZON, only: Column | None = None) -> DataFrame:
         """Add the features to long rows. Rolling windows end ``horizon`` rows before their row.
 
-        With ``last``, only so many rows at the end of each series are computed and returned.
+        ``only`` marks rows at the end of each series. Just those are then returned, and windows run
+        over no more of the history than they can see.
 
         Target encodings see all the given rows, and lags below the horizon read sales that a real
         forecast would not know yet. ``leak_free`` gives a set without either.
         """
-        loaded = rows.columns
-        use_prices = self.prices and "sell_price" in loaded
+        names = self.names(rows.columns)
+        rows = loaded = rows.drop(*names)
+        use_prices = self.prices and "sell_price" in rows.columns
         # Joins come first: should one need a shuffle, the rows are still narrow and unsorted.
         if self.target_encoding:
             rows = TargetEncoder.fit(rows).transform(rows)
         if use_prices:
-            rows = add_category_price(rows)
-        if last:
-            rows = last_rows(rows, last + max(PRICE_WINDOW, reach(self.lags, self.windows, horizon)))
-        before = {*rows.columns, *PRICE_FEATURES}
+            rows = add_category_price(rows, loaded)
+        if only is not None:
+            context = last_rows(rows.where(~only), max(PRICE_WINDOW, reach(self.lags, self.windows, horizon)))
+            rows = rows.where(only).union(context.drop("age"))
         rows = add_lags(rows, self.lags)
         rows = add_rolling(add_price_features(rows) if use_prices else rows, self.windows, horizon)
-        if last:
-            rows = rows.where(F.col("age") <= last)
-        return (add_calendar_features(rows) if self.calendar else rows).select(
-            *loaded,
-            *(name for name in rows.columns if name not in before),
-            *(CALENDAR_FEATURES if self.calendar else ()),
-            *(PRICE_FEATURES if use_prices else ()),
-            *(f"te_{name}" for name in TARGET_ENCODED if self.target_encoding),
-        )
+        if only is not None:
+            rows = rows.where(only)
+        return (add_calendar_features(rows) if self.calendar else rows).select(*loaded.columns, *names)
 
     def leak_free(self, horizon: int = HORIZON) -> FeatureSet:
         """The features whose values are known ``horizon`` days ahead."""

@@ -1,10 +1,11 @@
-"""Joins of daily rows to calendars, prices and lookups. All broadcasts are decided here."""
+"""Joins of daily rows to calendars, prices and lookups. Every broadcast hint is given here."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.sources.published import StoredTable
 from shelfcast.sources.schemas import PRICE_KEY
 from shelfcast.sources.scratch import checkpoint
 
@@ -34,6 +35,15 @@ def as_lookup(summary: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpoint(summary))
 
 
+def stored_rows_for(table: StoredTable, rows: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """The stored rows that share a key with already computed ``rows``.
+
+    While those are few, the table is filtered as it is scanned and none of the rest is shuffled.
+    """
+    key = key or table.key
+    return table.read().join(broadcast_if_small(rows.select(*key)), key, "left_semi")
+
+
 def join_calendar(rows: DataFrame, calendar: DataFrame, on: str = "date", how: str = "left") -> DataFrame:
     """Add calendar columns. A calendar has one row per day whatever the number of series."""
     return rows.join(F.broadcast(calendar), on, how)
@@ -41,7 +51,8 @@ def join_calendar(rows: DataFrame, calendar: DataFrame, on: str = "date", how: s
 
 def join_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``sell_price`` from one price per store, item and week; null where there is none."""
-    return rows.join(prices, PRICE_KEY, "left")
+    # Prices compress so well that Spark would take millions of them for a small table and broadcast it.
+    return rows.join(prices.hint("shuffle_hash"), PRICE_KEY, "left")
 
 
 def with_calendar_and_prices(rows: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from shelfcast.operators.timeline import HORIZON, oldest_first
 
 LAGS = (7, 14, 21, 28, 35, 42)
 WINDOWS = (7, 28, 90)
+STATS = ("mean", "std", "max")
 
 _AGGREGATES = {"mean": F.avg, "std": F.stddev_samp, "max": F.max, "min": F.min}
 _EXTREMES = {"max": F.greatest, "min": F.least}
@@ -33,7 +34,7 @@ def add_rolling(
     rows: DataFrame,
     windows: Sequence[int] = WINDOWS,
     shift: int = HORIZON,
-    stats: Sequence[str] = ("mean", "std", "max"),
+    stats: Sequence[str] = STATS,
     target: str = "sales",
 ) -> DataFrame:
     """Add ``rolling_<stat>_<w>`` over the ``w`` rows that end ``shift`` rows earlier, nulls skipped.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from shelfcast.config import Config, configured
 from shelfcast.evaluation.bands import BandForecaster, SeriesConformal
@@ -34,15 +35,24 @@ DEFAULTS: Mapping[str, Callable[[Config], Forecaster]] = {
 MODEL_NAMES = (*DEFAULTS, "ensemble")
 
 
-def build_model(name: str, config: Config) -> Forecaster:
-    """The named forecaster with its settings from ``config``."""
-    if name not in MODEL_NAMES:
-        raise ValueError(f"Unknown model {name!r}; choose from {', '.join(MODEL_NAMES)}.")
+def build_model(name: str, config: Config, leak_free: bool = False) -> Forecaster:
+    """The named forecaster with its settings from ``config``.
+
+    With ``leak_free``, the boosted model ignores any features its rows have and builds those that
+    are known a whole horizon ahead.
+    """
+    for wanted in (name, *config.models):
+        if wanted not in MODEL_NAMES:
+            raise ValueError(f"Unknown model {wanted!r}; choose from {', '.join(MODEL_NAMES)}.")
     settings = config.models.get(name, {})
-    if name != "ensemble":
-        return configured(DEFAULTS[name](config), settings)
-    weights = settings.get("weights", ENSEMBLE_WEIGHTS)
-    return configured(Ensemble({member: build_model(member, config) for member in weights}, weights), settings)
+    if name == "ensemble":
+        weights = settings.get("weights", ENSEMBLE_WEIGHTS)
+        model = Ensemble({member: build_model(member, config, leak_free) for member in weights}, weights)
+    else:
+        model = DEFAULTS[name](config)
+    if leak_free and name == "boosted":
+        model = replace(model, features=config.features.leak_free(config.horizon), horizon=config.horizon)
+    return configured(model, settings)
 
 
 def _from_sales_alone(name: str, config: Config) -> Forecaster:

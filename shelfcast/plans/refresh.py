@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import stored_rows_for
 from shelfcast.operators.reports import DAY_KEY
 from shelfcast.operators.rolling import LAGS, WINDOWS, add_lags, add_rolling, reach
 from shelfcast.operators.timeline import HORIZON, newest_first, oldest_first
-from shelfcast.plans.intake import stored_rows_for
 from shelfcast.sources.published import StoredTable
 from shelfcast.sources.scratch import checkpoint
 

@@ -42,10 +42,10 @@ def _holdout(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _feature_holdout(spark: SparkSession, folder: str, name: str) -> tuple[Forecaster, DataFrame, DataFrame]:
-    """The named model, and feature rows before and within the last four weeks."""
+    """The named model, and priced rows before and within the last four weeks."""
     tables, config = Tables(spark, folder), prepare_job(spark, name)
-    rows, fold = scoring.ModelRows.of(tables.values(*HIERARCHY), tables, config), _last_four_weeks(tables)
-    return build_model(name, config), fold.train(rows.features()), fold.targets(rows.features(last=fold.horizon))
+    rows, fold = scoring.model_rows(tables.values(*HIERARCHY), tables), _last_four_weeks(tables)
+    return build_model(name, config, leak_free=True), fold.train(rows), fold.targets(rows)
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,9 +103,10 @@ def ensemble_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def boosted_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Train and store the global boosted model, then load it to score every series' next four weeks."""
-    rows = scoring.ModelRows.with_future(Tables(spark, folder), prepare_job(spark, "scoring"))
-    scoring.train_model(rows)
-    return scoring.score_catalogue(rows)
+    config = prepare_job(spark, "scoring")
+    past, future = scoring.past_and_future(Tables(spark, folder), config.horizon)
+    scoring.train_model(past, config)
+    return scoring.score_catalogue(past, future, config)
 
 
 def recursive_linear_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,8 +84,8 @@ class StoredTable(Output):
     """A Parquet table that can be replaced, appended to or, given a ``key``, upserted into.
 
     An upsert writes only its own rows, and reads let the newest rows of a key win. After
-    ``max_changes`` upserts the table is rewritten whole to keep reads cheap. With a ``schema``,
-    a table that has never been written reads as empty.
+    ``max_changes`` writes, unless that is ``None``, the table is rewritten whole to keep reads
+    cheap. With a ``schema``, a table that has never been written reads as empty.
     """
 
     def __init__(
@@ -94,7 +94,7 @@ class StoredTable(Output):
         path: str,
         key: Sequence[str] = (),
         schema: str | None = None,
-        max_changes: int = 32,
+        max_changes: int | None = 32,
     ):
         super().__init__(spark, path)
         self.key = list(key)
@@ -111,6 +111,8 @@ class StoredTable(Output):
         """Add rows, unless a write with the same label has finished before."""
         if label and self.has(label):
             return
+        if self.max_changes and len(self.current()) > self.max_changes:
+            self.compact()
         rows = self._conform(rows)
 
         def write(version: Version) -> None:
@@ -122,8 +124,6 @@ class StoredTable(Output):
         """Like ``append``, but the rows take the place of all stored rows with the same key."""
         if not self.key:
             raise ValueError(f"The table at {self.path} has no key to upsert by.")
-        if len(self.current()) > self.max_changes:
-            self.compact()
         self.append(rows, label)
 
     def compact(self) -> None:

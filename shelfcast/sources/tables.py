@@ -22,7 +22,9 @@ def distinct_days(rows: DataFrame, *keep: str) -> DataFrame:
 
 def distinct_prices(prices: DataFrame) -> DataFrame:
     """One price per store, item and week, null where it is not a finite number."""
-    return prices.groupBy(*schemas.PRICE_KEY).agg(F.max(finite("sell_price")).alias("sell_price"))
+    # Not grouped by the key: adaptive execution splits a join's hot keys only if the join does its
+    # own shuffle of both sides.
+    return prices.select(*schemas.PRICE_KEY, finite("sell_price").alias("sell_price")).distinct()
 
 
 def distinct_forecasts(log: DataFrame) -> DataFrame:

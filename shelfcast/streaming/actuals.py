@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.intervals import is_covered
 from shelfcast.functions.metrics import residual
 from shelfcast.functions.numeric import snap_to_zero
 from shelfcast.operators import weekdays
+from shelfcast.operators.joins import stored_rows_for
 from shelfcast.operators.paths import quantile_band, summarize_paths
 from shelfcast.operators.ranking import latest_per_key
 from shelfcast.operators.reports import DAY_KEY
 from shelfcast.operators.timeline import HORIZON, date_span
-from shelfcast.plans.intake import stored_rows_for
 from shelfcast.sources.published import StoredTable
 from shelfcast.sources.scratch import checkpoint, materialize
 from shelfcast.sources.tables import distinct_days, distinct_forecasts
 from shelfcast.streaming.feed import FeedJob, SeenDays, add_to_totals
 
 
+def _within(rows: DataFrame) -> Column:
+    """A filter for the period of the rows, which spares a batch the rest of a table."""
+    return F.col("date").between(*date_span(rows))
+
+
 class WeekdayForecasts(FeedJob):
     """Keeps every series' weekday-mean forecast and band, from running totals of its sales."""
 
@@ -50,7 +55,7 @@ class ErrorMonitor(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, forecast_log: DataFrame):
         super().__init__(spark, folder)
         self.forecasts = materialize(distinct_forecasts(forecast_log).select(*DAY_KEY, "model", "prediction"))
-        self.period = date_span(self.forecasts)
+        self.is_forecast = _within(self.forecasts)
         self.counted = SeenDays(spark, f"{folder}/counted_days")
         self.totals = StoredTable(
             spark,
@@ -61,9 +66,9 @@ class ErrorMonitor(FeedJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        relevant = batch.where(F.col("date").between(*self.period)).dropna(subset="sales")
+        relevant = batch.where(self.is_forecast).dropna(subset="sales")
         fresh = self.counted.unseen(distinct_days(relevant, "store_id"))
-        amounts = fresh.join(self.forecasts, DAY_KEY).select(
+        amounts = fresh.join(self.forecasts.where(_within(fresh)), DAY_KEY).select(
             "model",
             "store_id",
             F.trunc("date", "week").alias("week_start"),
@@ -93,16 +98,18 @@ class BandAlerts(FeedJob):
         super().__init__(spark, folder)
         bands = summarize_paths(paths).withColumns(quantile_band()).select(*DAY_KEY, "cutoff", "lower", "upper")
         self.bands = materialize(latest_per_key(bands, DAY_KEY, ["cutoff"]))
-        self.period = date_span(self.bands)
+        self.is_forecast = _within(self.bands)
         self.alerts = StoredTable(
             spark, f"{folder}/alerts", schema="id string, date date, sales int, lower double, upper double, side string"
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        relevant = batch.where(F.col("date").between(*self.period)).dropna(subset="sales")
-        outside = distinct_days(relevant).join(self.bands, DAY_KEY).where(~is_covered())
+        relevant = batch.where(self.is_forecast).dropna(subset="sales")
+        in_batch = _within(relevant)
+        outside = distinct_days(relevant).join(self.bands.where(in_batch), DAY_KEY).where(~is_covered())
+        unraised = outside.join(self.alerts.read().where(in_batch), DAY_KEY, "left_anti")
         side = F.when(F.col("sales") < F.col("lower"), "below").otherwise("above")
-        self.alerts.append(outside.withColumn("side", side).join(self.alerts.read(), DAY_KEY, "left_anti"), label)
+        self.alerts.append(unraised.withColumn("side", side), label)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.dates import day_bit, day_block
-from shelfcast.plans.intake import stored_rows_for
+from shelfcast.operators.joins import stored_rows_for
 from shelfcast.sources import files
 from shelfcast.sources.published import StoredTable
 from shelfcast.sources.scratch import checkpoint
@@ -86,7 +86,9 @@ class SeenDays:
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose day is new, computed now so that they can feed several tables."""
         blocked = rows.withColumn("block", day_block())
-        marked = blocked.join(self.table.read(), self.table.key, "left").fillna(0, ["seen"])
+        span = blocked.agg(F.min("block"), F.max("block")).first()
+        nearby = self.table.read().where(F.col("block").between(*span))
+        marked = blocked.join(nearby, self.table.key, "left").fillna(0, ["seen"])
         return checkpoint(marked.where(F.col("seen").bitwiseAND(day_bit()) == 0))
 
     def record(self, unseen: DataFrame, label: str) -> None:

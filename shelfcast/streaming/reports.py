@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import array_mean
+from shelfcast.operators.joins import stored_rows_for
 from shelfcast.operators.reports import PRECEDENCE, latest_reports
 from shelfcast.operators.rolling import LAGS, WINDOWS, reach
 from shelfcast.operators.timeline import HORIZON
-from shelfcast.plans.intake import report_changes, sales_table, stored_rows_for
+from shelfcast.plans.intake import report_changes, sales_table
 from shelfcast.sources.published import StoredTable
 from shelfcast.sources.scratch import checkpoint
 from shelfcast.streaming.feed import FeedJob, add_to_totals

@@ -9,12 +9,12 @@ import numpy as np
 import pytest
 
 from shelfcast.evaluation.blending import fit_weights
-from shelfcast.evaluation.conformal import ConformalIntervals, calibrate_by_sketch, calibrate_targets
+from shelfcast.evaluation.conformal import ConformalIntervals, calibrate, calibrate_by_sketch, calibrate_targets
 from shelfcast.evaluation.folds import Fold
 from shelfcast.models.baselines import SeriesMean
 from shelfcast.queries import accuracy, insights, shared_sql, uncertainty
 from tests.compare import run_sql
-from tests.frames import daily, day, frame
+from tests.frames import column, daily, day, frame
 
 
 @pytest.mark.parametrize("percent", [0, 100, -5, 120])
@@ -33,6 +33,12 @@ def test_intervals_need_a_calibration_with_known_sales(spark):
         ConformalIntervals(SeriesMean()).calibrated(fold.train(rows), fold.targets(rows))
 
 
+def test_small_calibration_sets_give_their_largest_score_unless_strict(spark):
+    pairs = frame(spark, [(n, k, 0) for n in (1, 18, 19, 100) for k in range(n)], "size int, sales int, prediction int")
+    assert column(calibrate(pairs, ["size"]), "q_hat", ["size"]) == pytest.approx([0, 17, 18, 99 * 0.96])
+    assert column(calibrate(pairs, ["size"], strict=True), "q_hat", ["size"])[:3] == [None, None, 18]
+
+
 def test_intervals_hold_on_new_days_of_skewed_demand(spark):
     rng = np.random.default_rng(8)
     rows = daily(spark, {str(n): rng.lognormal(1, 1, 100) for n in range(100)}, "double")

@@ -50,7 +50,7 @@ def test_leak_free_features_ignore_sales_after_the_cutoff(priced):
 def test_features_of_the_last_rows_equal_those_of_a_full_build(priced):
     features = FeatureSet(calendar=False, target_encoding=False)
     is_last = F.col("date") >= F.when(F.col("id") == "a", day(195)).otherwise(day(185))
-    assert_same_rows(features.add_to(priced, last=5), features.add_to(priced).where(is_last))
+    assert_same_rows(features.add_to(priced, only=is_last), features.add_to(priced).where(is_last))
 
 
 def test_price_features_are_skipped_without_prices(priced):

@@ -8,13 +8,18 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast import queries
 from shelfcast.cli import parse_arguments, run_command
 from shelfcast.config import BacktestSettings, Config
+from shelfcast.evaluation.backtest import walk_forward
+from shelfcast.evaluation.folds import final_fold
 from shelfcast.models.per_series import SeriesFunction, recent_median
 from shelfcast.operators.features import FeatureSet
 from shelfcast.plans.benchmark import run_benchmark
+from shelfcast.plans.lineup import build_model
+from shelfcast.plans.loading import run_features
 from shelfcast.queries import jobs
 from shelfcast.sources.csv_files import RawFiles
 from shelfcast.sources.demo import DemoData
@@ -88,6 +93,16 @@ def test_the_benchmark_takes_plugins_and_tail_folds(spark, demo_config):
     assert StoredTable(spark, config.path("intervals")).read().count() == 4 * 7
 
 
+def test_a_leak_free_backtest_is_blind_to_test_sales(spark, demo_config):
+    config = replace(demo_config, features=FeatureSet(windows=(7,)), models={"boosted": {"trees": 1, "leaves": 8}})
+    rows = run_features(spark, config)
+    fold = final_fold(rows)
+    leaking = ("sales", "lag_7", "lag_28", "rolling_mean_7", "te_item_id")
+    altered = rows.withColumns({name: F.when(fold.is_test(), 99).otherwise(F.col(name)) for name in leaking})
+    model = build_model("boosted", config, leak_free=True)
+    assert_same_rows(*(walk_forward(given, model, "boosted", [fold]).drop("sales") for given in (rows, altered)))
+
+
 def test_the_command_line_from_demo_data_to_forecasts(spark, tmp_path):
     def run(*arguments: str):
         return run_command(spark, parse_arguments([*arguments, "--config", str(settings)]))
@@ -95,7 +110,8 @@ def test_the_command_line_from_demo_data_to_forecasts(spark, tmp_path):
     settings, tables = tmp_path / "job.toml", str(tmp_path / "tables")
     settings.write_text(
         f"output = '{tmp_path}'\nhorizon = 7\nraw.folder = '{tmp_path}/raw'\ndemo = {{ series = 3, days = 70 }}\n"
-        "features = { lags = [7, 14], windows = [7], prices = false, target_encoding = false }"
+        "features = { lags = [7, 14], windows = [7], prices = false, target_encoding = false }\n"
+        "models.boosted = { trees = 1, leaves = 4 }"
     )
     run("demo")
     features = run("features").toArrow()
@@ -111,3 +127,9 @@ def test_the_command_line_from_demo_data_to_forecasts(spark, tmp_path):
     assert run("serve", "--tables", tables, "--model", "zeroshot", "--horizon", "56").count() == 3 * 56
     with pytest.raises(ValueError, match="7 to 56"):
         run("serve", "--tables", tables, "--horizon", "57")
+    assert run("compare", "--tables", tables, "--models", "series_mean", "zeroshot").count() == 3 * 2
+
+    assert "lag_7" in {row.feature for row in run("train", "--tables", tables).collect()}
+    assert run("score", "--tables", tables).count() == 3 * 7
+    with pytest.raises(ValueError, match="looks 7 days ahead"):
+        run("score", "--tables", tables, "--horizon", "8")

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import BROADCAST_LIMIT, as_lookup
+from shelfcast.operators.joins import BROADCAST_LIMIT, as_lookup, join_prices
+from shelfcast.operators.matrix import SalesMatrix
 from shelfcast.operators.ranking import GROUP_LIMIT, group_quantiles, with_rank
 from shelfcast.queries import features, features_sql, uncertainty, uncertainty_sql
+from shelfcast.sources.tables import distinct_prices
 from tests.compare import assert_same_rows, run_sql
 from tests.frames import frame, plan_of
 
@@ -47,6 +49,21 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark, setting):
     assert "BroadcastHashJoin" in plan_of(rows.join(as_lookup(spark.range(10)), "id"))
 
 
+@pytest.mark.parametrize("join", ["lookup", "daily prices", "matrix prices"])
+def test_a_hot_join_key_is_split_over_several_tasks(spark, setting, join):
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    prices = spark.range(100).selectExpr("'s' store_id", "string(id) item_id", "1 wm_yr_wk", "2d sell_price")
+    rows = spark.range(20_000).selectExpr("id", "'s' store_id", "string(if(id < 100, id, 0)) item_id", "1 wm_yr_wk")
+    joined = {
+        "lookup": lambda: rows.join(as_lookup(prices.groupBy("item_id").count()), "item_id", "left"),
+        "daily prices": lambda: join_prices(rows, distinct_prices(prices)),
+        "matrix prices": lambda: SalesMatrix(rows, []).with_prices(prices, frame(spark, [[1]], "wm_yr_wk int")).rows,
+    }[join]()
+    assert len(joined.collect()) == 20_000
+    assert "skew=true" in plan_of(joined)
+
+
 @pytest.mark.parametrize(
     "query, statement",
     [

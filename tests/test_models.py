@@ -22,8 +22,8 @@ from shelfcast.models.recursive_boosted import RecursiveBoosted
 from shelfcast.models.recursive_linear import RecursiveLinear
 from shelfcast.models.sampling import ResampledPaths
 from shelfcast.models.sequence import GlobalSequence
+from shelfcast.operators.features import FeatureSet
 from shelfcast.operators.history import STEP_LAGS, next_days, pack_history
-from shelfcast.operators.rolling import add_lags, add_rolling
 from shelfcast.sources.published import StoredTable
 from shelfcast.sources.scratch import checkpoint
 from tests.compare import assert_same_rows
@@ -224,15 +224,16 @@ def test_an_ensemble_goes_on_without_a_failed_member(spark, caplog, reweight, ex
 
 def test_the_global_model_repeats_itself_survives_storage_and_drops_no_row(spark, tmp_path):
     series = {"slow": weekly_sales(228), "fast": weekly_sales(228, 1, size=60), "new": [None] * 210 + [3] * 18}
-    rows = add_rolling(add_lags(daily(spark, series).dropna(), [28]), [28], stats=["mean"])
-    rows = checkpoint(rows.withColumns({"dayofweek": F.weekday("date"), "item_id": F.col("id")}))
-    fold, settings = Fold(1, day(199)), GlobalBoosted(trees=2, leaves=16, min_leaf_rows=5, input_share=1)
+    calendar = {"item_id": F.col("id"), "month": F.month("date"), "event_name_1": F.lit("")}
+    rows, fold = checkpoint(daily(spark, series).dropna().withColumns(calendar)), Fold(1, day(199))
+    train, targets = fold.train(rows), fold.targets(rows)
+    settings = GlobalBoosted(trees=2, leaves=16, min_leaf_rows=5, input_share=1, features=FeatureSet().leak_free())
     with pytest.raises(FileNotFoundError, match="no trained model"):
         BoostedModel.load(spark, str(tmp_path))
 
-    settings.fit(fold.train(rows)).save(spark, str(tmp_path))
-    forecast = BoostedModel.load(spark, str(tmp_path)).predict(fold.targets(rows)).toArrow()
-    assert_same_rows(forecast, settings.forecast(fold.train(rows).repartition(3), fold.targets(rows)))
+    settings.fit(train).save(spark, str(tmp_path))
+    forecast = BoostedModel.load(spark, str(tmp_path)).predict(train, targets).drop("sales").toArrow()
+    assert_same_rows(forecast, settings.forecast(train.repartition(3), targets.drop("sales")))
     scored = forecast.to_pandas().sort_values("date")
     assert len(scored) == 28 + 28 + 18 and (scored.prediction >= 0).all()
     np.testing.assert_allclose(scored[scored.id == "fast"].prediction, 60 * np.resize(WEEK, 228)[200:], rtol=0.25)
