@@ -146,6 +146,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parse_arguments(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = run_command(build_session(), options)
+    try:
+        result = run_command(build_session(), options)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"shelfcast {options.command}: {error}") from error
     if result is not None:
         result.show(truncate=40)

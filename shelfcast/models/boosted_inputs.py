@@ -12,7 +12,7 @@ from pyspark.sql.types import NumericType
 
 from shelfcast.functions.dates import BENEFIT_FLAGS
 from shelfcast.functions.numeric import as_demand
-from shelfcast.operators.encoding import TARGET_ENCODED, LabelEncoder, TargetEncoder, sales_subtotals
+from shelfcast.operators.encoding import TARGET_ENCODED, LabelEncoder, TargetEncoder, value_totals
 from shelfcast.operators.features import FeatureSet
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import quoted
@@ -49,10 +49,10 @@ class ModelInputs:
         unencoded = [name for name in TARGET_ENCODED if name in hierarchy and f"te_{name}" not in names]
         encoders = {}
         if hierarchy:
-            subtotals = checkpoint(sales_subtotals(train, hierarchy))
-            encoders["labels"] = LabelEncoder.fit(subtotals, hierarchy)
+            totals = checkpoint(value_totals(train, hierarchy))
+            encoders["labels"] = LabelEncoder.from_totals(totals, hierarchy)
             if target_encoding and unencoded:
-                encoders["means"] = TargetEncoder.from_subtotals(subtotals, unencoded)
+                encoders["means"] = TargetEncoder.from_totals(totals, unencoded)
         names += [name for encoder in encoders.values() for name in encoder.outputs]
         return cls([name for name in names if name.lower() not in NOT_INPUTS], encoders, features, horizon)
 

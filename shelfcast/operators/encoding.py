@@ -24,9 +24,10 @@ NULL_LABEL = "nan"
 UNSEEN_CODE = -1
 
 
-def sales_subtotals(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """All that encoders need of the rows: the count and sum of sales per combination of values."""
-    return rows.groupBy(*columns).agg(F.count("sales").alias("_count"), F.sum("sales").alias("_sum"))
+def value_totals(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """All that encoders need of the rows: the count and sum of sales per ``column`` and ``value``."""
+    stacked = rows.unpivot([*by, "sales"], list(columns), "column", "value")
+    return stacked.groupBy(*by, "column", "value").agg(F.count("sales").alias("_count"), F.sum("sales").alias("_sum"))
 
 
 @dataclass(frozen=True)
@@ -58,20 +59,14 @@ class TargetEncoder(_Encoder):
         by: Sequence[str] = (),
     ) -> TargetEncoder:
         """Learn from the non-null sales, separately for each combination of the ``by`` columns."""
-        return cls.from_subtotals(sales_subtotals(train, [*by, *columns]), columns, smoothing, by)
+        return cls.from_totals(value_totals(train, columns, by), columns, smoothing, by)
 
     @classmethod
-    def from_subtotals(
-        cls, subtotals: DataFrame, columns: Sequence[str], smoothing: float = SMOOTHING, by: Sequence[str] = ()
+    def from_totals(
+        cls, totals: DataFrame, columns: Sequence[str], smoothing: float = SMOOTHING, by: Sequence[str] = ()
     ) -> TargetEncoder:
-        """Like ``fit``, from ``sales_subtotals`` by these columns or by more."""
-        sums = [F.sum("_count").alias("_count"), F.sum("_sum").alias("_sum")]
-        groups = (
-            subtotals.where(F.col("_count") > 0)
-            .unpivot([*by, "_count", "_sum"], list(columns), "column", "value")
-            .groupBy(*by, "column", "value")
-            .agg(*sums)
-        )
+        """Like ``fit``, from the ``value_totals`` of these columns or of more."""
+        groups = totals.where(F.col("column").isin(*columns) & (F.col("_count") > 0))
         overall = groups.groupBy(*by, "column").agg((F.sum("_sum") / F.sum("_count")).alias("_overall"))
         return cls(checkpoint(groups.join(overall, [*by, "column"], "left")), columns, smoothing, by)
 
@@ -110,8 +105,12 @@ class LabelEncoder(_Encoder):
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str] = HIERARCHY) -> LabelEncoder:
         """Number the values that occur. Repeated rows make no difference."""
-        combinations = train.select(*(_label(name).alias(name) for name in columns)).distinct()
-        values = combinations.unpivot([], list(columns), "column", "value").distinct()
+        return cls.from_totals(train.unpivot([], list(columns), "column", "value"), columns)
+
+    @classmethod
+    def from_totals(cls, totals: DataFrame, columns: Sequence[str]) -> LabelEncoder:
+        """Like ``fit``, from the ``value_totals`` of these columns."""
+        values = totals.select("column", _label("value").alias("value")).distinct()
         ranked = with_rank(values, ["column"], "value")
         return cls(checkpoint(ranked.select("column", "value", F.col("before").cast("int").alias("_code"))), columns)
 

@@ -15,8 +15,19 @@ from shelfcast.operators.rolling import LAGS, STATS, WINDOWS, add_lags, add_roll
 from shelfcast.operators.timeline import HORIZON, last_rows, oldest_first
 
 CALENDAR_FEATURES = (
-    *("dayofweek", "dayofmonth", "dayofyear", "weekofyear", "is_weekend", "is_month_start", "is_month_end"),
-    *("dow_sin", "dow_cos", "month_sin", "month_cos", "has_event", "is_snap"),
+    "dayofweek",
+    "dayofmonth",
+    "dayofyear",
+    "weekofyear",
+    "is_weekend",
+    "is_month_start",
+    "is_month_end",
+    "dow_sin",
+    "dow_cos",
+    "month_sin",
+    "month_cos",
+    "has_event",
+    "is_snap",
 )
 PRICE_FEATURES = ("price_lag1", "price_change", "price_change_pct", "price_rolling_mean_28", "price_vs_cat_mean")
 

@@ -85,12 +85,9 @@ def future_scoring_features(spark: SparkSession, folder: str) -> DataFrame:
     tables, lags = Tables(spark, folder), FeatureSet().leak_free().lags
     extended = append_future(last_rows(tables.daily("store_id", "item_id", "state_id"), reach(lags)))
     future = add_rolling(add_lags(extended, lags), stats=["mean"]).where(F.col("step") > 0)
-    return add_calendar_features(with_calendar_and_prices(future, tables.calendar(), tables.prices())).select(
-        *("id", "date", "step"),
-        *(f"lag_{lag}" for lag in lags),
-        *(f"rolling_mean_{window}" for window in WINDOWS),
-        *("dayofweek", "has_event", "is_snap", "sell_price"),
-    )
+    rows = add_calendar_features(with_calendar_and_prices(future, tables.calendar(), tables.prices()))
+    from_sales = [*(f"lag_{lag}" for lag in lags), *(f"rolling_mean_{window}" for window in WINDOWS)]
+    return rows.select("id", "date", "step", *from_sales, "dayofweek", "has_event", "is_snap", "sell_price")
 
 
 def feature_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,12 +24,15 @@ TUNING = {
     # The JVM only interprets longer methods, which makes wide feature rows several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a tuned session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("shelfcast").config(map={"spark.ui.enabled": "false", **(settings or {})})
-    return tuned((builder.master(master) if master else builder).getOrCreate())
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    spark.conf.set(_PARTITIONS, _shuffle_partitions(spark))
+    return tuned(spark)
 
 
 def tuned(spark: SparkSession) -> SparkSession:
@@ -40,9 +43,21 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    """As configured, except that Spark's default of 200 gives way to the cores of a single machine."""
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS))
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose rows are few but costly, which adaptive execution would merge."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, _shuffle_partitions(spark))
 
 
 def ship_code_with_tasks() -> None:

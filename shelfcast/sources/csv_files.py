@@ -42,6 +42,7 @@ class RawFiles:
     """
 
     folder: str = "data/raw"
+    # The names under which these three files are usually distributed.
     matrix: str = "sales_train_evaluation.csv"
     calendar: str = "calendar.csv"
     prices: str = "sell_prices.csv"

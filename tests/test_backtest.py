@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.evaluation.backtest import Backtest, walk_forward
+from shelfcast.evaluation.backtest import Backtest, stored_predictions, walk_forward
 from shelfcast.evaluation.folds import Fold, lag_leakage, spread_folds, tail_folds
 from shelfcast.evaluation.scores import fold_scores, leaderboard
 from shelfcast.models.base import FrameFunction
@@ -95,6 +95,7 @@ def test_a_resumed_run_keeps_finished_work_and_redoes_the_half_written(rows, tmp
     assert len(list((tmp_path / "stopped" / "mean" / "fold-1").iterdir())) == 1
     assert_same_rows(stopped.run(resume=True), expected)
     assert stored_files() == complete
+    assert_same_rows(stored_predictions(rows.sparkSession, stopped.folder), expected)
     assert Backtest(rows, models, [Fold(1, day(21), 7)], stopped.folder).finished() == []
 
 

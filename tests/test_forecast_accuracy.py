@@ -8,8 +8,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shelfcast.evaluation.bands import holdout_scores, holdout_split
+from shelfcast.functions.metrics import mae
+from shelfcast.models.baselines import SeriesMean
 from shelfcast.models.ensemble import ENSEMBLE_WEIGHTS
+from shelfcast.models.pretrained import PretrainedSampler, pretrain
+from shelfcast.operators.history import pack_history
+from shelfcast.operators.matrix import SalesMatrix
 from shelfcast.queries import forecasts, shared_sql
+from shelfcast.sources.published import StoredTable
+from shelfcast.sources.scratch import checkpoint
+from shelfcast.sources.tables import Tables
 from tests.compare import run_sql
 
 # Each holdout query with the share of the series-mean forecast's error that it must stay below.
@@ -79,6 +88,16 @@ def test_only_short_series_fall_back_to_their_mean(result, known, query, needed)
     np.testing.assert_allclose(short.prediction, short.id.map(training.mean()).fillna(0).clip(0))
 
 
+def test_a_model_pretrained_on_other_series_beats_the_series_mean(spark, medium_tables, tmp_path):
+    tables = Tables(spark, medium_tables)
+    corpus = SalesMatrix.from_wide(tables.matrix()).to_long(tables.calendar())
+    StoredTable(spark, str(tmp_path)).replace(pretrain(pack_history(corpus)))
+    earlier, held = map(checkpoint, holdout_split(pack_history(tables.raw_daily())))
+    scores = holdout_scores(PretrainedSampler.load(spark, str(tmp_path)).forecast_band(earlier, held)).toPandas()
+    assert scores.mae.mean() < 0.9 * SeriesMean().forecast_history(earlier, held).agg(mae()).first()[0]
+    assert 70 < scores.coverage_pct.mean() < 95
+
+
 def test_additive_components_explain_the_forecast(result):
     rows = result(forecasts.trend_seasonal_forecast).dropna()
     np.testing.assert_allclose(rows.prediction, (rows.trend + rows.weekly + rows.yearly).clip(0), atol=1e-9)

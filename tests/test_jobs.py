@@ -80,8 +80,8 @@ def demo_config(tmp_path) -> Config:
 def test_the_benchmark_stops_without_models_or_folds(spark, demo_config):
     with pytest.raises(ValueError, match="No model is enabled"):
         run_benchmark(spark, demo_config, names=[])
-    with pytest.raises(ValueError, match="Unknown model 'oracle'"):
-        run_benchmark(spark, demo_config, names=["oracle"])
+    with pytest.raises(ValueError, match="Unknown model 'tea_leaves'"):
+        run_benchmark(spark, demo_config, names=["tea_leaves"])
     with pytest.raises(ValueError, match="No backtest fold"):
         run_benchmark(spark, demo_config, names=["series_mean"])
 
