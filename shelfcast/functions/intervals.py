@@ -1,4 +1,4 @@
-"""Expressions that build and judge prediction intervals."""
+"""Expressions that build and measure prediction intervals."""
 
 from __future__ import annotations
 

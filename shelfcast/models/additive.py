@@ -13,6 +13,8 @@ _YEAR = 365.25
 _VALUES_PER_CHANGEPOINT = 14
 _VAGUE_PRIOR = 25.0
 _OUTLIER_DEVIATIONS = 2.5
+# A trend is not carried across a silence of more than this many times the span it was fitted on.
+_LONGEST_SILENCE = 2
 
 
 def _harmonics(days: np.ndarray, period: float, order: int) -> np.ndarray:
@@ -49,6 +51,8 @@ class TrendSeasonal(PerSeriesModel):
         count, span = len(series.days), series.days[-1] - series.days[0]
         days = np.concatenate([series.days, series.target_days])
         time = (days - days[0]) / span
+        if time[count] > 1 + _LONGEST_SILENCE:
+            return np.full(len(series.steps), np.nan)
         n_knots = min(self.changepoints, count // _VALUES_PER_CHANGEPOINT)
         knots = time[np.linspace(0, self.changepoint_range * (count - 1), n_knots + 1).astype(int)[1:]]
         yearly_order = self.yearly_order if span >= _YEAR else 0

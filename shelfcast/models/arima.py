@@ -12,6 +12,7 @@ from shelfcast.models.per_series import PerSeriesModel, Series
 
 _NUDGE = 1e-4
 _START_SEASONS = 16
+_GAP_SEASONS = 8
 
 
 @dataclass(frozen=True)
@@ -38,20 +39,28 @@ class SeasonalArima(PerSeriesModel):
         return self._memory + self.seasonal_order[3]
 
     def predict(self, batch: list[Series]) -> Sequence[np.ndarray]:
-        grid = self._lay_out(batch)
+        rows = [self._grid_rows(series) for series in batch]
+        grid = self._lay_out(batch, rows)
         filled, _ = self._filter(self._fit(grid), grid)
-        return [filled[self._memory + s.target_days - s.days[0], place] for place, s in enumerate(batch)]
+        return [column[own[len(series.days) :]] for column, own, series in zip(filled.T, rows, batch)]
 
-    def _lay_out(self, batch: list[Series]) -> np.ndarray:
+    def _grid_rows(self, series: Series) -> np.ndarray:
+        """Where the series' days and then its targets lie. Long gaps are shortened by whole seasons,
+        so that neither the grid nor the model's drift grows with them.
+        """
+        period = self.seasonal_order[3]
+        gaps = np.diff(np.concatenate([series.days[:1], series.days, series.target_days]))
+        return self._memory + np.cumsum(np.minimum(gaps, _GAP_SEASONS * period + gaps % period))
+
+    def _lay_out(self, batch: list[Series], rows: list[np.ndarray]) -> np.ndarray:
         """Days by series, NaN where missing. Each series is preceded by its early seasonal means."""
         period = self.seasonal_order[3]
-        longest = max(max(s.days[-1], s.target_days[-1]) - s.days[0] + 1 for s in batch)
-        grid = np.full((self._memory + longest, len(batch)), np.nan)
-        for column, series in zip(grid.T, batch):
-            offsets = series.days - series.days[0]
-            column[self._memory + offsets] = series.values
+        grid = np.full((1 + max(own.max() for own in rows), len(batch)), np.nan)
+        for column, own, series in zip(grid.T, rows, batch):
+            known = own[: len(series.days)]
+            column[known] = series.values
             early = slice(_START_SEASONS * period)
-            phases, values = offsets[early] % period, series.values[early]
+            phases, values = known[early] % period, series.values[early]
             means = (np.bincount(phases, values, period) + values.mean()) / (np.bincount(phases, None, period) + 1)
             column[: self._memory] = np.resize(means, self._memory)
         return grid

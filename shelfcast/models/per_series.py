@@ -53,6 +53,24 @@ def _attempt(function: BatchFunction, batch: list[Series], errors: list[str]) ->
     return [output.ravel() if output.size and np.isfinite(output).all() else None for output in outputs]
 
 
+def _run_in_batches(packed: pd.DataFrame, function: BatchFunction, min_values: int, batch_size: int) -> pd.Series:
+    lengths = np.array([0 if values is None else len(values) for values in packed["values"]])
+    # Series of like length go together, so that little of a batch is padding.
+    ready = [row for row in np.argsort(lengths) if lengths[row] >= min_values]
+    fields, outputs, errors = packed.to_numpy(), [None] * len(packed), []
+    for start in range(0, len(ready), batch_size):
+        rows = ready[start : start + batch_size]
+        batch = [
+            Series(id_hash, days.astype(int), values.astype(float), target_days.astype(int), steps)
+            for id_hash, days, values, target_days, steps in fields[rows]
+        ]
+        for row, output in zip(rows, _attempt(function, batch, errors)):
+            outputs[row] = output
+    if errors:
+        log.warning("%d of %d series fall back to their mean, the first on %s", len(errors), len(ready), errors[0])
+    return pd.Series(outputs, dtype=object)
+
+
 def map_series(
     history: DataFrame,
     targets: DataFrame,
@@ -67,25 +85,7 @@ def map_series(
     or a result is not finite.
     """
     ship_code_with_tasks()
-
-    @F.pandas_udf("array<double>")
-    def run(series: pd.DataFrame) -> pd.Series:
-        ready = [
-            (row, Series(id_hash, days.astype(int), values.astype(float), target_days.astype(int), steps))
-            for row, (id_hash, days, values, target_days, steps) in enumerate(series.itertuples(index=False))
-            if values is not None and len(values) >= min_values
-        ]
-        # Series of like length go together, so that little of a batch is padding.
-        ready.sort(key=lambda entry: len(entry[1].values))
-        outputs, errors = [None] * len(series), []
-        for start in range(0, len(ready), batch_size):
-            rows, batch = zip(*ready[start : start + batch_size])
-            for row, output in zip(rows, _attempt(function, list(batch), errors)):
-                outputs[row] = output
-        if errors:
-            log.warning("%d of %d series fall back to their mean, the first on %s", len(errors), len(ready), errors[0])
-        return pd.Series(outputs, dtype=object)
-
+    run = F.pandas_udf(lambda packed: _run_in_batches(packed, function, min_values, batch_size), "array<double>")
     keys = [*by, "id"]
     carried = [name for name in targets.columns if name not in (*keys, "date")]
     wanted = targets.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("date", *carried))).alias("_targets"))

@@ -24,12 +24,17 @@ TUNING = {
     # The JVM only interprets longer methods, which makes wide feature rows several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # Lets Spark drop the checkpoints that no plan uses any more, which a stream makes for every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a tuned session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("shelfcast").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("shelfcast").config(map={**_AT_START, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     spark.conf.set(_PARTITIONS, _shuffle_partitions(spark))
     return tuned(spark)

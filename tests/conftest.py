@@ -14,6 +14,7 @@ pytest.register_assert_rewrite("tests.compare")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # Tiny inputs spend their time on compiling and on allocating pages, so do less of both.
         "spark.sql.artifact.isolation.enabled": "false",

@@ -58,6 +58,18 @@ def test_arima_keeps_the_weekly_phase_across_gaps():
     np.testing.assert_allclose(forecast, 20 * np.resize(WEEK, 28), rtol=0.08)
 
 
+def test_arima_is_unmoved_by_a_stray_date_centuries_ago():
+    values = weekly_sales(420, size=20)
+    forecast = SeasonalArima().predict([as_series(values, [-700_000, *range(1, 420)])])[0]
+    np.testing.assert_allclose(forecast, SeasonalArima().predict([as_series(values)])[0], rtol=0.01)
+
+
+def test_the_additive_model_does_not_carry_a_short_trend_across_a_long_silence(spark):
+    rows, fold = daily(spark, {"a": [*range(30), *[None] * 300, 1]}), Fold(1, day(329))
+    forecast = TrendSeasonal().forecast(fold.train(rows), fold.targets(rows))
+    assert forecast.select("prediction", "trend", "fallback").collect() == [(14.5, None, True)]
+
+
 def test_arima_of_order_one_is_least_squares_autoregression():
     values = [0.0]
     for shock in np.random.default_rng(2).normal(size=3000):
