@@ -38,7 +38,7 @@ _OPTIONS = {
     "--model": {"choices": MODEL_NAMES, "default": "boosted"},
     "--models": {"choices": MODEL_NAMES, "nargs": "+", "help": "these models in place of the configured ones"},
     "--resume": {"action": "store_true", "help": "keep what an earlier start finished"},
-    "name": {"choices": sorted(all_queries()), "metavar": "NAME"},
+    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see the list command"},
     "job": {"choices": FEEDS},
     "feed": {"help": "folder in which Parquet files land"},
     "--every": {"help": "keep running, at an interval such as '10 minutes'; by default stop when drained"},
@@ -63,6 +63,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     """Read a command and its options."""
     parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="say what each ready-made query does")
     for name, (purpose, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.add_argument("--config", default="standard", help="a TOML or YAML file, or a packaged profile")
@@ -144,6 +145,10 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a command and show the start of its result."""
     options = parse_arguments(arguments)
+    if options.command == "list":
+        for name, query in all_queries().items():
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:

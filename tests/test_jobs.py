@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import queries
-from shelfcast.cli import parse_arguments, run_command
+from shelfcast.cli import main, parse_arguments, run_command
 from shelfcast.config import BacktestSettings, Config
 from shelfcast.evaluation.backtest import walk_forward
 from shelfcast.evaluation.folds import final_fold
@@ -133,3 +133,10 @@ def test_the_command_line_from_demo_data_to_forecasts(spark, tmp_path):
     assert run("score", "--tables", tables).count() == 3 * 7
     with pytest.raises(ValueError, match="looks 7 days ahead"):
         run("score", "--tables", tables, "--horizon", "8")
+
+
+def test_the_command_line_describes_every_query(capsys):
+    main(["list"])
+    described = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert described.keys() == queries.all_queries().keys()
+    assert all(purpose.endswith(".") for purpose in described.values())
