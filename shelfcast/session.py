@@ -48,6 +48,22 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, then give the session its own back."""
+    before = {name: own for name in settings if (own := spark.conf.get(name, None)) != settings[name]}
+    for name in before:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name, own in before.items():
+            if own is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, own)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on one machine."""
     return spark.sparkContext.master.startswith("local")

@@ -7,7 +7,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.session import is_local
+from shelfcast.session import configured, is_local, task_count
+from shelfcast.sources.files import locate
+
+# Once a stage is written, nothing reads the shuffle files that led to it.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,13 +34,46 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, as Parquet, so that several later passes can prune and filter them."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
+    return _written(rows, new_folder(rows.sparkSession, "stage"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage; for results that are read back whole."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+class Workspace:
+    """A new folder for the stages of one job, removed with them when the ``with`` block ends.
+
+    Whatever is used after the block must have been written elsewhere, as by ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = new_folder(spark, "work")
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        system, location = locate(self.spark, self._folder)
+        system.delete(location, True)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute rows now and read them back, which frees the disk that their shuffles took."""
+        with configured(self.spark, _DROP_SHUFFLES):
+            return _written(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+
+def clustered(rows: DataFrame, key: str) -> DataFrame:
+    """Checkpoint rows partitioned and sorted by a key, so that no later join or window on it moves them."""
+    spark = rows.sparkSession
+    # A checkpoint remembers its layout only if its plan was not adaptive.
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", **_DROP_SHUFFLES}):
+        return checkpoint(rows.repartition(task_count(spark), key).sortWithinPartitions(key))
