@@ -44,7 +44,6 @@ _OPTIONS = {
     "--every": {"help": "keep running, at an interval such as '10 minutes'; by default stop when drained"},
 }
 _COMMANDS = {
-    "demo": ("write synthetic raw sources", ()),
     "load": ("store the raw sources as one long table", ()),
     "features": ("store the feature table", ()),
     "benchmark": ("backtest the models and publish intervals and the leaderboard", ("--models", "--resume")),
@@ -110,8 +109,6 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
     config = _config(options)
     tables = Tables(spark, options.tables) if "tables" in options else None
     match options.command:
-        case "demo":
-            return config.demo.write(spark, config.raw)
         case "load":
             return loading.run_load(spark, config)
         case "features":

@@ -14,7 +14,6 @@ from shelfcast.functions.intervals import require_coverage
 from shelfcast.operators.features import FeatureSet
 from shelfcast.operators.timeline import HORIZON
 from shelfcast.sources.csv_files import RawFiles
-from shelfcast.sources.demo import DemoData
 
 PROFILES = Path(__file__).parent / "profiles"
 
@@ -45,9 +44,7 @@ class Config:
     output: str = "output"
     horizon: int = HORIZON
     coverage: float = COVERAGE
-    demo_if_missing: bool = False
     raw: RawFiles = RawFiles()
-    demo: DemoData = DemoData()
     features: FeatureSet = FeatureSet()
     backtest: BacktestSettings = BacktestSettings()
     models: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)

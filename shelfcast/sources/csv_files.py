@@ -52,10 +52,6 @@ class RawFiles:
         """Full path of one of the sources."""
         return f"{self.folder}/{name}"
 
-    def any_exist(self, spark: SparkSession) -> bool:
-        """Whether at least one of the sources is there."""
-        return any(files.exists(spark, self.path(name)) for name in (self.matrix, self.calendar, self.prices))
-
     def read_matrix(self, spark: SparkSession) -> DataFrame:
         """The six identifiers and as many day columns as the header names."""
         return self._read(spark, self.matrix, schemas.IDENTIFIER_FIELDS, with_days=True)

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Iterable, Mapping, Sequence
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.models.per_series import Series
+from shelfcast.sources.csv_files import RawFiles
 
 MONDAY = datetime.date(2023, 1, 2)
 WEEK = np.array([4, 3, 3, 5, 8, 14, 11])
@@ -39,6 +42,22 @@ def weekly_sales(days: int, seed: int = 0, size: float = 1.0) -> np.ndarray:
     return np.random.default_rng(seed).poisson(size * np.resize(WEEK, days))
 
 
+def corner_shop(folder: Path, items: int, days: int) -> RawFiles:
+    """Raw sources of one store, made up for the tests: ``weekly_sales`` of every item at a fixed price."""
+    raw, dates = RawFiles(str(folder)), pd.date_range(MONDAY, periods=days)
+    names, weeks = [f"d_{n + 1}" for n in range(days)], dates.year * 100 + dates.isocalendar().week.to_numpy(int)
+    parts = {"wm_yr_wk": weeks, "wday": dates.weekday, "month": dates.month, "year": dates.year}
+    quiet = {"event_name_1": "", "event_type_1": "", "snap_ca": 0, "snap_tx": 0, "snap_wi": 0}
+    place = {"dept_id": "dry", "cat_id": "pantry", "store_id": "CA_1", "state_id": "CA"}
+    series = [{"id": f"s{n}", "item_id": f"i{n}", **place, **dict(zip(names, weekly_sales(days, n)))} for n in range(items)]
+    prices = [("CA_1", f"i{n}", week, 1.5 + n) for n in range(items) for week in sorted(set(weeks))]
+    folder.mkdir()
+    pd.DataFrame({"d": names, "date": dates, **parts, **quiet}).to_csv(folder / raw.calendar, index=False)
+    pd.DataFrame(series).to_csv(folder / raw.matrix, index=False)
+    pd.DataFrame(prices, columns=["store_id", "item_id", "wm_yr_wk", "sell_price"]).to_csv(folder / raw.prices, index=False)
+    return raw
+
+
 def as_series(values: Sequence[float], days: Sequence[int] | None = None, horizon: int = 28) -> Series:
     """A per-series model's input, with the days after the last value as targets."""
     days = np.arange(len(values)) if days is None else np.asarray(days)

@@ -21,10 +21,9 @@ from shelfcast.plans.benchmark import run_benchmark
 from shelfcast.plans.lineup import build_model
 from shelfcast.plans.loading import run_features
 from shelfcast.queries import jobs
-from shelfcast.sources.csv_files import RawFiles
-from shelfcast.sources.demo import DemoData
 from shelfcast.sources.published import StoredTable
 from tests.compare import assert_same_rows
+from tests.frames import corner_shop
 
 
 def read_files(folder: Path, suffix: str = "parquet") -> pd.DataFrame:
@@ -67,34 +66,32 @@ def test_intervals_follow_from_their_own_errors_and_beat_the_overall_mean(benchm
 
 
 @pytest.fixture
-def demo_config(tmp_path) -> Config:
+def shop_config(tmp_path) -> Config:
     return Config(
         output=str(tmp_path),
-        demo_if_missing=True,
-        raw=RawFiles(str(tmp_path / "raw")),
-        demo=DemoData(series=4, days=120),
+        raw=corner_shop(tmp_path / "raw", items=4, days=120),
         features=FeatureSet(lags=(7,), windows=(), prices=False, target_encoding=False),
     )
 
 
-def test_the_benchmark_stops_without_models_or_folds(spark, demo_config):
+def test_the_benchmark_stops_without_models_or_folds(spark, shop_config):
     with pytest.raises(ValueError, match="No model is enabled"):
-        run_benchmark(spark, demo_config, names=[])
+        run_benchmark(spark, shop_config, names=[])
     with pytest.raises(ValueError, match="Unknown model 'tea_leaves'"):
-        run_benchmark(spark, demo_config, names=["tea_leaves"])
+        run_benchmark(spark, shop_config, names=["tea_leaves"])
     with pytest.raises(ValueError, match="No backtest fold"):
-        run_benchmark(spark, demo_config, names=["series_mean"])
+        run_benchmark(spark, shop_config, names=["series_mean"])
 
 
-def test_the_benchmark_takes_plugins_and_tail_folds(spark, demo_config):
-    config = replace(demo_config, horizon=7, backtest=BacktestSettings(scheme="tail", min_train_days=60))
+def test_the_benchmark_takes_plugins_and_tail_folds(spark, shop_config):
+    config = replace(shop_config, horizon=7, backtest=BacktestSettings(scheme="tail", min_train_days=60))
     ranking = run_benchmark(spark, config, ["weekday_mean"], plugins={"median": SeriesFunction(recent_median)})
     assert dict(ranking.select("model", "folds").collect()) == {"weekday_mean": 3, "median": 3}
     assert StoredTable(spark, config.path("intervals")).read().count() == 4 * 7
 
 
-def test_a_leak_free_backtest_is_blind_to_test_sales(spark, demo_config):
-    config = replace(demo_config, features=FeatureSet(windows=(7,)), models={"boosted": {"trees": 1, "leaves": 8}})
+def test_a_leak_free_backtest_is_blind_to_test_sales(spark, shop_config):
+    config = replace(shop_config, features=FeatureSet(windows=(7,)), models={"boosted": {"trees": 1, "leaves": 8}})
     rows = run_features(spark, config)
     fold = final_fold(rows)
     leaking = ("sales", "lag_7", "lag_28", "rolling_mean_7", "te_item_id")
@@ -103,17 +100,17 @@ def test_a_leak_free_backtest_is_blind_to_test_sales(spark, demo_config):
     assert_same_rows(*(walk_forward(given, model, "boosted", [fold]).drop("sales") for given in (rows, altered)))
 
 
-def test_the_command_line_from_demo_data_to_forecasts(spark, tmp_path):
+def test_the_command_line_from_raw_files_to_forecasts(spark, tmp_path):
     def run(*arguments: str):
         return run_command(spark, parse_arguments([*arguments, "--config", str(settings)]))
 
     settings, tables = tmp_path / "job.toml", str(tmp_path / "tables")
     settings.write_text(
-        f"output = '{tmp_path}'\nhorizon = 7\nraw.folder = '{tmp_path}/raw'\ndemo = {{ series = 3, days = 70 }}\n"
+        f"output = '{tmp_path}'\nhorizon = 7\nraw.folder = '{tmp_path}/raw'\n"
         "features = { lags = [7, 14], windows = [7], prices = false, target_encoding = false }\n"
         "models.boosted = { trees = 1, leaves = 4 }"
     )
-    run("demo")
+    corner_shop(tmp_path / "raw", items=3, days=70)
     features = run("features").toArrow()
     assert features.num_rows == 3 * (70 - 14) and "rolling_std_7" in features.column_names
     run("features")
