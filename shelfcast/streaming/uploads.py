@@ -13,8 +13,8 @@ from shelfcast.streaming.feed import FeedJob
 class UploadIntake(FeedJob):
     """Appends good lines' cells to a long table, quarantines bad lines, and gives each file a receipt.
 
-    A file that has a receipt is not taken in again. ``plans.intake.latest_cells`` settles the
-    cells on which files disagree.
+    A file is taken in once, however often it is delivered in one batch or in several.
+    ``plans.intake.latest_cells`` settles the cells on which files disagree.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,7 +34,7 @@ class UploadIntake(FeedJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        files = batch.join(self.receipts.read(), "upload_id", "left_anti")
+        files = batch.dropDuplicates(["upload_id"]).join(self.receipts.read(), "upload_id", "left_anti")
         with cached(uploads.checked_lines(files, uploads.MATRIX)) as lines:
             self.cells.append(uploads.matrix_cells(lines), label)
             self.quarantine.append(uploads.rejected_lines(lines), label)

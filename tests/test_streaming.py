@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfcast.plans.intake import latest_cells
 from shelfcast.queries import streams_sql, upkeep_sql
-from shelfcast.sources import files, published
+from shelfcast.sources import files, published, schemas
 from shelfcast.sources.tables import Tables
 from shelfcast.streaming.actuals import BandAlerts, ErrorMonitor, WeekdayForecasts
 from shelfcast.streaming.feed import SeenDays, replay
@@ -76,6 +76,14 @@ def test_streamed_uploads_store_the_same_cells_and_rejects_as_the_batch_job(spar
     assert_same_rows(job.quarantine.read(), run_sql(odd_tables, f"{upkeep_sql.UPLOAD_QUARANTINE} AND kind = 'matrix'"))
 
 
+def test_an_upload_delivered_twice_in_one_batch_is_taken_once(spark, tmp_path):
+    upload = (1, "matrix", "m.csv", f"{','.join(schemas.IDENTIFIERS)},d_1\na,tea,hot,drinks,CA_1,CA,4\nbroken")
+    job = UploadIntake(spark, str(tmp_path))
+    job.apply(frame(spark, [upload, upload], schemas.UPLOADS), "batch0")
+    assert job.result().select("good_lines", "bad_lines", "units").collect() == [(1, 1, 4)]
+    assert job.cells.read().count() == job.quarantine.read().count() == 1
+
+
 def test_seen_days_tell_every_day_apart_also_before_1970(spark, tmp_path):
     def rows(numbers):
         return frame(spark, [("a", datetime.date(1970, 1, 1) + datetime.timedelta(n)) for n in numbers], layout)
