@@ -52,7 +52,8 @@ def join_calendar(rows: DataFrame, calendar: DataFrame, on: str = "date", how: s
 def join_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``sell_price`` from one price per store, item and week; null where there is none."""
     # Prices compress so well that Spark would take millions of them for a small table and broadcast it.
-    return rows.join(prices.hint("shuffle_hash"), PRICE_KEY, "left")
+    # A merge join spills to disk, however many there are.
+    return rows.join(prices.hint("merge"), PRICE_KEY, "left")
 
 
 def with_calendar_and_prices(rows: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
