@@ -13,8 +13,6 @@ _YEAR = 365.25
 _VALUES_PER_CHANGEPOINT = 14
 _VAGUE_PRIOR = 25.0
 _OUTLIER_DEVIATIONS = 2.5
-# A trend is not carried across a silence of more than this many times the span it was fitted on.
-_LONGEST_SILENCE = 2
 
 
 def _harmonics(days: np.ndarray, period: float, order: int) -> np.ndarray:
@@ -28,8 +26,11 @@ class TrendSeasonal(PerSeriesModel):
     """A piecewise linear trend and Fourier cycles, fitted by penalized least squares.
 
     Slope changes have a Laplace prior of width ``changepoint_scale``: smaller is stiffer. That
-    prior and the damping of bulk spikes are both reached by a few reweighted solves. The yearly
-    cycle is fitted only to series that span a year, as it would otherwise stand in for the trend.
+    prior and the damping of bulk spikes are both reached by reweighted solves, until one moves no
+    fitted value by more than ``tolerance`` times the series' standard deviation.
+
+    The less of a year a series spans, the narrower is the prior of its yearly cycle, which would
+    otherwise stand in for the trend. Over a silence before the cutoff, the trend rests.
     """
 
     weekly_order: int = 3
@@ -38,7 +39,8 @@ class TrendSeasonal(PerSeriesModel):
     changepoint_range: float = 0.8
     changepoint_scale: float = 0.05
     yearly_scale: float = 0.1
-    iterations: int = 5
+    tolerance: float = 0.002
+    max_iterations: int = 200
 
     min_values = 28
     components = ("trend", "weekly", "yearly")
@@ -50,22 +52,21 @@ class TrendSeasonal(PerSeriesModel):
         """Per target: the forecast and its three components."""
         count, span = len(series.days), series.days[-1] - series.days[0]
         days = np.concatenate([series.days, series.target_days])
-        time = (days - days[0]) / span
-        if time[count] > 1 + _LONGEST_SILENCE:
-            return np.full(len(series.steps), np.nan)
+        silence = series.target_days[0] - series.steps[0] - series.days[-1]
+        time = (np.concatenate([series.days, series.target_days - silence]) - days[0]) / span
         n_knots = min(self.changepoints, count // _VALUES_PER_CHANGEPOINT)
         knots = time[np.linspace(0, self.changepoint_range * (count - 1), n_knots + 1).astype(int)[1:]]
-        yearly_order = self.yearly_order if span >= _YEAR else 0
+        yearly_scale = self.yearly_scale / (1 + (_YEAR / span) ** 4)
         blocks = [
             np.column_stack([np.maximum(0, time[:, None] - knots), time, np.ones_like(time)]),
             _harmonics(days, 7, self.weekly_order),
-            _harmonics(days, _YEAR, yearly_order),
+            _harmonics(days, _YEAR, self.yearly_order),
         ]
         prior_variances = np.concatenate(
             [
                 np.full(n_knots, 2 * self.changepoint_scale**2),
                 np.full(2 + 2 * self.weekly_order, _VAGUE_PRIOR),
-                np.repeat(self.yearly_scale / np.arange(1, yearly_order + 1), 2) ** 2,
+                np.repeat(yearly_scale / np.arange(1, self.yearly_order + 1), 2) ** 2,
             ]
         )
         unit = np.abs(series.values).max() or 1.0
@@ -76,10 +77,14 @@ class TrendSeasonal(PerSeriesModel):
 
     def _solve(self, design: np.ndarray, values: np.ndarray, prior_variances: np.ndarray, n_knots: int) -> np.ndarray:
         trust, noise = np.ones(len(values)), values.var()
-        for _ in range(self.iterations):
+        fitted, close_enough = np.inf, self.tolerance * values.std() + 1e-9
+        for _ in range(self.max_iterations):
             weighted = design.T * trust
             weights = np.linalg.solve(weighted @ design + np.diag((noise + 1e-9) / prior_variances), weighted @ values)
-            misses = np.abs(values - design @ weights) + 1e-12
+            before, fitted = fitted, design @ weights
+            if np.abs(fitted - before).max() <= close_enough:
+                break
+            misses = np.abs(values - fitted) + 1e-12
             noise = np.mean(trust * misses**2)
             trust = np.minimum(1, _OUTLIER_DEVIATIONS * misses.mean() / misses)
             prior_variances[:n_knots] = self.changepoint_scale * np.abs(weights[:n_knots]) + 1e-9

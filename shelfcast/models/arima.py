@@ -21,11 +21,13 @@ class SeasonalArima(PerSeriesModel):
 
     Series lie on a grid of calendar days, so that gaps keep the weekly phase. A missing day takes
     the model's own one-step forecast, and the days to forecast are simply missing days at the end.
+    Each series' fit ends when a step promises to lower its squared error by less than the share ``tolerance``.
     """
 
     order: tuple[int, int, int] = (2, 1, 2)
     seasonal_order: tuple[int, int, int, int] = (1, 1, 1, 7)
-    iterations: int = 8
+    tolerance: float = 1e-5
+    max_iterations: int = 200
 
     @property
     def _memory(self) -> int:
@@ -72,22 +74,26 @@ class SeasonalArima(PerSeriesModel):
         start = np.concatenate([np.zeros(p + seasonal_p), *(1.5 * (np.arange(n) == 0) for n in (q, seasonal_q))])
         size, count = len(start), grid.shape[1]
         nudges = _NUDGE * np.eye(size, size + 1, 1)
-        copies = np.repeat(grid, size + 1, axis=1)
-        best = trial = np.tile(start[:, None], count)
-        moments, loss = np.zeros((count, size + 1, size + 1)), np.full(count, np.inf)
-        damping = np.full(count, 0.01)
-        for _ in range(self.iterations if size else 0):
-            _, errors = self._filter((trial[:, :, None] + nudges[:, None, :]).reshape(size, -1), copies)
-            errors = errors.reshape(-1, count, size + 1).swapaxes(0, 1)
+        best, trial = np.tile(start[:, None], (2, 1, count))
+        moments, damping = np.zeros((count, size + 1, size + 1)), np.full(count, 0.01)
+        loss, active = np.full(count, np.inf), np.arange(count if size else 0)
+        for _ in range(self.max_iterations):
+            if not len(active):
+                break
+            nudged = (trial[:, active, None] + nudges[:, None, :]).reshape(size, -1)
+            _, errors = self._filter(nudged, np.repeat(grid[:, active], size + 1, axis=1))
+            errors = errors.reshape(-1, len(active), size + 1).swapaxes(0, 1)
             errors[:, :, 1:] = (errors[:, :, 1:] - errors[:, :, :1]) / _NUDGE
             products = errors.swapaxes(1, 2) @ errors
-            better = products[:, 0, 0] < loss
-            best = np.where(better, trial, best)
-            moments[better] = products[better]
+            better = products[:, 0, 0] < loss[active]
+            accepted = active[better]
+            best[:, accepted], moments[accepted] = trial[:, accepted], products[better]
             loss = moments[:, 0, 0]
-            damping *= np.where(better, 0.3, 10.0)
+            damping[active] *= np.where(better, 0.3, 10.0)
             curvature = moments[:, 1:, 1:] + (damping * loss + 1e-9)[:, None, None] * np.eye(size)
-            trial = best - np.linalg.solve(curvature, moments[:, 1:, :1])[:, :, 0].T
+            step = np.linalg.solve(curvature, moments[:, 1:, :1])[:, :, 0]
+            trial, promised = best - step.T, (step * moments[:, 1:, 0]).sum(axis=1)
+            active = active[promised[active] > self.tolerance * loss[active]]
         return best
 
     def _filter(self, parameters: np.ndarray, grid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

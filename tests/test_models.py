@@ -65,9 +65,28 @@ def test_arima_is_unmoved_by_a_stray_date_centuries_ago():
 
 
 def test_the_additive_model_does_not_carry_a_short_trend_across_a_long_silence(spark):
-    rows, fold = daily(spark, {"a": [*range(30), *[None] * 300, 1]}), Fold(1, day(329))
+    rows, fold = daily(spark, {"a": [*range(30), *[None] * 300, 1, 1]}), Fold(1, day(329))
     forecast = TrendSeasonal().forecast(fold.train(rows), fold.targets(rows))
-    assert forecast.select("prediction", "trend", "fallback").collect() == [(14.5, None, True)]
+    assert column(forecast, "prediction") == pytest.approx([30, 31], abs=0.1)
+
+
+def test_the_yearly_cycle_of_a_short_series_is_shrunk_but_not_dropped():
+    def yearly_swing(length: int) -> float:
+        days = np.arange(1100 - length, 1100)
+        values = 50 + 8 * np.sin(2 * np.pi * days / 365.25) + np.random.default_rng(0).normal(0, 5, length)
+        return np.ptp(TrendSeasonal().predict([as_series(values, days, horizon=365)])[0][:, 3])
+
+    assert 0 < yearly_swing(60) < yearly_swing(200) < 0.75 * yearly_swing(1100)
+    assert yearly_swing(364) == pytest.approx(yearly_swing(368), rel=0.2)
+
+
+@pytest.mark.parametrize("model", [SeasonalArima(), TrendSeasonal()], ids=type)
+def test_fits_end_on_their_tolerance_and_not_on_a_step_count(model):
+    batch = [as_series(weekly_sales(days, days, size=5) + np.arange(days) // 40) for days in (90, 400, 900)]
+    forecasts = model.predict(batch)
+    np.testing.assert_array_equal(forecasts, replace(model, max_iterations=10_000).predict(batch))
+    np.testing.assert_allclose(forecasts, replace(model, tolerance=model.tolerance / 100).predict(batch), atol=1)
+    assert not np.allclose(forecasts, replace(model, max_iterations=1).predict(batch))
 
 
 def test_arima_of_order_one_is_least_squares_autoregression():
