@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import constant_array
+from shelfcast.functions.dates import PERIOD, quarter_key
 from shelfcast.operators.timeline import HORIZON, distinct_dates
 
 FOLD_COUNT = 3
@@ -38,11 +39,20 @@ class Fold(NamedTuple):
 
     def train(self, rows: DataFrame) -> DataFrame:
         """The rows to learn from: those with known sales through the cutoff."""
-        return rows.where(self.is_train()).dropna(subset="sales")
+        return _pruned(rows, None, self.cutoff).where(self.is_train()).dropna(subset="sales")
 
     def targets(self, rows: DataFrame) -> DataFrame:
         """All rows of the test period, with their ``step``."""
-        return rows.where(self.is_test()).withColumn("step", F.datediff("date", F.lit(self.cutoff)))
+        tested = _pruned(rows, self.cutoff, self.test_end).where(self.is_test())
+        return tested.withColumn("step", F.datediff("date", F.lit(self.cutoff)))
+
+
+def _pruned(rows: DataFrame, first: datetime.date | None, last: datetime.date) -> DataFrame:
+    """Of rows that are stored by quarter, just the partitions that hold these dates."""
+    if PERIOD not in rows.columns:
+        return rows
+    rows = rows.where(F.col(PERIOD) <= quarter_key(F.lit(last)))
+    return (rows.where(F.col(PERIOD) >= quarter_key(F.lit(first))) if first else rows).drop(PERIOD)
 
 
 def spread_folds(

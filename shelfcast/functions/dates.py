@@ -15,6 +15,9 @@ DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 # The states that have food-benefit days, with the calendar column that flags those days.
 BENEFIT_FLAGS = {"CA": "snap_ca", "TX": "snap_tx", "WI": "snap_wi"}
 
+# The column by which stored tables are partitioned.
+PERIOD = "period"
+
 
 def date_parts(date: Column | str = "date") -> dict[str, Column]:
     """A date's place in its week (Monday is 0), month and year, with 0/1 flags."""
@@ -66,3 +69,8 @@ def day_bit() -> Column:
 def price_week(date: Column | str = "date") -> Column:
     """The key that prices are stored under: calendar year times 100 plus ISO week."""
     return F.year(date) * 100 + F.weekofyear(date)
+
+
+def quarter_key(date: Column | str = "date") -> Column:
+    """The year and quarter as one ascending integer, such as 20231."""
+    return F.year(date) * 10 + F.quarter(date)

@@ -35,13 +35,12 @@ def as_lookup(summary: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpoint(summary))
 
 
-def stored_rows_for(table: StoredTable, rows: DataFrame, key: list[str] | None = None) -> DataFrame:
+def stored_rows_for(table: StoredTable, rows: DataFrame) -> DataFrame:
     """The stored rows that share a key with already computed ``rows``.
 
-    While those are few, the table is filtered as it is scanned and none of the rest is shuffled.
+    Of a table with periods, only theirs are scanned. While the rows are few, none of the rest is shuffled.
     """
-    key = key or table.key
-    return table.read().join(broadcast_if_small(rows.select(*key)), key, "left_semi")
+    return table.read_near(rows).join(broadcast_if_small(rows.select(*table.key)), table.key, "left_semi")
 
 
 def join_calendar(rows: DataFrame, calendar: DataFrame, on: str = "date", how: str = "left") -> DataFrame:

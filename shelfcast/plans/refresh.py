@@ -3,21 +3,30 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import stored_rows_for
+from shelfcast.functions.dates import PERIOD, quarter_key
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.reports import DAY_KEY
 from shelfcast.operators.rolling import LAGS, WINDOWS, add_lags, add_rolling, reach
 from shelfcast.operators.timeline import HORIZON, newest_first, oldest_first
+from shelfcast.sources.periods import PeriodTable
 from shelfcast.sources.published import StoredTable
 from shelfcast.sources.scratch import checkpoint
 
+_SERIES_PERIOD = ["id", PERIOD]
+
 
 @dataclass(frozen=True)
 class FeatureStore:
-    """Daily sales with their lags and rolling means, stored at ``path``."""
+    """Daily sales with their lags and rolling means, stored by quarter at ``path``.
+
+    Beside them lies the number of rows of each series in each quarter. Features count rows, not days,
+    so that is what tells which quarters are within reach of a change.
+    """
 
     spark: SparkSession
     path: str
@@ -25,9 +34,13 @@ class FeatureStore:
     windows: tuple[int, ...] = WINDOWS
     shift: int = HORIZON
 
-    @property
-    def table(self) -> StoredTable:
-        return StoredTable(self.spark, self.path, DAY_KEY)
+    @cached_property
+    def table(self) -> PeriodTable:
+        return PeriodTable(self.spark, f"{self.path}/rows", DAY_KEY)
+
+    @cached_property
+    def _sizes(self) -> StoredTable:
+        return StoredTable(self.spark, f"{self.path}/sizes", _SERIES_PERIOD, f"id string, {PERIOD} int, count bigint")
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
         return add_rolling(add_lags(rows, self.lags), self.windows, self.shift, stats=["mean"])
@@ -35,6 +48,25 @@ class FeatureStore:
     def build(self, daily: DataFrame) -> None:
         """Compute and store the features of the whole history."""
         self.table.replace(self._with_features(daily.select(*DAY_KEY, "sales")))
+        self._sizes.replace(self.table.by_period().groupBy(*_SERIES_PERIOD).count())
+
+    def _stored(self, wanted: DataFrame) -> DataFrame:
+        """The rows of some series in some periods. Other periods are not read, other series not shuffled."""
+        wanted = checkpoint(wanted)
+        periods = [period for (period,) in wanted.select(PERIOD).distinct().collect()]
+        pruned = self.table.by_period().where(F.col(PERIOD).isin(periods))
+        return pruned.join(broadcast_if_small(wanted), _SERIES_PERIOD, "left_semi")
+
+    def _within_reach(self, updated: DataFrame) -> DataFrame:
+        """The updated periods of series, and those with fewer rows between them and one than features look back."""
+        count, is_near = F.zeroifnull("count"), F.lit(False)
+        for order in (F.asc(PERIOD), F.desc(PERIOD)):
+            so_far = Window.partitionBy("id").orderBy(order)
+            passed = F.sum(count).over(so_far)
+            between = passed - count - F.max(F.when(F.col("is_updated"), passed)).over(so_far)
+            is_near |= between < reach(self.lags, self.windows, self.shift)
+        periods = self._sizes.read().join(updated.withColumn("is_updated", F.lit(True)), _SERIES_PERIOD, "full")
+        return periods.withColumn("is_near", is_near).where("is_near").select(*_SERIES_PERIOD)
 
     def stale_rows(self, updates: DataFrame) -> DataFrame:
         """The rows, with fresh features, that new sales for some series and days would change.
@@ -43,7 +75,8 @@ class FeatureStore:
         that many rows after it. Just those are recomputed, from just as many rows before it.
         """
         updates = checkpoint(updates.select(*DAY_KEY, F.struct("sales").alias("update")))
-        stored = stored_rows_for(self.table, updates, ["id"]).select(*DAY_KEY, F.struct("sales").alias("stored"))
+        nearby = self._stored(self._within_reach(_periods_of(updates)))
+        stored = nearby.select(*DAY_KEY, F.struct("sales").alias("stored"))
         merged = stored.join(updates, DAY_KEY, "full").select(
             *DAY_KEY,
             F.coalesce("update", "stored").sales.alias("sales"),
@@ -62,3 +95,8 @@ class FeatureStore:
     def refresh(self, updates: DataFrame) -> None:
         """Apply one new value of ``sales`` per series and day. Applying it again changes nothing."""
         self.table.upsert(self.stale_rows(updates))
+        self._sizes.upsert(self._stored(_periods_of(updates)).groupBy(*_SERIES_PERIOD).count())
+
+
+def _periods_of(rows: DataFrame) -> DataFrame:
+    return rows.select("id", quarter_key().alias(PERIOD)).distinct()

@@ -25,6 +25,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of the folders in a folder."""
+    system, location = locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else ()
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. It is an error if the file exists."""
     system, location = locate(spark, path)

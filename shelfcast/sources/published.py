@@ -2,8 +2,10 @@
 
 Each write goes to a new numbered folder under the output's path and counts once its marker file
 is there. A job that dies therefore leaves the earlier result intact, and a job can read a table
-while it writes the next version. Nothing is deleted; ``superseded`` lists what a retention rule
-may expire. An output has one writer at a time.
+while it writes the next version. An output has one writer at a time.
+
+A writer that runs for long, such as a stream, expires the old versions that it wrote itself. Those
+of earlier runs are never deleted; ``superseded`` lists them for a retention rule.
 """
 
 from __future__ import annotations
@@ -18,17 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.sources import files
-from shelfcast.sources.csv_files import read_csv, write_csv
+from shelfcast.sources.csv_files import quoted, read_csv, write_csv
 
 log = logging.getLogger(__name__)
 
 MARKER = "_FINISHED"
-FULL, CHANGES = "full", "changes"
-_FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{CHANGES})(?:-(.+))?")
+FULL, PERIODS, CHANGES = "full", "periods", "changes"
+_FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{PERIODS}|{CHANGES})(?:-(.+))?")
 
 
 class Version(NamedTuple):
-    """One write: either the whole output or changes to the versions before it."""
+    """One write: the whole output, some whole periods of it, or changes to the versions before."""
 
     number: int
     kind: str
@@ -42,6 +44,7 @@ class Output:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._written: set[str] = set()
 
     def _versions(self) -> list[Version]:
         names = filter(None, map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path)))
@@ -57,6 +60,7 @@ class Output:
         version = Version(number, kind, label, f"{self.path}/{name}")
         write(version)
         files.write_text(self.spark, f"{version.path}/{MARKER}", "")
+        self._written.add(version.path)
         log.info("Published %s", version.path)
         return version.path
 
@@ -79,6 +83,21 @@ class Output:
         newest = live[-1].number if live else 0
         return [old.path for old in self._versions() if old.number < newest and old not in live]
 
+    def expire(self) -> None:
+        """Delete the superseded versions that this very object published."""
+        for path in self._written.intersection(self.superseded()):
+            system, location = files.locate(self.spark, path)
+            system.delete(location, True)
+            self._written.remove(path)
+
+
+def superseded_under(spark: SparkSession, folder: str) -> list[str]:
+    """The superseded versions of all outputs in a folder, at any depth."""
+    names = files.list_folders(spark, folder)
+    if any(map(_FOLDER_NAME.fullmatch, names)):
+        return Output(spark, folder).superseded()
+    return [path for name in names for path in superseded_under(spark, f"{folder}/{name}")]
+
 
 class StoredTable(Output):
     """A Parquet table that can be replaced, appended to or, given a ``key``, upserted into.
@@ -104,19 +123,21 @@ class StoredTable(Output):
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
         rows = self._conform(rows)
-        path = self.publish(lambda version: rows.write.parquet(version.path), FULL, label)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        path = self.publish(lambda version: self._write(rows, version), FULL, label)
+        return self.spark.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, unless a write with the same label has finished before."""
         if label and self.has(label):
             return
         if self.max_changes and len(self.current()) > self.max_changes:
+            # What the last compaction superseded has had a whole cycle for its readers to finish.
+            self.expire()
             self.compact()
         rows = self._conform(rows)
 
         def write(version: Version) -> None:
-            rows.withColumn("_version", F.lit(version.number)).write.parquet(version.path)
+            self._write(rows.withColumn("_version", F.lit(version.number)), version)
 
         self.publish(write, CHANGES, label)
 
@@ -141,15 +162,25 @@ class StoredTable(Output):
         if not paths:
             return full
         changes = self.spark.read.schema(StructType([*schema]).add("_version", "integer")).parquet(*paths)
+        return self._merged(full, changes, overlapping=len(paths) > 1)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """A part of the table that has all stored rows with the keys of these rows; here, all of it."""
+        return self.read()
+
+    def _merged(self, full: DataFrame | None, changes: DataFrame, overlapping: bool) -> DataFrame:
         newest = changes
-        if self.key and len(paths) > 1:
+        if self.key and overlapping:
             is_newest = F.col("_version") == F.max("_version").over(Window.partitionBy(*self.key))
             newest = changes.withColumn("_newest", is_newest).where("_newest")
-        newest = newest.select(*schema.names)
+        newest = newest.drop("_version", "_newest")
         if full is None:
             return newest
         return newest.unionByName(full.join(changes, self.key, "left_anti") if self.key else full)
 
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        rows.write.parquet(version.path)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self.schema is None:
             return rows

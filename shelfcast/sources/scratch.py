@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,8 @@ from shelfcast.sources.files import locate
 
 # Once a stage is written, nothing reads the shuffle files that led to it.
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# The folders that ``materialize`` has made in this process.
+_stages: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +38,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, as Parquet, so that several later passes can prune and filter them."""
-    return _written(rows, new_folder(rows.sparkSession, "stage"))
+    path = new_folder(rows.sparkSession, "stage")
+    _stages.append(path)
+    return _written(rows, path)
+
+
+@contextmanager
+def expiring_stages(spark: SparkSession) -> Iterator[None]:
+    """Delete what this process materializes during a block once it ends. Wrap a whole job in it."""
+    earlier = len(_stages)
+    try:
+        yield
+    finally:
+        while len(_stages) > earlier:
+            system, location = locate(spark, _stages.pop())
+            system.delete(location, True)
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:

@@ -21,6 +21,7 @@ from shelfcast.plans.benchmark import run_benchmark
 from shelfcast.plans.lineup import build_model
 from shelfcast.plans.loading import run_features
 from shelfcast.queries import jobs
+from shelfcast.sources.periods import PeriodTable
 from shelfcast.sources.published import StoredTable
 from tests.compare import assert_same_rows
 from tests.frames import corner_shop
@@ -114,7 +115,7 @@ def test_the_command_line_from_raw_files_to_forecasts(spark, tmp_path):
     features = run("features").toArrow()
     assert features.num_rows == 3 * (70 - 14) and "rolling_std_7" in features.column_names
     run("features")
-    assert_same_rows(StoredTable(spark, str(tmp_path / "features")).read(), features)
+    assert_same_rows(PeriodTable(spark, str(tmp_path / "features")).read(), features)
 
     run("convert", "--tables", tables)
     assert run("query", "zero_sales_share", "--tables", tables).count() == 3
