@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
@@ -10,12 +11,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import PROFILES, Config, load_config
-from shelfcast.plans import benchmark, loading, scoring, serving
+from shelfcast.plans import benchmark, dashboard, loading, nightly, scoring, serving
+from shelfcast.plans.coverage_benchmark import run_coverage_benchmark
 from shelfcast.plans.lineup import MODEL_NAMES
+from shelfcast.plans.pretraining import pretrain_on_matrix
 from shelfcast.queries import all_queries
 from shelfcast.session import build_session
 from shelfcast.sources import schemas
-from shelfcast.sources.published import StoredTable
+from shelfcast.sources.published import StoredTable, superseded_under
+from shelfcast.sources.scratch import expiring_stages
 from shelfcast.sources.tables import Tables
 from shelfcast.streaming.actuals import BandAlerts, ErrorMonitor, WeekdayForecasts
 from shelfcast.streaming.feed import FeedJob, read_feed
@@ -47,14 +51,21 @@ _COMMANDS = {
     "load": ("store the raw sources as one long table", ()),
     "features": ("store the feature table", ()),
     "benchmark": ("backtest the models and publish intervals and the leaderboard", ("--models", "--resume")),
+    "leakage": ("benchmark without leaking features, and show what they seem to gain", ("--models", "--resume")),
+    "coverage": ("benchmark five models and their ensemble, with next-fold interval coverage", ("--tables",)),
     "intervals": ("calibrate and store conformal intervals around one model", ("--model",)),
     "convert": ("turn the raw sources into a folder of tables", ("--tables",)),
     "train": ("train and store the global boosted model", ("--tables",)),
     "score": ("forecast every series from the stored model", ("--tables",)),
+    "calibrate": ("train and store the global boosted model with the width of its intervals", ("--tables",)),
+    "nightly": ("merge the stores' reports and publish forecasts from the calibrated model", ("--tables",)),
+    "pretrain": ("pretrain the zero-shot model on the sales matrix", ("--tables",)),
+    "cards": ("store forecasts and headline figures of every series under several models", ("--tables", "--models")),
     "serve": ("store one model's forecast and band for every series", ("--tables", "--model")),
     "compare": ("score models on every series' latest values", ("--tables", "--models")),
     "query": ("run a ready-made query and store its result", ("name", "--tables")),
     "stream": ("keep a table current from a feed", ("job", "feed", "--tables", "--every")),
+    "superseded": ("print the old versions of outputs that a retention rule may delete", ()),
 }
 
 
@@ -65,7 +76,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     commands.add_parser("list", help="say what each ready-made query does")
     for name, (purpose, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=purpose, description=purpose)
-        command.add_argument("--config", default="standard", help="a TOML or YAML file, or a packaged profile")
+        command.add_argument("--config", help="a TOML or YAML file, or a packaged profile")
         command.add_argument("--raw", help="folder of the raw sources, in place of the configured one")
         command.add_argument("--output", help="folder for results, in place of the configured one")
         command.add_argument("--horizon", type=int, help="days to forecast, in place of the configured number")
@@ -75,7 +86,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
 
 
 def _config(options: argparse.Namespace) -> Config:
-    profile = PROFILES / f"{options.config}.toml"
+    profile = PROFILES / f"{options.config or 'standard'}.toml"
     config = load_config(profile if profile.is_file() else options.config)
     return replace(
         config,
@@ -115,6 +126,10 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
             return loading.run_features(spark, config)
         case "benchmark":
             return benchmark.run_benchmark(spark, config, options.models, resume=options.resume)
+        case "leakage":
+            return benchmark.run_leak_free_benchmark(spark, config, options.models, options.resume)
+        case "coverage":
+            return run_coverage_benchmark(tables, config)
         case "intervals":
             return benchmark.run_intervals(spark, config, options.model)
         case "convert":
@@ -124,6 +139,15 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
             return scoring.train_model(past, config).importance(spark)
         case "score":
             return scoring.score_catalogue(*scoring.past_and_future(tables, config.horizon), config)
+        case "calibrate":
+            return nightly.train_and_calibrate(tables, config)
+        case "nightly":
+            return nightly.run_night(tables, tables.reports(), config)
+        case "pretrain":
+            return pretrain_on_matrix(tables, config)
+        case "cards":
+            dashboard.publish_model_cards(tables, config, options.models or dashboard.MODELS)
+            return dashboard.view(spark, config)
         case "serve":
             return serving.serve_forecasts(serving.stored_history(tables.raw_daily()), options.model, config)
         case "compare":
@@ -131,12 +155,16 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
             scores = serving.compare_on_holdout(history, options.models or config.backtest.models, config)
             return serving.for_display(StoredTable(spark, config.path("holdout_scores")).replace(scores))
         case "query":
-            result = all_queries()[options.name](spark, options.tables)
+            query = all_queries()[options.name]
+            is_configured = options.config and "config" in inspect.signature(query).parameters
+            result = query(spark, options.tables, config=config) if is_configured else query(spark, options.tables)
             return StoredTable(spark, config.path(options.name)).replace(result)
         case "stream":
             job = _feed_job(options.job, tables, config)
             job.start(read_feed(spark, options.feed, FEEDS[options.job]), options.every).awaitTermination()
             return job.result()
+        case "superseded":
+            print(*superseded_under(spark, config.output), sep="\n")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -148,9 +176,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = build_session()
     try:
-        result = run_command(build_session(), options)
+        with expiring_stages(spark):
+            result = run_command(spark, options)
+            if result is not None:
+                result.show(truncate=40)
     except (FileNotFoundError, ValueError) as error:
         raise SystemExit(f"shelfcast {options.command}: {error}") from error
-    if result is not None:
-        result.show(truncate=40)

@@ -97,14 +97,22 @@ def coverage_summary(intervals: DataFrame, by: Sequence[str], coverage: float =
     )
 
 
-def _with_fold_quantiles(forecasts: DataFrame, folds_later: Sequence[int], coverage: float) -> DataFrame:
+def _with_fold_quantiles(
+    forecasts: DataFrame, folds_later: Sequence[int], coverage: float, how: str = "inner"
+) -> DataFrame:
     """Give forecasts the ``q_hat`` of their model's ``calibration_fold``, so many folds before."""
     quantiles = (
         calibrate(forecasts, ["model", "fold"], coverage)
         .withColumnRenamed("fold", "calibration_fold")
         .withColumn("fold", F.explode(F.array(*(F.try_add("calibration_fold", F.lit(n)) for n in folds_later))))
     )
-    return forecasts.join(as_lookup(quantiles), ["model", "fold"])
+    return forecasts.join(as_lookup(quantiles), ["model", "fold"], how)
+
+
+def with_previous_fold_band(forecasts: DataFrame, coverage: float = COVERAGE) -> DataFrame:
+    """Add ``lower`` and ``upper``, which are null where the model has no errors in the fold before."""
+    banded = _with_fold_quantiles(forecasts, [1], coverage, "left").withColumns(band("prediction", "q_hat"))
+    return banded.select(*forecasts.columns, "lower", "upper")
 
 
 def intervals_from_previous_fold(forecasts: DataFrame, coverage: float = COVERAGE) -> DataFrame:

@@ -22,6 +22,9 @@ class Forecaster(ABC):
     needs_features = False
     """Whether the model reads more of the rows than their series, date and sales."""
 
+    reads_history = False
+    """Whether the model packs its training rows, so that it is better given them packed."""
+
     @abstractmethod
     def forecast(self, train: DataFrame, targets: DataFrame) -> DataFrame:
         """Forecast from daily rows."""
@@ -42,6 +45,8 @@ class GroupedForecaster(Forecaster):
 class HistoryForecaster(GroupedForecaster):
     """A forecaster that works on each series' packed history."""
 
+    reads_history = True
+
     @abstractmethod
     def forecast_history(self, history: DataFrame, targets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Forecast each target from the history with its ``id`` and ``by`` columns."""

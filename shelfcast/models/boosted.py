@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -17,21 +19,25 @@ from shelfcast.models.boosted_inputs import ModelInputs
 from shelfcast.operators.features import FeatureSet
 from shelfcast.operators.rolling import drop_warm_up
 from shelfcast.operators.timeline import HORIZON
+from shelfcast.sources import files
 from shelfcast.sources.published import Output, Version
 from shelfcast.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
+# MLlib draws rows by partition, so the partitions follow from the rows alone and never from the cluster.
 _FEWEST_TASK_ROWS = 30_000
 _MOST_TASK_ROWS = 2_000_000
+_USUAL_TASKS = 8
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Trained trees together with the encodings and inputs they depend on."""
+    """Trained trees together with the encodings and inputs they depend on, and each input's ``gains``."""
 
     trees: GBTRegressionModel
     inputs: ModelInputs
+    gains: list[float]
 
     def predict(self, history: DataFrame, targets: DataFrame) -> DataFrame:
         """Add ``prediction`` to the targets. Missing inputs and unseen items drop no row.
@@ -50,10 +56,10 @@ class BoostedModel:
     def importance(self, spark: SparkSession, top: int = 20) -> DataFrame:
         """The ``top`` inputs by total split gain, with each one's share among them.
 
+        A gain is the mean absolute error, per unit, that an input's splits removed in training.
         Rolling means matter more than their gain shows, since they also set each row's unit.
         """
-        gains = zip(self.inputs.names, self.trees.featureImportances.toArray().tolist())
-        ranked = sorted(gains, key=lambda entry: (-entry[1], entry[0]))[:top]
+        ranked = sorted(zip(self.inputs.names, self.gains), key=lambda entry: (-entry[1], entry[0]))[:top]
         total = sum(gain for _, gain in ranked)
         return spark.createDataFrame(
             [
@@ -69,6 +75,7 @@ class BoostedModel:
         def write(version: Version) -> None:
             self.trees.save(f"{version.path}/trees")
             self.inputs.save(spark, version.path)
+            files.write_text(spark, f"{version.path}/gains.json", json.dumps(self.gains))
 
         return Output(spark, path).publish(write)
 
@@ -79,7 +86,8 @@ class BoostedModel:
         if not published:
             raise FileNotFoundError(f"There is no trained model at {path}. Train one before scoring.")
         folder = published[-1].path
-        return cls(GBTRegressionModel.load(f"{folder}/trees"), ModelInputs.load(spark, folder))
+        gains = json.loads(files.read_text(spark, f"{folder}/gains.json"))
+        return cls(GBTRegressionModel.load(f"{folder}/trees"), ModelInputs.load(spark, folder), gains)
 
 
 @dataclass(frozen=True)
@@ -91,8 +99,13 @@ class GlobalBoosted(Forecaster):
     the row's own swings, and the row is weighted by that unit. The loss is still the absolute
     error in sales, and every series converges at the same pace.
 
-    By default the rows bring their features with them. Given ``features``, the model builds its
-    own from rows with calendar columns and prices, and remembers how when it is stored.
+    Up to ``trees`` are grown. The ``validation_share`` of the training rows only judges them: boosting
+    stops with the first tree that lowers their error by less than the share ``tolerance``. With a
+    share of 0, all trees are grown. MLlib draws the ``input_share`` anew for every node.
+
+    By default the rows bring their features with them, of which those ``ignored`` are not used. Given
+    ``features``, the model builds its own from rows with calendar columns and prices, and remembers
+    how when it is stored.
     """
 
     trees: int = 500
@@ -103,6 +116,9 @@ class GlobalBoosted(Forecaster):
     input_share: float = 0.8
     bins: int = 32
     seed: int = 42
+    validation_share: float = 0.1
+    tolerance: float = 1e-4
+    ignored: tuple[str, ...] = ()
     target_encoding: bool = True
     features: FeatureSet | None = None
     horizon: int = HORIZON
@@ -111,27 +127,37 @@ class GlobalBoosted(Forecaster):
 
     def fit(self, train: DataFrame) -> BoostedModel:
         """Train on the rows with known sales. They are read several times, so store them first."""
-        train = train.dropna(subset="sales")
+        train = train.dropna(subset="sales").drop(*self.ignored)
         inputs = ModelInputs.fit(train, self.features, self.horizon, self.target_encoding)
-        # Encoded first, so that the windows carry short numbers in place of the hierarchy's text.
-        rows = inputs.add_features(inputs.encode(train))
+        examples = self._examples(train, inputs)
+        sizes = dict(examples.groupBy("_validates").count().collect())
+        if not sizes:
+            raise ValueError("No series has enough history to train the boosted model.")
+        estimator, learned_from = self._estimator(), examples
+        if len(sizes) == 2:
+            estimator, learned_from = estimator.setValidationIndicatorCol("_validates"), examples.where("NOT _validates")
+        trees = estimator.fit(examples)
+        log.info("Grew %d trees on %d inputs and %d rows", trees.getNumTrees, len(inputs.names), sum(sizes.values()))
+        return BoostedModel(trees, inputs, _gains(trees, learned_from))
+
+    def _examples(self, train: DataFrame, inputs: ModelInputs) -> DataFrame:
+        """The rows as MLlib takes them, dealt by series in one shuffle that serves the windows too."""
+        count = train.count()
+        tasks = max(min(_USUAL_TASKS, count // _FEWEST_TASK_ROWS), count // _MOST_TASK_ROWS, 1)
+        # Encoded first, so that the shuffle carries short numbers in place of the hierarchy's text.
+        rows = inputs.encode(train)
+        rows = self.features.add_to(rows, self.horizon, tasks=tasks) if self.features else rows.repartition(tasks, "id")
         lags = [int(name.removeprefix("lag_")) for name in inputs.names if name.startswith("lag_")]
-        count, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, count // _FEWEST_TASK_ROWS), count // _MOST_TASK_ROWS, 1)
+        draw = F.pmod(F.xxhash64(F.lit(self.seed), "id", "date"), F.lit(2**20)) / 2**20
         # Row sampling goes by position, so a fixed order makes training repeatable. The checkpoint
         # spares MLlib's hundreds of passes the feature plan, also after an executor is lost.
-        examples = checkpoint(
+        return checkpoint(
             (drop_warm_up(rows, lags) if lags else rows)
-            .withColumns({"_order": F.xxhash64("id", "date"), "_inputs": inputs.packed(), "_unit": inputs.unit()})
-            .repartition(tasks, "_order")
-            .sortWithinPartitions("_order")
+            .sortWithinPartitions("id", "date")
+            .withColumns({"_inputs": inputs.packed(), "_unit": inputs.unit(), "_validates": draw < self.validation_share})
             .withColumns({"_inputs": array_to_vector("_inputs"), "label": F.col("sales") / F.col("_unit")})
-            .select("_inputs", "_unit", "label")
+            .select("_inputs", "_unit", "_validates", "label")
         )
-        if examples.isEmpty():
-            raise ValueError("No series has enough history to train the boosted model.")
-        log.info("Training %d trees on %d inputs in %d tasks", self.trees, len(inputs.names), tasks)
-        return BoostedModel(self._estimator().fit(examples), inputs)
 
     def _estimator(self) -> GBTRegressor:
         return GBTRegressor(
@@ -151,3 +177,14 @@ class GlobalBoosted(Forecaster):
 
     def forecast(self, train: DataFrame, targets: DataFrame) -> DataFrame:
         return self.fit(train).predict(train, targets)
+
+
+def _gains(model: GBTRegressionModel, examples: DataFrame) -> list[float]:
+    """Share the error that each tree removes among its inputs, by the gains of its own splits.
+
+    MLlib's gains cannot be added across trees: it fits the first to the labels, and the others to signs.
+    """
+    median, unit = examples.agg(F.percentile_approx("label", 0.5)).scalar(), F.col("_unit")
+    before = examples.agg(F.sum(F.abs(F.col("label") - median) * unit) / F.sum(unit)).first()[0]
+    removed = -np.diff([before, *model.evaluateEachIteration(examples, "absolute")])
+    return (removed.clip(0) @ np.array([tree.featureImportances.toArray() for tree in model.trees])).tolist()

@@ -44,6 +44,12 @@ def weighted_sum(predictions: Mapping[str, Column], weights: Mapping[str, float]
     return sum(weight * F.zeroifnull(predictions[name]) for name, weight in normalized(weights).items())
 
 
+def blend(forecasts: DataFrame, weights: Mapping[str, float], keys: Sequence[str]) -> DataFrame:
+    """Per key, the ``prediction`` of the weighted sum of each ``model``'s forecast, floored at 0."""
+    blended = as_demand(weighted_sum(member_columns(list(weights)), weights))
+    return side_by_side(forecasts, list(weights), keys).select(*keys, blended.alias("prediction"))
+
+
 @dataclass(frozen=True)
 class Ensemble(Forecaster):
     """Runs its members side by side and blends them; each also gets a column of its own.

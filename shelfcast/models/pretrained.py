@@ -1,102 +1,118 @@
 """A next-value model that is pretrained on one set of series and forecasts others unseen.
 
-Values are divided by their recent level and quantized into tokens, so what is learned on one
-series carries over to any other. The model is the distribution of the next token given a token
-for the recent level and one for recent sales on the same weekday. Pretraining is a single count
-over the corpus, and the model's size is fixed by the vocabulary, however large the corpus.
+A day's expected sales are the series' recent level times the ratio that its weekday has had over the
+whole history. A value is divided by that and quantized into a token, so what is learned on one series
+carries over to any other. The model is the distribution of the next token, given a token for the size
+of the expectation and one for how the recent level compares with the long-run mean.
+
+Tokens lie on logarithmic scales, so no value is clipped, and sales of up to 2**31 need only some hundreds
+of them. Pretraining is a single count over the corpus, and the model's size is bounded by the tokens.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.models.per_series import Series, map_series
 from shelfcast.models.sampling import SamplingForecaster
-from shelfcast.operators.history import lagged_examples
+from shelfcast.operators.timeline import oldest_first
 from shelfcast.sources.published import StoredTable
 
-CONTEXT = 28
-SAME_WEEKDAY = (7, 14, 21, 28)
+RECENT_VALUES = 28
 # Added to the recent mean, so that a series that has not sold lately still has a scale.
 LEVEL_FLOOR = 0.25
-# Per token: its steps per unit, and how many different tokens there are.
-TOKENS = {"level": (2, 24), "weekday": (4, 13), "next": (16, 128)}
+# A weekday's ratio starts from so many units sold at the ordinary rate.
+PRIOR_UNITS = 10.0
+# Tokens per doubling of the expectation and of the next value, and over the whole range of the drift.
+SIZE_STEPS, NEXT_STEPS, DRIFT_STEPS = 2, 16, 12
+TOKENS = ("size", "drift", "next")
 # A context seen this often weighs as much as what it would otherwise lean on.
-BACKOFF_COUNT = 5.0
+BACKOFF_COUNT = 20.0
 
 
-def pretrain(corpus: DataFrame) -> DataFrame:
-    """Count how often each ``next`` token follows each context, over packed histories."""
-    demand = corpus.withColumn("values", F.transform("values", lambda units: F.greatest(units, F.lit(0.0))))
-    examples = lagged_examples(demand, range(1, CONTEXT + 1))
-
-    def mean_of(lags: Sequence[int]) -> Column:
-        return sum(F.col(f"lag_{lag}") for lag in lags) / len(lags)
-
-    scale = F.col("scale")
-    measures = {
-        "level": F.log2(scale / LEVEL_FLOOR),
-        "weekday": mean_of(SAME_WEEKDAY) / scale,
-        "next": F.col("sales") / scale,
-    }
-    tokens = (
-        F.least(F.rint(measures[name] * steps), F.lit(count - 1)).cast("int").alias(name)
-        for name, (steps, count) in TOKENS.items()
-    )
-    return examples.withColumn("scale", mean_of(range(1, CONTEXT + 1)) + LEVEL_FLOOR).groupBy(*tokens).count()
+def _context(library, recent, mean, weekday_total, weekday_count):
+    """The expected sales and the ``size`` and ``drift`` tokens, with NumPy or Spark's functions as ``library``."""
+    expected = (recent + LEVEL_FLOOR) * (weekday_total + PRIOR_UNITS) / (weekday_count * mean + PRIOR_UNITS)
+    size = library.rint(SIZE_STEPS * library.log2(1 + expected / LEVEL_FLOOR))
+    drift = library.rint(DRIFT_STEPS * (mean + LEVEL_FLOOR) / (mean + recent + 2 * LEVEL_FLOOR))
+    return expected, size, drift
 
 
-def _token(name: str, measure: np.ndarray) -> np.ndarray:
-    steps, count = TOKENS[name]
-    return np.minimum(np.rint(measure * steps), count - 1).astype(int)
+def pretrain(corpus: DataFrame) -> DataFrame:
+    """Count how often each ``next`` token follows each context, over one row per series and day."""
+    demand = F.greatest("sales", F.lit(0)).cast("double")
+    before = oldest_first().rowsBetween(Window.unboundedPreceding, -1)
+    same_weekday = Window.partitionBy("id", F.weekday("date")).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    rows = corpus.dropna(subset=["date", "sales"]).select(
+        demand.alias("demand"),
+        F.count("*").over(before).alias("seen"),
+        F.avg(demand).over(oldest_first().rowsBetween(-RECENT_VALUES, -1)).alias("recent"),
+        F.avg(demand).over(before).alias("mean"),
+        F.zeroifnull(F.sum(demand).over(same_weekday)).alias("weekday_total"),
+        F.count("*").over(same_weekday).alias("weekday_count"),
+    )
+    expected, *context = _context(F, *map(F.col, rows.columns[2:]))
+    following = F.rint(NEXT_STEPS * F.log2(1 + F.col("demand") / expected))
+    tokens = (token.cast("int").alias(name) for name, token in zip(TOKENS, (*context, following)))
+    return rows.where(F.col("seen") >= SamplingForecaster.min_values).groupBy(*tokens).count()
 
 
 @dataclass(frozen=True)
 class PretrainedSampler(SamplingForecaster):
-    """Samples paths token by token from a pretrained model, feeding each draw back in."""
+    """Samples paths day by day from the counts stored at ``path``, feeding each draw back in."""
 
-    cumulative: np.ndarray
+    path: str
     paths: int = 20
     seed: int = 42
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str, paths: int = 20, seed: int = 42) -> PretrainedSampler:
-        """Load stored counts as probabilities.
-
-        A rare context leans on the same one a level lower, so series larger than any in the corpus
-        behave like its largest. With nothing seen at all, a day repeats its weekday's recent mean.
-        """
-        counts = np.zeros([count for _, count in TOKENS.values()])
-        for *tokens, count in StoredTable(spark, path).read().select(*TOKENS, "count").collect():
-            counts[tuple(tokens)] = count
-        weekday_means = np.arange(counts.shape[1]) / TOKENS["weekday"][0]
-        prior, chances = np.eye(counts.shape[2])[_token("next", weekday_means)], []
-        for seen in counts:
-            prior = (seen + BACKOFF_COUNT * prior) / (seen.sum(axis=1, keepdims=True) + BACKOFF_COUNT)
-            chances.append(prior)
-        return cls(np.cumsum(chances, axis=-1), paths, seed)
+    point: str = "mean"
 
     def draw(self, history: DataFrame, targets: DataFrame, by: Sequence[str]) -> DataFrame:
-        drawn = map_series(history, targets, by, self._sample, self.min_values, batch_size=256)
+        sample = partial(self._sample, self._cumulative_chances(history.sparkSession))
+        drawn = map_series(history, targets, by, sample, self.min_values, batch_size=256)
         return drawn.withColumnRenamed("outputs", "samples")
 
-    def _sample(self, batch: list[Series]) -> Sequence[np.ndarray]:
-        horizon = max(series.steps.max() for series in batch)
-        values = np.empty((CONTEXT + horizon, len(batch), self.paths))
-        luck = np.empty((horizon, len(batch), self.paths, 1))
+    def _cumulative_chances(self, spark: SparkSession) -> np.ndarray:
+        """By ``size``, ``drift`` and ``next``.
+
+        A rare context leans on all drifts of its size, and those on the size below. With nothing seen at
+        all, a day sells what is expected.
+        """
+        stored = StoredTable(spark, self.path).read().toArrow()
+        tokens = [stored[name].to_numpy() for name in TOKENS]
+        counts = np.zeros([1 + own.max(initial=least) for own, least in zip(tokens, (0, DRIFT_STEPS, NEXT_STEPS))])
+        counts[tuple(tokens)] = stored["count"].to_numpy()
+        prior, chances = np.eye(counts.shape[2])[NEXT_STEPS], []
+        for seen in counts:
+            prior = (seen.sum(axis=0) + BACKOFF_COUNT * prior) / (seen.sum() + BACKOFF_COUNT)
+            chances.append((seen + BACKOFF_COUNT * prior) / (seen.sum(axis=1, keepdims=True) + BACKOFF_COUNT))
+        return np.cumsum(chances, axis=-1)
+
+    def _sample(self, cumulative: np.ndarray, batch: list[Series]) -> Sequence[np.ndarray]:
+        """All arrays end in series and paths. A series larger than any in the corpus behaves like its largest."""
+        horizon, everyone = max(series.steps.max() for series in batch), np.arange(len(batch))
+        values = np.full((RECENT_VALUES + horizon, len(batch), self.paths), np.nan)
+        totals, counts = np.zeros((2, 7, len(batch), self.paths))
+        luck, weekdays = np.empty((horizon, len(batch), self.paths, 1)), np.empty((horizon, len(batch)), int)
+        steps = np.arange(1, horizon + 1)
         for place, series in enumerate(batch):
-            whole_weeks = series.values[-min(CONTEXT, len(series.values) // 7 * 7) :]
-            values[:CONTEXT, place] = np.resize(whole_weeks[::-1], CONTEXT)[::-1, None].clip(0)
-            random = np.random.default_rng([self.seed, abs(series.id_hash)])
-            luck[:, place] = random.random((horizon, self.paths, 1))
-        for day, chance in enumerate(luck, start=CONTEXT):
-            scale = values[day - CONTEXT : day].mean(axis=0) + LEVEL_FLOOR
-            weekday = values[[day - lag for lag in SAME_WEEKDAY]].mean(axis=0)
-            context = _token("level", np.log2(scale / LEVEL_FLOOR)), _token("weekday", weekday / scale)
-            values[day] = np.rint((self.cumulative[context] < chance).sum(axis=-1) / TOKENS["next"][0] * scale)
-        return [values[CONTEXT - 1 + series.steps, place] for place, series in enumerate(batch)]
+            demand = series.values.clip(0)
+            values[max(RECENT_VALUES - len(demand), 0) : RECENT_VALUES, place] = demand[-RECENT_VALUES:, None]
+            totals[:, place], counts[:, place] = (np.bincount(series.days % 7, own, 7)[:, None] for own in (demand, None))
+            luck[:, place] = np.random.default_rng([self.seed, abs(series.id_hash)]).random((horizon, self.paths, 1))
+            # A step that is no target lies as many days before the next target as it lies steps.
+            following = np.searchsorted(series.steps, steps).clip(max=len(series.steps) - 1)
+            weekdays[:, place] = ((series.target_days - series.steps)[following] + steps) % 7
+        for day, (weekday, chance) in enumerate(zip(weekdays, luck), start=RECENT_VALUES):
+            recent, mean = np.nanmean(values[day - RECENT_VALUES : day], axis=0), totals.sum(axis=0) / counts.sum(axis=0)
+            expected, size, drift = _context(np, recent, mean, totals[weekday, everyone], counts[weekday, everyone])
+            token = (cumulative[size.clip(max=len(cumulative) - 1).astype(int), drift.astype(int)] < chance).sum(axis=-1)
+            values[day] = np.rint((2 ** (token / NEXT_STEPS) - 1) * expected)
+            totals[weekday, everyone] += values[day]
+            counts[weekday, everyone] += 1
+        return [values[RECENT_VALUES - 1 + series.steps, place] for place, series in enumerate(batch)]

@@ -17,9 +17,10 @@ from shelfcast.operators.paths import draw_summary, quantile_band
 
 
 class SamplingForecaster(HistoryForecaster):
-    """Its point forecast is the mean of the draws, and its band comes from their quantiles."""
+    """Its ``point`` forecast is the mean or the median of the draws, and its band comes from their quantiles."""
 
     min_values = 14
+    point = "mean"
 
     @abstractmethod
     def draw(self, history: DataFrame, targets: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -32,7 +33,7 @@ class SamplingForecaster(HistoryForecaster):
         return drawn.select(*targets.columns, "samples", *summary)
 
     def forecast_history(self, history: DataFrame, targets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        return self.summarize(history, targets, by).select(*targets.columns, as_demand("mean").alias("prediction"))
+        return self.summarize(history, targets, by).select(*targets.columns, as_demand(self.point).alias("prediction"))
 
     def forecast_band(self, history: DataFrame, targets: DataFrame) -> DataFrame:
         """The median as ``forecast``, with the 10% and 90% quantiles as ``lower`` and ``upper``."""
@@ -50,6 +51,7 @@ class ResampledPaths(SamplingForecaster):
 
     paths: int = 20
     seed: int = 42
+    point: str = "mean"
 
     def draw(self, history: DataFrame, targets: DataFrame, by: Sequence[str]) -> DataFrame:
         def on_weekday(weekday: Column) -> Column:

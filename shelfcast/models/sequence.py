@@ -85,6 +85,8 @@ class GlobalSequence(Forecaster):
     huber_delta: float = 1.0
     seed: int = 42
 
+    reads_history = True
+
     def untrained(self) -> SequenceNetwork:
         """The network before training, which forecasts every series' mean."""
         random = np.random.default_rng(self.seed)

@@ -100,11 +100,13 @@ class FeatureSet:
             *(f"te_{name}" for name in TARGET_ENCODED if self.target_encoding),
         ]
 
-    def add_to(self, rows: DataFrame, horizon: int = HORIZON, only: Column | None = None) -> DataFrame:
+    def add_to(
+        self, rows: DataFrame, horizon: int = HORIZON, only: Column | None = None, tasks: int | None = None
+    ) -> DataFrame:
         """Add the features to long rows. Rolling windows end ``horizon`` rows before their row.
 
         ``only`` marks rows at the end of each series. Just those are then returned, and windows run
-        over no more of the history than they can see.
+        over no more of the history than they can see. ``tasks`` fixes how many partitions the windows use.
 
         Target encodings see all the given rows, and lags below the horizon read sales that a real
         forecast would not know yet. ``leak_free`` gives a set without either.
@@ -120,12 +122,16 @@ class FeatureSet:
         if only is not None:
             context = last_rows(rows.where(~only), max(PRICE_WINDOW, reach(self.lags, self.windows, horizon)))
             rows = rows.where(only).union(context.drop("age"))
-        rows = add_lags(rows, self.lags)
+        rows = add_lags(rows.repartition(tasks, "id") if tasks else rows, self.lags)
         rows = add_rolling(add_price_features(rows) if use_prices else rows, self.windows, horizon)
         if only is not None:
             rows = rows.where(only)
         return (add_calendar_features(rows) if self.calendar else rows).select(*loaded.columns, *names)
 
+    def leaking(self, horizon: int = HORIZON) -> tuple[str, ...]:
+        """The features that read sales which are not known ``horizon`` days ahead."""
+        return (*(f"lag_{lag}" for lag in self.lags if lag < horizon), *(f"te_{name}" for name in TARGET_ENCODED))
+
     def leak_free(self, horizon: int = HORIZON) -> FeatureSet:
         """The features whose values are known ``horizon`` days ahead."""
         lags = tuple(lag for lag in self.lags if lag >= horizon) or (horizon,)

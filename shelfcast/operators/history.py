@@ -7,6 +7,7 @@ and training examples are array slices that need no further shuffle.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -63,6 +64,12 @@ def hold_out(history: DataFrame, count: Column) -> tuple[DataFrame, DataFrame]:
     return earlier, held
 
 
+def history_through(history: DataFrame, cutoff: datetime.date) -> DataFrame:
+    """The histories as they stood at the end of a day, without those that had no value yet."""
+    known = F.array_size(F.filter("days", lambda day: day <= F.unix_date(F.lit(cutoff))))
+    return hold_out(history.where(_date_at(F.lit(0)) <= cutoff), n_values() - known)[0]
+
+
 def next_days(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """``id``, ``date`` and ``step`` of the ``horizon`` days after each series' latest value."""
     return (

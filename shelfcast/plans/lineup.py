@@ -13,6 +13,7 @@ from shelfcast.models.base import Forecaster
 from shelfcast.models.baselines import GlobalMean, SeriesMean, WeekdayMean, WeeklyNaive
 from shelfcast.models.boosted import GlobalBoosted
 from shelfcast.models.ensemble import ENSEMBLE_WEIGHTS, SERVING_WEIGHTS, Ensemble
+from shelfcast.models.pretrained import PretrainedSampler
 from shelfcast.models.recursive_boosted import RecursiveBoosted
 from shelfcast.models.recursive_linear import RecursiveLinear
 from shelfcast.models.sampling import ResampledPaths, SamplingForecaster
@@ -25,6 +26,7 @@ DEFAULTS: Mapping[str, Callable[[Config], Forecaster]] = {
     "boosted": lambda config: GlobalBoosted(target_encoding=config.features.target_encoding),
     "recurrent": lambda config: GlobalSequence(horizon=max(config.horizon, HORIZON)),
     "zeroshot": lambda config: ResampledPaths(),
+    "pretrained": lambda config: PretrainedSampler(config.path("pretrained")),
     "recursive_boosted": lambda config: RecursiveBoosted(),
     "recursive_linear": lambda config: RecursiveLinear(horizon=max(config.horizon, HORIZON)),
     "global_mean": lambda config: GlobalMean(),
@@ -35,11 +37,11 @@ DEFAULTS: Mapping[str, Callable[[Config], Forecaster]] = {
 MODEL_NAMES = (*DEFAULTS, "ensemble")
 
 
-def build_model(name: str, config: Config, leak_free: bool = False) -> Forecaster:
+def build_model(name: str, config: Config, leak_free: bool = False, prebuilt: bool = False) -> Forecaster:
     """The named forecaster with its settings from ``config``.
 
     With ``leak_free``, the boosted model ignores any features its rows have and builds those that
-    are known a whole horizon ahead.
+    are known a whole horizon ahead. If those are ``prebuilt``, it uses them and ignores only the others.
     """
     for wanted in (name, *config.models):
         if wanted not in MODEL_NAMES:
@@ -47,24 +49,30 @@ def build_model(name: str, config: Config, leak_free: bool = False) -> Forecaste
     settings = config.models.get(name, {})
     if name == "ensemble":
         weights = settings.get("weights", ENSEMBLE_WEIGHTS)
-        model = Ensemble({member: build_model(member, config, leak_free) for member in weights}, weights)
+        model = Ensemble({member: build_model(member, config, leak_free, prebuilt) for member in weights}, weights)
     else:
         model = DEFAULTS[name](config)
-    if leak_free and name == "boosted":
+    if leak_free and prebuilt and name == "boosted":
+        model = replace(model, ignored=config.features.leaking(config.horizon))
+    elif leak_free and name == "boosted":
         model = replace(model, features=config.features.leak_free(config.horizon), horizon=config.horizon)
     return configured(model, settings)
 
 
-def _from_sales_alone(name: str, config: Config) -> Forecaster:
+def build_point_model(name: str, config: Config) -> Forecaster:
+    """The named forecaster as it is served, which is from nothing but sales.
+
+    So 'boosted' is the per-series recursive model. A model that samples gives its median, and the
+    ensemble spreads the weight of a member that fails, so that its forecast is never too low for that.
+    """
     if name == "ensemble":
-        return Ensemble({member: _from_sales_alone(member, config) for member in SERVING_WEIGHTS}, SERVING_WEIGHTS)
-    return build_model("recursive_boosted" if name == "boosted" else name, config)
+        members = {member: build_point_model(member, config) for member in SERVING_WEIGHTS}
+        return Ensemble(members, SERVING_WEIGHTS, reweight=True)
+    model = build_model("recursive_boosted" if name == "boosted" else name, config)
+    return replace(model, point="median") if isinstance(model, SamplingForecaster) else model
 
 
 def build_served_model(name: str, config: Config) -> BandForecaster:
-    """The named forecaster with a band per series: its own quantiles if it samples, else conformal.
-
-    Served models see nothing but sales, so here 'boosted' is the per-series recursive model.
-    """
-    model = _from_sales_alone(name, config)
+    """``build_point_model`` with a band per series: its own quantiles if it samples, else conformal."""
+    model = build_point_model(name, config)
     return model if isinstance(model, SamplingForecaster) else SeriesConformal(model, config.coverage)

@@ -1,9 +1,9 @@
 """Ready-made queries over a folder of source tables.
 
 Each takes a session and that folder, and returns a DataFrame. Those that store something do so in
-a new folder under ``spark.checkpoint.dir``; call the functions in ``plans`` and ``streaming`` to
-choose the place yourself. Beside each module, ``*_sql`` restates its queries in DuckDB SQL, which
-the tests compare them with.
+a new folder under ``spark.checkpoint.dir``. Those that run configurable jobs also take a ``config``,
+with the models' settings and the place for their output; without one they use the ``quick`` profile.
+Beside each module, ``*_sql`` restates its queries in DuckDB SQL, which the tests compare them with.
 """
 
 from __future__ import annotations
@@ -11,13 +11,14 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import PROFILES, Config, load_config
-from shelfcast.session import tuned
+from shelfcast.session import missing_tuning, session_settings
 from shelfcast.sources.scratch import new_folder
 
 
@@ -32,6 +33,8 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def prepare_job(spark: SparkSession, purpose: str, profile: str = "quick") -> Config:
-    """Tune the session as the command line would, and point a packaged profile at a new shared folder."""
-    return replace(load_config(PROFILES / f"{profile}.toml"), output=new_folder(tuned(spark), purpose))
+@contextmanager
+def job(spark: SparkSession, purpose: str, config: Config | None, profile: str = "quick") -> Iterator[Config]:
+    """Tune the session for one job, and give its ``config``, or a packaged profile with a new shared folder."""
+    with session_settings(spark, missing_tuning(spark)):
+        yield config or replace(load_config(PROFILES / f"{profile}.toml"), output=new_folder(spark, purpose))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.config import Config
 from shelfcast.evaluation.bands import SeriesConformal, headline_figures, holdout_split, outlook, with_half_width
 from shelfcast.evaluation.folds import Fold, final_fold
 from shelfcast.evaluation.scores import residual_bins
@@ -13,20 +16,18 @@ from shelfcast.models.additive import TrendSeasonal
 from shelfcast.models.arima import SeasonalArima
 from shelfcast.models.base import Forecaster
 from shelfcast.models.baselines import WeekdayMean
-from shelfcast.models.pretrained import PretrainedSampler, pretrain
 from shelfcast.models.recursive_boosted import RecursiveBoosted
 from shelfcast.models.recursive_linear import RecursiveLinear
 from shelfcast.models.sampling import ResampledPaths
 from shelfcast.models.sequence import GlobalSequence
 from shelfcast.operators.history import next_days, pack_history
-from shelfcast.operators.matrix import SalesMatrix
 from shelfcast.operators.weekdays import weekday_outlook, weekday_totals
-from shelfcast.plans import scoring, serving
+from shelfcast.plans import dashboard, scoring, serving
 from shelfcast.plans.lineup import build_model
-from shelfcast.queries import prepare_job
-from shelfcast.sources.published import StoredTable
+from shelfcast.plans.pretraining import ensure_pretrained
+from shelfcast.queries import job
 from shelfcast.sources.schemas import HIERARCHY
-from shelfcast.sources.scratch import materialize, new_folder
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import Tables
 
 
@@ -41,11 +42,20 @@ def _holdout(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return pack_history(tables.raw_daily().where(fold.is_train())), fold.targets(tables.values())
 
 
-def _feature_holdout(spark: SparkSession, folder: str, name: str) -> tuple[Forecaster, DataFrame, DataFrame]:
+@contextmanager
+def _feature_holdout(
+    spark: SparkSession, folder: str, name: str, config: Config | None
+) -> Iterator[tuple[Forecaster, DataFrame, DataFrame]]:
     """The named model, and priced rows before and within the last four weeks."""
-    tables, config = Tables(spark, folder), prepare_job(spark, name)
-    rows, fold = scoring.model_rows(tables.values(*HIERARCHY), tables), _last_four_weeks(tables)
-    return build_model(name, config, leak_free=True), fold.train(rows), fold.targets(rows)
+    with job(spark, name, config) as config:
+        tables = Tables(spark, folder)
+        rows = scoring.model_rows(tables.values(*HIERARCHY), tables)
+        fold = final_fold(tables.raw_daily().dropna(subset="sales"), config.horizon)
+        yield build_model(name, config, leak_free=True), fold.train(rows), fold.targets(rows)
+
+
+def _with_horizon(config: Config, horizon: int | None) -> Config:
+    return config if horizon is None else replace(config, horizon=horizon)
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,30 +93,32 @@ def global_sequence_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return GlobalSequence().forecast_history(materialize(history), targets).drop("step")
 
 
-def global_boosted_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def global_boosted_forecast(spark: SparkSession, folder: str, config: Config | None = None) -> DataFrame:
     """The last four weeks from one boosted model of all series, on features known in advance."""
-    model, train, targets = _feature_holdout(spark, folder, "boosted")
-    return model.forecast(train, targets).select("id", "date", "sales", "prediction")
+    with _feature_holdout(spark, folder, "boosted", config) as (model, train, targets):
+        return model.forecast(train, targets).select("id", "date", "sales", "prediction")
 
 
-def boosted_feature_importance(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
+def boosted_feature_importance(
+    spark: SparkSession, folder: str, top: int = 20, config: Config | None = None
+) -> DataFrame:
     """The inputs that the global boosted model gains most from."""
-    model, train, _ = _feature_holdout(spark, folder, "boosted")
-    return model.fit(train).importance(spark, top)
+    with _feature_holdout(spark, folder, "boosted", config) as (model, train, _):
+        return model.fit(train).importance(spark, top)
 
 
-def ensemble_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def ensemble_forecast(spark: SparkSession, folder: str, config: Config | None = None) -> DataFrame:
     """The last four weeks from four models, each on its own and as their weighted blend."""
-    model, train, targets = _feature_holdout(spark, folder, "ensemble")
-    return model.forecast(train, targets).select("id", "date", "sales", *model.members, "prediction")
+    with _feature_holdout(spark, folder, "ensemble", config) as (model, train, targets):
+        return model.forecast(train, targets).select("id", "date", "sales", *model.members, "prediction")
 
 
-def boosted_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def boosted_batch_scoring(spark: SparkSession, folder: str, config: Config | None = None) -> DataFrame:
     """Train and store the global boosted model, then load it to score every series' next four weeks."""
-    config = prepare_job(spark, "scoring")
-    past, future = scoring.past_and_future(Tables(spark, folder), config.horizon)
-    scoring.train_model(past, config)
-    return scoring.score_catalogue(past, future, config)
+    with job(spark, "scoring", config) as config:
+        past, future = scoring.past_and_future(Tables(spark, folder), config.horizon)
+        scoring.train_model(past, config)
+        return scoring.score_catalogue(past, future, config)
 
 
 def recursive_linear_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,24 +133,39 @@ def resampled_path_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return ResampledPaths().summarize(history, next_days(history)).drop("step")
 
 
-def pretrained_zero_shot_forecast(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Mean, median and 80% band of 20 paths per series, from a model that never saw these series.
+def pretrained_zero_shot_forecast(spark: SparkSession, folder: str, config: Config | None = None) -> DataFrame:
+    """Twenty paths per series with their mean, median and 80% band, from a model that never saw these series.
 
-    Without a ``model_path``, one is first pretrained on the sales matrix, whose series are others.
+    Unless the settings name a stored model, one is first pretrained on the sales matrix, whose series are others.
     """
-    tables = Tables(spark, folder)
-    if model_path is None:
-        model_path = new_folder(spark, "pretrained")
-        corpus = pack_history(SalesMatrix.from_wide(tables.matrix()).to_long(tables.calendar()).dropna(subset="date"))
-        StoredTable(spark, model_path).replace(pretrain(corpus))
-    history = _history(spark, folder)
-    return PretrainedSampler.load(spark, model_path).summarize(history, next_days(history)).drop("step", "samples")
+    with job(spark, "pretrained", config) as config:
+        ensure_pretrained(Tables(spark, folder), config)
+        history = _history(spark, folder)
+        return build_model("pretrained", config).summarize(history, next_days(history)).drop("step")
 
 
-def serve_series_forecasts(spark: SparkSession, folder: str, model: str = "boosted", horizon: int = 28) -> DataFrame:
+def serve_series_forecasts(
+    spark: SparkSession, folder: str, model: str = "boosted", horizon: int | None = None, config: Config | None = None
+) -> DataFrame:
     """Store a forecast with its own 95% band for every series, ready to be looked up by id."""
-    config = replace(prepare_job(spark, "serving"), horizon=horizon)
-    return serving.serve_forecasts(_history(spark, folder), model, config)
+    with job(spark, "serving", config) as config:
+        return serving.serve_forecasts(_history(spark, folder), model, _with_horizon(config, horizon))
+
+
+def dashboard_model_cards(
+    spark: SparkSession,
+    folder: str,
+    models: Sequence[str] = dashboard.MODELS,
+    horizon: int | None = None,
+    store: str | None = None,
+    category: str | None = None,
+    series: str | None = None,
+    config: Config | None = None,
+) -> DataFrame:
+    """Store forecasts, bands and five headline figures of every series under each of six models."""
+    with job(spark, "dashboard", config) as config:
+        dashboard.publish_model_cards(Tables(spark, folder), _with_horizon(config, horizon), models)
+        return dashboard.view(spark, config, dashboard.CARDS, store, category, series)
 
 
 def series_kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,21 +173,22 @@ def series_kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
     return headline_figures(_history(spark, folder), WeekdayMean())
 
 
-def holdout_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def holdout_model_comparison(spark: SparkSession, folder: str, config: Config | None = None) -> DataFrame:
     """Accuracy, coverage and band width of five forecasters on every series' last 28 values."""
-    config = prepare_job(spark, "comparison")
-    return serving.compare_on_holdout(_history(spark, folder), config.backtest.models, config)
+    with job(spark, "comparison", config) as config:
+        return serving.compare_on_holdout(_history(spark, folder), config.backtest.models, config)
 
 
-def serve_ensemble_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+def serve_ensemble_forecasts(spark: SparkSession, folder: str, config: Config | None = None) -> DataFrame:
     """Store the blend of the boosted, recurrent and zero-shot forecasts of every series, with a 95% band."""
-    return serve_series_forecasts(spark, folder, model="ensemble")
+    return serve_series_forecasts(spark, folder, model="ensemble", config=config)
 
 
-def model_outlook_table(spark: SparkSession, folder: str) -> DataFrame:
+def model_outlook_table(spark: SparkSession, folder: str, config: Config | None = None) -> DataFrame:
     """The next four weeks of every series from all five forecasters, formatted for display."""
-    config = prepare_job(spark, "outlooks")
-    return serving.for_display(serving.side_by_side_outlooks(_history(spark, folder), config.backtest.models, config))
+    with job(spark, "outlooks", config) as config:
+        outlooks = serving.side_by_side_outlooks(_history(spark, folder), config.backtest.models, config)
+        return serving.for_display(outlooks)
 
 
 def series_residual_histogram(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import sys
 from collections.abc import Callable, Hashable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -37,19 +37,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("shelfcast").config(map={**_AT_START, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     spark.conf.set(_PARTITIONS, _shuffle_partitions(spark))
-    return tuned(spark)
+    for name, value in missing_tuning(spark).items():
+        spark.conf.set(name, value)
+    return spark
 
 
-def tuned(spark: SparkSession) -> SparkSession:
-    """Apply ``TUNING`` wherever the session has no setting of its own."""
-    for name, value in TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+def missing_tuning(spark: SparkSession) -> dict[str, str]:
+    """The part of ``TUNING`` for which the session has no setting of its own."""
+    return {name: value for name, value in TUNING.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, then give the session its own back."""
     before = {name: own for name in settings if (own := spark.conf.get(name, None)) != settings[name]}
     for name in before:
@@ -96,16 +95,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _started(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]], at_once: int) -> dict[Name, Future[Result]]:
+    with ThreadPoolExecutor(at_once) as pool:
+        return {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+
+
+def run_all(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]], at_once: int = 4) -> dict[Name, Result]:
+    """Run independent jobs side by side. Once all have ended, the first failure among them is raised."""
+    return {name: future.result() for name, future in _started(spark, jobs, at_once).items()}
+
+
 def run_skipping_failures(
     spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]], at_once: int = 4
 ) -> dict[Name, Result]:
     """Run independent jobs side by side. One that fails is logged and left out of the result."""
     results = {}
-    with ThreadPoolExecutor(at_once) as pool:
-        started = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
-        for name, future in started.items():
-            try:
-                results[name] = future.result()
-            except Exception:
-                log.exception("%s failed and is skipped", name)
+    for name, future in _started(spark, jobs, at_once).items():
+        try:
+            results[name] = future.result()
+        except Exception:
+            log.exception("%s failed and is skipped", name)
     return results

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.session import configured, is_local, task_count
+from shelfcast.session import is_local, session_settings, task_count
 from shelfcast.sources.files import locate
 
 # Once a stage is written, nothing reads the shuffle files that led to it.
@@ -85,7 +85,7 @@ class Workspace:
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute rows now and read them back, which frees the disk that their shuffles took."""
-        with configured(self.spark, _DROP_SHUFFLES):
+        with session_settings(self.spark, _DROP_SHUFFLES):
             return _written(rows, f"{self._folder}/{uuid.uuid4().hex}")
 
 
@@ -93,5 +93,5 @@ def clustered(rows: DataFrame, key: str) -> DataFrame:
     """Checkpoint rows partitioned and sorted by a key, so that no later join or window on it moves them."""
     spark = rows.sparkSession
     # A checkpoint remembers its layout only if its plan was not adaptive.
-    with configured(spark, {"spark.sql.adaptive.enabled": "false", **_DROP_SHUFFLES}):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", **_DROP_SHUFFLES}):
         return checkpoint(rows.repartition(task_count(spark), key).sortWithinPartitions(key))
