@@ -92,6 +92,7 @@ class Workspace:
 def clustered(rows: DataFrame, key: str) -> DataFrame:
     """Checkpoint rows partitioned and sorted by a key, so that no later join or window on it moves them."""
     spark = rows.sparkSession
-    # A checkpoint remembers its layout only if its plan was not adaptive.
+    # A checkpoint remembers its layout only if its plan is not adaptive and its key is no alias that gets optimized away.
+    laid_out = rows.withColumnRenamed(key, "_key").repartition(task_count(spark), "_key").sortWithinPartitions("_key")
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false", **_DROP_SHUFFLES}):
-        return checkpoint(rows.repartition(task_count(spark), key).sortWithinPartitions(key))
+        return checkpoint(laid_out).withColumnRenamed("_key", key)
