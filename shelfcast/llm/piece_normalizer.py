@@ -13,6 +13,9 @@ SPACE_MARK = "▁".encode()
 # Field numbers of a model file's normalizer settings.
 CHARACTER_MAP, ADD_DUMMY_PREFIX, REMOVE_EXTRA_WHITESPACES, ESCAPE_WHITESPACES = 2, 3, 4, 5
 
+# The start and end of some source bytes, and what replaces them.
+Match = tuple[int, int, bytes]
+
 
 def message_fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The number and value of each field of a protocol buffer message."""
@@ -46,8 +49,8 @@ class CharacterMap:
         self.children = np.arange(len(units)) ^ ((units >> 10) << ((units & 0x200) >> 6))
         self.replacements = compiled[4 + size :]
 
-    def matches(self, source: bytes) -> Iterator[tuple[int, int, bytes]]:
-        """Start, end and replacement of the longest rule at each place that no earlier rule has consumed."""
+    def matches(self, source: bytes) -> Iterator[Match]:
+        """The longest rule at each place that no earlier rule has consumed."""
         if not len(self.labels):
             return
         ends, leaves = self._longest_prefixes(np.frombuffer(source, np.uint8))
@@ -83,7 +86,8 @@ class Normalizer:
 
     def apply(self, source: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text, with plain spaces, and the source offset of each of its bytes and of its end."""
-        text, origin = self._rewritten(source)
+        matches = list(self.rules.matches(source))
+        text, origin = _rewritten(source, matches)
         if self.squeezes:
             text, origin = _squeezed(text, origin)
         if SPACE_MARK in text:
@@ -91,21 +95,31 @@ class Normalizer:
             data = np.frombuffer(text.replace(SPACE_MARK, b" \xff\xff"), np.uint8)
             text, origin = _selected(data, origin, data != 0xFF)
         if self.adds_prefix and (text if self.squeezes else source):
-            text, origin = b" " + text, np.concatenate([origin[:1], origin])
+            start = _end_of_indent(source, matches) if self.squeezes else 0
+            text, origin = b" " + text, np.concatenate([np.int32([start]), origin])
         return text, origin
 
-    def _rewritten(self, source: bytes) -> tuple[bytes, np.ndarray]:
-        """A replacement comes from the start of what it replaces, and any other byte from that of its character."""
-        own = np.arange(len(source) + 1, dtype=np.int32)
-        if not source.isascii():
-            own[:-1][np.frombuffer(source, np.uint8) & 0xC0 == 0x80] = 0
-            own = np.maximum.accumulate(own)
-        parts, origins, copied = [], [], 0
-        for start, end, replacement in self.rules.matches(source):
-            parts += [source[copied:start], replacement]
-            origins += [own[copied:start], np.full(len(replacement), start, np.int32)]
-            copied = end
-        return b"".join([*parts, source[copied:]]), np.concatenate([*origins, own[copied:]])
+
+def _rewritten(source: bytes, matches: list[Match]) -> tuple[bytes, np.ndarray]:
+    """A replacement comes from the start of what it replaces, and any other byte from that of its character."""
+    own = np.arange(len(source) + 1, dtype=np.int32)
+    if not source.isascii():
+        own[:-1][np.frombuffer(source, np.uint8) & 0xC0 == 0x80] = 0
+        own = np.maximum.accumulate(own)
+    parts, origins, copied = [], [], 0
+    for start, end, replacement in matches:
+        parts += [source[copied:start], replacement]
+        origins += [own[copied:start], np.full(len(replacement), start, np.int32)]
+        copied = end
+    return b"".join([*parts, source[copied:]]), np.concatenate([*origins, own[copied:]])
+
+
+def _end_of_indent(source: bytes, matches: list[Match]) -> int:
+    """The offset of the first character that does not become exactly one space."""
+    rules, place = {start: rest for start, *rest in matches}, 0
+    while (rule := rules.get(place, (place + 1, source[place : place + 1])))[1] == b" ":
+        place = rule[0]
+    return place
 
 
 def _selected(data: np.ndarray, origin: np.ndarray, keep: np.ndarray) -> tuple[bytes, np.ndarray]:

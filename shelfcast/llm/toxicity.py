@@ -47,7 +47,8 @@ class Ftrl:
 
     At most ``max_examples`` labelled documents are used, each whole. They are dealt into shards of about
     ``shard_bytes`` of text; each is fitted by one task, and the models are averaged. ``alpha`` and ``beta``
-    set the learning rates. ``l1`` and ``l2`` are the penalties per pass over a shard.
+    set the learning rates. ``l1`` and ``l2`` are the penalties per pass over a shard: a feature gets a
+    weight only once its gradients add up to more than ``l1`` times ``epochs``.
     """
 
     alpha: float = 2.0
