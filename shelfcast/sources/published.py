@@ -130,7 +130,7 @@ class StoredTable(Output):
         """Add rows, unless a write with the same label has finished before."""
         if label and self.has(label):
             return
-        if self.max_changes and len(self.current()) > self.max_changes:
+        if self.max_changes and sum(version.kind == CHANGES for version in self.current()) >= self.max_changes:
             # What the last compaction superseded has had a whole cycle for its readers to finish.
             self.expire()
             self.compact()
