@@ -135,7 +135,10 @@ class GlobalBoosted(Forecaster):
             raise ValueError("No series has enough history to train the boosted model.")
         estimator, learned_from = self._estimator(), examples
         if len(sizes) == 2:
-            estimator, learned_from = estimator.setValidationIndicatorCol("_validates"), examples.where("NOT _validates")
+            learned_from = examples.where("NOT _validates")
+            # Each tree still draws its share of all training rows.
+            estimator.setSubsamplingRate(min(self.row_share / (1 - self.validation_share), 1.0))
+            estimator.setValidationIndicatorCol("_validates").setParams(validationTol=self.tolerance)
         trees = estimator.fit(examples)
         log.info("Grew %d trees on %d inputs and %d rows", trees.getNumTrees, len(inputs.names), sum(sizes.values()))
         return BoostedModel(trees, inputs, _gains(trees, learned_from))

@@ -23,8 +23,6 @@ from shelfcast.sources.scratch import checkpoint
 NOT_INPUTS = frozenset({"sales", "step", "fold", "wm_yr_wk", "price_lag1", *BENEFIT_FLAGS.values()})
 # Stands for a missing input. It lies below all real values, so a tree can split it off.
 MISSING = -1e12
-# Swings in demand grow somewhat more slowly than demand itself (Taylor's law).
-SWING_POWER = 0.8
 
 _ENCODERS = {"labels": LabelEncoder, "means": TargetEncoder}
 
@@ -76,7 +74,7 @@ class ModelInputs:
         rolling = [F.col(name) for name in self.names if name.startswith("rolling_mean_")]
         recent = sum(rolling) / len(rolling) if rolling else F.lit(None)
         of_peers = [name for name in ("te_item_id", "te_cat_id", "te_store_id") if name in self.names]
-        return ((as_demand(recent, *rolling, *of_peers) + 1) ** SWING_POWER).cast("float")
+        return (as_demand(recent, *rolling, *of_peers) + 1).cast("float")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the encoders as Parquet, and everything else as JSON."""

@@ -23,7 +23,7 @@ class RecursiveBoosted(PerSeriesModel):
 
     lags: tuple[int, ...] = STEP_LAGS
     trees: int = 150
-    learning_rate: float = 0.05
+    learning_rate: float = 0.02
     depth: int = 3
     min_leaf_rows: int = 10
     bins: int = 32
