@@ -42,7 +42,8 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 40, min_lines: int =
     numbers = F.transform("lines", lambda _, number: number)
     removed = F.coalesce("removed", F.array())
     kept = F.transform(F.array_except(numbers, removed), lambda number: F.get("lines", number))
-    return documents.join(deletions, "doc_id", "left").select(
+    # Deletions compress so well that Spark would take millions of them for a small table and broadcast it.
+    return documents.join(deletions.hint("merge"), "doc_id", "left").select(
         "doc_id",
         F.array_join(kept, "\n").alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
