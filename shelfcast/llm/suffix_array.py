@@ -40,7 +40,7 @@ def build_suffix_array(work: Workspace, symbols: DataFrame) -> SuffixArray:
     suffixes = levels[-1].drop("next_rank")
     distinct = suffixes.groupBy("rank", "room").agg(F.min(F.struct(*ADDRESS)).alias("first"), group_size())
     entries = work.stage(with_position(work, distinct.select("rank", "room", "size", "first.*"), ["rank"]))
-    shared = _common_prefixes(entries, levels[:-1])
+    shared = _common_prefixes(work, entries, levels[:-1])
     return SuffixArray(suffixes, work.stage(entries.join(shared, "position", "left").fillna({"lcp": 0})))
 
 
@@ -60,18 +60,24 @@ def _doubled_ranks(work: Workspace, named: DataFrame) -> list[DataFrame]:
         named = join_back(levels[-1], names, _HALVES)
 
 
-def _common_prefixes(entries: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The ``lcp`` of each entry but the first, summed from the powers of two over which the ranks agree."""
-    suffix = F.struct(*ADDRESS, "room")
+def _common_prefixes(work: Workspace, entries: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The ``lcp`` of each entry but the first, summed from the powers of two over which the ranks agree.
+
+    A pair of neighbours joins the descent only at the first level that both its suffixes are long enough for.
+    """
+    suffix, room = F.struct(*ADDRESS, "room"), F.least("own.room", "previous.room")
     previous = entries.select((F.col("position") + 1).alias("position"), suffix.alias("previous"))
-    pairs = entries.select("position", suffix.alias("own"), F.lit(0).alias("lcp")).join(previous, "position")
+    waiting = work.stage(entries.select("position", suffix.alias("own")).join(previous, "position")).withColumn("lcp", F.lit(0))
+    pairs = waiting.limit(0)
     for level, ranks in reversed(list(enumerate(levels))):
+        step = 2**level
+        pairs, waiting = pairs.union(waiting.where(room >= step)), waiting.where(room < step)
         for side in ("own", "previous"):
             reached = {"doc_id": F.col(f"{side}.doc_id"), "place": F.col(f"{side}.place") + F.col("lcp")}
-            found = ranks.select(*ADDRESS, F.col("rank").alias(f"{side}_rank"))
+            found = ranks.where(F.col("room") >= step).select(*ADDRESS, F.col("rank").alias(f"{side}_rank"))
             pairs = pairs.withColumns(reached).join(found, ADDRESS, "left")
-        longer = F.col("lcp") + 2**level
-        agree = (F.col("own_rank") == F.col("previous_rank")) & (longer <= F.least("own.room", "previous.room"))
+        longer = F.col("lcp") + step
+        agree = (F.col("own_rank") == F.col("previous_rank")) & (longer <= room)
         pairs = pairs.select("position", "own", "previous", F.when(agree, longer).otherwise(F.col("lcp")).alias("lcp"))
     return pairs.select("position", "lcp")
 
