@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from shelfcast.session import build_session
+from shelfcast.session import build_session, session_settings
 from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -31,15 +32,8 @@ def spark():
 @pytest.fixture
 def setting(spark):
     """Changes session settings for one test."""
-    changed = []
-
-    def change(name: str, value) -> None:
-        changed.append(name)
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name in changed:
-        spark.conf.unset(name)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(session_settings(spark, {name: str(value)}))
 
 
 @pytest.fixture(scope="session")

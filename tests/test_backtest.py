@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.evaluation import backtest
 from shelfcast.evaluation.backtest import Backtest, stored_predictions, walk_forward
 from shelfcast.evaluation.folds import Fold, lag_leakage, spread_folds, tail_folds
 from shelfcast.evaluation.scores import fold_scores, leaderboard
+from shelfcast.models import base
 from shelfcast.models.base import FrameFunction
 from shelfcast.models.baselines import GlobalMean, SeriesMean, WeeklyNaive
+from shelfcast.models.sampling import ResampledPaths
 from shelfcast.sources import files
 from tests.compare import assert_same_rows
 from tests.frames import daily, day, frame, weekly_sales
@@ -99,6 +103,39 @@ def test_a_resumed_run_keeps_finished_work_and_redoes_the_half_written(rows, tmp
     assert Backtest(rows, models, [Fold(1, day(21), 7)], stopped.folder).finished() == []
 
 
+def test_a_rerun_shows_nothing_of_the_run_before(rows, tmp_path):
+    def only_on_the_second_fold(train, targets):
+        assert targets.first().fold == 2
+        return targets.withColumn("prediction", F.lit(1.0))
+
+    Backtest(rows, {"model": SeriesMean(), "retired": WeeklyNaive()}, FOLDS, str(tmp_path)).run()
+    again = Backtest(rows, {"model": FrameFunction(only_on_the_second_fold)}, FOLDS, str(tmp_path)).run()
+    assert again.select("model", "fold").distinct().collect() == [("model", 2)]
+    assert_same_rows(stored_predictions(rows.sparkSession, str(tmp_path)), again)
+
+
+def test_a_resume_with_other_settings_or_rows_computes_anew(rows, tmp_path):
+    def with_model(model, source: str = "") -> Backtest:
+        return Backtest(rows, {"model": model}, FOLDS[:1], str(tmp_path), source=source)
+
+    with_model(ResampledPaths()).run()
+    assert with_model(ResampledPaths()).finished() and not with_model(ResampledPaths(), "newer").finished()
+    reseeded = ResampledPaths(seed=1)
+    assert_same_rows(with_model(reseeded).run(resume=True), walk_forward(rows, reseeded, "model", FOLDS[:1]))
+    with_model(FrameFunction(lambda _, targets: targets.withColumn("prediction", F.lit(1.0)))).run()
+    assert not with_model(FrameFunction(lambda _, targets: targets.withColumn("prediction", F.lit(2.0)))).finished()
+
+
+def test_history_is_packed_once_for_all_models_and_folds(rows, tmp_path, monkeypatch):
+    models = {"few": ResampledPaths(paths=3), "many": ResampledPaths()}
+    first, second = (walk_forward(rows, model, name, FOLDS) for name, model in models.items())
+    pack = Mock(wraps=backtest.pack_history)
+    for module in (backtest, base):
+        monkeypatch.setattr(module, "pack_history", pack)
+    assert_same_rows(Backtest(rows, models, FOLDS, str(tmp_path)).run(), first.union(second))
+    assert pack.call_count == 1
+
+
 def test_the_leaderboard_breaks_ties_by_name_and_marks_all_tied(spark):
     scored = [("b", 1.00001, 2.0, 9.0), ("a", 1.00002, 3.0, 8.0), ("c", 1.5, 2.5, 8.5), ("c", 2.5, 2.5, 8.5)]
     ranking = leaderboard(frame(spark, scored, "model string, mae double, rmse double, mape double"))

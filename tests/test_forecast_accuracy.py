@@ -11,8 +11,9 @@ import pytest
 from shelfcast.evaluation.bands import holdout_scores, holdout_split
 from shelfcast.functions.metrics import mae
 from shelfcast.models.baselines import SeriesMean
-from shelfcast.models.ensemble import ENSEMBLE_WEIGHTS
+from shelfcast.models.ensemble import ENSEMBLE_WEIGHTS, SERVING_WEIGHTS
 from shelfcast.models.pretrained import PretrainedSampler, pretrain
+from shelfcast.models.recursive_boosted import RecursiveBoosted
 from shelfcast.operators.history import pack_history
 from shelfcast.operators.matrix import SalesMatrix
 from shelfcast.queries import forecasts, shared_sql
@@ -91,9 +92,9 @@ def test_only_short_series_fall_back_to_their_mean(result, known, query, needed)
 def test_a_model_pretrained_on_other_series_beats_the_series_mean(spark, medium_tables, tmp_path):
     tables = Tables(spark, medium_tables)
     corpus = SalesMatrix.from_wide(tables.matrix()).to_long(tables.calendar())
-    StoredTable(spark, str(tmp_path)).replace(pretrain(pack_history(corpus)))
+    StoredTable(spark, str(tmp_path)).replace(pretrain(corpus))
     earlier, held = map(checkpoint, holdout_split(pack_history(tables.raw_daily())))
-    scores = holdout_scores(PretrainedSampler.load(spark, str(tmp_path)).forecast_band(earlier, held)).toPandas()
+    scores = holdout_scores(PretrainedSampler(str(tmp_path)).forecast_band(earlier, held)).toPandas()
     assert scores.mae.mean() < 0.9 * SeriesMean().forecast_history(earlier, held).agg(mae()).first()[0]
     assert 70 < scores.coverage_pct.mean() < 95
 
@@ -159,6 +160,24 @@ def test_the_outlook_table_shows_the_served_forecasts(result):
     np.testing.assert_allclose(both.forecast_x, both.forecast_y, atol=0.0051)
 
 
+def test_the_served_ensemble_blends_what_its_members_serve(result):
+    members = result(forecasts.model_outlook_table).pivot(index=["id", "date"], columns="model", values="forecast")
+    served = result(forecasts.serve_ensemble_forecasts).astype({"date": str}).set_index(["id", "date"]).forecast
+    assert SERVING_WEIGHTS == {"boosted": 0.45, "recurrent": 0.30, "zeroshot": 0.25}
+    np.testing.assert_allclose(served[members.index], members[[*SERVING_WEIGHTS]] @ [*SERVING_WEIGHTS.values()], atol=0.0051)
+
+
+def test_histogram_bins_count_each_series_own_errors(spark, result, medium_tables):
+    history = pack_history(Tables(spark, medium_tables).raw_daily())
+    pairs = RecursiveBoosted().forecast_history(*holdout_split(history)).toPandas().set_index("id")
+    for name, bins in result(forecasts.series_residual_histogram).sort_values("bin").groupby("id"):
+        errors = (pairs.sales - pairs.prediction)[name].to_numpy()[:, None]
+        np.testing.assert_allclose([*bins.bin_low, bins.bin_high.max()], np.linspace(errors.min(), errors.max(), 21), atol=1e-9)
+        # An error that lies on an edge may be on either side of it.
+        fewest, most = ((errors <= bins.bin_high.to_numpy() + slack).sum(axis=0) for slack in (-1e-9, 1e-9))
+        assert bins.n_pairs.cumsum().between(fewest, most).all()
+
+
 def test_each_series_histogram_holds_its_whole_holdout(result, known):
     bins, sizes = result(forecasts.series_residual_histogram).groupby("id").n_pairs, known.groupby("id").size()
     assert bins.sum().to_dict() == dict.fromkeys(sizes.index[sizes > 56], 28)

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from shelfcast import queries
 from shelfcast.cli import main, parse_arguments, run_command
 from shelfcast.config import BacktestSettings, Config
-from shelfcast.evaluation.backtest import walk_forward
+from shelfcast.evaluation.backtest import stored_predictions, walk_forward
 from shelfcast.evaluation.folds import final_fold
+from shelfcast.models.base import FrameFunction
 from shelfcast.models.per_series import SeriesFunction, recent_median
 from shelfcast.operators.features import FeatureSet
-from shelfcast.plans.benchmark import run_benchmark
+from shelfcast.plans.benchmark import run_benchmark, run_leak_free_benchmark
 from shelfcast.plans.lineup import build_model
 from shelfcast.plans.loading import run_features
 from shelfcast.queries import jobs
+from shelfcast.session import TUNING
 from shelfcast.sources.periods import PeriodTable
 from shelfcast.sources.published import StoredTable
 from tests.compare import assert_same_rows
@@ -91,6 +93,49 @@ def test_the_benchmark_takes_plugins_and_tail_folds(spark, shop_config):
     assert StoredTable(spark, config.path("intervals")).read().count() == 4 * 7
 
 
+def test_a_failed_interval_step_fails_the_benchmark(spark, shop_config):
+    def after_calibration_only(train, targets):
+        assert train.count() > 4 * 61, "too little to learn from"
+        return targets.withColumn("prediction", F.lit(1.0))
+
+    config = replace(shop_config, horizon=7, backtest=BacktestSettings(scheme="tail", folds=1, min_train_days=60))
+    with pytest.raises(AssertionError, match="too little"):
+        run_benchmark(spark, config, [], plugins={"late": FrameFunction(after_calibration_only)})
+    assert not Path(config.path("leaderboard")).exists()
+
+
+def test_only_the_leaky_twin_sees_sales_after_the_cutoff(spark, shop_config):
+    settings = BacktestSettings(("boosted", "series_mean"), "tail", folds=1, min_train_days=30, intervals=False)
+    models = {"boosted": {"trees": 1, "leaves": 16, "min_leaf_rows": 3}}
+    config = replace(shop_config, features=FeatureSet((7, 14, 28), (7,), calendar=False), backtest=settings, models=models)
+
+    def run() -> tuple[pd.DataFrame, pd.Series]:
+        ranking = run_leak_free_benchmark(spark, config).toPandas().set_index("model")
+        predictions = stored_predictions(spark, config.path("predictions")).toPandas()
+        return ranking, predictions.set_index(["model", "id", "date"]).prediction.sort_index()
+
+    ranking, before = run()
+    assert list(ranking.columns) == ["rank", "folds", "mae", "rmse", "mape", "leakage_gain"]
+    assert ranking["rank"].dropna().tolist() == [1, 2] and ranking.mae[:2].is_monotonic_increasing
+    assert ranking.leakage_gain.dropna().to_dict() == {"boosted_leaky": pytest.approx(ranking.mae.boosted - ranking.mae.boosted_leaky)}
+    matrix = pd.read_csv(config.raw.path(config.raw.matrix))
+    matrix.iloc[:, -28:] += 40
+    matrix.to_csv(config.raw.path(config.raw.matrix), index=False)
+    assert set(before[before != run()[1]].index.unique("model")) == {"boosted_leaky"}
+
+
+def test_the_interval_query_takes_settings_and_leaves_the_session_as_it_was(spark, small_tables, tmp_path):
+    plain = spark.newSession()
+    before = plain.conf.getAll
+    config = Config(str(tmp_path), coverage=0.8, models={"boosted": {"trees": 1, "leaves": 2}})
+    intervals = jobs.best_model_intervals(plain, small_tables, config).toPandas()
+    assert plain.conf.getAll == before and not before.keys() & TUNING.keys()
+    assert list(intervals.columns) == ["id", "date", "sales", "point", "lower", "upper"]
+    assert len(intervals) == len(read_files(tmp_path / "intervals"))
+    scores = (intervals.sales - intervals.point).abs().dropna()
+    np.testing.assert_allclose(intervals.upper - intervals.point, scores.quantile(np.ceil(0.8 * (len(scores) + 1)) / len(scores)))
+
+
 def test_a_leak_free_backtest_is_blind_to_test_sales(spark, shop_config):
     config = replace(shop_config, features=FeatureSet(windows=(7,)), models={"boosted": {"trees": 1, "leaves": 8}})
     rows = run_features(spark, config)
@@ -127,6 +172,10 @@ def test_the_command_line_from_raw_files_to_forecasts(spark, tmp_path):
         run("serve", "--tables", tables, "--horizon", "57")
     assert run("compare", "--tables", tables, "--models", "series_mean", "zeroshot").count() == 3 * 2
 
+    run("pretrain", "--tables", tables)
+    assert run("serve", "--tables", tables, "--model", "pretrained").count() == 3 * 7
+    assert run("query", "global_boosted_forecast", "--tables", tables).count() == 3 * 7
+
     assert "lag_7" in {row.feature for row in run("train", "--tables", tables).collect()}
     assert run("score", "--tables", tables).count() == 3 * 7
     with pytest.raises(ValueError, match="looks 7 days ahead"):

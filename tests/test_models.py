@@ -7,9 +7,11 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from shelfcast.evaluation.folds import Fold
+from shelfcast.models import boosted
 from shelfcast.models.additive import TrendSeasonal
 from shelfcast.models.arima import SeasonalArima
 from shelfcast.models.base import FrameFunction
@@ -23,7 +25,7 @@ from shelfcast.models.recursive_linear import RecursiveLinear
 from shelfcast.models.sampling import ResampledPaths
 from shelfcast.models.sequence import GlobalSequence
 from shelfcast.operators.features import FeatureSet
-from shelfcast.operators.history import STEP_LAGS, next_days, pack_history
+from shelfcast.operators.history import STEP_LAGS, hold_out, next_days, pack_history
 from shelfcast.sources.published import StoredTable
 from shelfcast.sources.scratch import checkpoint
 from tests.compare import assert_same_rows
@@ -196,15 +198,36 @@ def test_resampled_paths_come_from_the_weekday_and_ignore_the_layout(spark):
             assert figures == pytest.approx([np.mean(samples), *np.quantile(samples, [0.5, 0.1, 0.9])])
 
 
-def test_a_pretrained_model_follows_an_unseen_series_of_another_size_and_phase(spark, tmp_path):
+@pytest.fixture(scope="module")
+def pretrained(spark, tmp_path_factory) -> PretrainedSampler:
+    path = str(tmp_path_factory.mktemp("pretrained"))
     corpus = daily(spark, {str(seed): weekly_sales(500, seed, size=1 + seed) for seed in range(8)})
-    StoredTable(spark, str(tmp_path)).replace(pretrain(pack_history(corpus)))
+    StoredTable(spark, path).replace(pretrain(corpus))
+    return PretrainedSampler(path, paths=200)
+
+
+def test_a_pretrained_model_follows_an_unseen_series_of_another_size_and_phase(spark, pretrained):
     sales = weekly_sales(140, size=100)
     unseen = pack_history(daily(spark, {"old": sales[3:], "young": sales[4:21]}))
-    forecast = PretrainedSampler.load(spark, str(tmp_path), paths=200).forecast_history(unseen, next_days(unseen, 7))
+    forecast = pretrained.forecast_history(unseen, next_days(unseen, 7))
     np.testing.assert_allclose(column(forecast, "prediction"), np.tile(100 * WEEK, 2), rtol=0.25)
 
 
+def test_a_pretrained_model_keeps_a_peak_on_its_weekday_across_gaps(spark, pretrained):
+    sales = [None if n in (110, 131, 136, 143, 144) else 30 if n % 7 == 2 else 10 for n in range(154)]
+    history, held = hold_out(pack_history(daily(spark, {"a": sales})), F.lit(12))
+    forecast = pretrained.forecast_history(history, held)
+    np.testing.assert_allclose(column(forecast, "prediction"), column(held, "sales"), rtol=0.15)
+
+
+def test_a_pretrained_model_reads_the_whole_history_and_clips_no_value(spark, pretrained):
+    history = pack_history(daily(spark, {"a": [*[70, 0, 0, 0, 0, 0, 0] * 40, *[10] * 28]}))
+    monday, *others = column(pretrained.forecast_history(history, next_days(history, 7)), "prediction")
+    assert monday > 5 * max(others)
+    spikes = pretrain(daily(spark, {str(units): [1] * 30 + [units] for units in (10**3, 10**6, 2**31 - 1)}))
+    assert spikes.where("next > 100").select("next").distinct().count() == 3
+
+
 class Fussy(PerSeriesModel):
     """Fails a whole batch because of one series, and gives NaN for another."""
 
@@ -270,3 +293,31 @@ def test_the_global_model_repeats_itself_survives_storage_and_drops_no_row(spark
     np.testing.assert_allclose(scored[scored.id == "fast"].prediction, 60 * np.resize(WEEK, 228)[200:], rtol=0.25)
     with pytest.raises(ValueError, match="enough history"):
         replace(settings, target_encoding=False).fit(Fold(1, day(20)).train(rows).drop("item_id"))
+
+
+@pytest.fixture(scope="module")
+def featured(spark):
+    rows = daily(spark, {str(seed): weekly_sales(300, seed, size=1 + seed) for seed in range(12)})
+    return checkpoint(FeatureSet((7, 14), (7,), calendar=False, target_encoding=False).add_to(rows, horizon=7))
+
+
+def test_boosting_in_several_partitions_does_not_depend_on_the_cluster(featured, monkeypatch, setting):
+    monkeypatch.setattr(boosted, "_FEWEST_TASK_ROWS", 600)
+    fold, forecasts = Fold(1, day(292), 7), []
+    for cores in (2, 3):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        setting("spark.sql.shuffle.partitions", cores)
+        rows = featured.repartition(cores)
+        forecasts.append(GlobalBoosted(trees=3, leaves=8).forecast(fold.train(rows), fold.targets(rows)).toArrow())
+    assert_same_rows(*forecasts)
+
+
+def test_boosting_stops_on_its_validation_error_and_gains_are_the_error_removed(featured):
+    settings = GlobalBoosted(leaves=4, learning_rate=0.3)
+    assert 1 < settings.fit(featured).trees.getNumTrees < 30
+    model = replace(settings, trees=4, validation_share=0).fit(featured)
+    assert model.trees.getNumTrees == 4
+    rows = model.predict(featured, featured.dropna(subset="lag_14")).withColumn("unit", model.inputs.unit()).toPandas()
+    constant = (rows.sales / rows.unit).median() * rows.unit
+    removed = (rows.sales - constant).abs().sum() - (rows.sales - rows.prediction).abs().sum()
+    assert sum(model.gains) == pytest.approx(removed / rows.unit.sum(), rel=0.01)

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.evaluation.folds import Fold
+from shelfcast.operators.joins import stored_rows_for
 from shelfcast.plans import intake
 from shelfcast.plans.refresh import FeatureStore
-from shelfcast.sources import schemas
-from shelfcast.sources.published import StoredTable
+from shelfcast.sources import schemas, scratch
+from shelfcast.sources.periods import PeriodTable
+from shelfcast.sources.published import StoredTable, superseded_under
 from tests.compare import assert_same_rows
-from tests.frames import daily, day, frame, weekly_sales
+from tests.frames import daily, day, frame, plan_of, weekly_sales
 
 LAYOUT = "key string, value int"
 
@@ -94,3 +98,65 @@ def test_a_refresh_rewrites_only_rows_within_reach_and_equals_a_rebuild(spark, t
     refreshed.refresh(updates)
     assert_same_rows(refreshed.table.read(), rebuilt.table.read())
     assert refreshed.stale_rows(updates).isEmpty()
+
+
+def scanned_periods(rows) -> set[str]:
+    """The quarters that the plan's partition filters name."""
+    return set(re.findall(r"\b202\d[1-4]\b", re.sub(r"#\d+", "", " ".join(re.findall("PartitionFilters: .*", plan_of(rows))))))
+
+
+@pytest.fixture
+def quarters(spark, tmp_path) -> PeriodTable:
+    table = PeriodTable(spark, str(tmp_path), ["id", "date"], max_changes=2)
+    table.replace(daily(spark, {"a": [0] * 360}))
+    return table
+
+
+def test_a_fold_and_a_batch_read_only_their_own_periods(spark, quarters):
+    fold = Fold(1, day(170))
+    assert scanned_periods(fold.train(quarters.by_period())) == {"20232"}
+    assert scanned_periods(fold.targets(quarters.by_period())) == {"20232", "20233"}
+    assert (fold.train(quarters.by_period()).count(), fold.targets(quarters.by_period()).count()) == (171, 28)
+    found = stored_rows_for(quarters, frame(spark, [("a", day(300))], "id string, date date"))
+    assert scanned_periods(found) == {"20234"} and found.collect() == [("a", day(300), 0)]
+
+
+def test_compaction_rewrites_only_changed_periods_and_old_changes_expire(spark, quarters, tmp_path):
+    expected = {day(n): 0 for n in range(360)}
+    for units, number in enumerate([5, 100, 5, 400, 100, 6, 5], start=1):
+        quarters.upsert(frame(spark, [("a", day(number), units)], "id string, date date, sales int"))
+        expected[day(number)] = units
+        assert sorted(quarters.read().select("date", "sales").collect()) == sorted(expected.items())
+    rewritten = [sorted(period.name[-5:] for period in version.glob("period=*")) for version in sorted(tmp_path.glob("*-periods"))]
+    assert rewritten == [["20231", "20232"], ["20231", "20241"]]
+    assert [version.kind for version in quarters.current()] == ["full", "changes"]
+    assert len(list(tmp_path.glob("*-changes"))) == 3
+
+
+def test_versions_of_an_earlier_run_are_listed_but_never_deleted(spark, tmp_path):
+    earlier, later = (StoredTable(spark, str(tmp_path / "served" / "model")) for _ in range(2))
+    for table in (earlier, later, later):
+        table.replace(spark.range(1))
+    later.expire()
+    assert superseded_under(spark, str(tmp_path)) == [f"{later.path}/00000001-full"]
+    assert later.read().count() == 1
+
+
+def test_stages_expire_with_their_block(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    kept = scratch.materialize(spark.range(1))
+    with scratch.expiring_stages(spark), scratch.Workspace(spark) as work:
+        assert work.stage(scratch.materialize(kept)).count() == 1
+    assert len(list(tmp_path.glob("*/*"))) == kept.count() == 1
+
+
+def test_a_refresh_reads_only_the_periods_within_reach_however_long_the_gaps(spark, tmp_path):
+    refreshed, rebuilt = (FeatureStore(spark, str(tmp_path / name)) for name in ("refreshed", "rebuilt"))
+    final = daily(spark, {"steady": weekly_sales(900), "paused": [*weekly_sales(120), *[None] * 779, 1]}).dropna()
+    refreshed.build(final.where(F.col("date") < day(899)))
+    rebuilt.build(final)
+    for name, periods in (("steady", {"20244", "20251", "20252"}), ("paused", {"20231", "20232", "20252"})):
+        new_day = final.where((F.col("date") == day(899)) & (F.col("id") == name))
+        assert scanned_periods(refreshed.stale_rows(new_day)) == periods
+        refreshed.refresh(new_day)
+    assert_same_rows(refreshed.table.read(), rebuilt.table.read())
