@@ -12,22 +12,21 @@ whole corpus, however it is partitioned.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from shelfcast.llm.support.batches import WordMemo, bounds_of, map_rows, per_worker
-from shelfcast.llm.support.corpus import WHITE_SPACE, distinct_texts
+from shelfcast.llm.support.batches import bounds_of, enumerate_runs, map_slices, per_worker
+from shelfcast.llm.support.corpus import distinct_texts
 from shelfcast.llm.support.ordering import with_position
+from shelfcast.llm.token_encoder import TokenEncoder
 from shelfcast.sources.scratch import Workspace, materialize
 
 CAPACITY = 2048
-ID_TYPE = np.dtype("<u4")
 PIECE = ["doc_id", "piece"]
 _SLOTS = ("length", "first_position", "end_position", "first_sequence", "copies", "first_offset")
 
@@ -39,34 +38,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     A null or empty text is one piece that holds only ``end_id``. Rows that share an id count once, and rows
     without one not at all. Other columns are ignored, and an empty table gives no rows.
     """
-    encoder = per_worker(docs.sparkSession, _Encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
-    end = np.array([end_id], ID_TYPE).tobytes()
-
-    def pieces(doc_id: int, text: str) -> Iterator[tuple]:
-        ids = np.frombuffer(encoder().encode(text) + end, ID_TYPE)
-        for piece, start in enumerate(range(0, len(ids), capacity)):
-            own = ids[start : start + capacity]
-            yield doc_id, piece, start, len(own), own.tobytes()
-
-    return map_rows(distinct_texts(docs), pieces, "doc_id long, piece int, start long, length long, ids binary")
-
-
-class _Encoder:
-    """Encodes word by word, remembering each, if the tokenizer marks word ends and drops white space."""
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.by_word = getattr(self.tokenizer.model, "end_of_word_suffix", None) and not self._ids(WHITE_SPACE.encode())
-        self.memo = WordMemo(self._ids)
-
-    def _ids(self, content: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(content.decode(), add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        content = text.encode()
-        return b"".join(map(self.memo.__getitem__, content.split())) if self.by_word else self._ids(content)
+    encoder = per_worker(docs.sparkSession, TokenEncoder, Path(tokenizer_file).read_text(encoding="utf-8"))
+
+    def pieces(part: pa.RecordBatch) -> tuple:
+        ids, bounds = encoder().encode(part["text"])
+        ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
+        owners, numbers = enumerate_runs(-(-sizes // capacity))
+        lengths = np.minimum(sizes[owners] - numbers * capacity, capacity)
+        contents = [ids[start:end].tobytes() for start, end in pairwise(bounds_of(lengths))]
+        return part["doc_id"].take(owners), numbers, numbers * capacity, lengths, contents
+
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return map_slices(distinct_texts(docs), pieces, schema, slice_bytes=2 * 2**20)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -40,10 +40,15 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class HashedWords:
-    """A 64-bit hash of every word of some texts, in order, and the number of words in each text."""
+    """A 64-bit hash of every word of some texts, in order, and the number of words in each text.
+
+    Each row of ``spans`` is a word's start and end in the bytes ``data``.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
+    spans: np.ndarray
+    data: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, word_bytes: np.ndarray = WORD_BYTES) -> HashedWords:
@@ -60,7 +65,12 @@ class HashedWords:
         hashes = chunk(starts, lengths)
         word, place = enumerate_runs((lengths - 1) >> 3)
         np.add.at(hashes, word, chunk(starts[word] + 8 * place + 8, lengths[word] - 8 * place - 8))
-        return cls(hashes, np.diff(np.searchsorted(starts, bounds)))
+        return cls(hashes, np.diff(np.searchsorted(starts, bounds)), edges.reshape(-1, 2), data)
+
+    def spelled(self, words: np.ndarray) -> list[str]:
+        """The words with these numbers."""
+        content = self.data.tobytes()
+        return [content[start:end].decode() for start, end in zip(*self.spans[words].T.tolist())]
 
     def owners(self) -> np.ndarray:
         """For each word, the number of its text."""

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import random
 from itertools import accumulate, combinations
+from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfcast.llm.packing import ID_TYPE, assemble_sequences, best_two_fit, pack_pieces, token_pieces
+from shelfcast.llm import token_encoder
+from shelfcast.llm.packing import assemble_sequences, best_two_fit, pack_pieces, token_pieces
 from shelfcast.llm.queries import WORD_TOKENIZER, tokenizer_file
+from shelfcast.llm.token_encoder import ID_TYPE, TokenEncoder
 from tests.frames import frame
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -72,6 +77,24 @@ def test_a_piece_that_cannot_be_packed_is_refused(spark, length):
         pack_pieces(frame(spark, [(1, 0, length)], "doc_id long, piece int, length long"), 64)
 
 
+@pytest.fixture(scope="module")
+def encoder(word_tokenizer) -> TokenEncoder:
+    return TokenEncoder(Path(word_tokenizer).read_text(encoding="utf-8"))
+
+
+FRAGMENTS = [*"aJsÉßİǅªΣ1.,'<=  \n\x1c\xa0\u030c\u0338", "'LL", "the", "<|endoftext|>"]
+
+
+@given(texts=st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+@settings(deadline=None, database=None, max_examples=500)
+def test_encoding_word_by_word_gives_the_librarys_ids(encoder, texts):
+    with patch.object(token_encoder, "REMEMBERED_IDS", 500):
+        ids, bounds = encoder.encode(pa.array(texts))
+    assert encoder.by_word
+    expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
+
+
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_sequences_hold_every_id_of_every_document(spark, name):
     texts, tokenizer = [*ODD_TEXTS, prose(0, 3000), "a " * 127], Tokenizer.from_file(tokenizer_file(name))
