@@ -49,13 +49,17 @@ class Ftrl:
     ``shard_bytes`` of text; each is fitted by one task, and the models are averaged. ``alpha`` and ``beta``
     set the learning rates. ``l1`` and ``l2`` are the penalties per pass over a shard: a feature gets a
     weight only once its gradients add up to more than ``l1`` times ``epochs``.
+
+    Each step hides the share ``dropout`` of an example's features. Insults come in company, and without
+    that none would get the weight that it needs to be caught alone.
     """
 
     alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 1.5
+    l1: float = 1.0
     l2: float = 0.0
-    epochs: int = 12
+    dropout: float = 0.4
+    epochs: int = 16
     max_examples: int = 50_000
     shard_bytes: int = 24 * 2**20
 
@@ -104,10 +108,10 @@ class Ftrl:
         def weights_of(pull: np.ndarray, root_squares: np.ndarray) -> np.ndarray:
             return self.alpha * np.maximum(pull - l1, 0) / (damping + root_squares)
 
-        order = np.random.default_rng(0)
+        chance = np.random.default_rng(0)
         for _ in range(self.epochs):
-            for example in order.permutation(len(examples)):
-                columns = examples[example].astype(np.intp)
+            for example in chance.permutation(len(examples)):
+                columns = examples[example].compress(chance.random(len(examples[example])) >= self.dropout).astype(int)
                 own_pull, before = pull[columns], root_squares[columns]
                 weights = weights_of(own_pull, before)
                 gradient = _logistic(bias + weights.sum()) - labels[example]

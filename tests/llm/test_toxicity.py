@@ -65,7 +65,7 @@ def test_descent_finds_the_likeliest_weights_and_its_penalty_drops_the_idle_ones
     for _ in range(5000):
         misses = labels - 1 / (1 + np.exp(-best_bias - present @ best))
         best, best_bias = np.maximum(best + present.T @ misses / 200, 0), best_bias + misses.sum() / 200
-    weights, bias = Ftrl(alpha=0.5, l1=0, epochs=150).descend(examples, labels, 6)
+    weights, bias = Ftrl(alpha=0.5, l1=0, dropout=0, epochs=150).descend(examples, labels, 6)
     np.testing.assert_allclose([*weights, bias], [*best, best_bias], atol=0.1)
-    sparse, _ = Ftrl(l1=6).descend(examples, labels, 6)
+    sparse, _ = Ftrl(l1=6, dropout=0).descend(examples, labels, 6)
     assert np.flatnonzero(sparse).tolist() == [0, 1] != np.flatnonzero(weights).tolist()
