@@ -30,7 +30,6 @@ from shelfcast.llm.support.corpus import distinct_texts, keep_documents
 from shelfcast.llm.support.ordering import numbered
 from shelfcast.llm.support.skew import HotKeys, group_size, join_back
 from shelfcast.llm.support.words import HashedWords
-from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.sources.scratch import Workspace, materialize
 
 _LIKENESS = ["hub", "n_shingles"]
@@ -87,13 +86,13 @@ class _ShingleJoin:
         """Every document's set by ``digest``, the first holder of each set, and the members of the tree."""
         sets = work.stage(map_slices(texts, self._probes, "doc_id long, n_shingles long, digest binary, probes array<long>"))
         classes = work.stage(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), group_size()))
-        firsts = sets.join(broadcast_if_small(classes.select("doc_id")), "doc_id")
+        firsts = sets.join(classes.select("doc_id").hint("merge"), "doc_id")
         probes = firsts.select("doc_id", F.explode("probes").alias("token"))
         holders = probes.groupBy("token").agg(F.min("doc_id").alias("doc_id"), group_size())
         unshared = holders.where("size = 1").groupBy("doc_id").agg(F.count("*").alias("unshared"))
         may_link = 100 * F.zeroifnull("unshared") <= (100 - self.percent) * F.col("n_shingles")
         suspects = work.stage(firsts.join(unshared, "doc_id", "left").where(may_link).select("doc_id"))
-        members = self._members(work, texts.join(broadcast_if_small(suspects), "doc_id"))
+        members = self._members(work, texts.join(suspects.hint("merge"), "doc_id"))
         # Empty sets are in no class. A digest of their own keeps them from forming a hot key.
         digest = F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(F.unhex(F.hex("doc_id")))
         return sets.select("doc_id", "n_shingles", digest.alias("digest")), classes, members

@@ -38,7 +38,9 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One row, with all its columns, of each document whose id is in ``kept``."""
-    return one_row_per_id(docs).join(kept.select("doc_id"), "doc_id", "left_semi").select(*_columns(docs))
+    # Ids compress so well that Spark would take millions of them for a small table and broadcast it.
+    ids = kept.select("doc_id").hint("merge")
+    return one_row_per_id(docs).join(ids, "doc_id", "left_semi").select(*_columns(docs))
 
 
 def replace_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
