@@ -1,13 +1,12 @@
 """SentencePiece encoding that keeps, for every piece, the bytes of the original text that it came from.
 
 ``piece_normalizer`` rewrites a text by longest-prefix matching in the model's compiled character map and
-records where each byte came from. The normalised words are merged into pieces by the model's own rules,
-once per distinct word. The pieces' edges are then projected through the recorded alignment.
+records where each byte came from. The normalised text is merged into pieces by the model's own rules,
+and the pieces' edges are then projected through the recorded alignment.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -19,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from shelfcast.llm import piece_normalizer
 from shelfcast.llm.piece_normalizer import SPACE_MARK, Normalizer, message_fields
-from shelfcast.llm.support.batches import WordMemo, map_rows, map_slices, per_worker
+from shelfcast.llm.support.batches import map_rows, map_slices, per_worker
 from shelfcast.llm.support.corpus import doc_id, whole_text
 
 # Field numbers of a model file, of its pieces and of its trainer settings, and the kinds of piece.
@@ -29,7 +28,6 @@ _WHITESPACE_AS_SUFFIX, _BYTE_FALLBACK = 24, 35
 _USER_DEFINED, _BYTE = 4, 6
 # Normalizer settings that override a model's own: no character map, no dummy prefix, no spaces removed.
 _NO_NORMALIZATION = bytes([0x1A, 6, 0x12, 0, 0x18, 0, 0x20, 0])
-_WORD = re.compile(rb" *[^ ]+| +")
 
 
 def encode_pieces(docs: DataFrame, model_file: str, round_trip: bool = False) -> DataFrame:
@@ -83,7 +81,7 @@ class PieceCodec:
     """One model's encoding and decoding.
 
     The model must fall back to bytes, so that every piece has a known width. It must mark spaces at the
-    start of words, with no piece across two words, and have no user-defined pieces.
+    start of words, and have no user-defined pieces.
     """
 
     def __init__(self, model: bytes):
@@ -94,20 +92,19 @@ class PieceCodec:
         trainer, settings = (dict(message_fields(b"".join(parts[number]))) for number in (_TRAINER, _NORMALIZER))
         texts = [piece[_TEXT].replace(SPACE_MARK, b" ") for piece in pieces]
         marks_word_starts = settings.get(piece_normalizer.ESCAPE_WHITESPACES, True) and not trainer.get(_WHITESPACE_AS_SUFFIX)
-        if not marks_word_starts or b" " not in texts or any(b" " in text.lstrip(b" ") for text in texts):
-            raise ValueError("The model's pieces must keep to single words, with their space in front.")
+        if not marks_word_starts or b" " not in texts:
+            raise ValueError("The model must mark the space in front of a word.")
         if not trainer.get(_BYTE_FALLBACK) or any(piece.get(_KIND) == _USER_DEFINED for piece in pieces):
             raise ValueError("The model must fall back to bytes and have no user-defined pieces.")
         self.widths = np.array([1 if piece.get(_KIND) == _BYTE else len(text) for piece, text in zip(pieces, texts)])
         self.normalizer = Normalizer(settings)
         self.model = SentencePieceProcessor(model_proto=model)
-        merger = SentencePieceProcessor(model_proto=model + _NO_NORMALIZATION)
-        self.words = WordMemo(lambda word: np.array(merger.encode(word), np.int32).tobytes())
+        self.merger = SentencePieceProcessor(model_proto=model + _NO_NORMALIZATION)
 
     def encode(self, source: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a UTF-8 text, and the source offset of each piece and of the last one's end."""
         text, origin = self.normalizer.apply(source)
-        ids = np.frombuffer(b"".join(map(self.words.__getitem__, _WORD.findall(text))), np.int32)
+        ids = self.merger.encode_as_numpy(text) if text else np.empty(0, np.int32)
         return ids, origin[np.concatenate([[0], np.cumsum(self.widths[ids])])]
 
     def decode(self, ids: np.ndarray) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import TypeVar
 
@@ -82,24 +82,6 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) ->
     return built
 
 
-class WordMemo(dict):
-    """Remembers what a function gives for short words, and starts afresh when it is full."""
-
-    CAPACITY = 600_000
-    LONGEST_WORD = 48
-
-    def __init__(self, function: Callable):
-        self.function = function
-
-    def __missing__(self, word: Hashable):
-        value = self.function(word)
-        if len(self) >= self.CAPACITY:
-            self.clear()
-        if len(word) <= self.LONGEST_WORD:
-            self[word] = value
-        return value
-
-
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs of these lengths starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

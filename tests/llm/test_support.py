@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfcast.llm.support.batches import WordMemo, slices
+from shelfcast.llm.support.batches import slices
 from shelfcast.llm.support.components import connected_components
 from shelfcast.llm.support.corpus import bounded_sample
 from shelfcast.llm.support.ordering import with_position
@@ -46,13 +46,6 @@ def test_slices_are_bounded_and_cut_no_item():
     assert list(slices(np.array([], int), 10)) == []
 
 
-def test_the_word_memo_stays_bounded(monkeypatch):
-    monkeypatch.setattr(WordMemo, "CAPACITY", 3)
-    memo = WordMemo(len)
-    assert [memo["x" * size] for size in range(100)] == list(range(100))
-    assert len(memo) <= 3
-
-
 def test_a_key_with_a_third_of_all_rows_is_joined_in_even_slices(spark):
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
     table = spark.range(0, 30_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
