@@ -31,7 +31,7 @@ PRIOR_WEIGHTS = {
     "link_share": -6.0,
     "ends_sentence": 0.5,
     "is_paragraph": 1.0,
-    "is_headline": 2.0,
+    "is_headline": 3.0,
     "in_densest": 4.0,
 }
 # What a page says about its own parts, in log-odds. The classifier's share is limited to _CERTAINTY.
@@ -49,6 +49,8 @@ _FURNITURE_NAMES = frozenset(
     pager pagination popup promo recommended related replies reply respond responses search share sharing
     sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
+# Words by which pages name the container of their article.
+_STORY_NAMES = frozenset("article content entry main post story".split())
 _PARAGRAPHS = frozenset("blockquote p pre".split())
 # Elements that belong to the text around them, and are no container of their own.
 _FLOW = _PARAGRAPHS | HEADINGS | frozenset("dd dl dt figcaption figure li ol ul".split())
@@ -202,7 +204,7 @@ class Page:
         return []
 
     def _densest(self, prose: list[Block]) -> list[Element]:
-        """The container with the most text close below it. One that holds a headline counts more."""
+        """The container with the most text close below it. A headline or a telling name makes it count more."""
         scores, titled = Counter(), set()
         for element, own in _unlinked_text(prose).items():
             container = _container(element)
@@ -211,7 +213,9 @@ class Page:
                 scores[container.parent] += own * (0.9 if container is element else 0.5)
             if element.tag == "h1":
                 titled |= {container, container.parent} - {self.elements[0]}
-        return [max(scores, key=lambda element: scores[element] * (4 if element in titled else 1))] if scores else []
+        for element in scores:
+            scores[element] *= (4 if element in titled else 1) * (1.5 if element.names & _STORY_NAMES else 1)
+        return [element for element, _ in scores.most_common(1)]
 
 
 def _unlinked_text(blocks: list[Block]) -> Counter:

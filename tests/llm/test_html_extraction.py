@@ -23,6 +23,7 @@ PAGES = {
     "landmarks": f"<header><h1>Gazette</h1></header><nav>{MENU}</nav><article>{STORY}</article><aside>{CHATTER}</aside><footer>2020</footer>",
     "class names": f"<div id=topMenu>{MENU}</div><div class='post'>{STORY}</div><div class='user-comments'>{CHATTER * 9}</div>",
     "no hints": f"<div>{MENU}</div><div>{STORY}</div><div><div>Sign in to go on</div>{MENU}</div><div>(c) Gazette</div>",
+    "headline apart": f"<div>{MENU}</div><div><h1>Flood</h1><div>{STORY.partition('</h1>')[2]}</div></div>Imprint",
     "table layout": f"<table><tr><td>{MENU}<td>{STORY}<td>Weather: wet<tr><td>Imprint</table>",
     "page-wide form": f"<form><div class='has-sidebar'><main>{STORY}</main><div class=sidebar>{CHATTER}</div></div></form>",
     "comments as articles": f"<article>{STORY}</article><section id=comments><article>{CHATTER * 9}</article></section>",
