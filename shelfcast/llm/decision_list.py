@@ -98,7 +98,8 @@ def _best_cuts(name: str, values: np.ndarray, wanted: np.ndarray) -> list[tuple[
         return []
     below, wanted_below = np.cumsum(np.bincount(level))[:-1], np.cumsum(np.bincount(level, wanted))[:-1]
     cuts = []
-    for above, covered, right in ((False, below, wanted_below), (True, len(values) - below, wanted.sum() - wanted_below)):
+    sides = {False: (below, wanted_below), True: (len(values) - below, wanted.sum() - wanted_below)}
+    for above, (covered, right) in sides.items():
         gains = right * np.log(np.maximum(right, 1) / covered / wanted.mean())
         low, high = levels[gains.argmax() :][:2].tolist()
         cuts.append((gains.max(), (high - low) / (levels[-1] - levels[0]), Condition(name, above, (low + high) / 2)))

@@ -42,7 +42,8 @@ def exact_duplicates(docs: DataFrame, ignore: str = WHITE_SPACE, block_bytes: in
         facts = work.stage(contents.select("doc_id", "n_chars", digest, routes))
         common = HotKeys.counted(facts.select(F.explode("routes").alias("route")), ["route"])
         width = _block_count(F.col("content"), block_bytes).alias("width")
-        leaves = _named_blocks(work, contents.select("doc_id", width, F.posexplode(blocks).alias("place", "block")), common)
+        addressed = contents.select("doc_id", width, F.posexplode(blocks).alias("place", "block"))
+        leaves = _named_blocks(work, addressed, common)
         members = work.stage(_identities(work, leaves).join(facts.drop("routes"), "doc_id"))
         keeper = F.min_by("doc_id", F.struct(-F.col("n_chars"), "doc_id")).alias("keep_id")
         groups = work.stage(members.groupBy(*_IDENTITY).agg(keeper, group_size()))
@@ -84,7 +85,8 @@ def _named_blocks(work: Workspace, blocks: DataFrame, common: HotKeys) -> DataFr
     named = ordered.withColumn("name", F.min("number").over(Window.partitionBy(*equal).orderBy(*address)))
     leads_a_slice = (F.col("salt") > 0) & (F.col("name") == F.col("number"))
     named = work.stage(named.select(*address, "width", "name", F.when(leads_a_slice, F.col("block")).alias("block")))
-    agreed = named.dropna(subset="block").select("name", F.min("name").over(Window.partitionBy("block")).alias("agreed"))
+    leaders = named.dropna(subset="block")
+    agreed = leaders.select("name", F.min("name").over(Window.partitionBy("block")).alias("agreed"))
     renamed = named.drop("block").join(F.broadcast(agreed), "name", "left")
     return renamed.select(*address, "width", F.coalesce("agreed", "name").alias("name"))
 

@@ -16,7 +16,8 @@ _BLOCKS = HEADINGS | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
-    "audio button canvas datalist iframe noframes noscript object script select style svg template textarea title video".split()
+    """audio button canvas datalist iframe noframes noscript object script select style svg template textarea
+    title video""".split()
 )
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
@@ -102,7 +103,8 @@ class _BlockReader(HTMLParser):
                 self.handle_endtag(around)
         named = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")) if attributes else ""
         parent = self.open[-1].element
-        self.elements.append(Element(tag, frozenset(map(str.lower, _NAME_PARTS.findall(named))), parent, parent.depth + 1))
+        names = frozenset(map(str.lower, _NAME_PARTS.findall(named)))
+        self.elements.append(Element(tag, names, parent, parent.depth + 1))
         return self.elements[-1]
 
     def handle_endtag(self, tag: str) -> None:

@@ -115,7 +115,9 @@ class Page:
         self.blocks, self.elements = read_blocks(html)
         wrappers = self._wrappers()
         parts = [element for element in self.elements if element not in wrappers]
-        self.furniture = self._within(part for part in parts if part.tag in _FURNITURE_TAGS or part.names & _FURNITURE_NAMES)
+        self.furniture = self._within(
+            part for part in parts if part.tag in _FURNITURE_TAGS or part.names & _FURNITURE_NAMES
+        )
         self.headers = self._within(part for part in parts if part.tag == "header" or "header" in part.names)
         prose = [block for block in self.blocks if block.element not in self.furniture]
         self.article = self._within(self._marked_articles(prose))
@@ -164,7 +166,8 @@ class Page:
         last_sibling = {}
         for index, block in enumerate(self.blocks):
             if index:
-                yield index - 1, index, _ADJACENT / 2 ** max(_distance(self.blocks[index - 1].element, block.element) - 2, 0)
+                distance = _distance(self.blocks[index - 1].element, block.element)
+                yield index - 1, index, _ADJACENT / 2 ** max(distance - 2, 0)
             kind = block.element.parent, block.element.tag
             if kind in last_sibling:
                 yield last_sibling[kind], index, _SIBLINGS
@@ -185,7 +188,7 @@ class Page:
         return own
 
     def _wrappers(self) -> set[Element]:
-        """Elements that hold the article whatever they are named, such as a layout "with-sidebar" or a page-wide form."""
+        """Elements that hold the article whatever their name, such as a "with-sidebar" layout or a form."""
         text = self._summed_up(_unlinked_text(self.blocks))
         leads = self._summed_up(Counter(element for element in self.elements if element.tag in ("h1", "main")))
         most = {element for element, own in text.items() if 2 * own > text[self.elements[0]]}

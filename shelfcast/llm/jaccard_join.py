@@ -84,8 +84,10 @@ class _ShingleJoin:
 
     def prepare(self, work: Workspace, texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Every document's set by ``digest``, the first holder of each set, and the members of the tree."""
-        sets = work.stage(map_slices(texts, self._probes, "doc_id long, n_shingles long, digest binary, probes array<long>"))
-        classes = work.stage(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), group_size()))
+        schema = "doc_id long, n_shingles long, digest binary, probes array<long>"
+        sets = work.stage(map_slices(texts, self._probes, schema))
+        equal_sets = sets.where("n_shingles > 0").groupBy("digest")
+        classes = work.stage(equal_sets.agg(F.min("doc_id").alias("doc_id"), group_size()))
         firsts = sets.join(classes.select("doc_id").hint("merge"), "doc_id")
         probes = firsts.select("doc_id", F.explode("probes").alias("token"))
         holders = probes.groupBy("token").agg(F.min("doc_id").alias("doc_id"), group_size())
@@ -100,7 +102,9 @@ class _ShingleJoin:
     def _members(self, work: Workspace, texts: DataFrame) -> DataFrame:
         """Give shared shingles their bits, rarest first, and tie sets into blocks by their rarest."""
         sets = work.stage(map_slices(texts, self._tokens, "doc_id long, tokens array<long>"))
-        tokens = sets.select("doc_id", F.size("tokens").cast("long").alias("n_shingles"), F.explode("tokens").alias("token"))
+        tokens = sets.select(
+            "doc_id", F.size("tokens").cast("long").alias("n_shingles"), F.explode("tokens").alias("token")
+        )
         holders = tokens.groupBy("token").agg(F.min("doc_id").alias("hub"), group_size())
         vocabulary = numbered(work, holders.where("size > 1"), ["size", "hub", "token"], "bit")
         rarest_first = F.sort_array(F.collect_list(F.struct("bit", "hub"))).alias("shared")

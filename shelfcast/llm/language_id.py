@@ -68,8 +68,10 @@ def fit_languages(
     sample = labelled.join(F.broadcast(languages), "lang").where(draw("text") * F.col("count") < docs_per_language)
     trie = per_worker(spark, PieceTrie, pieces)
     with Workspace(spark) as work:
-        counted = map_slices(sample.select("language", "text"), _word_counts, "language long, word string, n long", slice_bytes=_SLICE_BYTES)
-        words = work.stage(counted.groupBy("language", "word").agg(F.sum("n").alias("n")).repartition(task_count(spark)))
+        schema = "language long, word string, n long"
+        counted = map_slices(sample.select("language", "text"), _word_counts, schema, slice_bytes=_SLICE_BYTES)
+        totals = counted.groupBy("language", "word").agg(F.sum("n").alias("n"))
+        words = work.stage(totals.repartition(task_count(spark)))
         for _ in range(iterations):
             log_probabilities = _normalised(_expected_counts(words, trie, log_probabilities))
     rows = sizes["count"].to_numpy()
@@ -147,7 +149,8 @@ def _expected_counts(words: DataFrame, trie, log_probabilities: np.ndarray) -> n
         used = np.flatnonzero(counts)
         return used, counts[used]
 
-    summed = map_slices(words, expect, "cell long, n double", "word").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    expected = map_slices(words, expect, "cell long, n double", "word")
+    summed = expected.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     table.destroy()
     return np.bincount(summed["cell"].to_numpy(), summed["n"].to_numpy(), log_probabilities.size).reshape(shape)
 

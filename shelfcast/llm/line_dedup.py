@@ -59,7 +59,9 @@ def _digested_lines(documents: DataFrame) -> DataFrame:
     )
     filled = F.posexplode(F.filter(trimmed, lambda line: line["text"] != "")).alias("place", "line")
     halves = (F.xxhash64(F.lit(half), "line.text").alias(half) for half in _DIGEST)
-    return documents.select("doc_id", filled).select(*ADDRESS, "line.number", F.length("line.text").alias("chars"), *halves)
+    return documents.select("doc_id", filled).select(
+        *ADDRESS, "line.number", F.length("line.text").alias("chars"), *halves
+    )
 
 
 def _with_run_lengths(lines: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
@@ -82,7 +84,9 @@ def _with_run_lengths(lines: DataFrame, min_chars: int, min_lines: int) -> DataF
     reachable = F.col("chars_in_all") - F.col("chars_before") >= min_chars
     shortest = F.when(reachable, F.greatest(lines_for_chars, F.lit(min_lines))).otherwise(F.col("room") + 1)
     longest = F.least(F.greatest("shortest", F.lead("shortest").over(ordered)), "room")
-    return sized.withColumn("shortest", shortest).select(*ADDRESS, "number", "name", "room", "shortest", longest.alias("longest"))
+    return sized.withColumn("shortest", shortest).select(
+        *ADDRESS, "number", "name", "room", "shortest", longest.alias("longest")
+    )
 
 
 def _later_copies(work: Workspace, symbols: DataFrame) -> DataFrame:
@@ -93,7 +97,9 @@ def _later_copies(work: Workspace, symbols: DataFrame) -> DataFrame:
     by_depth = entries.select(*ADDRESS, "position", "room", "lcp", F.explode("depths").alias("depth"))
     prefixes = lcp_intervals(work, by_depth, array.entries.count()).drop("depth")
     firsts = entries.select("rank", "size", F.struct(*ADDRESS).alias("first"))
-    whole_suffixes = join_back(array.suffixes, firsts, ["rank"]).select(*ADDRESS, F.col("room").alias("length"), "first")
+    whole_suffixes = join_back(array.suffixes, firsts, ["rank"]).select(
+        *ADDRESS, F.col("room").alias("length"), "first"
+    )
     return prefixes.union(whole_suffixes).where(F.col("first") < F.struct(*ADDRESS)).drop("first")
 
 
@@ -102,4 +108,6 @@ def _deletions(symbols: DataFrame, copies: DataFrame) -> DataFrame:
     events = symbols.select(*ADDRESS, "number").unionByName(copies, allowMissingColumns=True)
     reach = F.max(F.col("place") + F.col("length")).over(Window.partitionBy("doc_id").orderBy("place"))
     covered = events.withColumn("reach", reach).where("reach > place")
-    return covered.groupBy("doc_id").agg(F.collect_list("number").alias("removed"), F.max("length").alias("longest_run"))
+    return covered.groupBy("doc_id").agg(
+        F.collect_list("number").alias("removed"), F.max("length").alias("longest_run")
+    )

@@ -71,7 +71,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         slots = spark.createDataFrame(pa.table(dict(zip(_SLOTS, table.T))))
         ranked = with_position(work, pieces.select("length", *PIECE), ["length", *PIECE])
         # Every layout all but uses up a length, so the capacity bounds the slots.
-        placed = ranked.join(F.broadcast(slots), "length").where("first_position <= position AND position < end_position")
+        in_slot = (F.col("first_position") <= F.col("position")) & (F.col("position") < F.col("end_position"))
+        placed = ranked.join(F.broadcast(slots), "length").where(in_slot)
         places = placed.select(
             *PIECE,
             F.expr("first_sequence + (position - first_position) div copies").alias("sequence_id"),

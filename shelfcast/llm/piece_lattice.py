@@ -64,7 +64,9 @@ class Lattice:
 
     def word_log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """The forward algorithm. From a row per piece and a column per model: a row per word."""
-        forward = self._path_sums(lambda wave: log_probabilities.take(self.pieces[wave], 0), log_probabilities.shape[1:])
+        forward = self._path_sums(
+            lambda wave: log_probabilities.take(self.pieces[wave], 0), log_probabilities.shape[1:]
+        )
         return forward[self.last_states]
 
     def edge_posteriors(self, edge_log_probabilities: np.ndarray) -> np.ndarray:
@@ -74,7 +76,9 @@ class Lattice:
         through = forward[self.sources] + edge_log_probabilities + backward[self.targets]
         return np.exp(through - forward[self.last_states][self.words])
 
-    def _path_sums(self, weights_of: Callable[[slice], np.ndarray], shape: tuple, backwards: bool = False) -> np.ndarray:
+    def _path_sums(
+        self, weights_of: Callable[[slice], np.ndarray], shape: tuple, backwards: bool = False
+    ) -> np.ndarray:
         """Per state, the log of the summed probability of all paths from its word's start, or to its end."""
         sums = np.full((self.last_states[-1] + 1, *shape), -np.inf)
         sums[self.last_states if backwards else self.first_states] = 0

@@ -70,7 +70,8 @@ def fit_quality_rules(
     so copies cannot vouch for a rule. Without poor examples, there are no rules.
     """
     features = quality_features()
-    labelled = statistics.where(~_base_failed()).select("doc_id", *STATISTICS).join(binary_labels(labels, column), "doc_id")
+    passing = statistics.where(~_base_failed()).select("doc_id", *STATISTICS)
+    labelled = passing.join(binary_labels(labels, column), "doc_id")
     examples = labelled.select("label", *(value.alias(name) for name, value in features.items())).distinct()
     sample = bounded_sample(examples, max_examples, *examples.columns)
     table = sample.withColumn("draw", draw(*examples.columns)).toArrow().sort_by("draw")

@@ -53,7 +53,9 @@ def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """Extract each page's article, without menus, adverts, notices and comments."""
     pages = read_table(spark, folder, "pages")
     articles = extract_main_text(pages, fit_block_weights(pages))
-    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_blocks", "n_kept")
+    return articles.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_blocks", "n_kept"
+    )
 
 
 def language_id(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -112,7 +114,9 @@ def best_fit_packing(spark: SparkSession, folder: str, tokenizers: str | None =
 
 def sentencepiece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and digest its ids, their byte spans and the decoded text."""
-    encoded = encode_pieces(read_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL, tokenizers), round_trip=True)
+    encoded = encode_pieces(
+        read_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL, tokenizers), round_trip=True
+    )
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

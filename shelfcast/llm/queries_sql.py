@@ -24,17 +24,20 @@ shingles AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
     QUALIFY count(*) OVER ahead = least(n, 5)),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-shared AS (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
+shared AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
 links AS (
     SELECT a, b FROM shared JOIN sizes x ON a = x.doc_id JOIN sizes y ON b = y.doc_id
     WHERE 100 * n >= 75 * (x.n_shingles + y.n_shingles - n)),
-reached(doc_id, other) AS (SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
 SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
 
 EXACT_DEDUP = r"""
 WITH compared AS (
-    SELECT doc_id, length(coalesce(text, '')) AS n, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
+    SELECT doc_id, length(coalesce(text, '')) AS n,
+        regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
     FROM documents)
 SELECT doc_id, first(doc_id) OVER (PARTITION BY content ORDER BY n DESC, doc_id) AS keep_id,
     count(*) OVER (PARTITION BY content) AS group_size, doc_id = keep_id AS kept, sha256(content) AS text_sha256
@@ -45,14 +48,16 @@ FROM compared
 QUALITY_COUNTS = rf"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS.format(text="text")} AS words,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [line FOR line IN string_split(coalesce(text, ''), chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
 words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 windows AS (
     SELECT *, word || ' ' || lead(word, 1) OVER own || ' ' || lead(word, 2) OVER own AS triple FROM words
     WINDOW own AS (PARTITION BY doc_id ORDER BY place)),
 judged AS (SELECT *, count(triple) OVER (PARTITION BY doc_id, triple) > 1 AS repeated FROM windows),
-covered AS (SELECT doc_id FROM judged QUALIFY bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING))
+covered AS (
+    SELECT doc_id FROM judged QUALIFY bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING))
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
     len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
     coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed

@@ -66,7 +66,11 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
 
 def vocabulary(model_file: str) -> list[bytes]:
     """The text of each ordinary piece of a model, with plain spaces."""
-    pieces = (dict(message_fields(value)) for number, value in message_fields(Path(model_file).read_bytes()) if number == _PIECES)
+    pieces = (
+        dict(message_fields(value))
+        for number, value in message_fields(Path(model_file).read_bytes())
+        if number == _PIECES
+    )
     return [piece[_TEXT].replace(SPACE_MARK, b" ") for piece in pieces if piece.get(_KIND, 1) == 1]
 
 
@@ -91,8 +95,8 @@ class PieceCodec:
         pieces = [dict(message_fields(piece)) for piece in parts[_PIECES]]
         trainer, settings = (dict(message_fields(b"".join(parts[number]))) for number in (_TRAINER, _NORMALIZER))
         texts = [piece[_TEXT].replace(SPACE_MARK, b" ") for piece in pieces]
-        marks_word_starts = settings.get(piece_normalizer.ESCAPE_WHITESPACES, True) and not trainer.get(_WHITESPACE_AS_SUFFIX)
-        if not marks_word_starts or b" " not in texts:
+        escapes = settings.get(piece_normalizer.ESCAPE_WHITESPACES, True)
+        if not escapes or trainer.get(_WHITESPACE_AS_SUFFIX) or b" " not in texts:
             raise ValueError("The model must mark the space in front of a word.")
         if not trainer.get(_BYTE_FALLBACK) or any(piece.get(_KIND) == _USER_DEFINED for piece in pieces):
             raise ValueError("The model must fall back to bytes and have no user-defined pieces.")

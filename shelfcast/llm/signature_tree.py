@@ -55,7 +55,8 @@ def neighbouring_subtrees(tree: DataFrame) -> DataFrame:
     """Each subtree paired with itself, and with the next if a block runs on into that."""
     extents = tree.groupBy("block").agg(F.min("subtree").alias("first"), F.max("subtree").alias("last"))
     lefts = extents.select(F.explode(F.sequence("first", "last")).alias("left"), "last")
-    return lefts.select("left", F.explode(F.sequence("left", F.least(F.col("left") + 1, "last"))).alias("right")).distinct()
+    rights = F.sequence("left", F.least(F.col("left") + 1, "last"))
+    return lefts.select("left", F.explode(rights).alias("right")).distinct()
 
 
 def surviving_subtrees(work: Workspace, tree: DataFrame, percent: int) -> DataFrame:
@@ -76,7 +77,9 @@ def _pruned_by_ranges(pairs: DataFrame, level: DataFrame, percent: int) -> DataF
     def extent(name: str, low: Column | str, high: Column | str) -> Column:
         return F.struct(F.min(low).alias("low"), F.max(high).alias("high")).alias(name)
 
-    ranges = F.struct(extent("size", "n_shingles", F.size("bits")), *(extent(name, name, name) for name in ("block", "label")))
+    ranges = F.struct(
+        extent("size", "n_shingles", F.size("bits")), *(extent(name, name, name) for name in ("block", "label"))
+    )
     nodes = level.groupBy("node").agg(ranges)
     pairs = pairs.join(nodes.toDF("left", "a"), "left").join(nodes.toDF("right", "b"), "right")
     share_a_block = F.col("a.block.high") >= F.col("b.block.low")
@@ -143,8 +146,8 @@ def _subtrees(members: pa.Table, percent: int) -> tuple[_Node | None, _Node | No
     useful = (right_holders > 0) & (right_holders < holders) if on_right.any() else holders > 1
     usable = useful[token]
     columns = np.split((np.cumsum(useful) - 1)[token[usable]], np.searchsorted(owner[usable], range(1, len(members))))
-    sides = [], []
-    for own, right, size, label in zip(columns, on_right.tolist(), *members.select(["n_shingles", "label"]).to_pydict().values()):
+    sides, sizes, labels = ([], []), members["n_shingles"].to_pylist(), members["label"].to_pylist()
+    for own, right, size, label in zip(columns, on_right.tolist(), sizes, labels):
         if 100 * len(own) >= percent * size:
             bitmap = int.from_bytes(np.packbits(np.bincount(own) > 0, bitorder="little"), "little")
             sides[right].append(_Node(bitmap, size, len(own), 1, label))

@@ -59,7 +59,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, anchor_words:
     columns are ignored, and an empty table gives no rows. ``anchor_words`` changes the cost, not the result.
     """
     texts, repeats = _SeedAndExtend(min_words, anchor_words).search(docs)
-    return map_rows(texts.join(repeats, "doc_id", "left"), _cut, "doc_id long, text string, n_words long, n_removed long")
+    return map_rows(
+        texts.join(repeats, "doc_id", "left"), _cut, "doc_id long, text string, n_words long, n_removed long"
+    )
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -94,7 +96,8 @@ class _SeedAndExtend:
             first = work.stage(map_rows(seeded, self._extend_first, schema))
 
             seeds = self._seeds(work, first.select("doc_id", F.inline("unmatched")))
-            seeded = texts.join(first.drop("unmatched"), "doc_id").join(self._diagonals(work, texts, seeds), "doc_id", "left")
+            diagonals = self._diagonals(work, texts, seeds)
+            seeded = texts.join(first.drop("unmatched"), "doc_id").join(diagonals, "doc_id", "left")
             needed = seeded.withColumn("text", F.when(F.col("diagonals").isNull(), "").otherwise(F.col("text")))
             return texts, materialize(map_rows(needed, self._extend_again, f"doc_id long, repeats {_REPEATS}"))
 
@@ -127,12 +130,14 @@ class _SeedAndExtend:
         An excerpt is cut once, however many documents ask for it, and whole sources never travel.
         """
         start = F.col("source_start")
-        diagonal = ("doc_id", "source_id", (F.col("start") - start).alias("shift"), F.floor(start / PAGE_WORDS).alias("page"))
-        extent = (F.min(start).alias("first"), F.max(start).alias("last"), F.sort_array(F.collect_list("start")).alias("seeds"))
-        diagonals = work.stage(seeds.where("source_id < doc_id").groupBy(*diagonal).agg(*extent))
+        shift, page = (F.col("start") - start).alias("shift"), F.floor(start / PAGE_WORDS).alias("page")
+        extent = F.min(start).alias("first"), F.max(start).alias("last")
+        grouped = seeds.where("source_id < doc_id").groupBy("doc_id", "source_id", shift, page)
+        diagonals = work.stage(grouped.agg(*extent, F.sort_array(F.collect_list("start")).alias("seeds")))
         wanted = diagonals.groupBy(*_EXCERPT).agg(group_size())
-        spans = wanted.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_list(F.array("first", "last")).alias("spans"))
-        excerpts = map_rows(texts.join(spans, "doc_id"), self._excerpts, "source_id long, first int, last int, excerpt binary")
+        spans = wanted.groupBy("source_id").agg(F.collect_list(F.array("first", "last"))).toDF("doc_id", "spans")
+        schema = "source_id long, first int, last int, excerpt binary"
+        excerpts = map_rows(texts.join(spans, "doc_id"), self._excerpts, schema)
         supplied = HotKeys(wanted, _EXCERPT).join(diagonals, excerpts)
         fields = F.struct("source_id", "shift", "first", "seeds", "excerpt")
         return supplied.groupBy("doc_id").agg(F.sort_array(F.collect_list(fields)).alias("diagonals"))
@@ -152,7 +157,9 @@ class _SeedAndExtend:
         for start, end, *_ in repeats:
             is_open[start : end - self.min_words + 1] = False
         starts = np.flatnonzero(is_open).tolist()
-        anchors = (xxhash.xxh3_64_intdigest(b" ".join(words[start : start + self.min_words])) - 2**63 for start in starts)
+        anchors = (
+            xxhash.xxh3_64_intdigest(b" ".join(words[start : start + self.min_words])) - 2**63 for start in starts
+        )
         yield doc_id, repeats, list(zip(starts, anchors))
 
     def _extend_again(self, doc_id: int, text: str, repeats: list[dict], diagonals: list | None) -> Iterator[tuple]:

@@ -67,7 +67,8 @@ def _common_prefixes(work: Workspace, entries: DataFrame, levels: list[DataFrame
     """
     suffix, room = F.struct(*ADDRESS, "room"), F.least("own.room", "previous.room")
     previous = entries.select((F.col("position") + 1).alias("position"), suffix.alias("previous"))
-    waiting = work.stage(entries.select("position", suffix.alias("own")).join(previous, "position")).withColumn("lcp", F.lit(0))
+    own = entries.select("position", suffix.alias("own"))
+    waiting = work.stage(own.join(previous, "position")).withColumn("lcp", F.lit(0))
     pairs = waiting.limit(0)
     for level, ranks in reversed(list(enumerate(levels))):
         step = 2**level

@@ -47,7 +47,8 @@ class TokenEncoder:
         entries = self._entries(words, codes, hashes)
         starts, counts = self.bounds[entries][codes], (self.bounds[entries + 1] - self.bounds[entries])[codes]
         bounds = bounds_of(counts)
-        return self.ids[np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])], bounds[bounds_of(words.counts)]
+        ids = self.ids[np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])]
+        return ids, bounds[bounds_of(words.counts)]
 
     def _forget(self) -> None:
         """Sorted ``hashes`` lead to ``entries``, whose ``bounds`` delimit their ``ids``. The last hash is no word's."""
@@ -78,7 +79,7 @@ class TokenEncoder:
         The tokenizer is asked once what each Latin letter becomes inside a word, and which punctuation ends
         one. A run of such letters then goes straight to its model.
         """
-        normalizer, splitter, merge = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, self.tokenizer.model.tokenize
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         if not (normalizer and splitter) or any(token[0].isalpha() for token in added):
             return self._ids
@@ -91,7 +92,7 @@ class TokenEncoder:
         if not images or not endings:
             return self._ids
         plain = re.compile(f"([{''.join(map(chr, images))}]+)((?:{endings}).{{0,8}})?").fullmatch
-        ending_ids = lru_cache(2**14)(self._ids)
+        merge, ending_ids = self.tokenizer.model.tokenize, lru_cache(2**14)(self._ids)
 
         def word_ids(word: str) -> list[int]:
             if not (found := plain(word)):

@@ -79,7 +79,8 @@ class Ftrl:
             dealt = examples.withColumn("shard", F.pmod(F.hash("text"), F.lit(shards)))
             fits = dealt.repartitionById(min(shards, task_count(spark)), "shard").groupBy("shard")
             weights = fits.applyInArrow(lambda shard: self._fit_shard(shard), "feature long, weight double")
-            mean = weights.groupBy("feature").agg((F.sum("weight") / shards).alias("weight")).toArrow().sort_by("feature")
+            averaged = weights.groupBy("feature").agg((F.sum("weight") / shards).alias("weight"))
+            mean = averaged.toArrow().sort_by("feature")
         features, weights = mean["feature"].to_numpy(), mean["weight"].to_numpy()
         is_bias = features == _BIAS
         return ToxicityModel(features[~is_bias].astype(np.uint32), weights[~is_bias], float(weights[is_bias].sum()))
@@ -97,7 +98,8 @@ class Ftrl:
             examples += np.split(columns, np.searchsorted(owners, range(1, len(part))))
         weights, bias = self.descend(examples, labels, len(index.features))
         kept = np.flatnonzero(weights)
-        return pa.table({"feature": np.append(index.features[kept].astype(np.int64), _BIAS), "weight": np.append(weights[kept], bias)})
+        names = np.append(index.features[kept].astype(np.int64), _BIAS)
+        return pa.table({"feature": names, "weight": np.append(weights[kept], bias)})
 
     def descend(self, examples: list[np.ndarray], labels: np.ndarray, width: int) -> tuple[np.ndarray, float]:
         """FTRL-proximal over examples given as their distinct feature columns: the weights and the bias."""
@@ -137,19 +139,20 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     """The rows, unchanged and without a shuffle, whose ``score_toxicity`` is below ``threshold``."""
     score = _scorer(docs, model)
     rows = docs.select(F.struct("*").alias("row"), whole_text())
-    kept = map_slices(rows, lambda part: [part["row"].filter(score(part["text"]) < threshold)], rows.select("row").schema)
+    kept = map_slices(
+        rows, lambda part: [part["row"].filter(score(part["text"]) < threshold)], rows.select("row").schema
+    )
     return kept.select("row.*")
 
 
 def _scorer(docs: DataFrame, model: ToxicityModel):
     """A function from texts to scores. The model has no more weights than its bounded sample has features."""
-    shipped = per_worker(docs.sparkSession, lambda features, weights: (_FeatureIndex(features), weights), model.features, model.weights)
-    bias = model.bias
+    index = per_worker(docs.sparkSession, _FeatureIndex, model.features)
+    weights, bias = docs.sparkSession.sparkContext.broadcast(model.weights), model.bias
 
     def score(texts: pa.Array) -> np.ndarray:
-        index, weights = shipped()
-        owners, columns = index.hits(texts)
-        return _logistic(bias + np.bincount(owners, weights[columns], len(texts)))
+        owners, columns = index().hits(texts)
+        return _logistic(bias + np.bincount(owners, weights.value[columns], len(texts)))
 
     return score
 

@@ -50,6 +50,8 @@ def edited(text: str, seed: int, changes: int) -> str:
 def by_id(rows: DataFrame, *columns: str) -> dict:
     """One or several columns of each row, under its first column, which must not repeat."""
     found = rows.toArrow().to_pylist()
-    keyed = {row[rows.columns[0]]: row[columns[0]] if len(columns) == 1 else tuple(map(row.get, columns)) for row in found}
+    keyed = {
+        row[rows.columns[0]]: row[columns[0]] if len(columns) == 1 else tuple(map(row.get, columns)) for row in found
+    }
     assert len(keyed) == len(found)
     return keyed

@@ -20,13 +20,18 @@ STORY, TEXT = f"<h1>Flood</h1><p>{FIRST}</p><p>No</p><p>{SECOND}</p>", f"Flood {
 CHATTER = "<p>I was there and can say that it looked a good deal worse than this report makes it sound.</p>"
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>All the news</a><li><a href='/shop'>Shop</a></ul>"
 PAGES = {
-    "landmarks": f"<header><h1>Gazette</h1></header><nav>{MENU}</nav><article>{STORY}</article><aside>{CHATTER}</aside><footer>2020</footer>",
-    "class names": f"<div id=topMenu>{MENU}</div><div class='post'>{STORY}</div><div class='user-comments'>{CHATTER * 9}</div>",
-    "no hints": f"<div>{MENU}</div><div>{STORY}</div><div><div>Sign in to go on</div>{MENU}</div><div>(c) Gazette</div>",
+    "landmarks": f"<header><h1>Gazette</h1></header><nav>{MENU}</nav><article>{STORY}</article>"
+    f"<aside>{CHATTER}</aside><footer>2020</footer>",
+    "class names": f"<div id=topMenu>{MENU}</div><div class='post'>{STORY}</div>"
+    f"<div class='user-comments'>{CHATTER * 9}</div>",
+    "no hints": f"<div>{MENU}</div><div>{STORY}</div><div><div>Sign in to go on</div>{MENU}</div>"
+    "<div>(c) Gazette</div>",
     "headline apart": f"<div>{MENU}</div><div><h1>Flood</h1><div>{STORY.partition('</h1>')[2]}</div></div>Imprint",
     "table layout": f"<table><tr><td>{MENU}<td>{STORY}<td>Weather: wet<tr><td>Imprint</table>",
-    "page-wide form": f"<form><div class='has-sidebar'><main>{STORY}</main><div class=sidebar>{CHATTER}</div></div></form>",
-    "comments as articles": f"<article>{STORY}</article><section id=comments><article>{CHATTER * 9}</article></section>",
+    "page-wide form": f"<form><div class='has-sidebar'><main>{STORY}</main>"
+    f"<div class=sidebar>{CHATTER}</div></div></form>",
+    "comments as articles": f"<article>{STORY}</article>"
+    f"<section id=comments><article>{CHATTER * 9}</article></section>",
     "unnamed comments": f"<div>{STORY}</div><div><h3>3 answers</h3>{f'<div><b>Kim</b>{CHATTER}</div>' * 3}</div>",
     "furniture inside": f"<article><header><h1>Flood</h1><p>By Kim</p></header><p>{FIRST}<div class=ad>{CHATTER}</div>"
     f"<p>No<form><p>Subscribe today.</p><input></form><p>{SECOND}</p>{MENU}<footer>Tags</footer></article>",
@@ -34,6 +39,7 @@ PAGES = {
     "<p hidden>z</p><div style='display: none'><p>z</p></div><button>Like</button><![if x]></article>",
     "cut off": f"<nav>{MENU}</nav><article><h1>Flood</h1><p><b>{FIRST}<br><p>No</b><p>{SECOND}</p><p cla",
 }
+FRAGMENTS = "<p> </p> <li> <td> <svg> </svg> <a </a> <div </div> hidden> > < <![ <!-- &# 9 <b> </b> x".split()
 
 
 def main_text(html: str) -> str:
@@ -67,7 +73,7 @@ def test_references_white_space_and_inline_markup():
     assert main_text(html) == "Fish & chips £3, unbeatable &lt; a b 1 < 2 x y"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <svg> </svg> <a </a> <div </div> hidden> > < <![ <!-- &# 9 <b> </b> x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 @settings(deadline=None, database=None, max_examples=500)
 def test_any_markup_can_be_read(parts):
     assert main_text(" ".join(parts)) == main_text(" ".join(parts)).strip()

@@ -55,7 +55,9 @@ def test_every_link_between_different_sets_is_found_once(spark, texts):
     links, holders = similar_pairs(documents(spark, texts), percent=60, width=3)
     assert by_id(holders, "set_id") == {doc: sets.index(own) for doc, own in enumerate(sets) if own}
     firsts = {sets.index(own) for own in sets}
-    assert sorted(links.collect()) == [(*link, share) for link, share in all_links(sets, 60).items() if firsts >= {*link}]
+    assert sorted(links.collect()) == [
+        (*link, share) for link, share in all_links(sets, 60).items() if firsts >= {*link}
+    ]
 
 
 def test_upper_levels_prune_by_bitmap_size_block_and_label(spark):

@@ -37,14 +37,20 @@ def speech(language: str, seed: int, words: int) -> str:
 def test_a_texts_likelihood_sums_all_its_segmentations():
     texts = {"abab ABA, bbbb!": b" abab aba bbbb", "a a 42 b-a": b" a a b a", "": b"", "babababab": b" babababab"}
     expected = [sum(np.exp(LOG_PROBABILITIES[cut].sum(axis=0)) for cut in segmentations(own)) for own in texts.values()]
-    np.testing.assert_allclose(log_likelihoods(pa.array(list(texts)), PieceTrie(PIECES), LOG_PROBABILITIES), np.log(expected))
+    np.testing.assert_allclose(
+        log_likelihoods(pa.array(list(texts)), PieceTrie(PIECES), LOG_PROBABILITIES), np.log(expected)
+    )
 
 
 def test_expected_counts_weigh_all_segmentations():
     words, own = [b" ababa", b"b", b"bbbab"], LOG_PROBABILITIES[:, 0]
-    lattice = Lattice(PieceTrie(PIECES), np.frombuffer(b"".join(words), np.uint8), np.array([len(word) for word in words]))
+    lattice = Lattice(
+        PieceTrie(PIECES), np.frombuffer(b"".join(words), np.uint8), np.array([len(word) for word in words])
+    )
     expected = sum(
-        np.average([np.bincount(cut, minlength=len(PIECES)) for cut in cuts], 0, [np.exp(own[cut].sum()) for cut in cuts])
+        np.average(
+            [np.bincount(cut, minlength=len(PIECES)) for cut in cuts], 0, [np.exp(own[cut].sum()) for cut in cuts]
+        )
         for cuts in (list(segmentations(word)) for word in words)
     )
     np.testing.assert_allclose(np.bincount(lattice.pieces, lattice.edge_posteriors(own[lattice.pieces])), expected)
@@ -67,7 +73,12 @@ def test_held_out_texts_get_their_language(spark, model):
 
 
 def test_the_whole_text_counts_and_one_without_letters_is_undetermined(spark, model):
-    texts = [f"{speech('aa', 0, 20_000)} {speech('cc', 0, 60_000)}", "жану" * 50_000, "12 + 3 = 15 \N{GRINNING FACE}", *ODD_TEXTS]
+    texts = [
+        f"{speech('aa', 0, 20_000)} {speech('cc', 0, 60_000)}",
+        "жану" * 50_000,
+        "12 + 3 = 15 \N{GRINNING FACE}",
+        *ODD_TEXTS,
+    ]
     found = by_id(identify_languages(documents(spark, texts), model), "lang_pred", "score")
     assert [found[doc] for doc in range(6)] == [("cc", 1), ("cc", 1), *[("und", 0)] * 4]
     assert all(found[doc][0] in SYLLABLES and 1 / 3 <= found[doc][1] <= 1 for doc in range(6, len(texts)))
@@ -75,5 +86,7 @@ def test_the_whole_text_counts_and_one_without_letters_is_undetermined(spark, mo
 
 @pytest.mark.parametrize("languages, expected", [([], ("und", 0)), (["zz", "yy"], ("yy", 0.5))])
 def test_no_language_and_languages_that_tie(spark, languages, expected):
-    model = fit_languages(frame(spark, [("ab", name) for name in languages], "text string, lang string"), PIECES, iterations=1)
+    model = fit_languages(
+        frame(spark, [("ab", name) for name in languages], "text string, lang string"), PIECES, iterations=1
+    )
     assert by_id(identify_languages(documents(spark, ["ba"]), model), "lang_pred", "score") == {0: expected}

@@ -38,7 +38,9 @@ def test_suffixes_are_sorted_and_have_their_common_prefixes(spark, setting, ever
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     chance = random.Random(2)
     sequences = [chance.choices([3, 8], k=chance.randint(1, 12)) for _ in range(25)] + [[3] * 13] * 2
-    symbols = [(doc, place, name, len(own) - place) for doc, own in enumerate(sequences) for place, name in enumerate(own)]
+    symbols = [
+        (doc, place, name, len(own) - place) for doc, own in enumerate(sequences) for place, name in enumerate(own)
+    ]
     starts = {}
     for doc, place, *_ in symbols:
         starts.setdefault(tuple(sequences[doc][place:]), []).append((doc, place))

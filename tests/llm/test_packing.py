@@ -64,7 +64,9 @@ def test_pieces_take_the_places_of_the_sequential_method(spark, setting):
     chance = random.Random(3)
     lengths = [chance.choice([17, chance.randint(1, 64)]) for _ in range(300)]
     rows = [(doc, 0, length, -1) for doc, length in enumerate(lengths)]
-    packed = pack_pieces(frame(spark, rows, "doc_id long, piece int, length long, offset int"), 64).toArrow().to_pandas()
+    packed = pack_pieces(
+        frame(spark, rows, "doc_id long, piece int, length long, offset int"), 64
+    ).toArrow().to_pandas()
     assert sorted(zip(packed.doc_id, packed.length)) == list(enumerate(lengths))
     sequences = [own for _, own in packed.sort_values("offset").groupby("sequence_id")]
     assert [list(own.length) for own in sequences] == one_at_a_time(lengths, 64)
@@ -99,7 +101,9 @@ def test_encoding_word_by_word_gives_the_librarys_ids(encoder, texts):
 def test_sequences_hold_every_id_of_every_document(spark, name):
     texts, tokenizer = [*ODD_TEXTS, prose(0, 3000), "a " * 127], Tokenizer.from_file(tokenizer_file(name))
     packed = pack_pieces(token_pieces(documents(spark, texts), tokenizer_file(name), capacity=128), 128)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE).tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, ID_TYPE).tolist() for row in assemble_sequences(packed).collect()
+    }
     assert max(map(len, sequences.values())) == 128
     rebuilt = [[] for _ in texts]
     for piece in sorted(packed.collect()):

@@ -28,7 +28,15 @@ def examples(seed: int, size: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
 
 
 def test_statistics_are_exact(spark):
-    texts = [*ODD_TEXTS, "a b", "c a b", "c", "x\n \nx\n \nx \ny\r\ny", *(prose(seed, seed, 4) for seed in range(60)), prose(0, 200_000, 80)]
+    texts = [
+        *ODD_TEXTS,
+        "a b",
+        "c a b",
+        "c",
+        "x\n \nx\n \nx \ny\r\ny",
+        *(prose(seed, seed, 4) for seed in range(60)),
+        prose(0, 200_000, 80),
+    ]
     names = ("n_words", "n_distinct_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     assert by_id(text_statistics(documents(spark, texts)), *names) == dict(enumerate(map(counts, texts)))
 
@@ -56,10 +64,19 @@ def test_the_first_rule_that_holds_decides_in_a_plain_expression(spark):
 
 def test_unlabelled_documents_are_judged_by_fixed_and_learned_rules(spark):
     texts = [prose(doc, 60 + doc % 7).upper() if doc % 4 == 0 else prose(doc, 60 + doc % 7) for doc in range(200)]
-    texts += [prose(1, 49), prose(1, 50), f"{prose(2, 25)} {prose(3, 50)} {prose(2, 25)}", f"{prose(2, 25)} {prose(3, 49)} {prose(2, 25)}"]
-    labels = frame(spark, [*((doc, int(doc % 4 > 0)) for doc in range(100)), (1, 0), (101, None)], "doc_id long, quality int")
+    texts += [
+        prose(1, 49),
+        prose(1, 50),
+        f"{prose(2, 25)} {prose(3, 50)} {prose(2, 25)}",
+        f"{prose(2, 25)} {prose(3, 49)} {prose(2, 25)}",
+    ]
+    labels = frame(
+        spark, [*((doc, int(doc % 4 > 0)) for doc in range(100)), (1, 0), (101, None)], "doc_id long, quality int"
+    )
     statistics = text_statistics(documents(spark, texts))
     rules = fit_quality_rules(statistics, labels)
     assert [[condition.feature for condition in rule.conditions] for rule in rules] == [["capital_share"]]
-    expected = [(False, doc % 4 > 0) for doc in range(200)] + [(True, False), (False, True), (False, True), (True, False)]
+    expected = [(False, doc % 4 > 0) for doc in range(200)] + [
+        (True, False), (False, True), (False, True), (True, False)
+    ]
     assert by_id(judge_quality(statistics, rules), "base_failed", "kept") == dict(enumerate(expected))

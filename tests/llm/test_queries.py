@@ -46,7 +46,9 @@ def write_tables(folder: Path, rows: list[tuple[int | None, str | None]]) -> str
     lang = pa.array([("xx", None, "yy")[place % 3] for place in range(len(rows))], pa.string())
     toxic = pa.array([int("grawlix" in text) if text else None for _, text in rows], pa.int32())
     tables = {
-        "documents": {"doc_id": ids, "text": texts, "lang": lang, "source": lang, "n_chars": pa.nulls(len(rows), pa.int64())},
+        "documents": {
+            "doc_id": ids, "text": texts, "lang": lang, "source": lang, "n_chars": pa.nulls(len(rows), pa.int64())
+        },
         "labels": {"doc_id": ids, "quality": toxic, "toxic": toxic},
         "pages": {"page_id": ids, "url": lang, "html": texts},
     }
@@ -58,7 +60,9 @@ def write_tables(folder: Path, rows: list[tuple[int | None, str | None]]) -> str
 @pytest.fixture(scope="module")
 def folders(tmp_path_factory, medium_tables) -> dict[str, str]:
     remarks = [(200 + n, f"{prose(n + 10, 9)} {'grawlix' * (n % 3 == 0)}") for n in range(150)]
-    odd = [*enumerate(ODD_TEXTS), *PLANTED.items(), *remarks, (100, STORY), (103, "less"), (None, "no id"), (None, None)]
+    odd = [
+        *enumerate(ODD_TEXTS), *PLANTED.items(), *remarks, (100, STORY), (103, "less"), (None, "no id"), (None, None)
+    ]
     made = {name: write_tables(tmp_path_factory.mktemp(name), rows) for name, rows in (("odd", odd), ("empty", []))}
     return made | {"sample": medium_tables}
 
@@ -89,7 +93,9 @@ def sample(folders: dict[str, str], name: str) -> pd.DataFrame:
 
 def run_sql(documents: pa.Table, statement: str) -> pa.Table:
     connection = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}).register("given", documents)
-    connection.sql("CREATE VIEW documents AS SELECT doc_id, max(text) AS text FROM given WHERE doc_id NOT NULL GROUP BY ALL")
+    connection.sql(
+        "CREATE VIEW documents AS SELECT doc_id, max(text) AS text FROM given WHERE doc_id NOT NULL GROUP BY ALL"
+    )
     return pa.table(connection.sql(statement))
 
 
@@ -106,7 +112,9 @@ def test_odd_and_empty_tables_give_the_stated_rows(result, folders, name):
     rows = result(name, "odd").to_pylist()
     ids = [next(iter(row.values())) for row in rows if not row.get("piece")]
     assert sorted(ids, key=str) == sorted(given if name in PER_ROW else set(given) - {None}, key=str)
-    assert {column for row in rows for column, value in row.items() if value is None} <= {"doc_id", "page_id", "url", "rejected_by"}
+    assert {column for row in rows for column, value in row.items() if value is None} <= {
+        "doc_id", "page_id", "url", "rejected_by"
+    }
     assert result(name, "empty").num_rows == 0
     assert result(name, "empty").column_names == result(name, "odd").column_names == result(name).column_names
 
@@ -162,10 +170,13 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(result, tables):
     given, harmless, distinct, unlike, cut, packed = result("stages", tables)
     assert all(rows.schema.types == given.schema.types for rows in (harmless, distinct, unlike, cut))
     assert all(rows.column_names == given.column_names for rows in (harmless, distinct, unlike, cut))
-    assert harmless["doc_id"].sort() == result("toxicity", tables).filter(pa.compute.field("predicted") == 0)["doc_id"].sort()
+    assert harmless["doc_id"].sort() == result("toxicity", tables).filter(
+        pa.compute.field("predicted") == 0
+    )["doc_id"].sort()
     assert sorted(distinct["doc_id"].to_pylist()) == ids(harmless, f"FROM ({queries_sql.EXACT_DEDUP}) WHERE kept")
     assert ids(unlike) == ids(distinct, f"FROM ({queries_sql.JACCARD_JOIN}) WHERE doc_id = component_id")
-    words_left = f"SELECT doc_id, kept_sha256 FROM ({queries_sql.SUBSTRING_DEDUP}) WHERE n_removed < n_words OR n_words = 0"
+    not_emptied = "n_removed < n_words OR n_words = 0"
+    words_left = f"SELECT doc_id, kept_sha256 FROM ({queries_sql.SUBSTRING_DEDUP}) WHERE {not_emptied}"
     assert dict(zip(*run_sql(unlike, words_left).to_pydict().values())) == {
         row["doc_id"]: hashlib.sha256(b" ".join(row["text"].encode().split())).hexdigest() for row in cut.to_pylist()
     }
@@ -179,7 +190,9 @@ def test_the_pipeline_catches_what_was_planted(result):
 
 
 def test_a_run_of_the_pipeline_leaves_no_workspace_behind(spark, result, folders, tmp_path, monkeypatch):
-    expected = [result(name, tables) for name in ("stages", *PER_DOCUMENT, *PER_ROW) for tables in ("empty", "odd", "sample")]
+    expected = [
+        result(name, tables) for name in ("stages", *PER_DOCUMENT, *PER_ROW) for tables in ("empty", "odd", "sample")
+    ]
     monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     assert corpus_pipeline.run(spark, folders["empty"]).columns == expected[0][-1].column_names
     assert list(tmp_path.glob("*/stage-*")) and not list(tmp_path.glob("*/work-*"))
@@ -190,4 +203,6 @@ def test_no_stage_of_the_native_operators_runs_python(spark, folders, monkeypatc
     plans, write = [], scratch._written
     monkeypatch.setattr(scratch, "_written", lambda rows, path: plans.append(plan_of(rows)) or write(rows, path))
     plans.append(plan_of(query(spark, folders["empty"])))
-    assert len(plans) > 5 and not [plan for plan in plans if re.search(r"\) \w*(Python|Arrow|Pandas|RDD|Cartesian)", plan)]
+    assert len(plans) > 5 and not [
+        plan for plan in plans if re.search(r"\) \w*(Python|Arrow|Pandas|RDD|Cartesian)", plan)
+    ]

@@ -21,7 +21,11 @@ def with_normalizer(model: bytes, rules: str, **options) -> bytes:
     return model + bytes([0x1A, len(field) & 0x7F | 0x80, len(field) >> 7 & 0x7F | 0x80, len(field) >> 14]) + field
 
 
-@pytest.fixture(scope="module", params=[None, ("nmt_nfkc", True, True), ("nfkc_cf", False, False), ("nmt_nfkc", True, False)], ids=str)
+@pytest.fixture(
+    scope="module",
+    params=[None, ("nmt_nfkc", True, True), ("nfkc_cf", False, False), ("nmt_nfkc", True, False)],
+    ids=str,
+)
 def both(request, piece_model) -> tuple[PieceCodec, SentencePieceProcessor]:
     model = Path(piece_model).read_bytes()
     if request.param:

@@ -28,8 +28,12 @@ def test_exactly_the_repeated_windows_go(spark, monkeypatch, everything_is_hot,
     monkeypatch.setattr(substring_dedup, "PAGE_WORDS", 16)
     chance = random.Random(min_words)
     texts = [prose(seed, chance.randrange(70), vocabulary) for seed in range(120)]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, "same " * 90, "same " * 50, *(edited(prose(1, 300), seed, 12) for seed in range(9))]
-    cut = by_id(remove_repeated_passages(documents(spark, texts), min_words, anchor_words), "text", "n_words", "n_removed")
+    texts += [
+        *ODD_TEXTS, *ODD_TEXTS, "same " * 90, "same " * 50, *(edited(prose(1, 300), seed, 12) for seed in range(9))
+    ]
+    cut = by_id(
+        remove_repeated_passages(documents(spark, texts), min_words, anchor_words), "text", "n_words", "n_removed"
+    )
     assert {doc: (words_of(text), *counts) for doc, (text, *counts) in cut.items()} == remaining(texts, min_words)
 
 

@@ -38,7 +38,9 @@ def test_hashes_tell_words_and_runs_of_words_apart(texts, width):
 @settings(deadline=None, database=None)
 def test_coded_words_spell_the_texts(texts):
     owners, codes, words = coded_words(pa.array(texts))
-    assert list(zip(owners, words.take(codes).to_pylist())) == [(n, w) for n, text in enumerate(texts) for w in words_of(text)]
+    assert list(zip(owners, words.take(codes).to_pylist())) == [
+        (n, w) for n, text in enumerate(texts) for w in words_of(text)
+    ]
 
 
 def test_slices_are_bounded_and_cut_no_item():
@@ -63,7 +65,12 @@ def test_positions_add_up_across_ranges(spark, setting):
 
 def test_components_of_chains_stars_and_loops(spark, everything_is_hot):
     shuffled = random.Random(0).sample(range(100, 130), 30)
-    links = [*zip(range(-5, 20), range(-4, 21)), *zip(shuffled, shuffled[1:]), *((299, n) for n in range(200, 299)), (7000, 7000)]
+    links = [
+        *zip(range(-5, 20), range(-4, 21)),
+        *zip(shuffled, shuffled[1:]),
+        *((299, n) for n in range(200, 299)),
+        (7000, 7000),
+    ]
     with Workspace(spark) as work:
         found = by_id(connected_components(work, frame(spark, links * 2, "a long, b long")), "component", "size")
     groups = range(-5, 21), range(100, 130), range(200, 300)

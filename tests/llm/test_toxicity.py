@@ -37,7 +37,9 @@ def test_held_out_texts_are_told_apart_by_a_few_weights(spark, model):
 
 
 def test_neither_length_nor_repeats_nor_punctuation_change_a_score(spark, model):
-    texts = ["grawlix", "\N{LEFT DOUBLE QUOTATION MARK}GRAWLIX…", "grawlix, " * 9, "calm " * 300_000 + "grawlix", *ODD_TEXTS]
+    texts = [
+        "grawlix", "\N{LEFT DOUBLE QUOTATION MARK}GRAWLIX…", "grawlix, " * 9, "calm " * 300_000 + "grawlix", *ODD_TEXTS
+    ]
     scores = by_id(score_toxicity(documents(spark, texts), model), "score")
     assert {scores[doc] for doc in range(4)} == {scores[0]} and scores[0] > THRESHOLD
     assert {scores[doc] for doc in range(4, len(texts))} == {scores[4]} and 0 < scores[4] < 0.1
