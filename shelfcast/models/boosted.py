@@ -157,7 +157,9 @@ class GlobalBoosted(Forecaster):
         return checkpoint(
             (drop_warm_up(rows, lags) if lags else rows)
             .sortWithinPartitions("id", "date")
-            .withColumns({"_inputs": inputs.packed(), "_unit": inputs.unit(), "_validates": draw < self.validation_share})
+            .withColumns(
+                {"_inputs": inputs.packed(), "_unit": inputs.unit(), "_validates": draw < self.validation_share}
+            )
             .withColumns({"_inputs": array_to_vector("_inputs"), "label": F.col("sales") / F.col("_unit")})
             .select("_inputs", "_unit", "_validates", "label")
         )

@@ -47,8 +47,9 @@ def _context(library, recent, mean, weekday_total, weekday_count):
 def pretrain(corpus: DataFrame) -> DataFrame:
     """Count how often each ``next`` token follows each context, over one row per series and day."""
     demand = F.greatest("sales", F.lit(0)).cast("double")
-    before = oldest_first().rowsBetween(Window.unboundedPreceding, -1)
-    same_weekday = Window.partitionBy("id", F.weekday("date")).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.unboundedPreceding, -1
+    before = oldest_first().rowsBetween(*earlier)
+    same_weekday = Window.partitionBy("id", F.weekday("date")).orderBy("date").rowsBetween(*earlier)
     rows = corpus.dropna(subset=["date", "sales"]).select(
         demand.alias("demand"),
         F.count("*").over(before).alias("seen"),
@@ -103,15 +104,18 @@ class PretrainedSampler(SamplingForecaster):
         for place, series in enumerate(batch):
             demand = series.values.clip(0)
             values[max(RECENT_VALUES - len(demand), 0) : RECENT_VALUES, place] = demand[-RECENT_VALUES:, None]
-            totals[:, place], counts[:, place] = (np.bincount(series.days % 7, own, 7)[:, None] for own in (demand, None))
+            totals[:, place] = np.bincount(series.days % 7, demand, 7)[:, None]
+            counts[:, place] = np.bincount(series.days % 7, minlength=7)[:, None]
             luck[:, place] = np.random.default_rng([self.seed, abs(series.id_hash)]).random((horizon, self.paths, 1))
             # A step that is no target lies as many days before the next target as it lies steps.
             following = np.searchsorted(series.steps, steps).clip(max=len(series.steps) - 1)
             weekdays[:, place] = ((series.target_days - series.steps)[following] + steps) % 7
         for day, (weekday, chance) in enumerate(zip(weekdays, luck), start=RECENT_VALUES):
-            recent, mean = np.nanmean(values[day - RECENT_VALUES : day], axis=0), totals.sum(axis=0) / counts.sum(axis=0)
+            recent = np.nanmean(values[day - RECENT_VALUES : day], axis=0)
+            mean = totals.sum(axis=0) / counts.sum(axis=0)
             expected, size, drift = _context(np, recent, mean, totals[weekday, everyone], counts[weekday, everyone])
-            token = (cumulative[size.clip(max=len(cumulative) - 1).astype(int), drift.astype(int)] < chance).sum(axis=-1)
+            context = size.clip(max=len(cumulative) - 1).astype(int), drift.astype(int)
+            token = (cumulative[context] < chance).sum(axis=-1)
             values[day] = np.rint((2 ** (token / NEXT_STEPS) - 1) * expected)
             totals[weekday, everyone] += values[day]
             counts[weekday, everyone] += 1

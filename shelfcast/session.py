@@ -95,7 +95,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _started(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]], at_once: int) -> dict[Name, Future[Result]]:
+def _started(
+    spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]], at_once: int
+) -> dict[Name, Future[Result]]:
     with ThreadPoolExecutor(at_once) as pool:
         return {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
 

@@ -49,12 +49,16 @@ def corner_shop(folder: Path, items: int, days: int) -> RawFiles:
     parts = {"wm_yr_wk": weeks, "wday": dates.weekday, "month": dates.month, "year": dates.year}
     quiet = {"event_name_1": "", "event_type_1": "", "snap_ca": 0, "snap_tx": 0, "snap_wi": 0}
     place = {"dept_id": "dry", "cat_id": "pantry", "store_id": "CA_1", "state_id": "CA"}
-    series = [{"id": f"s{n}", "item_id": f"i{n}", **place, **dict(zip(names, weekly_sales(days, n)))} for n in range(items)]
+    series = [
+        {"id": f"s{n}", "item_id": f"i{n}", **place, **dict(zip(names, weekly_sales(days, n)))} for n in range(items)
+    ]
     prices = [("CA_1", f"i{n}", week, 1.5 + n) for n in range(items) for week in sorted(set(weeks))]
     folder.mkdir()
     pd.DataFrame({"d": names, "date": dates, **parts, **quiet}).to_csv(folder / raw.calendar, index=False)
     pd.DataFrame(series).to_csv(folder / raw.matrix, index=False)
-    pd.DataFrame(prices, columns=["store_id", "item_id", "wm_yr_wk", "sell_price"]).to_csv(folder / raw.prices, index=False)
+    pd.DataFrame(prices, columns=["store_id", "item_id", "wm_yr_wk", "sell_price"]).to_csv(
+        folder / raw.prices, index=False
+    )
     return raw
 
 

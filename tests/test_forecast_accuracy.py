@@ -164,7 +164,9 @@ def test_the_served_ensemble_blends_what_its_members_serve(result):
     members = result(forecasts.model_outlook_table).pivot(index=["id", "date"], columns="model", values="forecast")
     served = result(forecasts.serve_ensemble_forecasts).astype({"date": str}).set_index(["id", "date"]).forecast
     assert SERVING_WEIGHTS == {"boosted": 0.45, "recurrent": 0.30, "zeroshot": 0.25}
-    np.testing.assert_allclose(served[members.index], members[[*SERVING_WEIGHTS]] @ [*SERVING_WEIGHTS.values()], atol=0.0051)
+    np.testing.assert_allclose(
+        served[members.index], members[[*SERVING_WEIGHTS]] @ [*SERVING_WEIGHTS.values()], atol=0.0051
+    )
 
 
 def test_histogram_bins_count_each_series_own_errors(spark, result, medium_tables):
@@ -172,7 +174,9 @@ def test_histogram_bins_count_each_series_own_errors(spark, result, medium_table
     pairs = RecursiveBoosted().forecast_history(*holdout_split(history)).toPandas().set_index("id")
     for name, bins in result(forecasts.series_residual_histogram).sort_values("bin").groupby("id"):
         errors = (pairs.sales - pairs.prediction)[name].to_numpy()[:, None]
-        np.testing.assert_allclose([*bins.bin_low, bins.bin_high.max()], np.linspace(errors.min(), errors.max(), 21), atol=1e-9)
+        np.testing.assert_allclose(
+            [*bins.bin_low, bins.bin_high.max()], np.linspace(errors.min(), errors.max(), 21), atol=1e-9
+        )
         # An error that lies on an edge may be on either side of it.
         fewest, most = ((errors <= bins.bin_high.to_numpy() + slack).sum(axis=0) for slack in (-1e-9, 1e-9))
         assert bins.n_pairs.cumsum().between(fewest, most).all()

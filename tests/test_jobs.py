@@ -107,7 +107,9 @@ def test_a_failed_interval_step_fails_the_benchmark(spark, shop_config):
 def test_only_the_leaky_twin_sees_sales_after_the_cutoff(spark, shop_config):
     settings = BacktestSettings(("boosted", "series_mean"), "tail", folds=1, min_train_days=30, intervals=False)
     models = {"boosted": {"trees": 1, "leaves": 16, "min_leaf_rows": 3}}
-    config = replace(shop_config, features=FeatureSet((7, 14, 28), (7,), calendar=False), backtest=settings, models=models)
+    config = replace(
+        shop_config, features=FeatureSet((7, 14, 28), (7,), calendar=False), backtest=settings, models=models
+    )
 
     def run() -> tuple[pd.DataFrame, pd.Series]:
         ranking = run_leak_free_benchmark(spark, config).toPandas().set_index("model")
@@ -117,7 +119,9 @@ def test_only_the_leaky_twin_sees_sales_after_the_cutoff(spark, shop_config):
     ranking, before = run()
     assert list(ranking.columns) == ["rank", "folds", "mae", "rmse", "mape", "leakage_gain"]
     assert ranking["rank"].dropna().tolist() == [1, 2] and ranking.mae[:2].is_monotonic_increasing
-    assert ranking.leakage_gain.dropna().to_dict() == {"boosted_leaky": pytest.approx(ranking.mae.boosted - ranking.mae.boosted_leaky)}
+    assert ranking.leakage_gain.dropna().to_dict() == {
+        "boosted_leaky": pytest.approx(ranking.mae.boosted - ranking.mae.boosted_leaky)
+    }
     matrix = pd.read_csv(config.raw.path(config.raw.matrix))
     matrix.iloc[:, -28:] += 40
     matrix.to_csv(config.raw.path(config.raw.matrix), index=False)
@@ -133,7 +137,9 @@ def test_the_interval_query_takes_settings_and_leaves_the_session_as_it_was(spar
     assert list(intervals.columns) == ["id", "date", "sales", "point", "lower", "upper"]
     assert len(intervals) == len(read_files(tmp_path / "intervals"))
     scores = (intervals.sales - intervals.point).abs().dropna()
-    np.testing.assert_allclose(intervals.upper - intervals.point, scores.quantile(np.ceil(0.8 * (len(scores) + 1)) / len(scores)))
+    np.testing.assert_allclose(
+        intervals.upper - intervals.point, scores.quantile(np.ceil(0.8 * (len(scores) + 1)) / len(scores))
+    )
 
 
 def test_a_leak_free_backtest_is_blind_to_test_sales(spark, shop_config):

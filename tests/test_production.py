@@ -44,13 +44,17 @@ def conformal_width(errors: pd.Series) -> float:
 
 def test_the_coverage_leaderboard_follows_from_the_written_predictions(spark, runs):
     ranking, config = runs[jobs.ensemble_coverage_benchmark_run]
-    ranking, rows = ranking.to_pandas().set_index("model"), written(spark, config, "banded_predictions").astype({"model": str})
+    ranking, rows = ranking.to_pandas().set_index("model"), written(
+        spark, config, "banded_predictions"
+    ).astype({"model": str})
     assert list(ranking["rank"]) == [1, 2, 3, 4, 5, 6] and set(ranking.folds) == {3}
     assert ranking.coverage.between(0.92, 0.98).all()
 
     wide = rows.pivot(index=["fold", "id", "date"], columns="model", values="prediction")
     assert wide.notna().all(axis=None) and set(rows.fold) == {0, 1, 2, 3}
-    np.testing.assert_allclose(wide.ensemble, wide[["boosted", "recurrent", "pretrained", "additive"]] @ [0.45, 0.25, 0.15, 0.15])
+    np.testing.assert_allclose(
+        wide.ensemble, wide[["boosted", "recurrent", "pretrained", "additive"]] @ [0.45, 0.25, 0.15, 0.15]
+    )
     paths = written(spark, config, "pretrained_paths").set_index(["fold", "id", "date"]).samples
     assert len(paths) == len(wide)
     np.testing.assert_allclose(paths.dropna().map(np.mean), wide.pretrained[paths.dropna().index])
@@ -70,7 +74,9 @@ def test_the_coverage_leaderboard_follows_from_the_written_predictions(spark, ru
 
 def test_the_coverage_benchmark_needs_a_fold(spark, small_tables, tmp_path):
     with pytest.raises(ValueError, match="No backtest fold"):
-        jobs.ensemble_coverage_benchmark_run(spark, small_tables, Config(str(tmp_path), backtest=BacktestSettings(min_train_days=9999)))
+        jobs.ensemble_coverage_benchmark_run(
+            spark, small_tables, Config(str(tmp_path), backtest=BacktestSettings(min_train_days=9999))
+        )
 
 
 def test_cards_follow_from_the_written_forecasts(spark, runs):
@@ -95,7 +101,9 @@ def test_cards_follow_from_the_written_forecasts(spark, runs):
 
 def test_the_ensembles_band_comes_from_its_trained_members(spark, runs):
     rows = written(spark, runs[forecasts.dashboard_model_cards][1], dashboard.FORECASTS)
-    held = rows[rows.span == "holdout"].pivot(index=["id", "date", "sales"], columns="model", values="forecast").reset_index()
+    held = rows[rows.span == "holdout"].pivot(
+        index=["id", "date", "sales"], columns="model", values="forecast"
+    ).reset_index()
     worst = (held.sales - 0.55 * held.boosted - 0.45 * held.recurrent).abs().groupby(held.id).max()
     served = rows.query("span == 'future' and model == 'ensemble'").groupby("id").first().loc[worst.index]
     # For a long series, the days that calibrate the future's band are those of the holdout.
@@ -114,10 +122,14 @@ def test_the_night_forecasts_every_merged_series_with_the_stored_width(spark, ru
     rows, config = runs[jobs.nightly_forecast_run]
     rows, merged = rows.to_pandas(), run_sql(medium_tables, upkeep_sql.UPSERT_DEMAND_REPORTS).to_pandas()
     assert rows.groupby("id").step.agg(sorted).to_dict() == dict.fromkeys(merged.id, list(range(1, 29)))
-    assert ((pd.to_datetime(rows.date) - pd.to_datetime(rows.id.map(merged.groupby("id").date.max()))).dt.days == rows.step).all()
+    assert (
+        (pd.to_datetime(rows.date) - pd.to_datetime(rows.id.map(merged.groupby("id").date.max()))).dt.days == rows.step
+    ).all()
     trial = written(spark, config, "calibration_predictions")
     np.testing.assert_allclose(rows.q_hat, conformal_width(trial.sales - trial.prediction))
-    np.testing.assert_allclose([rows.lower, rows.upper], [(rows.prediction - rows.q_hat).clip(0), rows.prediction + rows.q_hat])
+    np.testing.assert_allclose(
+        [rows.lower, rows.upper], [(rows.prediction - rows.q_hat).clip(0), rows.prediction + rows.q_hat]
+    )
     recent = merged.dropna(subset="sales").sort_values("date").groupby("id").tail(56).groupby("id").sales.mean()
     assert rows.groupby("id").prediction.mean().corr(recent) > 0.9
 
@@ -148,16 +160,22 @@ def broken_network(monkeypatch):
 def test_a_model_that_fails_is_compared_by_the_series_mean(spark, tmp_path, broken_network, caplog):
     history = serving.stored_history(daily(spark, {"a": [4] * 40 + [7] * 28}))
     scores = serving.compare_on_holdout(history, ["recurrent", "zeroshot"], Config(str(tmp_path)))
-    assert sorted(scores.select("model", "model_type", "mae").collect()) == [("recurrent", "Trained", 3), ("zeroshot", "Zero-shot", 3)]
+    assert sorted(scores.select("model", "model_type", "mae").collect()) == [
+        ("recurrent", "Trained", 3), ("zeroshot", "Zero-shot", 3)
+    ]
     assert "recurrent failed" in caplog.text
 
 
 def test_a_served_ensemble_spreads_the_weight_of_a_member_that_fails(spark, tmp_path, broken_network):
-    served = serving.serve_forecasts(serving.stored_history(daily(spark, {"a": [10] * 90})), "ensemble", Config(str(tmp_path)))
+    served = serving.serve_forecasts(
+        serving.stored_history(daily(spark, {"a": [10] * 90})), "ensemble", Config(str(tmp_path))
+    )
     assert column(served, "forecast") == pytest.approx([10] * 28)
 
 
 def test_a_card_of_a_model_that_fails_shows_the_series_mean(spark, odd_tables, broken_network):
     cards = forecasts.dashboard_model_cards(spark, odd_tables, models=["recurrent"], horizon=7)
-    means = Tables(spark, odd_tables).values().groupBy("id").agg(F.greatest(F.avg("sales"), F.lit(0.0)).alias("forecast_mean"))
+    means = Tables(spark, odd_tables).values().groupBy("id").agg(
+        F.greatest(F.avg("sales"), F.lit(0.0)).alias("forecast_mean")
+    )
     assert_same_rows(cards.select("id", "forecast_mean"), means)

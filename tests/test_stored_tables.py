@@ -102,7 +102,9 @@ def test_a_refresh_rewrites_only_rows_within_reach_and_equals_a_rebuild(spark, t
 
 def scanned_periods(rows) -> set[str]:
     """The quarters that the plan's partition filters name."""
-    return set(re.findall(r"\b202\d[1-4]\b", re.sub(r"#\d+", "", " ".join(re.findall("PartitionFilters: .*", plan_of(rows))))))
+    return set(
+        re.findall(r"\b202\d[1-4]\b", re.sub(r"#\d+", "", " ".join(re.findall("PartitionFilters: .*", plan_of(rows)))))
+    )
 
 
 @pytest.fixture
@@ -127,7 +129,10 @@ def test_compaction_rewrites_only_changed_periods_and_old_changes_expire(spark,
         quarters.upsert(frame(spark, [("a", day(number), units)], "id string, date date, sales int"))
         expected[day(number)] = units
         assert sorted(quarters.read().select("date", "sales").collect()) == sorted(expected.items())
-    rewritten = [sorted(period.name[-5:] for period in version.glob("period=*")) for version in sorted(tmp_path.glob("*-periods"))]
+    rewritten = [
+        sorted(period.name[-5:] for period in version.glob("period=*"))
+        for version in sorted(tmp_path.glob("*-periods"))
+    ]
     assert rewritten == [["20231", "20232"], ["20231", "20241"]]
     assert [version.kind for version in quarters.current()] == ["full", "changes"]
     assert len(list(tmp_path.glob("*-changes"))) == 3
