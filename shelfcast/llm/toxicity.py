@@ -51,14 +51,15 @@ class Ftrl:
     weight only once its gradients add up to more than ``l1`` times ``epochs``.
 
     Each step hides the share ``dropout`` of an example's features. Insults come in company, and without
-    that none would get the weight that it needs to be caught alone.
+    that none would get the weight that it needs to be caught alone. The last pass hides nothing, so that
+    the scores are calibrated on whole texts.
     """
 
-    alpha: float = 2.0
+    alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 1.0
+    l1: float = 1.5
     l2: float = 0.0
-    dropout: float = 0.4
+    dropout: float = 0.5
     epochs: int = 16
     max_examples: int = 50_000
     shard_bytes: int = 24 * 2**20
@@ -88,7 +89,7 @@ class Ftrl:
     def _fit_shard(self, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("text", "ascending"), ("label", "ascending")])
         texts, labels = shard["text"].combine_chunks(), shard["label"].to_numpy()
-        # Only toxic texts can raise a weight, and one alone does not outweigh the L1 term.
+        # Only toxic texts can raise a weight, and it takes more than ``l1`` of them to outweigh the penalty.
         seen = [_distinct(*_features(part))[1] for part in text_slices(texts.filter(labels == 1))]
         features, holders = np.unique(np.concatenate([np.empty(0, np.uint32), *seen]), return_counts=True)
         index = _FeatureIndex(features[holders > self.l1])
@@ -111,9 +112,9 @@ class Ftrl:
             return self.alpha * np.maximum(pull - l1, 0) / (damping + root_squares)
 
         chance = np.random.default_rng(0)
-        for _ in range(self.epochs):
+        for dropout in [self.dropout] * (self.epochs - 1) + [0.0]:
             for example in chance.permutation(len(examples)):
-                columns = examples[example].compress(chance.random(len(examples[example])) >= self.dropout).astype(int)
+                columns = examples[example].compress(chance.random(len(examples[example])) >= dropout).astype(int)
                 own_pull, before = pull[columns], root_squares[columns]
                 weights = weights_of(own_pull, before)
                 gradient = _logistic(bias + weights.sum()) - labels[example]
