@@ -135,8 +135,7 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
         case "convert":
             return loading.convert_sources(tables, config)
         case "train":
-            past = scoring.model_rows(tables.values(*schemas.HIERARCHY), tables)
-            return scoring.train_model(past, config).importance(spark)
+            return scoring.train_model(scoring.model_rows(tables), config).importance(spark)
         case "score":
             return scoring.score_catalogue(*scoring.past_and_future(tables, config.horizon), config)
         case "calibrate":

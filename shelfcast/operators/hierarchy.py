@@ -21,6 +21,8 @@ def node_totals(rows: DataFrame, by: Sequence[str], amounts: Sequence[str], all_
 
     The upper levels are built from store subtotals, so they add next to nothing to the shuffle.
     """
+    # A later join would add this filter to one branch only, and the two could then not share their shuffles.
+    rows = rows.where(F.isnotnull("id"))
     series = rows.select(*by, F.lit("item").alias("level"), F.col("id").alias("node"), *amounts)
     if not all_levels:
         return series

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numeric import finite
+from shelfcast.session import task_count
 from shelfcast.sources.published import StoredTable
-from shelfcast.sources.schemas import PRICE_KEY
-from shelfcast.sources.scratch import checkpoint
+from shelfcast.sources.schemas import IDENTIFIERS, PRICE_KEY
+from shelfcast.sources.scratch import checkpoint, materialize
 
 BROADCAST_LIMIT = "spark.shelfcast.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
@@ -58,3 +60,33 @@ def join_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
 def with_calendar_and_prices(rows: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
     """Add each date's calendar columns and the price of its week."""
     return join_prices(join_calendar(rows, calendar), prices)
+
+
+def with_weekly_prices(series: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Give each series' row a map of its prices, repeated or not, in the calendar's weeks."""
+    shelf = ["store_id", "item_id"]
+    # Adding 0 turns -0.0 into 0.0, which the set would otherwise keep as a second price.
+    entries = F.collect_set(F.struct("wm_yr_wk", finite("sell_price") + 0.0))
+    known = join_calendar(prices, calendar, on="wm_yr_wk", how="left_semi")
+    # Grouping by a struct leaves the join its own shuffle, without which a hot shelf is not split.
+    maps = known.groupBy(F.struct(*shelf).alias("shelf")).agg(F.map_from_entries(entries).alias("weekly_prices"))
+    return series.join(maps.select("shelf.*", "weekly_prices").hint("merge"), shelf, "left")
+
+
+def price_of_week() -> Column:
+    """``sell_price``, from the map that ``with_weekly_prices`` adds."""
+    return F.try_element_at("weekly_prices", F.col("wm_yr_wk")).alias("sell_price")
+
+
+def priced_history(rows: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
+    """``with_calendar_and_prices`` for whole histories, in which rows and prices may repeat.
+
+    The days are packed into one row per series, which is joined to its prices and stored. Every pass over
+    the result unpacks them already partitioned by ``id``, so windows on a series need no shuffle of the days.
+    """
+    series = [name for name in rows.columns if name in IDENTIFIERS]
+    days = F.sort_array(F.collect_set(F.struct(*(name for name in rows.columns if name not in series))))
+    stored = materialize(with_weekly_prices(rows.groupBy(*series).agg(days.alias("days")), prices, calendar))
+    unpacked = stored.repartition(task_count(rows.sparkSession), "id").select("*", F.inline_outer("days"))
+    about_day = (name for name in calendar.columns if name != "date")
+    return join_calendar(unpacked, calendar).select(*rows.columns, *about_day, price_of_week())

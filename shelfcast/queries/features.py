@@ -15,7 +15,7 @@ from shelfcast.operators.features import (
     add_price_features,
 )
 from shelfcast.operators.history import STEP_LAGS, contexts, lagged_examples, pack_history, sliding_windows
-from shelfcast.operators.joins import join_calendar, with_calendar_and_prices
+from shelfcast.operators.joins import join_calendar, priced_history, with_calendar_and_prices
 from shelfcast.operators.rolling import LAGS, WINDOWS, add_lags, add_rolling, reach, standardize
 from shelfcast.operators.timeline import append_future, distinct_dates, holdout_cutoff, last_rows
 from shelfcast.sources.schemas import HIERARCHY
@@ -43,8 +43,8 @@ def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
 def price_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's price against the day before, the last four weeks and the category that week."""
     tables = Tables(spark, folder)
-    priced = with_calendar_and_prices(tables.daily("store_id", "item_id", "cat_id"), tables.calendar(), tables.prices())
-    rows = add_price_features(materialize(priced.select("id", "date", "cat_id", "wm_yr_wk", "sell_price")))
+    days = tables.raw_daily().select("id", "store_id", "item_id", "cat_id", "date")
+    rows = add_price_features(priced_history(days, tables.calendar(), tables.raw_prices()))
     return rows.select("id", "date", "sell_price", *PRICE_FEATURES)
 
 

@@ -26,7 +26,6 @@ from shelfcast.plans import dashboard, scoring, serving
 from shelfcast.plans.lineup import build_model
 from shelfcast.plans.pretraining import ensure_pretrained
 from shelfcast.queries import job
-from shelfcast.sources.schemas import HIERARCHY
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import Tables
 
@@ -49,7 +48,7 @@ def _feature_holdout(
     """The named model, and priced rows before and within the last four weeks."""
     with job(spark, name, config) as config:
         tables = Tables(spark, folder)
-        rows = scoring.model_rows(tables.values(*HIERARCHY), tables)
+        rows = scoring.model_rows(tables)
         fold = final_fold(tables.raw_daily().dropna(subset="sales"), config.horizon)
         yield build_model(name, config, leak_free=True), fold.train(rows), fold.targets(rows)
 

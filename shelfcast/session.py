@@ -28,6 +28,8 @@ _AT_START = {
     "spark.ui.enabled": "false",
     # Lets Spark drop the checkpoints that no plan uses any more, which a stream makes for every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # With a file open for each of so many periods, a task need not sort its rows to write them by period.
+    "spark.sql.maxConcurrentOutputFileWriters": "24",
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
