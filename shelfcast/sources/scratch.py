@@ -93,6 +93,6 @@ def clustered(rows: DataFrame, key: str) -> DataFrame:
     """Checkpoint rows partitioned and sorted by a key, so that no later join or window on it moves them."""
     spark = rows.sparkSession
     # A checkpoint forgets its layout if its plan is adaptive, or if its key is an alias that gets optimized away.
-    laid_out = rows.withColumnRenamed(key, "_key").repartition(task_count(spark), "_key").sortWithinPartitions("_key")
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false", **_DROP_SHUFFLES}):
-        return checkpoint(laid_out).withColumnRenamed("_key", key)
+        dealt = rows.withColumnRenamed(key, "_key").repartition(task_count(spark), "_key")
+        return checkpoint(dealt.sortWithinPartitions("_key")).withColumnRenamed("_key", key)
