@@ -27,9 +27,8 @@ class HotKeys:
 
     def __init__(self, sizes: DataFrame, key: Sequence[str]):
         self.key = list(key)
-        total, largest = sizes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
+        total = sizes.agg(F.zeroifnull(F.sum("size"))).first()[0]
         share = max(SMALLEST_SLICE, total / (SLICES_PER_TASK * task_count(sizes.sparkSession)))
-        self.exist = largest > share
         hot = sizes.where(F.col("size") > share).select(*key, F.ceil(F.col("size") / share).alias("slices"))
         self._slices = F.broadcast(hot)
 
@@ -46,8 +45,6 @@ class HotKeys:
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows to a table of one row per key, which is copied to every slice of a hot key."""
-        if not self.exist:
-            return rows.join(table, self.key, how)
         salts = F.coalesce(F.sequence(F.lit(1), "slices"), F.array(F.lit(0)))
         copies = table.join(self._slices, self.key, "left").withColumn("salt", F.explode(salts)).drop("slices")
         return self.salted(rows).join(copies, [*self.key, "salt"], how).drop("salt")
