@@ -13,7 +13,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -28,14 +27,13 @@ from pyspark.sql import functions as F
 from shelfcast.llm.support.batches import bounds_of, map_rows, map_slices
 from shelfcast.llm.support.corpus import distinct_texts, replace_texts
 from shelfcast.llm.support.skew import HotKeys, group_size, join_back
-from shelfcast.llm.support.words import HashedWords
+from shelfcast.llm.support.words import WORD_BYTES, HashedWords
 from shelfcast.sources.scratch import Workspace, clustered, materialize
 
 # Seeds share an excerpt within pages of this many source words, which bounds the excerpts of one source.
 PAGE_WORDS = 256
 _EXCERPT = ["source_id", "first", "last"]
 _REPEATS = "array<struct<start: int, end: int, source_id: long, source_start: int>>"
-_WORD_AND_GAP = re.compile(rb"\S+\s*")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 13, anchor_words: int = 6) -> DataFrame:
@@ -147,12 +145,12 @@ class _SeedAndExtend:
         for first, last in spans:
             yield doc_id, first, last, b" ".join(words[max(first - self.flank, 0) : last + self.min_words])
 
-    def _extend_first(self, doc_id: int, text: str, diagonals: list | None, crowded: list | None) -> Iterator[tuple]:
+    def _extend_first(self, doc_id: int, text: str, diagonals: list, crowded: list[int]) -> Iterator[tuple]:
         """A document's repeats, and the windows around its crowded anchors that lie in none of them."""
         words = text.encode().split()
-        repeats = _outermost(self._matches(words, diagonals or []))
+        repeats = _outermost(self._matches(words, diagonals))
         is_open = np.zeros(len(words) - self.min_words + 1, bool)
-        around = np.array(crowded or [], int)[:, None] - np.arange(self.flank + 1)
+        around = np.array(crowded, int)[:, None] - np.arange(self.flank + 1)
         is_open[around.clip(0, len(is_open) - 1)] = True
         for start, end, *_ in repeats:
             is_open[start : end - self.min_words + 1] = False
@@ -162,24 +160,24 @@ class _SeedAndExtend:
         )
         yield doc_id, repeats, list(zip(starts, anchors))
 
-    def _extend_again(self, doc_id: int, text: str, repeats: list[dict], diagonals: list | None) -> Iterator[tuple]:
-        known = (tuple(repeat.values()) for repeat in repeats)
-        if found := _outermost([*known, *self._matches(text.encode().split(), diagonals or [])]):
+    def _extend_again(self, doc_id: int, text: str, repeats: list, diagonals: list) -> Iterator[tuple]:
+        if found := _outermost([*repeats, *self._matches(text.encode().split(), diagonals)]):
             yield doc_id, found
 
-    def _matches(self, words: list[bytes], diagonals: list[dict]) -> Iterator[tuple]:
+    def _matches(self, words: list[bytes], diagonals: list[tuple]) -> Iterator[tuple]:
         """Extend all seeds, joining the matches that run from one page of a source into the next."""
-        for (source_id, shift), pages in groupby(diagonals, lambda page: (page["source_id"], page["shift"])):
-            extended = (span for page in pages for span in self._extended(words, page))
+        for (source_id, shift), pages in groupby(diagonals, lambda page: page[:2]):
+            extended = (span for _, *page in pages for span in self._extended(words, *page))
             for start, end in _merged(extended):
                 if end - start >= self.min_words:
                     yield start, end, source_id, start - shift
 
-    def _extended(self, words: list[bytes], page: dict) -> Iterator[tuple[int, int]]:
-        source = page["excerpt"].split()
-        origin = max(page["first"] - self.flank, 0) + page["shift"]
+    def _extended(
+        self, words: list[bytes], shift: int, first: int, seeds: list[int], excerpt: bytes
+    ) -> Iterator[tuple[int, int]]:
+        source, origin = excerpt.split(), max(first - self.flank, 0) + shift
         floor, ceiling, end = max(origin, 0), min(origin + len(source), len(words)), 0
-        for seed in page["seeds"]:
+        for seed in seeds:
             if seed >= end:
                 start = end = seed
                 while start > floor and words[start - 1] == source[start - 1 - origin]:
@@ -209,13 +207,10 @@ def _outermost(repeats: Iterable[tuple]) -> list[tuple]:
     return kept
 
 
-def _cut(doc_id: int, text: str, repeats: list[dict] | None) -> Iterator[tuple]:
+def _cut(doc_id: int, text: str, repeats: list[tuple]) -> Iterator[tuple]:
     content = text.encode()
-    if not repeats:
-        yield doc_id, text, len(content.split()), 0
-        return
-    words = _WORD_AND_GAP.findall(content)
-    n_words, indent = len(words), content[: len(content) - len(content.lstrip())]
-    for start, end in reversed(_merged((repeat["start"], repeat["end"]) for repeat in repeats)):
-        del words[start:end]
-    yield doc_id, (indent + b"".join(words)).decode(), n_words, n_words - len(words)
+    starts = np.flatnonzero(np.diff(WORD_BYTES.take(np.frombuffer(b" " + content, np.uint8))))[::2]
+    spans, offsets = _merged(repeat[:2] for repeat in repeats), np.append(starts, len(content))
+    edges = [0, *(offsets[word] for span in spans for word in span), len(content)]
+    kept = b"".join(content[start:end] for start, end in zip(edges[::2], edges[1::2]))
+    yield doc_id, kept.decode(), len(starts), sum(end - start for start, end in spans)

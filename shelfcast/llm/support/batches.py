@@ -61,14 +61,29 @@ def map_slices(
 
 
 def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str, text: str = "text") -> DataFrame:
-    """Turn each row, given to ``function`` as keyword arguments, into any number of rows of ``schema``."""
+    """Turn each row, given to ``function`` as keyword arguments, into any number of rows of ``schema``.
+
+    A struct arrives as a tuple, and a null array as an empty list.
+    """
 
     def columns(part: pa.RecordBatch) -> list[list]:
-        return [list(column) for column in zip(*(made for row in part.to_pylist() for made in function(**row)))]
+        names = part.column_names
+        made = (own for row in zip(*map(_values, part.columns)) for own in function(**dict(zip(names, row))))
+        return [list(column) for column in zip(*made)]
 
     return map_slices(rows, columns, schema, text)
 
 
+def _values(column: pa.Array) -> list:
+    """A column's Python values, made in bulk. For nested columns that is many times faster than ``to_pylist``."""
+    if pa.types.is_list(column.type):
+        items, bounds = _values(column.flatten()), bounds_of(column.value_lengths().fill_null(0).to_numpy())
+        return [items[start:end] for start, end in pairwise(bounds.tolist())]
+    if pa.types.is_struct(column.type):
+        return list(zip(*map(_values, column.flatten())))
+    return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
+
+
 def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) -> Callable[[], Built]:
     """Broadcast plain ``arguments``; the function returned gives ``build(*arguments)``, made once per worker."""
     shipped = spark.sparkContext.broadcast({"arguments": arguments})
