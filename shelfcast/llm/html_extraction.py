@@ -43,13 +43,15 @@ _UNITS_PER_LOG_ODDS = 100
 # Tags, and words in classes, ids and roles, by which pages name what is not their article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_NAMES = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion disqus footer gdpr login masthead menu menubar modal nav navbar navigation newsletter notice
-    pager pagination popup promo recommended related replies reply respond responses search share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget""".split()
+    """ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner breadcrumb
+    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog
+    disclaimer discussion disqus foot footer gdpr login masthead menu menubar modal nav navbar navigation
+    newsletter notice pager pagination popup promo recommended related replies reply respond responses search
+    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar topnav trending
+    widget""".split()
 )
-# Words by which pages name the container of their article.
+# Words by which pages name a whole layout, as in "has-sidebar", and the container of their article.
+_LAYOUT_NAMES = frozenset("has layout no with".split())
 _STORY_NAMES = frozenset("article content entry main post story".split())
 _PARAGRAPHS = frozenset("blockquote p pre".split())
 # Elements that belong to the text around them, and are no container of their own.
@@ -191,10 +193,13 @@ class Page:
         """Elements that hold the article whatever their name, such as a "with-sidebar" layout or a form."""
         text = self._summed_up(_unlinked_text(self.blocks))
         leads = self._summed_up(Counter(element for element in self.elements if element.tag in ("h1", "main")))
-        most = {element for element, own in text.items() if 2 * own > text[self.elements[0]]}
+        everything = text[self.elements[0]]
+        most = {element for element, own in text.items() if 2 * own > everything}
         marked = {element for element in leads if element.tag in ("article", "main")}
         stories = self._summed_up(Counter(marked))
         layouts = {element for element in most if element in leads and element.tag in ("div", "form", "section")}
+        layouts |= {element for element in most if element.names & _LAYOUT_NAMES}
+        layouts |= {element for element in most if element.tag == "form" and text[element] > 0.9 * everything}
         return layouts | {element for element in stories if element.tag not in ("aside", "footer", "nav")}
 
     def _marked_articles(self, prose: list[Block]) -> list[Element]:

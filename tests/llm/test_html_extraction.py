@@ -30,6 +30,7 @@ PAGES = {
     "table layout": f"<table><tr><td>{MENU}<td>{STORY}<td>Weather: wet<tr><td>Imprint</table>",
     "page-wide form": f"<form><div class='has-sidebar'><main>{STORY}</main>"
     f"<div class=sidebar>{CHATTER}</div></div></form>",
+    "layout without a headline": f"<form><div class=with-ads>{MENU}{STORY.replace('h1', 'h2')}</div></form>",
     "comments as articles": f"<article>{STORY}</article>"
     f"<section id=comments><article>{CHATTER * 9}</article></section>",
     "unnamed comments": f"<div>{STORY}</div><div><h3>3 answers</h3>{f'<div><b>Kim</b>{CHATTER}</div>' * 3}</div>",
