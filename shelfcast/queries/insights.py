@@ -40,7 +40,7 @@ def recent_history_smoothed(
 
 def sales_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """How each series' daily sales are distributed, in up to 35 bins."""
-    return exploration.unit_histogram(Tables(spark, folder).values())
+    return exploration.unit_histogram(Tables(spark, folder).by_series(known_only=True))
 
 
 def zero_sales_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,7 @@ def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' units in every month of its life."""
-    return exploration.monthly_totals(Tables(spark, folder).values())
+    return exploration.monthly_totals(Tables(spark, folder).by_series(known_only=True))
 
 
 def weekly_revenue(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,13 +45,13 @@ def source_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def series_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     """List the runs of days without known sales, across which row lags stop being day lags."""
-    return gaps(Tables(spark, folder).values())
+    return gaps(Tables(spark, folder).by_series(known_only=True))
 
 
 def dense_daily_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Give every series a value on every day of the table's span, marking the zeros filled in."""
     tables = Tables(spark, folder)
-    return fill_days(tables.daily(), *date_span(tables.raw_daily()))
+    return fill_days(tables.by_series(), *date_span(tables.raw_daily()))
 
 
 def upsert_demand_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +65,7 @@ def upsert_demand_reports(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_features_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Store lags and rolling means, then recompute only the rows that the stores' reports change."""
     tables, features = Tables(spark, folder), FeatureStore(spark, new_folder(spark, "features"))
-    features.build(tables.daily())
+    features.build(tables.by_series())
     features.refresh(latest_reports(tables.reports().select(*DAY_KEY, *PRECEDENCE, "sales")))
     return features.table.read()
 

@@ -59,6 +59,15 @@ class Tables:
         """Like ``daily``, without the days whose sales are unknown."""
         return distinct_days(self.raw_daily().dropna(subset="sales"), *keep)
 
+    def by_series(self, known_only: bool = False) -> DataFrame:
+        """``daily``, or ``values``, partitioned by ``id`` after a single shuffle of packed days.
+
+        Windows and aggregations within a series then need no shuffle of their own.
+        """
+        rows = self.raw_daily().dropna(subset="sales") if known_only else self.raw_daily()
+        packed = rows.groupBy("id").agg(F.collect_set(F.struct("date", "sales")).alias("days"))
+        return packed.select("id", F.inline_outer("days"))
+
     def matrix(self) -> DataFrame:
         """The sales matrix: one row per series, one column per day."""
         return self._read("demand_wide")

@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 from itertools import accumulate
 
+import pytest
+
 from shelfcast.models.sampling import ResampledPaths
 from shelfcast.operators.features import FeatureSet
 from shelfcast.operators.history import next_days, pack_history
 from shelfcast.operators.matrix import SalesMatrix
-from shelfcast.queries import accuracy, features
+from shelfcast.queries import accuracy, features, insights, upkeep
 from shelfcast.sources.tables import Tables
 from shelfcast.sources.uploads import MATRIX, checked_lines, matrix_cells
 from tests.frames import plan_of
@@ -35,6 +37,17 @@ def test_training_windows_take_one_shuffle(spark, small_tables):
     assert operators(features.sequence_windows(spark, small_tables)).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("query", [insights.monthly_volume, insights.sales_histogram, upkeep.series_gap_report])
+def test_figures_within_a_series_take_one_shuffle(spark, small_tables, query):
+    assert operators(query(spark, small_tables)).count("Exchange") == 1
+
+
+def test_prices_are_joined_before_the_days_are_unpacked_and_never_by_a_forced_hash_join(spark, small_tables):
+    steps = operators(features.price_features(spark, small_tables))
+    assert "Exchange" not in steps[steps.index("Generate") :]
+    assert "ShuffledHashJoin" not in operators(insights.weekly_revenue(spark, small_tables))
+
+
 def test_scoring_scans_only_the_period_of_the_log(spark, small_tables):
     plan = plan_of(accuracy.fold_metrics(spark, small_tables))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date,.*LessThanOrEqual\(date,", plan)
