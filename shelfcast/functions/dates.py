@@ -72,5 +72,5 @@ def price_week(date: Column | str = "date") -> Column:
 
 
 def quarter_key(date: Column | str = "date") -> Column:
-    """The year and quarter as one ascending integer, such as 20231."""
-    return F.year(date) * 10 + F.quarter(date)
+    """The year and quarter as one ascending integer, such as 20231; 0 without a date."""
+    return F.zeroifnull(F.year(date) * 10 + F.quarter(date))
