@@ -27,10 +27,12 @@ class HotKeys:
 
     def __init__(self, sizes: DataFrame, key: Sequence[str]):
         self.key = list(key)
-        total = sizes.agg(F.zeroifnull(F.sum("size"))).first()[0]
+        key_hash = F.xxhash64(*key)
+        total, heaviest = sizes.agg(F.zeroifnull(F.sum("size")), F.max_by(key_hash, "size")).first()
         share = max(SMALLEST_SLICE, total / (SLICES_PER_TASK * task_count(sizes.sparkSession)))
-        hot = sizes.where(F.col("size") > share).select(*key, F.ceil(F.col("size") / share).alias("slices"))
-        self._slices = F.broadcast(hot)
+        # The heaviest key is always listed, if only with one slice, so the plan is the same with and without skew.
+        hot = sizes.where((F.col("size") > share) | (key_hash == heaviest))
+        self._slices = F.broadcast(hot.select(*key, F.ceil(F.col("size") / share).alias("slices")))
 
     @classmethod
     def counted(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
