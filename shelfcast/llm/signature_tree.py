@@ -53,10 +53,10 @@ def plant(work: Workspace, members: DataFrame, order: list[str]) -> DataFrame:
 
 def neighbouring_subtrees(tree: DataFrame) -> DataFrame:
     """Each subtree paired with itself, and with the next if a block runs on into that."""
-    extents = tree.groupBy("block").agg(F.min("subtree").alias("first"), F.max("subtree").alias("last"))
-    lefts = extents.select(F.explode(F.sequence("first", "last")).alias("left"), "last")
-    rights = F.sequence("left", F.least(F.col("left") + 1, "last"))
-    return lefts.select("left", F.explode(rights).alias("right")).distinct()
+    left = F.col("left")
+    ends = tree.groupBy("subtree").agg(F.min("block"), F.max("block")).toDF("left", "first", "last")
+    following = ends.select(left - 1, "first", left).toDF("left", "last", "right")
+    return ends.select(left, left.alias("right")).union(ends.join(following, ["left", "last"]).select(*PAIR))
 
 
 def surviving_subtrees(work: Workspace, tree: DataFrame, percent: int) -> DataFrame:

@@ -46,5 +46,7 @@ def _parents(edges: DataFrame, step: int) -> DataFrame:
 
 def _contracted(edges: DataFrame, parents: DataFrame) -> DataFrame:
     hubs, renames = HotKeys(parents, ["node"]), parents.drop("size")
-    half = hubs.join(edges.toDF("node", "b"), renames).select(F.col("parent").alias("a"), F.col("b").alias("node"))
+    half = hubs.join(edges.toDF("node", "b"), renames)
+    # The old end stays in the row, so that edges which now run between the same nodes still get different salts.
+    half = half.select(F.col("parent").alias("a"), F.col("node").alias("old_end"), F.col("b").alias("node"))
     return _distinct_edges(hubs.join(half, renames).select("a", F.col("parent").alias("b")))
