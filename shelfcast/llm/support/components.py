@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from shelfcast.llm.support.skew import HotKeys, group_size, join_back
 from shelfcast.sources.scratch import Workspace
 
+# The graph shrinks with every step, and its tasks and files shrink with it.
+EDGES_PER_TASK = 100_000
+
 
 def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
     """For each ``node`` that links ``(a, b)`` tie to another: its ``component``'s smallest node, and its ``size``.
@@ -17,15 +20,17 @@ def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
     hash, which halves a long chain, so the steps grow with the logarithm of a component's size.
     """
     edges, steps = work.stage(_distinct_edges(links)), []
-    while not steps or not edges.isEmpty():
-        steps.append(work.stage(_parents(edges, len(steps))))
-        edges = work.stage(_contracted(edges, steps[-1]))
-    roots = steps[-1]
-    for parents in reversed(steps[:-1]):
+    while (remaining := edges.count()) or not steps:
+        tasks = remaining // EDGES_PER_TASK + 2
+        parents = work.stage(_parents(edges, len(steps)).coalesce(tasks))
+        edges = work.stage(_contracted(edges, parents).coalesce(tasks))
+        steps.append((parents, tasks))
+    roots = parents
+    for parents, tasks in reversed(steps[:-1]):
         above = roots.select(F.col("node").alias("parent"), F.col("parent").alias("root"))
         found = HotKeys.counted(parents, ["parent"]).join(parents, above, "left")
-        roots = work.stage(found.select("node", F.coalesce("root", "parent").alias("parent")))
-    summary = work.stage(roots.groupBy("parent").agg(F.min("node").alias("component"), group_size()))
+        roots = work.stage(found.select("node", F.coalesce("root", "parent").alias("parent")).coalesce(tasks))
+    summary = work.stage(roots.groupBy("parent").agg(F.min("node").alias("component"), group_size()).coalesce(tasks))
     return join_back(roots.select("node", "parent"), summary, ["parent"]).select("node", "component", "size")
 
 
