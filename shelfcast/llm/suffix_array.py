@@ -19,6 +19,8 @@ from shelfcast.sources.scratch import Workspace
 ADDRESS = ["doc_id", "place"]
 _HALVES = ["rank", "next_rank"]
 _END = -1
+# Suffixes are few beside the text that sets the number of partitions, so fewer tasks and files serve them.
+SUFFIXES_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
@@ -46,13 +48,14 @@ def build_suffix_array(work: Workspace, symbols: DataFrame) -> SuffixArray:
 
 def _doubled_ranks(work: Workspace, named: DataFrame) -> list[DataFrame]:
     """Element k ranks every suffix by its first 2**k symbols. In the last, only equal suffixes tie."""
-    levels, distinct = [], None
+    levels, distinct, tasks = [], None, named.count() // SUFFIXES_PER_TASK + 2
     while True:
         step = 2 ** len(levels)
         ahead = F.lead("name", step).over(Window.partitionBy("doc_id").orderBy("place"))
         next_rank = F.when(F.col("room") > step, ahead).otherwise(_END).alias("next_rank")
-        levels.append(work.stage(named.select(*ADDRESS, "room", F.col("name").alias("rank"), next_rank)))
-        names = sorted_names(work, levels[-1], _HALVES)
+        ranks = named.select(*ADDRESS, "room", F.col("name").alias("rank"), next_rank)
+        levels.append(work.stage(ranks.coalesce(tasks)))
+        names = sorted_names(work, levels[-1], _HALVES, tasks=tasks)
         before, distinct = distinct, names.count()
         # If looking twice as far breaks no tie, looking further never will.
         if distinct == before:

@@ -11,14 +11,17 @@ from shelfcast.llm.support.skew import group_size
 from shelfcast.sources.scratch import Workspace
 
 
-def numbered(work: Workspace, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Store rows with a non-negative number that rises, with gaps, in an ``order`` that has no ties."""
-    return work.stage(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+def numbered(work: Workspace, rows: DataFrame, order: Sequence[str], name: str, tasks: int | None = None) -> DataFrame:
+    """Store rows, in at most ``tasks`` files, numbered from 0 with gaps in an ``order`` without ties."""
+    rows = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+    return work.stage(rows.coalesce(tasks) if tasks else rows)
 
 
-def sorted_names(work: Workspace, rows: DataFrame, key: Sequence[str], at_least: int = 1) -> DataFrame:
+def sorted_names(
+    work: Workspace, rows: DataFrame, key: Sequence[str], at_least: int = 1, tasks: int | None = None
+) -> DataFrame:
     """Each key that ``at_least`` so many rows have: its ``size``, and an integer ``name`` that sorts as it does."""
-    return numbered(work, rows.groupBy(*key).agg(group_size()).where(F.col("size") >= at_least), key, "name")
+    return numbered(work, rows.groupBy(*key).agg(group_size()).where(F.col("size") >= at_least), key, "name", tasks)
 
 
 def with_position(work: Workspace, rows: DataFrame, order: Sequence[str], weight: Column | None = None) -> DataFrame:
