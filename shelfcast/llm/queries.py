@@ -74,8 +74,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Delete every later copy of a run of lines that has at least 40 characters."""
-    return remove_repeated_lines(read_table(spark, folder, "documents"), min_chars=40)
+    """Delete every later copy of a run of lines, however short."""
+    return remove_repeated_lines(read_table(spark, folder, "documents"), min_chars=1)
 
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import takewhile
 
 import pytest
 
+from shelfcast.llm import queries
 from shelfcast.llm.line_dedup import remove_repeated_lines
 from shelfcast.llm.suffix_array import build_suffix_array
 from shelfcast.llm.support.corpus import WHITE_SPACE
@@ -53,7 +54,7 @@ def test_suffixes_are_sorted_and_have_their_common_prefixes(spark, setting, ever
         }
 
 
-@pytest.mark.parametrize("min_chars, min_lines", [(9, 1), (4, 3)])
+@pytest.mark.parametrize("min_chars, min_lines", [(1, 1), (9, 1), (4, 3)])
 def test_every_later_copy_goes_and_nothing_else(spark, everything_is_hot, min_chars, min_lines):
     chance = random.Random(min_chars)
     lines = ["a", "a", " a\r", "bb", "bb", "ccc", "a long line", "", "  "]
@@ -72,3 +73,12 @@ def test_a_short_line_goes_only_as_part_of_a_longer_copy(spark):
         9: (texts[9], 2, 0, 0),
         10: ("", 0, 0, 0),
     }
+
+
+def test_the_query_keeps_only_the_first_copy_of_a_short_footer(spark, tmp_path):
+    # The pages and their footers are made up for the test.
+    texts = [f"page {doc}\n{('All rights reserved.', '*')[doc % 2]}" for doc in range(30)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert by_id(queries.line_dedup(spark, str(tmp_path)), "text", "n_removed") == {
+        doc: (text, 0) if doc < 2 else (f"page {doc}", 1) for doc, text in enumerate(texts)
+    }
