@@ -31,11 +31,6 @@ def _sizes(column: pa.Array) -> np.ndarray:
     return (pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length)(column).to_numpy()
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Non-null texts in slices of about ``SLICE_BYTES``."""
-    return (texts[part] for part in slices(_sizes(texts), SLICE_BYTES))
-
-
 def map_slices(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Sequence],

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 import string
+import tempfile
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.support.batches import map_slices, per_worker, text_slices
+from shelfcast.llm.support.batches import map_slices, per_worker
 from shelfcast.llm.support.corpus import binary_labels, bounded_sample, doc_id, whole_text
 from shelfcast.llm.support.words import MULTIPLIER, HashedWords, byte_class
-from shelfcast.session import ship_code_with_tasks, task_count
+from shelfcast.session import ship_code_with_tasks
 from shelfcast.sources.scratch import Workspace
 
 THRESHOLD = 0.7
@@ -45,8 +47,9 @@ class Ftrl:
     """How a model is fitted.
 
     At most ``max_examples`` labelled documents are used, each whole. They are dealt into shards of about
-    ``shard_bytes`` of text; each is fitted by one task, and the models are averaged. ``alpha`` and ``beta``
-    set the learning rates. ``l1`` and ``l2`` are the penalties per pass over a shard: a feature gets a
+    ``shard_bytes`` of text, whose features are found side by side. One task then descends over all
+    examples, so the model is the same for any number of shards. ``alpha`` and ``beta`` set the learning
+    rates. ``l1`` and ``l2`` are the penalties per pass over the examples: a feature gets a
     weight only once its gradients add up to more than ``l1`` times ``epochs``.
 
     Each step hides the share ``dropout`` of an example's features. Insults come in company, and without
@@ -75,31 +78,42 @@ class Ftrl:
         with Workspace(spark) as work:
             examples = work.stage(labelled.select("text", "label").distinct())
             shards = examples.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0] // self.shard_bytes + 1
+            dealt = examples.repartition(shards)
+            supported = self._supported_features(dealt)
+            ordered = _with_columns(dealt, supported).repartition(1).sortWithinPartitions("text", "label").drop("text")
+            width = len(supported)
             ship_code_with_tasks()
-            dealt = examples.withColumn("shard", F.pmod(F.hash("text"), F.lit(shards)))
-            fits = dealt.repartitionById(min(shards, task_count(spark)), "shard").groupBy("shard")
-            weights = fits.applyInArrow(lambda shard: self._fit_shard(shard), "feature long, weight double")
-            averaged = weights.groupBy("feature").agg((F.sum("weight") / shards).alias("weight"))
-            mean = averaged.toArrow().sort_by("feature")
-        features, weights = mean["feature"].to_numpy(), mean["weight"].to_numpy()
-        is_bias = features == _BIAS
-        return ToxicityModel(features[~is_bias].astype(np.uint32), weights[~is_bias], float(weights[is_bias].sum()))
-
-    def _fit_shard(self, shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("text", "ascending"), ("label", "ascending")])
-        texts, labels = shard["text"].combine_chunks(), shard["label"].to_numpy()
+            fit = ordered.mapInArrow(lambda batches: self._fit_columns(batches, width), "column long, weight double")
+            fitted = fit.toArrow()
+        columns, weights = fitted["column"].to_numpy(), fitted["weight"].to_numpy()
+        is_bias = columns == _BIAS
+        return ToxicityModel(supported[columns[~is_bias]], weights[~is_bias], float(weights[is_bias].sum()))
+
+    def _supported_features(self, examples: DataFrame) -> np.ndarray:
+        """The sorted features that can get a weight, judged by all examples."""
+
+        def holders(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            return np.unique(_distinct(*_features(part["text"]))[1].astype(np.int64), return_counts=True)
+
         # Only toxic texts can raise a weight, and it takes more than ``l1`` of them to outweigh the penalty.
-        seen = [_distinct(*_features(part))[1] for part in text_slices(texts.filter(labels == 1))]
-        features, holders = np.unique(np.concatenate([np.empty(0, np.uint32), *seen]), return_counts=True)
-        index = _FeatureIndex(features[holders > self.l1])
-        examples = []
-        for part in text_slices(texts):
-            owners, columns = index.hits(part)
-            examples += np.split(columns, np.searchsorted(owners, range(1, len(part))))
-        weights, bias = self.descend(examples, labels, len(index.features))
+        counts = map_slices(examples.where("label = 1"), holders, "feature long, holders long")
+        totals = counts.groupBy("feature").agg(F.sum("holders").alias("holders"))
+        supported = totals.where(F.col("holders") > self.l1).select("feature").toArrow()
+        return np.sort(supported["feature"].to_numpy().astype(np.uint32))
+
+    def _fit_columns(self, batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+        labels, sizes = [], []
+        # Texts may be of any length, so their columns are mapped from a file rather than held in memory.
+        with tempfile.TemporaryFile() as file:
+            for batch in batches:
+                labels += batch["label"].to_pylist()
+                sizes += batch["columns"].value_lengths().to_pylist()
+                file.write(batch["columns"].flatten().to_numpy().tobytes())
+            file.flush()
+            columns = np.asarray(np.memmap(file, np.int32, "r") if any(sizes) else [], np.int32)
+            weights, bias = self.descend(np.split(columns, np.cumsum(sizes))[:-1], np.array(labels), width)
         kept = np.flatnonzero(weights)
-        names = np.append(index.features[kept].astype(np.int64), _BIAS)
-        return pa.table({"feature": names, "weight": np.append(weights[kept], bias)})
+        yield pa.record_batch({"column": np.append(kept, _BIAS), "weight": np.append(weights[kept], bias)})
 
     def descend(self, examples: list[np.ndarray], labels: np.ndarray, width: int) -> tuple[np.ndarray, float]:
         """FTRL-proximal over examples given as their distinct feature columns: the weights and the bias."""
@@ -157,6 +171,18 @@ def _scorer(docs: DataFrame, model: ToxicityModel):
     return score
 
 
+def _with_columns(examples: DataFrame, features: np.ndarray) -> DataFrame:
+    """Add ``columns``: the places among the sorted ``features`` of those that each text has."""
+    index = per_worker(examples.sparkSession, _FeatureIndex, features)
+
+    def encode(part: pa.RecordBatch) -> tuple[pa.Array, ...]:
+        owners, columns = index().hits(part["text"])
+        bounds = np.searchsorted(owners, np.arange(len(part) + 1))
+        return part["text"], part["label"], pa.ListArray.from_arrays(bounds.astype(np.int32), columns.astype(np.int32))
+
+    return map_slices(examples, encode, "text string, label int, columns array<int>")
+
+
 def _logistic(log_odds):
     return (1 + np.tanh(log_odds / 2)) / 2
 

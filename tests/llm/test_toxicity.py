@@ -52,6 +52,17 @@ def test_the_model_does_not_depend_on_the_layout(training, model):
     np.testing.assert_allclose([*again.weights, again.bias], [*model.weights, model.bias])
 
 
+def test_a_rare_insult_gets_the_same_weight_however_many_shards_there_are(spark):
+    # The rare insult "quimp" is made up for the test.
+    rare = [(f"{prose(seed, 20)} quimp", 1) for seed in range(2000, 2008)]
+    texts, labels = zip(*map(example, range(300)), *rare)
+    training = documents(spark, texts), frame(spark, enumerate(labels), LABELS)
+    whole, sharded = Ftrl().fit(*training), Ftrl(shard_bytes=4_000).fit(*training)
+    assert by_id(score_toxicity(documents(spark, ["quimp"]), sharded), "score")[0] >= THRESHOLD
+    np.testing.assert_array_equal(sharded.features, whole.features)
+    np.testing.assert_array_equal([*sharded.weights, sharded.bias], [*whole.weights, whole.bias])
+
+
 @pytest.mark.parametrize("labels, low, high", [([], 0.5, 0.5), ([(0, 0), (3, 0)], 0, 0.3), ([(0, 1), (3, 1)], 0.7, 1)])
 def test_labels_of_one_kind_or_none_give_a_constant_score(spark, labels, low, high):
     docs = documents(spark, ODD_TEXTS)
