@@ -18,7 +18,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ from shelfcast.llm.support.components import connected_components
 from shelfcast.llm.support.corpus import distinct_texts, keep_documents
 from shelfcast.llm.support.ordering import numbered
 from shelfcast.llm.support.skew import HotKeys, group_size, join_back
-from shelfcast.llm.support.words import HashedWords
+from shelfcast.llm.support.words import shingle_sets
 from shelfcast.sources.scratch import Workspace, materialize
 
 _LIKENESS = ["hub", "n_shingles"]
@@ -147,24 +146,12 @@ class _ShingleJoin:
 
     def _probes(self, part: pa.RecordBatch) -> tuple:
         """Probes are the shingles in a fixed share of the hash range, a third more than a set may lack."""
-        tokens, bounds = self._shingles(part["text"])
+        tokens, bounds = shingle_sets(part["text"], self.width)
         digests = [xxhash.xxh3_128_digest(tokens[start:end]) for start, end in pairwise(bounds)]
         is_probe = (tokens & 0xFFFF) < 2**16 * (100 - self.percent) / 75
         probes = pa.ListArray.from_arrays(bounds_of(is_probe)[bounds], tokens[is_probe])
         return part["doc_id"], np.diff(bounds), digests, probes
 
     def _tokens(self, part: pa.RecordBatch) -> tuple:
-        tokens, bounds = self._shingles(part["text"])
+        tokens, bounds = shingle_sets(part["text"], self.width)
         return part["doc_id"], pa.ListArray.from_arrays(bounds, tokens)
-
-    def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted distinct shingles of each text, one text after another, and their bounds."""
-        words = HashedWords.of(pc.ascii_lower(texts))
-        span = np.minimum(words.counts, self.width)
-        tokens = words.grams(self.width)[words.room() >= np.repeat(span, words.counts)].view(np.int64)
-        bounds = bounds_of(words.counts - span + (span > 0))
-        for start, end in pairwise(bounds):
-            tokens[start:end].sort()
-        is_new = np.diff(tokens, prepend=0) != 0
-        is_new[bounds[:-1][span > 0]] = True
-        return tokens[is_new], bounds_of(is_new)[bounds]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +61,7 @@ class HashedWords:
 
         def chunk(start: np.ndarray, left: np.ndarray) -> np.ndarray:
             content = eight_bytes_at[start] & _LOW_BYTES[np.minimum(left, 8)]
-            return scramble(content + left.astype(np.uint64) * MULTIPLIER)
+            return scramble(scramble(content) + left.astype(np.uint64) * MULTIPLIER)
 
         hashes = chunk(starts, lengths)
         word, place = enumerate_runs((lengths - 1) >> 3)
@@ -89,6 +90,22 @@ class HashedWords:
         return scramble(grams)
 
 
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct shingles of each text, one text after another, and their bounds.
+
+    A shingle is the hash of ``width`` words with A-Z lower-cased, or of all words of a text that has fewer.
+    """
+    words = HashedWords.of(pc.ascii_lower(texts))
+    span = np.minimum(words.counts, width)
+    tokens = words.grams(width)[words.room() >= np.repeat(span, words.counts)].view(np.int64)
+    bounds = bounds_of(words.counts - span + (span > 0))
+    for start, end in pairwise(bounds):
+        tokens[start:end].sort()
+    is_new = np.diff(tokens, prepend=0) != 0
+    is_new[bounds[:-1][span > 0]] = True
+    return tokens[is_new], bounds_of(is_new)[bounds]
+
+
 def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """For each word, the number of its text and its place in the third result: the distinct words."""
     split = pc.ascii_split_whitespace(texts)

@@ -34,6 +34,10 @@ def test_hashes_tell_words_and_runs_of_words_apart(texts, width):
     assert len(set(zip(runs, hashes, strict=True))) == len(set(runs)) == len(set(hashes))
 
 
+def test_a_difference_in_length_does_not_cancel_one_in_content():
+    assert len(set(HashedWords.of(pa.array(["y水1ф djf5xWMb"])).hashes)) == 2
+
+
 @given(TEXTS)
 @settings(deadline=None, database=None)
 def test_coded_words_spell_the_texts(texts):
