@@ -7,8 +7,12 @@ that the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +22,11 @@ from shelfcast.llm.jaccard_join import near_duplicates
 from shelfcast.llm.language_id import fit_languages, identify_languages
 from shelfcast.llm.line_dedup import remove_repeated_lines
 from shelfcast.llm.packing import pack_pieces, token_pieces
+from shelfcast.llm.periodic_runs import collapse_runs
+from shelfcast.llm.prefix_trie import prefix_trie
 from shelfcast.llm.quality_rules import fit_quality_rules, judge_quality, text_statistics
 from shelfcast.llm.sentence_pieces import encode_pieces, vocabulary
+from shelfcast.llm.sketch_dedup import near_copy_groups
 from shelfcast.llm.substring_dedup import remove_repeated_passages
 from shelfcast.llm.toxicity import THRESHOLD, Ftrl, ToxicityModel, score_toxicity
 from shelfcast.sources.scratch import materialize
@@ -42,11 +49,15 @@ def _in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def _words_sha256() -> Column:
+    """A digest of the words of ``text``, joined by single spaces."""
+    return F.sha2(F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " ")), 256)
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Cut every run of 13 words that an earlier document has too, and digest the words that remain."""
     cut = remove_repeated_passages(read_table(spark, folder, "documents"), min_words=13)
-    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", _words_sha256().alias("kept_sha256"))
 
 
 def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,3 +135,54 @@ def sentencepiece_round_trip(spark: SparkSession, folder: str, tokenizers: str |
         F.sha2("decoded", 256).alias("decoded_sha256"),
         F.xxhash64("bounds").alias("spans_xxhash64"),
     )
+
+
+def minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose four-word shingles are at least 80% alike, and keep the first of each group."""
+    return near_copy_groups(read_table(spark, folder, "documents"), percent=80, width=4)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its number of runs, the longest, and digests of all runs and of the words that stay."""
+    longest = F.array_min(F.transform("runs", lambda run: F.struct(-run["length"], run.alias("run"))))["run"]
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    return collapse_runs(docs, min_exponent=4, min_words=6).withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _words_sha256().alias("collapsed_sha256"),
+    )
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of the ids of those that end there."""
+    trie, node = prefix_trie(turns, conversations), ["conv_id", "depth"]
+    # A SHA-256 cannot be split, but a node's ids can stream through it in order, a bounded row at a time.
+    in_order = trie.endings.repartition(*node).sortWithinPartitions(*node, F.get("members", 0))
+    ids = F.concat_ws(",", F.col("members").cast("array<string>")).cast("binary").alias("ids")
+    digests = in_order.select(*node, ids).mapInArrow(_digest_ids, "conv_id long, depth long, digest string")
+    return trie.nodes.join(digests.hint("merge"), node, "left").select(
+        *node,
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def _digest_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests() -> Iterator[dict]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for (conv_id, depth), own in groupby(rows, lambda row: row[:2]):
+            digest = hashlib.sha256(next(own)[2])
+            for *_, ids in own:
+                digest.update(b"," + ids)
+            yield {"conv_id": conv_id, "depth": depth, "digest": digest.hexdigest()}
+
+    found = digests()
+    while batch := list(islice(found, 10_000)):
+        yield pa.RecordBatch.from_pylist(batch)

@@ -16,24 +16,28 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
 FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 """
 
-JACCARD_JOIN = f"""
+_NEAR_DUPLICATES = f"""
 WITH RECURSIVE split AS (SELECT doc_id, {_WORDS.format(text=_LOWER_CASED)} AS words FROM documents),
 words AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 shingles AS (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle FROM words
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
-    QUALIFY count(*) OVER ahead = least(n, 5)),
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {{width}} - 1 FOLLOWING)
+    QUALIFY count(*) OVER ahead = least(n, {{width}})),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
 links AS (
     SELECT a, b FROM shared JOIN sizes x ON a = x.doc_id JOIN sizes y ON b = y.doc_id
-    WHERE 100 * n >= 75 * (x.n_shingles + y.n_shingles - n)),
+    WHERE 100 * n >= {{percent}} * (x.n_shingles + y.n_shingles - n)),
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
 SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
 
+JACCARD_JOIN = _NEAR_DUPLICATES.format(width=5, percent=75)
+
+MINHASH_DEDUP = f"SELECT *, doc_id = component_id AS kept FROM ({_NEAR_DUPLICATES.format(width=4, percent=80)})"
+
 EXACT_DEDUP = r"""
 WITH compared AS (
     SELECT doc_id, length(coalesce(text, '')) AS n,

@@ -26,7 +26,7 @@ from tests.frames import plan_of
 from tests.llm.corpora import ODD_TEXTS, edited, prose
 
 PER_ROW = ("html_extraction", "language_id", "quality_rules", "toxicity", "sentencepiece_round_trip")
-PER_DOCUMENT = ("jaccard_join", "line_dedup", "exact_dedup", "substring_dedup", "best_fit_packing")
+PER_DOCUMENT = ("jaccard_join", "minhash_dedup", "line_dedup", "exact_dedup", "substring_dedup", "best_fit_packing")
 # Names that the operators use for columns of their own.
 CLASHING = "size count name row label score salt start position lines tokens block kept offset a.b".split()
 STORY = prose(1, 200)
@@ -100,7 +100,7 @@ def run_sql(documents: pa.Table, statement: str) -> pa.Table:
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])
-@pytest.mark.parametrize("name", ["substring_dedup", "jaccard_join", "exact_dedup"])
+@pytest.mark.parametrize("name", ["substring_dedup", "jaccard_join", "minhash_dedup", "exact_dedup"])
 def test_query_matches_its_statement(result, folders, name, tables):
     documents = pq.read_table(f"{folders[tables]}/documents.parquet")
     assert_same_rows(result(name, tables), run_sql(documents, getattr(queries_sql, name.upper())))
