@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import broadcast_if_small, total_bytes
+from shelfcast.broadcasts import broadcast_if_small, total_bytes
 from shelfcast.operators.ranking import with_rank
 from shelfcast.sources.schemas import HIERARCHY
 from shelfcast.sources.scratch import checkpoint

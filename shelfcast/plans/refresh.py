@@ -8,8 +8,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.broadcasts import broadcast_if_small
 from shelfcast.functions.dates import PERIOD, quarter_key
-from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.reports import DAY_KEY
 from shelfcast.operators.rolling import LAGS, WINDOWS, add_lags, add_rolling, reach
 from shelfcast.operators.timeline import HORIZON, newest_first, oldest_first

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import logging
+import math
 import sys
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from operator import add
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import RDD, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
 Name = TypeVar("Name", bound=Hashable)
 Result = TypeVar("Result")
+Rows = TypeVar("Rows", DataFrame, RDD)
 
 # Settings that change how fast queries run, but never what they return.
 TUNING = {
@@ -32,6 +35,7 @@ _AT_START = {
     "spark.sql.maxConcurrentOutputFileWriters": "24",
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_FAN_IN = 32
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -88,7 +92,7 @@ def ship_code_with_tasks() -> None:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: Rows) -> Iterator[Rows]:
     """Cache rows for the length of a block. Their lineage stays, so lost blocks are recomputed."""
     rows.persist()
     try:
@@ -97,6 +101,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def tree_sum(parts: RDD):
+    """The sum of one array per partition, added up in as many levels as let only a few dozen meet in one place."""
+    return parts.treeReduce(add, int(math.log(parts.getNumPartitions(), _FAN_IN)) + 1)
+
+
 def _started(
     spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]], at_once: int
 ) -> dict[Name, Future[Result]]:

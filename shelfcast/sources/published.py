@@ -15,22 +15,24 @@ import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.broadcasts import broadcast_if_small
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import quoted, read_csv, write_csv
+from shelfcast.sources.scratch import Workspace
 
 log = logging.getLogger(__name__)
 
 MARKER = "_FINISHED"
-FULL, PERIODS, CHANGES = "full", "periods", "changes"
-_FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{PERIODS}|{CHANGES})(?:-(.+))?")
+FULL, PART = "full", "part"
+_FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{PART})(?:-(.+))?")
 
 
 class Version(NamedTuple):
-    """One write: the whole output, some whole periods of it, or changes to the versions before."""
+    """One write: the whole output, or a part that joins the versions before."""
 
     number: int
     kind: str
@@ -65,7 +67,7 @@ class Output:
         return version.path
 
     def current(self) -> list[Version]:
-        """The latest full version and the changes after it, oldest first."""
+        """The latest full version and the parts after it, oldest first."""
         live = []
         for version in filter(self._is_finished, reversed(self._versions())):
             live.append(version)
@@ -102,23 +104,16 @@ def superseded_under(spark: SparkSession, folder: str) -> list[str]:
 class StoredTable(Output):
     """A Parquet table that can be replaced, appended to or, given a ``key``, upserted into.
 
-    An upsert writes only its own rows, and reads let the newest rows of a key win. After
-    ``max_changes`` writes, unless that is ``None``, the table is rewritten whole to keep reads
-    cheap. With a ``schema``, a table that has never been written reads as empty.
+    Its current folders hold exactly its rows, so any Parquet reader can take them as they are. With a
+    ``schema``, a table that has never been written reads as empty.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        schema: str | None = None,
-        max_changes: int | None = 32,
-    ):
+    _upserted = FULL
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: str | None = None):
         super().__init__(spark, path)
         self.key = list(key)
         self.schema = StructType.fromDDL(schema) if schema else None
-        self.max_changes = max_changes
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
@@ -128,55 +123,36 @@ class StoredTable(Output):
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, unless a write with the same label has finished before."""
-        if label and self.has(label):
-            return
-        if self.max_changes and sum(version.kind == CHANGES for version in self.current()) >= self.max_changes:
-            # What the last compaction superseded has had a whole cycle for its readers to finish.
-            self.expire()
-            self.compact()
-        rows = self._conform(rows)
-
-        def write(version: Version) -> None:
-            self._write(rows.withColumn("_version", F.lit(version.number)), version)
-
-        self.publish(write, CHANGES, label)
+        if not (label and self.has(label)):
+            self.publish(lambda version: self._write(self._conform(rows), version), PART, label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Like ``append``, but the rows take the place of all stored rows with the same key."""
+        """Like ``append``, but the rows take the place of all stored rows with the same key.
+
+        They are joined with the stored rows near them, and the result is written anew. What this object's upsert
+        before had superseded is removed, its readers having had the time between the two to finish.
+        """
         if not self.key:
             raise ValueError(f"The table at {self.path} has no key to upsert by.")
-        self.append(rows, label)
-
-    def compact(self) -> None:
-        """Fold all changes into one full version."""
-        self.replace(self.read())
+        if label and self.has(label):
+            return
+        with Workspace(self.spark) as work:
+            rows = work.advance(self._conform(rows))
+            self.expire()
+            kept = self.read_near(rows).join(broadcast_if_small(rows.select(*self.key)), self.key, "left_anti")
+            self.publish(lambda version: self._write(rows.unionByName(kept), version), self._upserted, label)
 
     def read(self) -> DataFrame:
-        """The table as of now. Later writes do not change the returned rows."""
-        live = self.current()
-        if not live:
-            return self._empty()
-        schema = self.schema or self.spark.read.parquet(live[0].path).drop("_version").schema
-        full = self.spark.read.schema(schema).parquet(live[0].path) if live[0].kind == FULL else None
-        paths = [version.path for version in live if version.kind == CHANGES]
-        if not paths:
-            return full
-        changes = self.spark.read.schema(StructType([*schema]).add("_version", "integer")).parquet(*paths)
-        return self._merged(full, changes, overlapping=len(paths) > 1)
+        """The table as of now."""
+        paths = [version.path for version in self.current()]
+        return self._reader().parquet(*paths) if paths else self._empty()
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """A part of the table that has all stored rows with the keys of these rows; here, all of it."""
         return self.read()
 
-    def _merged(self, full: DataFrame | None, changes: DataFrame, overlapping: bool) -> DataFrame:
-        newest = changes
-        if self.key and overlapping:
-            is_newest = F.col("_version") == F.max("_version").over(Window.partitionBy(*self.key))
-            newest = changes.withColumn("_newest", is_newest).where("_newest")
-        newest = newest.drop("_version", "_newest")
-        if full is None:
-            return newest
-        return newest.unionByName(full.join(changes, self.key, "left_anti") if self.key else full)
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self.schema) if self.schema else self.spark.read
 
     def _write(self, rows: DataFrame, version: Version) -> None:
         rows.write.parquet(version.path)

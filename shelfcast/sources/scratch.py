@@ -14,8 +14,9 @@ from shelfcast.sources.files import locate
 
 # Once a stage is written, nothing reads the shuffle files that led to it.
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-# The folders that ``materialize`` has made in this process.
-_stages: list[str] = []
+# The folders made within each open ``expiring_stages``. A thread's local property names its innermost one.
+_expiring: dict[str, list[str]] = {}
+_BLOCK = "shelfcast.expiringStages"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,20 +40,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, as Parquet, so that several later passes can prune and filter them."""
     path = new_folder(rows.sparkSession, "stage")
-    _stages.append(path)
+    _let_expire(rows.sparkSession, path)
     return _written(rows, path)
 
 
 @contextmanager
 def expiring_stages(spark: SparkSession) -> Iterator[None]:
-    """Delete what this process materializes during a block once it ends. Wrap a whole job in it."""
-    earlier = len(_stages)
+    """Delete what a block materializes or clusters once it ends. Wrap a whole job in it."""
+    context, block = spark.sparkContext, uuid.uuid4().hex
+    outer, _expiring[block] = context.getLocalProperty(_BLOCK), []
+    context.setLocalProperty(_BLOCK, block)
     try:
         yield
     finally:
-        while len(_stages) > earlier:
-            system, location = locate(spark, _stages.pop())
-            system.delete(location, True)
+        context.setLocalProperty(_BLOCK, outer)
+        for path in _expiring.pop(block):
+            _remove(spark, path)
+
+
+def _let_expire(spark: SparkSession, own_folder: str) -> None:
+    _expiring.get(spark.sparkContext.getLocalProperty(_BLOCK), []).append(own_folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = locate(spark, own_folder)
+    system.delete(location, True)
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
@@ -66,6 +78,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _checkpoint_folder(checkpointed: DataFrame) -> str:
+    return checkpointed._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+
+
 class Workspace:
     """A new folder for the stages of one job, removed with them when the ``with`` block ends.
 
@@ -74,25 +90,47 @@ class Workspace:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._folder = new_folder(spark, "work")
+        self._folder, self._state = new_folder(spark, "work"), None
 
     def __enter__(self) -> Workspace:
         return self
 
     def __exit__(self, *failure) -> None:
-        system, location = locate(self.spark, self._folder)
-        system.delete(location, True)
+        for folder in filter(None, (self._folder, self._state)):
+            _remove(self.spark, folder)
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute rows now and read them back, which frees the disk that their shuffles took."""
         with session_settings(self.spark, _DROP_SHUFFLES):
             return _written(rows, f"{self._folder}/{uuid.uuid4().hex}")
 
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Checkpoint the next state of an iteration, in the same partitions and order, and remove the one before."""
+        state, before = checkpoint(state), self._state
+        self._state = _checkpoint_folder(state)
+        if before:
+            _remove(self.spark, before)
+        return state
+
 
 def clustered(rows: DataFrame, key: str) -> DataFrame:
     """Checkpoint rows partitioned and sorted by a key, so that no later join or window on it moves them."""
-    spark = rows.sparkSession
+    spark, aside = rows.sparkSession, rows.sparkSession.newSession()
     # A checkpoint forgets its layout if its plan is adaptive, or if its key is an alias that gets optimized away.
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", **_DROP_SHUFFLES}):
-        dealt = rows.withColumnRenamed(key, "_key").repartition(task_count(spark), "_key")
-        return checkpoint(dealt.sortWithinPartitions("_key")).withColumnRenamed("_key", key)
+    # A session of its own keeps that setting from the queries of other threads.
+    for name, value in (spark.conf.getAll | {"spark.sql.adaptive.enabled": "false"} | _DROP_SHUFFLES).items():
+        if aside.conf.isModifiable(name):
+            aside.conf.set(name, value)
+    dealt = _in_session(rows, aside).withColumnRenamed(key, "_key").repartition(task_count(spark), "_key")
+    stored = checkpoint(dealt.sortWithinPartitions("_key"))
+    _let_expire(spark, _checkpoint_folder(stored))
+    return _in_session(stored, spark).withColumnRenamed("_key", key)
+
+
+def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    name = f"shelfcast_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import quarter_key
 from shelfcast.functions.intervals import is_covered
 from shelfcast.functions.metrics import residual
 from shelfcast.functions.numeric import snap_to_zero
@@ -14,6 +15,7 @@ from shelfcast.operators.paths import quantile_band, summarize_paths
 from shelfcast.operators.ranking import latest_per_key
 from shelfcast.operators.reports import DAY_KEY
 from shelfcast.operators.timeline import HORIZON, date_span
+from shelfcast.sources.periods import PeriodTable
 from shelfcast.sources.published import StoredTable
 from shelfcast.sources.scratch import checkpoint, materialize
 from shelfcast.sources.tables import distinct_days, distinct_forecasts
@@ -57,12 +59,13 @@ class ErrorMonitor(FeedJob):
         self.forecasts = materialize(distinct_forecasts(forecast_log).select(*DAY_KEY, "model", "prediction"))
         self.is_forecast = _within(self.forecasts)
         self.counted = SeenDays(spark, f"{folder}/counted_days")
-        self.totals = StoredTable(
+        self.totals = PeriodTable(
             spark,
             f"{folder}/error_totals",
             key=["model", "store_id", "week_start"],
             schema="model string, store_id string, week_start date, "
             "n_pairs bigint, absolute double, squared double, signed double",
+            period=lambda: quarter_key("week_start"),
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:

@@ -1,8 +1,8 @@
 """What all streaming jobs share: the file feed, the batch loop, and the state they keep.
 
 Recounts arrive up to years late and must never be dropped, so no watermark could ever evict
-state. The jobs therefore keep theirs in stored tables rather than in executor memory, and each
-batch writes only the rows it changes.
+state. The jobs therefore keep theirs in stored tables rather than in executor memory, and a
+batch rewrites only the periods that it touches, or a table of a few rows per series.
 
 Spark repeats a batch that was cut short. Every table takes a batch's label once, and each job
 writes the table that tells new rows from old ones last. A repeated batch thus computes the same
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from shelfcast.functions.dates import day_bit, day_block
 from shelfcast.operators.joins import stored_rows_for
 from shelfcast.sources import files
+from shelfcast.sources.periods import PeriodTable
 from shelfcast.sources.published import StoredTable
 from shelfcast.sources.scratch import checkpoint
 
@@ -81,7 +82,8 @@ class SeenDays:
     """Remembers which days of which series were counted, at one bit per day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, ["id", "block"], "id string, block int, seen bigint")
+        layout = "id string, block int, seen bigint"
+        self.table = PeriodTable(spark, path, ["id", "block"], layout, period=lambda: F.shiftright("block", 3))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose day is new, computed now so that they can feed several tables."""

@@ -11,6 +11,7 @@ from shelfcast.operators.reports import PRECEDENCE, latest_reports
 from shelfcast.operators.rolling import LAGS, WINDOWS, reach
 from shelfcast.operators.timeline import HORIZON
 from shelfcast.plans.intake import report_changes, sales_table
+from shelfcast.sources.periods import PeriodTable
 from shelfcast.sources.published import StoredTable
 from shelfcast.sources.scratch import checkpoint
 from shelfcast.streaming.feed import FeedJob, add_to_totals
@@ -36,7 +37,7 @@ class StoreDailyUnits(FeedJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.standing = sales_table(spark, folder)
-        self.totals = StoredTable(
+        self.totals = PeriodTable(
             spark,
             f"{folder}/store_units",
             key=["store_id", "date"],

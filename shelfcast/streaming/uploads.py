@@ -23,7 +23,6 @@ class UploadIntake(FeedJob):
             spark,
             f"{folder}/cells",
             schema=f"{schemas.IDENTIFIER_FIELDS}, d string, sales int, upload_id bigint, line_no int, position int",
-            max_changes=None,
         )
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", schema=uploads.QUARANTINE)
         self.receipts = StoredTable(

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import BROADCAST_LIMIT, as_lookup, join_prices
+from shelfcast.broadcasts import BROADCAST_LIMIT
+from shelfcast.operators.joins import as_lookup, join_prices
 from shelfcast.operators.matrix import SalesMatrix
 from shelfcast.operators.ranking import GROUP_LIMIT, group_quantiles, with_rank
 from shelfcast.queries import features, features_sql, uncertainty, uncertainty_sql
