@@ -15,6 +15,11 @@ long_rows AS (
 
 LOAD_LONG_DEMAND = f"WITH {_LONG} SELECT * FROM long_rows"
 
+BUCKETED_WINDOW_FEATURES = f"""
+WITH {_LONG}
+SELECT id, date, sales, {sql.lag_columns()}, {sql.rolling_columns(mean="avg", std="stddev_samp", max="max")}
+FROM long_rows WHERE date IS NOT NULL"""
+
 BUILD_FEATURE_TABLE = f"""
 WITH {_LONG}
 SELECT *, {sql.lag_columns()}, {sql.rolling_columns(mean="avg", std="stddev_samp", max="max")},

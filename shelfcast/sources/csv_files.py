@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import csv
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from shelfcast.sources import files, schemas
@@ -25,6 +27,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     return reader.csv(path, schema, mode="FAILFAST", enforceSchema=False, multiLine=multiline)
 
 
+def has_line_breaks(*tables: DataFrame) -> bool:
+    """Whether any text of these tables spans lines, so that their CSV files could not be split between tasks."""
+
+    def text(rows: DataFrame) -> DataFrame:
+        return rows.select(F.concat_ws("", *(quoted(name) for name, kind in rows.dtypes if kind == "string")))
+
+    return reduce(DataFrame.union, map(text, tables)).toDF("text").where(F.col("text").rlike("[\r\n]")).count() > 0
+
+
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """Column names of a CSV file, or of a folder of them."""
     if not files.exists(spark, path):
@@ -37,8 +48,8 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 class RawFiles:
     """Where the raw sources lie. Each is one CSV file or a folder of CSV files.
 
-    Set ``multiline`` if quoted text may hold line breaks. Spark then reads each file in one task,
-    so large sources should come as many files.
+    Set ``multiline`` if quoted text in the matrix or the prices may hold line breaks. Spark then reads each
+    file in one task, so large sources should come as many files. The calendar is small and is always read so.
     """
 
     folder: str = "data/raw"
@@ -85,7 +96,7 @@ class RawFiles:
             raise ValueError(f"The source file {path} lacks the columns {', '.join(missing)}.")
         types = dict.fromkeys(header, StringType()) | dict.fromkeys(days, IntegerType())
         fields = [needed.get(column.lower()) or StructField(column, types[column]) for column in header]
-        rows = read_csv(spark, path, StructType(fields), self.multiline)
+        rows = read_csv(spark, path, StructType(fields), self.multiline or name == self.calendar)
         wanted = [*needed, *days]
         return rows if [field.name for field in fields] == wanted else rows.selectExpr(*map(quoted, wanted))
 

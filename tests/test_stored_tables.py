@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import datetime
 import re
+import shutil
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.evaluation.folds import Fold
 from shelfcast.operators.joins import stored_rows_for
+from shelfcast.operators.rolling import add_lags, add_rolling
 from shelfcast.plans import intake
 from shelfcast.plans.refresh import FeatureStore
+from shelfcast.session import run_all
 from shelfcast.sources import schemas, scratch
+from shelfcast.sources.buckets import SeriesBuckets
 from shelfcast.sources.periods import PeriodTable
 from shelfcast.sources.published import StoredTable, superseded_under
 from tests.compare import assert_same_rows
@@ -23,7 +29,7 @@ LAYOUT = "key string, value int"
 
 @pytest.fixture
 def table(spark, tmp_path) -> StoredTable:
-    return StoredTable(spark, str(tmp_path), ["key"], LAYOUT, max_changes=2)
+    return StoredTable(spark, str(tmp_path), ["key"], LAYOUT)
 
 
 def content(table: StoredTable) -> dict:
@@ -38,17 +44,17 @@ def test_an_unwritten_table_is_empty_only_if_its_layout_is_known(spark, table):
         StoredTable(spark, table.path).read()
 
 
-def test_the_latest_upsert_wins_also_across_compaction(spark, table):
+def test_the_latest_upsert_wins_and_leaves_plain_parquet(spark, table):
     table.replace(frame(spark, [("a", 0), ("kept", 9)], LAYOUT))
     for value in range(1, 5):
         table.upsert(frame(spark, [("a", value), (f"new {value}", None)], LAYOUT))
         assert content(table) == {"a": value, "kept": 9} | {f"new {n}": None for n in range(1, value + 1)}
-    assert len(table.current()) == len(table.superseded()) == 3
+    assert len(table.current()) == len(table.superseded()) == 1
+    assert dict(spark.read.parquet(table.current()[0].path).collect()) == content(table)
 
 
 def test_a_labelled_write_happens_once(spark, table):
     table.upsert(frame(spark, [("a", 1)], LAYOUT), "monday")
-    table.compact()
     table.upsert(frame(spark, [("a", 2)], LAYOUT), "monday")
     assert content(table) == {"a": 1}
 
@@ -109,7 +115,7 @@ def scanned_periods(rows) -> set[str]:
 
 @pytest.fixture
 def quarters(spark, tmp_path) -> PeriodTable:
-    table = PeriodTable(spark, str(tmp_path), ["id", "date"], max_changes=2)
+    table = PeriodTable(spark, str(tmp_path), ["id", "date"])
     table.replace(daily(spark, {"a": [0] * 360}))
     return table
 
@@ -123,19 +129,39 @@ def test_a_fold_and_a_batch_read_only_their_own_periods(spark, quarters):
     assert scanned_periods(found) == {"20234"} and found.collect() == [("a", day(300), 0)]
 
 
-def test_compaction_rewrites_only_changed_periods_and_old_changes_expire(spark, quarters, tmp_path):
+def test_an_upsert_rewrites_only_its_periods_and_what_it_supersedes_expires(spark, quarters, tmp_path):
     expected = {day(n): 0 for n in range(360)}
     for units, number in enumerate([5, 100, 5, 400, 100, 6, 5], start=1):
         quarters.upsert(frame(spark, [("a", day(number), units)], "id string, date date, sales int"))
         expected[day(number)] = units
         assert sorted(quarters.read().select("date", "sales").collect()) == sorted(expected.items())
-    rewritten = [
-        sorted(period.name[-5:] for period in version.glob("period=*"))
-        for version in sorted(tmp_path.glob("*-periods"))
-    ]
-    assert rewritten == [["20231", "20232"], ["20231", "20241"]]
-    assert [version.kind for version in quarters.current()] == ["full", "changes"]
-    assert len(list(tmp_path.glob("*-changes"))) == 3
+    written = [sorted(own.name[-5:] for own in Path(version.path).glob("period=*")) for version in quarters.current()]
+    assert written == [["20231", "20232", "20233", "20234"], ["20241"], ["20232"], ["20231"]]
+    assert len(list(tmp_path.iterdir())) == len(written) + 1
+    assert not re.search("Join|Exchange", plan_of(quarters.read()))
+
+
+def test_a_table_of_periods_can_be_emptied_and_filled_again(spark, quarters):
+    quarters.replace(quarters.read().limit(0))
+    quarters.upsert(quarters.read())
+    assert quarters.read().collect() == []
+    quarters.upsert(daily(spark, {"b": [7]}))
+    assert quarters.read().collect() == [("b", day(0), 7)]
+
+
+def test_windows_and_joins_over_bucketed_rows_need_no_shuffle_also_in_a_later_session(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = daily(spark, {str(seed): weekly_sales(60, seed) for seed in range(20)})
+    with pytest.raises(FileNotFoundError):
+        SeriesBuckets(spark, str(tmp_path / "written")).read()
+    written = SeriesBuckets(spark, str(tmp_path / "written")).replace(rows.repartition("id"))
+    # The catalog has never heard of the copy, just as a new session's has not of the original.
+    copied = SeriesBuckets(spark, str(shutil.copytree(tmp_path / "written", tmp_path / "it's a copy"))).read()
+    for stored in (written, copied):
+        features = add_rolling(add_lags(stored))
+        assert "Exchange" not in plan_of(features.join(written.groupBy("id").count(), "id"))
+        assert "SelectedBucketsCount: 1 out of" in plan_of(features.where("id = '7'"))
+    assert_same_rows(features, add_rolling(add_lags(rows)))
 
 
 def test_versions_of_an_earlier_run_are_listed_but_never_deleted(spark, tmp_path):
@@ -155,6 +181,20 @@ def test_stages_expire_with_their_block(spark, tmp_path, monkeypatch):
     assert len(list(tmp_path.glob("*/*"))) == kept.count() == 1
 
 
+def test_a_block_expires_the_stages_of_its_own_jobs_but_not_those_of_other_threads(spark):
+    rows = daily(spark, {"a": [1], "b": [2]})
+    with ThreadPoolExecutor(1) as elsewhere:
+        elsewhere.submit(rows.count).result()
+        with scratch.expiring_stages(spark):
+            foreign = elsewhere.submit(scratch.materialize, rows).result()
+            own = run_all(spark, {"job": lambda: scratch.clustered(rows, "id")})["job"]
+            assert own.sparkSession is spark and "Exchange" not in plan_of(own.groupBy("id").count())
+            assert own.count() == 2
+    assert foreign.count() == 2
+    with pytest.raises(Exception, match="FileNotFound"):
+        own.count()
+
+
 def test_a_refresh_reads_only_the_periods_within_reach_however_long_the_gaps(spark, tmp_path):
     refreshed, rebuilt = (FeatureStore(spark, str(tmp_path / name)) for name in ("refreshed", "rebuilt"))
     final = daily(spark, {"steady": weekly_sales(900), "paused": [*weekly_sales(120), *[None] * 779, 1]}).dropna()
