@@ -1,43 +1,46 @@
-"""One gradient-boosted tree model for all series, trained by MLlib on engineered features."""
+"""One gradient-boosted tree model for all series, as an MLlib pipeline from daily rows to forecasts."""
 
 from __future__ import annotations
 
-import json
-import logging
-import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import as_demand
 from shelfcast.models.base import Forecaster
-from shelfcast.models.boosted_inputs import ModelInputs
+from shelfcast.models.median_boosting import Boosting, MedianBooster, TreeSum
+from shelfcast.models.stages import IS_TARGET, VALIDATES, FeatureBuilder, HierarchyEncoder, InputSelector
+from shelfcast.operators.encoding import TARGET_ENCODED
 from shelfcast.operators.features import FeatureSet
-from shelfcast.operators.rolling import drop_warm_up
 from shelfcast.operators.timeline import HORIZON
-from shelfcast.sources import files
-from shelfcast.sources.published import Output, Version
-from shelfcast.sources.scratch import checkpoint
-
-log = logging.getLogger(__name__)
-
-# MLlib draws rows by partition, so the partitions follow from the rows alone and never from the cluster.
-_FEWEST_TASK_ROWS = 30_000
-_MOST_TASK_ROWS = 2_000_000
-_USUAL_TASKS = 8
+from shelfcast.sources.published import Output
+from shelfcast.sources.schemas import HIERARCHY
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Trained trees together with the encodings and inputs they depend on, and each input's ``gains``."""
+    """A fitted ``pipeline``: encodings, own features if it has any, the list of inputs and the trees."""
+
+    pipeline: PipelineModel
+
+    @property
+    def trees(self) -> TreeSum:
+        return self.pipeline.stages[-1]
+
+    @property
+    def inputs(self) -> list[str]:
+        return self.pipeline.stages[-2].getOrDefault("names")
 
-    trees: GBTRegressionModel
-    inputs: ModelInputs
-    gains: list[float]
+    @property
+    def horizon(self) -> int | None:
+        """How many days ahead its own features are known; ``None`` if it reads those that the rows bring."""
+        builders = (stage for stage in self.pipeline.stages if isinstance(stage, FeatureBuilder))
+        return next((stage.getOrDefault("horizon") for stage in builders), None)
+
+    def cut(self, trees: int) -> BoostedModel:
+        """The model as it was after so many trees."""
+        return BoostedModel(PipelineModel([*self.pipeline.stages[:-1], self.trees.cut(trees)]))
 
     def predict(self, history: DataFrame, targets: DataFrame) -> DataFrame:
         """Add ``prediction`` to the targets. Missing inputs and unseen items drop no row.
@@ -45,21 +48,17 @@ class BoostedModel:
         A model with features of its own builds them from the ``history`` that the targets follow.
         """
         rows = targets
-        if self.inputs.features:
-            both = history.unionByName(targets.withColumn("_is_target", F.lit(True)), allowMissingColumns=True)
-            rows = self.inputs.add_features(both, only=F.isnotnull("_is_target"))
-        scored = self.trees.transform(
-            self.inputs.encode(rows).withColumn("_inputs", array_to_vector(self.inputs.packed()))
-        )
-        return scored.select(*targets.columns, as_demand(F.col("_units") * self.inputs.unit()).alias("prediction"))
+        if self.horizon:
+            rows = history.unionByName(targets.withColumn(IS_TARGET, F.lit(True)), allowMissingColumns=True)
+        return self.pipeline.transform(rows).select(*targets.columns, "prediction")
 
     def importance(self, spark: SparkSession, top: int = 20) -> DataFrame:
-        """The ``top`` inputs by total split gain, with each one's share among them.
+        """The ``top`` inputs by the total gain of the splits on them, with each one's share among them.
 
-        A gain is the mean absolute error, per unit, that an input's splits removed in training.
         Rolling means matter more than their gain shows, since they also set each row's unit.
         """
-        ranked = sorted(zip(self.inputs.names, self.gains), key=lambda entry: (-entry[1], entry[0]))[:top]
+        gains = self.trees.gains(len(self.inputs)).tolist()
+        ranked = sorted(zip(self.inputs, gains), key=lambda entry: (-entry[1], entry[0]))[:top]
         total = sum(gain for _, gain in ranked)
         return spark.createDataFrame(
             [
@@ -70,14 +69,8 @@ class BoostedModel:
         )
 
     def save(self, spark: SparkSession, path: str) -> str:
-        """Publish the model under ``path``; scoring picks it up only once all of it is written."""
-
-        def write(version: Version) -> None:
-            self.trees.save(f"{version.path}/trees")
-            self.inputs.save(spark, version.path)
-            files.write_text(spark, f"{version.path}/gains.json", json.dumps(self.gains))
-
-        return Output(spark, path).publish(write)
+        """Publish the pipeline under ``path``; scoring picks it up only once all of it is written."""
+        return Output(spark, path).publish(lambda version: self.pipeline.write().session(spark).save(version.path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedModel:
@@ -85,39 +78,19 @@ class BoostedModel:
         published = Output(spark, path).current()
         if not published:
             raise FileNotFoundError(f"There is no trained model at {path}. Train one before scoring.")
-        folder = published[-1].path
-        gains = json.loads(files.read_text(spark, f"{folder}/gains.json"))
-        return cls(GBTRegressionModel.load(f"{folder}/trees"), ModelInputs.load(spark, folder), gains)
+        return cls(PipelineModel.read().session(spark).load(published[-1].path))
 
 
 @dataclass(frozen=True)
-class GlobalBoosted(Forecaster):
-    """Boosted trees with absolute-error loss, on the rows whose longest lag is known.
-
-    Under this loss MLlib moves a forecast by at most the learning rate per tree, far too little
-    for a best seller and too much for a slow one. So the trees learn sales in a unit the size of
-    the row's own swings, and the row is weighted by that unit. The loss is still the absolute
-    error in sales, and every series converges at the same pace.
-
-    Up to ``trees`` are grown. The ``validation_share`` of the training rows only judges them: boosting
-    stops with the first tree that lowers their error by less than the share ``tolerance``. With a
-    share of 0, all trees are grown. MLlib draws the ``input_share`` anew for every node.
+class GlobalBoosted(Boosting, Forecaster):
+    """Boosted trees with absolute-error loss, on all rows whose longest lag is known.
 
     By default the rows bring their features with them, of which those ``ignored`` are not used. Given
     ``features``, the model builds its own from rows with calendar columns and prices, and remembers
-    how when it is stored.
+    how when it is stored. The tuning job chooses the number of trees on the last ``validation_days``.
     """
 
-    trees: int = 500
-    learning_rate: float = 0.05
-    leaves: int = 63
-    min_leaf_rows: int = 20
-    row_share: float = 0.8
-    input_share: float = 0.8
-    bins: int = 32
-    seed: int = 42
-    validation_share: float = 0.1
-    tolerance: float = 1e-4
+    validation_days: int = HORIZON
     ignored: tuple[str, ...] = ()
     target_encoding: bool = True
     features: FeatureSet | None = None
@@ -125,71 +98,27 @@ class GlobalBoosted(Forecaster):
 
     needs_features = True
 
-    def fit(self, train: DataFrame) -> BoostedModel:
-        """Train on the rows with known sales. They are read several times, so store them first."""
+    def pipeline(self, columns: list[str]) -> Pipeline:
+        """The stages that learn from rows with these columns."""
+        stages, names = [], [*self.features.names(columns), "sell_price"] if self.features else list(columns)
+        if labelled := [name for name in HIERARCHY if name in columns]:
+            unencoded = [name for name in TARGET_ENCODED if name in labelled and f"te_{name}" not in names]
+            stages.append(HierarchyEncoder(labelled=labelled, averaged=unencoded if self.target_encoding else []))
+            names += stages[0].outputs
+        if self.features:
+            stages.append(FeatureBuilder(features=asdict(self.features), horizon=self.horizon))
+        lags = {int(name.removeprefix("lag_")): name for name in names if name.startswith("lag_")}
+        selector = InputSelector(among=names) if self.features else InputSelector()
+        return Pipeline(stages=[*stages, selector, MedianBooster.of(self, warm=lags[max(lags)] if lags else None)])
+
+    def fit(self, train: DataFrame, validates: Column | None = None) -> BoostedModel:
+        """Train on the rows with known sales. They are read several times, so store them first.
+
+        Rows for which ``validates`` holds teach neither encodings nor trees, and give the trees their ``curve``.
+        """
         train = train.dropna(subset="sales").drop(*self.ignored)
-        inputs = ModelInputs.fit(train, self.features, self.horizon, self.target_encoding)
-        examples = self._examples(train, inputs)
-        sizes = dict(examples.groupBy("_validates").count().collect())
-        if not sizes:
-            raise ValueError("No series has enough history to train the boosted model.")
-        estimator, learned_from = self._estimator(), examples
-        if len(sizes) == 2:
-            learned_from = examples.where("NOT _validates")
-            # Each tree still draws its share of all training rows.
-            estimator.setSubsamplingRate(min(self.row_share / (1 - self.validation_share), 1.0))
-            estimator.setValidationIndicatorCol("_validates").setParams(validationTol=self.tolerance)
-        trees = estimator.fit(examples)
-        log.info("Grew %d trees on %d inputs and %d rows", trees.getNumTrees, len(inputs.names), sum(sizes.values()))
-        return BoostedModel(trees, inputs, _gains(trees, learned_from))
-
-    def _examples(self, train: DataFrame, inputs: ModelInputs) -> DataFrame:
-        """The rows as MLlib takes them, dealt by series in one shuffle that serves the windows too."""
-        count = train.count()
-        tasks = max(min(_USUAL_TASKS, count // _FEWEST_TASK_ROWS), count // _MOST_TASK_ROWS, 1)
-        # Encoded first, so that the shuffle carries short numbers in place of the hierarchy's text.
-        rows = inputs.encode(train)
-        rows = self.features.add_to(rows, self.horizon, tasks=tasks) if self.features else rows.repartition(tasks, "id")
-        lags = [int(name.removeprefix("lag_")) for name in inputs.names if name.startswith("lag_")]
-        draw = F.pmod(F.xxhash64(F.lit(self.seed), "id", "date"), F.lit(2**20)) / 2**20
-        # Row sampling goes by position, so a fixed order makes training repeatable. The checkpoint
-        # spares MLlib's hundreds of passes the feature plan, also after an executor is lost.
-        return checkpoint(
-            (drop_warm_up(rows, lags) if lags else rows)
-            .sortWithinPartitions("id", "date")
-            .withColumns(
-                {"_inputs": inputs.packed(), "_unit": inputs.unit(), "_validates": draw < self.validation_share}
-            )
-            .withColumns({"_inputs": array_to_vector("_inputs"), "label": F.col("sales") / F.col("_unit")})
-            .select("_inputs", "_unit", "_validates", "label")
-        )
-
-    def _estimator(self) -> GBTRegressor:
-        return GBTRegressor(
-            featuresCol="_inputs",
-            weightCol="_unit",
-            predictionCol="_units",
-            lossType="absolute",
-            maxIter=self.trees,
-            stepSize=self.learning_rate,
-            maxDepth=math.ceil(math.log2(self.leaves)),
-            minInstancesPerNode=self.min_leaf_rows,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.input_share)),
-            maxBins=self.bins,
-            seed=self.seed,
-        )
+        marked = train if validates is None else train.withColumn(VALIDATES, validates)
+        return BoostedModel(self.pipeline(train.columns).fit(marked))
 
     def forecast(self, train: DataFrame, targets: DataFrame) -> DataFrame:
         return self.fit(train).predict(train, targets)
-
-
-def _gains(model: GBTRegressionModel, examples: DataFrame) -> list[float]:
-    """Share the error that each tree removes among its inputs, by the gains of its own splits.
-
-    MLlib's gains cannot be added across trees: it fits the first to the labels, and the others to signs.
-    """
-    median, unit = examples.agg(F.percentile_approx("label", 0.5)).scalar(), F.col("_unit")
-    before = examples.agg(F.sum(F.abs(F.col("label") - median) * unit) / F.sum(unit)).first()[0]
-    removed = -np.diff([before, *model.evaluateEachIteration(examples, "absolute")])
-    return (removed.clip(0) @ np.array([tree.featureImportances.toArray() for tree in model.trees])).tolist()
