@@ -1,134 +1,214 @@
-"""Seasonal ARIMA per series, fitted by conditional least squares."""
+"""Seasonal ARIMA per series, by exact maximum likelihood."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.models.per_series import PerSeriesModel, Series
+from shelfcast.models.kalman import Observed, StateSpace, multiply
+from shelfcast.models.per_series import PerSeriesModel, Series, map_histories
+from shelfcast.operators.history import n_values
 
-_NUDGE = 1e-4
-_START_SEASONS = 16
-_GAP_SEASONS = 8
+_NUDGE = 1e-6
+_PROBE = 0.01
+_PRECISE_DAYS = 2**13
+# The conditional cost only approximates the exact one, so it is minimized that many times less closely.
+_ROUGHER = 10
 
 
 @dataclass(frozen=True)
 class SeasonalArima(PerSeriesModel):
-    """ARIMA of ``order`` (p, d, q) and ``seasonal_order`` (P, D, Q, period in days).
+    """ARIMA of ``order`` (p, d, q) and ``seasonal_order`` (P, D, Q, period in days) on calendar days.
 
-    Series lie on a grid of calendar days, so that gaps keep the weekly phase. A missing day takes
-    the model's own one-step forecast, and the days to forecast are simply missing days at the end.
-    Each series' fit ends when a step promises to lower its squared error by less than the share ``tolerance``.
+    Missing days are unobserved: the filter carries its uncertainty across them, for months or years. The
+    autoregression stays stationary, and the moving averages are free. A fit ends when neither a quasi-Newton
+    step nor moving one coefficient by 0.01 gains more than ``tolerance`` in log-likelihood.
+
+    Unless ``exact``, the fit stops at the conditional least squares estimate from which the exact one starts.
+    Forecasts come from the exact filter either way. Double precision cannot carry it over more than 22 years
+    without a value, as after a mistyped date: such a series has no ``estimate``, and is forecast from what follows.
     """
 
     order: tuple[int, int, int] = (2, 1, 2)
     seasonal_order: tuple[int, int, int, int] = (1, 1, 1, 7)
-    tolerance: float = 1e-4
+    exact: bool = True
+    tolerance: float = 0.02
     max_iterations: int = 200
 
     @property
-    def _memory(self) -> int:
-        """Days that the model looks back, rounded up to whole seasons."""
-        (p, d, q), (seasonal_p, seasonal_d, seasonal_q, period) = self.order, self.seasonal_order
-        longest = max(p + d + (seasonal_p + seasonal_d) * period, q + seasonal_q * period)
-        return (longest // period + 1) * period
+    def coefficients(self) -> list[str]:
+        """The names of the coefficients, in order. A lone seasonal one has no number."""
+        return [
+            kind if count == 1 and kind.startswith("s") else f"{kind}{lag}"
+            for kind, count in self._counts.items()
+            for lag in range(1, count + 1)
+        ]
+
+    @property
+    def _counts(self) -> dict[str, int]:
+        return {"ar": self.order[0], "ma": self.order[2], "sar": self.seasonal_order[0], "sma": self.seasonal_order[2]}
+
+    @property
+    def _differences(self) -> np.ndarray:
+        lags = [1] * self.order[1] + [self.seasonal_order[3]] * self.seasonal_order[1]
+        return reduce(np.convolve, (_polynomial(-np.ones(1), lag) for lag in lags), np.ones(1))
+
+    @property
+    def _state_size(self) -> int:
+        return self._state_space(np.zeros((1, 1, len(self.coefficients)))).size
 
     @property
     def min_values(self) -> int:
-        return self._memory + self.seasonal_order[3]
+        return (self._state_size // self.seasonal_order[3] + 2) * self.seasonal_order[3]
 
     def predict(self, batch: list[Series]) -> Sequence[np.ndarray]:
-        rows = [self._grid_rows(series) for series in batch]
-        grid = self._lay_out(batch, rows)
-        filled, _ = self._filter(self._fit(grid), grid)
-        return [column[own[len(series.days) :]] for column, own, series in zip(filled.T, rows, batch)]
-
-    def _grid_rows(self, series: Series) -> np.ndarray:
-        """Where the series' days and then its targets lie. Long gaps are shortened by whole seasons,
-        so that neither the grid nor the model's drift grows with them.
+        """From the ``fitted`` coefficients of series that bring them, else from a new fit."""
+        batch = [_within_precision(series) for series in batch]
+        observed, given = self._observed(batch), [series.fitted for series in batch]
+        model = self._state_space((self._fit(batch, observed) if given[0] is None else np.array(given))[:, None])
+        return model.forecast(model.filter(observed).state, [own.target_days - own.days[-1] - 1 for own in batch])
+
+    def estimate(self, history: DataFrame) -> DataFrame:
+        """Per series with any value: ``n_values``, the ``coefficients``, ``sigma2`` and ``log_likelihood``.
+
+        That is the density of its values given as many on consecutive days as differencing uses up. Without such
+        days, with too few values, with no noise left to measure or on failure, all are null and it is a ``fallback``.
         """
+        fits = map_histories(history.where(n_values() > 0), self._estimates, self.min_values, self.batch_size)
+        names = [*self.coefficients, "sigma2", "log_likelihood"]
+        figures = (F.get("outputs", place).alias(name) for place, name in enumerate(names))
+        count = n_values().cast("long").alias("n_values")
+        return fits.select("id", count, *figures, F.isnull("outputs").alias("fallback"))
+
+    def forecast_from(self, estimates: DataFrame, history: DataFrame, targets: DataFrame) -> DataFrame:
+        """Forecast with stored ``estimates``, in one pass of the filter. A series that has none gets its mean."""
+        stored = estimates.where("NOT fallback").select("id", F.array(*self.coefficients).alias("fitted"))
+        return self.forecast_history(history.join(stored.hint("merge"), "id", "left"), targets)
+
+    def _estimates(self, batch: list[Series]) -> np.ndarray:
+        usable = [_within_precision(series) for series in batch]
+        observed, spent = self._observed(usable), len(self._differences) - 1
+        coefficients = self._fit(usable, observed)
+        costs, variances, _ = self._costs(coefficients[:, None], observed)
+        figures = np.hstack([coefficients, variances, -costs])
+        for own, series in zip(figures, batch):
+            longest_run = np.unique(series.days - np.arange(len(series.days)), return_counts=True)[1].max()
+            if longest_run < spent or np.diff(series.days).max() > _PRECISE_DAYS:
+                own[:] = np.nan
+        return figures
+
+    def _observed(self, batch: list[Series]) -> list[Observed]:
+        size = self._state_size
+        return [Observed.of(own.days, own.values, partial(self._unknowns, own.days), size) for own in batch]
+
+    def _unknowns(self, known: np.ndarray, days: np.ndarray) -> np.ndarray:
+        """The polynomials in time, per day of the season and overall, that differencing turns into 0."""
+        _, seasonal_d, _, period = self.seasonal_order
+        powers = ((days - known[0]) / (np.ptp(known) + 1))[:, None] ** np.arange(seasonal_d + self.order[1])
+        seasonal = np.eye(period)[days % period, :, None] * powers[:, None, :seasonal_d]
+        return np.hstack([seasonal.reshape(len(days), period * seasonal_d), powers[:, seasonal_d:]])
+
+    def _state_space(self, coefficients: np.ndarray) -> StateSpace:
+        """From coefficients by series, variant and name."""
+        ar, ma, sar, sma, _ = np.split(np.moveaxis(coefficients, -1, 0), np.cumsum(list(self._counts.values())))
         period = self.seasonal_order[3]
-        gaps = np.diff(np.concatenate([series.days[:1], series.days, series.target_days]))
-        return self._memory + np.cumsum(np.minimum(gaps, _GAP_SEASONS * period + gaps % period))
+        return StateSpace(
+            multiply(_polynomial(-ar, 1), _polynomial(-sar, period)),
+            self._differences,
+            multiply(_polynomial(ma, 1), _polynomial(sma, period)),
+        )
 
-    def _lay_out(self, batch: list[Series], rows: list[np.ndarray]) -> np.ndarray:
-        """Days by series, NaN where missing. Each series is preceded by its early seasonal means."""
-        period = self.seasonal_order[3]
-        grid = np.full((1 + max(own.max() for own in rows), len(batch)), np.nan)
-        for column, own, series in zip(grid.T, rows, batch):
-            known = own[: len(series.days)]
-            column[known] = series.values
-            early = slice(_START_SEASONS * period)
-            phases, values = known[early] % period, series.values[early]
-            means = (np.bincount(phases, values, period) + values.mean()) / (np.bincount(phases, None, period) + 1)
-            column[: self._memory] = np.resize(means, self._memory)
-        return grid
-
-    def _fit(self, grid: np.ndarray) -> np.ndarray:
-        """Levenberg-Marquardt steps for all series at once, each accepted or refused per series."""
-        (p, _, q), (seasonal_p, _, seasonal_q, _) = self.order, self.seasonal_order
-        # Start from exponential smoothing: no autoregression, and a strong first moving-average term.
-        start = np.concatenate([np.zeros(p + seasonal_p), *(1.5 * (np.arange(n) == 0) for n in (q, seasonal_q))])
-        size, count = len(start), grid.shape[1]
-        nudges = _NUDGE * np.eye(size, size + 1, 1)
-        best, trial = np.tile(start[:, None], (2, 1, count))
-        moments, damping = np.zeros((count, size + 1, size + 1)), np.full(count, 0.01)
-        loss, active = np.full(count, np.inf), np.arange(count if size else 0)
+    def _costs(self, coefficients: np.ndarray, batch: list[Observed], exact: bool = True) -> tuple[np.ndarray, ...]:
+        """Negative log-likelihoods, the best variances, and errors whose sum of squares orders variants alike.
+
+        The cost is infinite where a variant is not stationary, or leaves nothing but rounding errors.
+        """
+        counts, volumes, sizes = np.array(
+            [(len(own.values) - len(own.reveals), own.log_volume, np.abs(own.values).max()) for own in batch]
+        ).T[:, :, None]
+        with np.errstate(all="ignore"):
+            errors, log_variances, _ = self._state_space(coefficients).filter(batch, exact)
+            variances = (errors**2).sum(axis=0) / counts
+            costs = (counts * (np.log(2 * np.pi * variances) + 1) + log_variances) / 2 + volumes
+            costs[~(variances > (1e-10 * sizes) ** 2)] = np.inf
+            return costs, variances, errors * np.exp(log_variances / (2 * counts))
+
+    def _fit(self, series: list[Series], batch: list[Observed]) -> np.ndarray:
+        """Descend from exponential smoothing, first on the conditional cost and then on the exact one.
+
+        That has saddles where a moving average has a unit root, so it starts anew from any better neighbour.
+        """
+        start = [-0.85 * (name in ("ma1", "sma", "sma1")) for name in self.coefficients]
+        centred = [Observed.centred(own.days, own.values, self.seasonal_order[3]) for own in series]
+        starts = np.tile(start, (len(batch), 2, 1))
+        starts[:, 0], _ = self._descend(starts[:, 0], centred, exact=False)
+        # A very long gap can mislead the conditional fit, so the exact cost has to agree that it is the better.
+        best = starts[np.arange(len(batch)), self._costs(starts, batch)[0].argmin(axis=1)]
+        probes = _PROBE * np.vstack([np.eye(len(start)), -np.eye(len(start))])
+        active = np.arange(len(batch) if start and self.exact else 0)
+        for _ in range(self.max_iterations):
+            if not (own := [batch[place] for place in active]):
+                break
+            best[active], cost = self._descend(best[active], own, exact=True)
+            costs = self._costs(best[active, None] + probes, own)[0]
+            gains = costs.min(axis=1) < cost - self.tolerance
+            active = active[gains]
+            best[active] += probes[costs[gains].argmin(axis=1)]
+        return best
+
+    def _slopes(self, points: np.ndarray, batch: list[Observed], exact: bool) -> tuple[np.ndarray, ...]:
+        """Each series' cost, its gradient, and the Gauss-Newton estimate of its curvature."""
+        # The variance over a gap, and with it the rounding error that a nudge must outweigh, grows with its length.
+        size, nudges = points.shape[1], _NUDGE * np.sqrt([[1 + own.gaps.max()] for own in batch])
+        costs, _, errors = self._costs(points[:, None] + nudges[:, None] * np.eye(size + 1, size, -1), batch, exact)
+        changes = ((errors[..., 1:] - errors[..., :1]) / nudges).swapaxes(0, 1)
+        noise = (errors[..., 0] ** 2).sum(axis=0) / [len(own.values) for own in batch]
+        cost = np.where(np.isfinite(costs).all(axis=1), costs[:, 0], np.inf)
+        with np.errstate(all="ignore"):
+            return cost, (costs[:, 1:] - costs[:, :1]) / nudges, changes.mT @ changes / noise[:, None, None]
+
+    def _descend(self, best: np.ndarray, batch: list[Observed], exact: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Damped steps for all series at once, each accepted or refused per series.
+
+        Gauss-Newton misjudges the exact cost near a unit root, so there BFGS updates take over after the first step.
+        """
+        cost, slope, curvature = self._slopes(best, batch, exact)
+        damping, active = np.full(len(batch), 30.0), np.flatnonzero(np.isfinite(cost))
         for _ in range(self.max_iterations):
+            damped = curvature[active] + damping[active, None, None] * np.eye(best.shape[1])
+            step = -np.linalg.solve(damped, slope[active, :, None])
+            is_promising = -(step[..., 0] * slope[active]).sum(axis=1) > self.tolerance * (1 if exact else _ROUGHER)
+            active, step = active[is_promising], step[is_promising]
             if not len(active):
                 break
-            nudged = (trial[:, active, None] + nudges[:, None, :]).reshape(size, -1)
-            _, errors = self._filter(nudged, np.repeat(grid[:, active], size + 1, axis=1))
-            errors = errors.reshape(-1, len(active), size + 1).swapaxes(0, 1)
-            errors[:, :, 1:] = (errors[:, :, 1:] - errors[:, :, :1]) / _NUDGE
-            products = errors.swapaxes(1, 2) @ errors
-            better = products[:, 0, 0] < loss[active]
+            trial = best[active] + step[..., 0]
+            trial_cost, trial_slope, gauss_newton = self._slopes(trial, [batch[series] for series in active], exact)
+            seen, expected = (trial_slope - slope[active])[..., None], curvature[active] @ step
+            with np.errstate(all="ignore"):
+                update = seen @ seen.mT / (seen.mT @ step) - expected @ expected.mT / (expected.mT @ step)
+                is_convex = ((seen.mT @ step)[:, 0, 0] > 0) & np.isfinite(update).all(axis=(1, 2))
+            curvature[active[is_convex]] += update[is_convex]
+            better = trial_cost < cost[active]
+            damping[active] = np.where(better, damping[active] / 3, 10 * damping[active] + 10)
             accepted = active[better]
-            best[:, accepted], moments[accepted] = trial[:, accepted], products[better]
-            loss = moments[:, 0, 0]
-            damping[active] *= np.where(better, 0.3, 10.0)
-            curvature = moments[:, 1:, 1:] + (damping * loss + 1e-9)[:, None, None] * np.eye(size)
-            step = np.linalg.solve(curvature, moments[:, 1:, :1])[:, :, 0]
-            trial, promised = best - step.T, (step * moments[:, 1:, 0]).sum(axis=1)
-            active = active[promised[active] > self.tolerance * loss[active]]
-        return best
+            best[accepted], cost[accepted], slope[accepted] = trial[better], trial_cost[better], trial_slope[better]
+            if not exact:
+                curvature[accepted] = gauss_newton[better]
+        return best, cost
+
 
-    def _filter(self, parameters: np.ndarray, grid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Run one model per column through time; gives the filled grid and the one-step errors."""
-        (p, d, q), (seasonal_p, seasonal_d, _, period) = self.order, self.seasonal_order
-        ar, seasonal_ar, ma, seasonal_ma = np.split(parameters, np.cumsum([p, seasonal_p, q]))
-        differences = [_polynomial(np.ones((1, 1)), lag) for lag in [1] * d + [period] * seasonal_d]
-        on_values = -reduce(_multiply, [_stable(ar, 1), _stable(seasonal_ar, period), *differences])[:0:-1]
-        on_errors = _multiply(_stable(ma, 1), _stable(seasonal_ma, period))[:0:-1].copy()
-        values, missing, errors = grid.copy(), np.isnan(grid), np.zeros_like(grid)
-        for day in range(self._memory, len(grid)):
-            expected = np.einsum("ij,ij->j", on_values, values[day - len(on_values) : day])
-            expected += np.einsum("ij,ij->j", on_errors, errors[day - len(on_errors) : day])
-            np.copyto(values[day], expected, where=missing[day])
-            errors[day] = values[day] - expected
-        return values, errors
+def _within_precision(series: Series) -> Series:
+    first = np.flatnonzero(np.diff(series.days, prepend=series.days[0]) > _PRECISE_DAYS).max(initial=0)
+    return series._replace(days=series.days[first:], values=series.values[first:])
 
 
 def _polynomial(coefficients: np.ndarray, spacing: int) -> np.ndarray:
-    """Per column, the lag polynomial ``1 - c1 B^s - c2 B^2s - ...``."""
-    terms = np.zeros((len(coefficients) * spacing + 1, coefficients.shape[1]))
-    terms[0], terms[spacing::spacing] = 1, -coefficients
+    """The lag polynomial ``1 + c1 B^s + c2 B^2s + ...``."""
+    terms = np.zeros((len(coefficients) * spacing + 1, *coefficients.shape[1:]))
+    terms[0], terms[spacing::spacing] = 1, coefficients
     return terms
-
-
-def _stable(free: np.ndarray, spacing: int) -> np.ndarray:
-    """Read free parameters as partial autocorrelations, so that no fit can explode (Jones 1980)."""
-    coefficients = free[:0]
-    for partial in 0.995 * np.tanh(free):
-        coefficients = np.vstack([coefficients - partial * coefficients[::-1], partial])
-    return _polynomial(coefficients, spacing)
-
-
-def _multiply(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    product = np.zeros((len(left) + len(right) - 1, left.shape[1]))
-    for power, coefficient in enumerate(right):
-        product[power : power + len(left)] += left * coefficient
-    return product

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import array_mean
@@ -26,16 +26,20 @@ log = logging.getLogger(__name__)
 
 
 class Series(NamedTuple):
-    """One series' training values and targets, in date order. Days count from 1970."""
+    """One series' training values and targets, in date order, and what was ``fitted`` to it before, if anything.
+
+    Days count from 1970.
+    """
 
     id_hash: int
     days: np.ndarray
     values: np.ndarray
-    target_days: np.ndarray
-    steps: np.ndarray
+    target_days: np.ndarray | None = None
+    steps: np.ndarray | None = None
+    fitted: np.ndarray | None = None
 
 
-# Gives, for each series of a batch, an array with one entry or one row per target.
+# Gives, for each series of a batch, an array with one entry or one row per target, or any without targets.
 BatchFunction = Callable[[list[Series]], Sequence[np.ndarray]]
 
 
@@ -43,8 +47,8 @@ def _attempt(function: BatchFunction, batch: list[Series], errors: list[str]) ->
     """Flat outputs per series, ``None`` for failures. A failing batch is retried series by series."""
     try:
         with np.errstate(all="ignore"):
-            results = zip(function(batch), batch, strict=True)
-            outputs = [np.asarray(result, float).reshape(len(series.steps), -1) for result, series in results]
+            rows = (1 if series.steps is None else len(series.steps) for series in batch)
+            outputs = [np.asarray(own, float).reshape(n, -1) for own, n in zip(function(batch), rows, strict=True)]
     except Exception as error:
         if len(batch) > 1:
             return [_attempt(function, [series], errors)[0] for series in batch]
@@ -57,13 +61,10 @@ def _run_in_batches(packed: pd.DataFrame, function: BatchFunction, min_values: i
     lengths = np.array([0 if values is None else len(values) for values in packed["values"]])
     # Series of like length go together, so that little of a batch is padding.
     ready = [row for row in np.argsort(lengths) if lengths[row] >= min_values]
-    fields, outputs, errors = packed.to_numpy(), [None] * len(packed), []
+    fields, outputs, errors = packed.to_dict("records"), [None] * len(packed), []
     for start in range(0, len(ready), batch_size):
         rows = ready[start : start + batch_size]
-        batch = [
-            Series(id_hash, days.astype(int), values.astype(float), target_days.astype(int), steps)
-            for id_hash, days, values, target_days, steps in fields[rows]
-        ]
+        batch = [Series(**fields[row]) for row in rows]
         for row, output in zip(rows, _attempt(function, batch, errors)):
             outputs[row] = output
     if errors:
@@ -71,6 +72,21 @@ def _run_in_batches(packed: pd.DataFrame, function: BatchFunction, min_values: i
     return pd.Series(outputs, dtype=object)
 
 
+def _outputs(function: BatchFunction, min_values: int, batch_size: int, **fields: Column) -> Column:
+    """The function's flat outputs for each row of packed histories, given further ``fields`` of its ``Series``."""
+    ship_code_with_tasks()
+    run = F.pandas_udf(lambda packed: _run_in_batches(packed, function, min_values, batch_size), "array<double>")
+    values = F.when(fields["fitted"].isNotNull(), F.col("values")) if "fitted" in fields else F.col("values")
+    fields |= {"days": F.col("days").cast("array<long>"), "values": values.cast("array<double>")}
+    return run(F.struct(F.xxhash64("id").alias("id_hash"), *(column.alias(name) for name, column in fields.items())))
+
+
+def map_histories(history: DataFrame, function: BatchFunction, min_values: int, batch_size: int) -> DataFrame:
+    """Add to each history the function's ``outputs`` for it, which are null as in ``map_series``."""
+    dealt = history.repartition(task_count(history.sparkSession), F.xxhash64("id"))
+    return dealt.withColumn("outputs", _outputs(function, min_values, batch_size))
+
+
 def map_series(
     history: DataFrame,
     targets: DataFrame,
@@ -82,19 +98,18 @@ def map_series(
     """Add to each target the function's ``outputs`` for it, and its ``series_mean`` in training.
 
     ``outputs`` is null where the series has fewer than ``min_values`` values, the function raises,
-    or a result is not finite.
+    or a result is not finite. If the histories have a column ``fitted``, it is also null where that is.
     """
-    ship_code_with_tasks()
-    run = F.pandas_udf(lambda packed: _run_in_batches(packed, function, min_values, batch_size), "array<double>")
     keys = [*by, "id"]
     carried = [name for name in targets.columns if name not in (*keys, "date")]
     wanted = targets.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("date", *carried))).alias("_targets"))
-    target_days = F.transform("_targets", lambda target: F.unix_date(target.date))
-    inputs = (F.xxhash64("id"), F.col("days"), F.col("values"), target_days, F.col("_targets.step"))
+    target_days = F.transform("_targets", lambda target: F.unix_date(target.date).cast("long"))
+    fields = {"target_days": target_days, "steps": F.col("_targets.step")}
+    fields |= {name: F.col(name) for name in history.columns if name == "fitted"}
     fitted = (
         wanted.join(history.hint("merge"), keys, "left")
         .repartition(task_count(history.sparkSession), F.xxhash64(*keys))
-        .withColumn("_flat", run(F.struct(*(column.alias(name) for name, column in zip(Series._fields, inputs)))))
+        .withColumn("_flat", _outputs(function, min_values, batch_size, **fields))
         .withColumns(
             {"series_mean": array_mean("values"), "_width": (F.array_size("_flat") / F.size("_targets")).cast("int")}
         )
