@@ -46,6 +46,11 @@ class Fold(NamedTuple):
         tested = _pruned(rows, self.cutoff, self.test_end).where(self.is_test())
         return tested.withColumn("step", F.datediff("date", F.lit(self.cutoff)))
 
+    def days_ahead(self, series: DataFrame) -> DataFrame:
+        """``id``, ``date`` and ``step`` of every day of the test period, for one row per series."""
+        steps = series.select("id", F.explode(F.sequence(F.lit(1), F.lit(self.horizon))).alias("step"))
+        return steps.select("id", F.date_add(F.lit(self.cutoff), "step").alias("date"), "step")
+
 
 def _pruned(rows: DataFrame, first: datetime.date | None, last: datetime.date) -> DataFrame:
     """Of rows that are stored by quarter, just the partitions that hold these dates."""

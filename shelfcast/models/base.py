@@ -25,6 +25,9 @@ class Forecaster(ABC):
     reads_history = False
     """Whether the model packs its training rows, so that it is better given them packed."""
 
+    cuts_own_folds = False
+    """Whether it takes the targets of many folds at once, and learns for each from the rows through its ``cutoff``."""
+
     @abstractmethod
     def forecast(self, train: DataFrame, targets: DataFrame) -> DataFrame:
         """Forecast from daily rows."""

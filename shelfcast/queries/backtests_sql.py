@@ -44,3 +44,15 @@ BACKTEST_RESUME = f"""
 WITH {_TAIL_SPLIT}
 SELECT 'series_mean' AS model, fold, id, date, sales, greatest(0, series_mean) AS prediction FROM test
 UNION ALL SELECT 'weekday_mean', fold, id, date, sales, greatest(0, coalesce(weekday_mean, series_mean)) FROM test"""
+
+# What the forecaster of ``feature_plugin_backtest`` reads in each fold. Its five inputs start at ``level``.
+PLUGIN_INPUTS = f"""
+WITH {sql.PRICED},
+inputs AS (
+    SELECT id, date, sales, max(date) OVER () - date AS age,
+        avg(sales) OVER ({sql.BY_DATE} ROWS BETWEEN 55 PRECEDING AND 28 PRECEDING) AS level,
+        ln(if(sell_price > 0, sell_price, NULL)) AS log_price, {sql.HAS_EVENT},
+        coalesce({sql.BENEFIT_FLAG}, 0) AS is_snap, (isodow(date) >= 6)::INT AS is_weekend
+    FROM priced)
+SELECT fold, age >= 112 - 28 * fold AS is_train, inputs.*
+FROM inputs JOIN range(1, 4) AS folds(fold) ON age >= 84 - 28 * fold"""

@@ -17,6 +17,7 @@ from shelfcast.models.base import FrameFunction
 from shelfcast.models.baselines import GlobalMean, SeriesMean, WeeklyNaive
 from shelfcast.models.sampling import ResampledPaths
 from shelfcast.sources import files
+from shelfcast.sources.published import superseded_under
 from tests.compare import assert_same_rows
 from tests.frames import daily, day, frame, weekly_sales
 
@@ -96,7 +97,7 @@ def test_a_resumed_run_keeps_finished_work_and_redoes_the_half_written(rows, tmp
     assert_same_rows(stopped.run(resume=True), expected)
     complete = stored_files()
     assert before.items() <= complete.items()
-    assert len(list((tmp_path / "stopped" / "mean" / "fold-1").iterdir())) == 1
+    assert len(list((tmp_path / "stopped").glob("*/mean/fold-1/*"))) == 1
     assert_same_rows(stopped.run(resume=True), expected)
     assert stored_files() == complete
     assert_same_rows(stored_predictions(rows.sparkSession, stopped.folder), expected)
@@ -112,6 +113,16 @@ def test_a_rerun_shows_nothing_of_the_run_before(rows, tmp_path):
     again = Backtest(rows, {"model": FrameFunction(only_on_the_second_fold)}, FOLDS, str(tmp_path)).run()
     assert again.select("model", "fold").distinct().collect() == [("model", 2)]
     assert_same_rows(stored_predictions(rows.sparkSession, str(tmp_path)), again)
+    earlier, latest = sorted(map(str, tmp_path.iterdir()))
+    assert_same_rows(rows.sparkSession.read.parquet(latest, recursiveFileLookup=True), again)
+    assert superseded_under(rows.sparkSession, str(tmp_path)) == [earlier]
+
+
+def test_a_resume_without_a_model_keeps_the_others_work_and_nothing_of_its_own(rows, tmp_path, monkeypatch):
+    first = Backtest(rows, {"mean": SeriesMean(), "retired": WeeklyNaive()}, FOLDS[:1], str(tmp_path)).run()
+    monkeypatch.delattr(backtest, "walk_forward")
+    Backtest(rows, {"mean": SeriesMean()}, FOLDS[:1], str(tmp_path)).run(resume=True)
+    assert_same_rows(stored_predictions(rows.sparkSession, str(tmp_path)), first.where("model = 'mean'"))
 
 
 def test_a_resume_with_other_settings_or_rows_computes_anew(rows, tmp_path):
