@@ -7,29 +7,27 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import SparkContext
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from shelfcast.evaluation.folds import Fold
-from shelfcast.models import boosted
 from shelfcast.models.additive import TrendSeasonal
 from shelfcast.models.arima import SeasonalArima
 from shelfcast.models.base import FrameFunction
 from shelfcast.models.baselines import GlobalMean, SeriesMean
-from shelfcast.models.boosted import BoostedModel, GlobalBoosted
 from shelfcast.models.ensemble import Ensemble, normalized
 from shelfcast.models.per_series import PerSeriesModel, SeriesFunction
 from shelfcast.models.pretrained import PretrainedSampler, pretrain
 from shelfcast.models.recursive_boosted import RecursiveBoosted
 from shelfcast.models.recursive_linear import RecursiveLinear
+from shelfcast.models.recursive_pooled import RecursivePooled
 from shelfcast.models.sampling import ResampledPaths
 from shelfcast.models.sequence import GlobalSequence
-from shelfcast.operators.features import FeatureSet
 from shelfcast.operators.history import STEP_LAGS, hold_out, next_days, pack_history
 from shelfcast.sources.published import StoredTable
-from shelfcast.sources.scratch import checkpoint
+from shelfcast.sources.scratch import Workspace, checkpoint
 from tests.compare import assert_same_rows
-from tests.frames import WEEK, as_series, column, daily, day, weekly_sales
+from tests.frames import WEEK, as_series, column, daily, day, plan_of, weekly_sales
 
 
 def lag_examples(*series) -> tuple[np.ndarray, np.ndarray]:
@@ -166,6 +164,24 @@ def test_the_linear_model_matches_minimum_norm_least_squares(spark, series):
     np.testing.assert_allclose(column(forecast, "prediction"), np.ravel(expected), atol=1e-8)
 
 
+def test_the_pooled_recursion_equals_a_plain_loop_and_runs_no_python(spark, monkeypatch):
+    series = {"a": weekly_sales(200), "b": weekly_sales(43, 1, 30), "short": weekly_sales(42)}
+    history, settings = checkpoint(pack_history(daily(spark, series))), RecursivePooled(trees=2, min_leaf_rows=5)
+    model, expected = settings.fit(history), []
+    for values in (list(series["a"]), list(series["b"])):
+        for _ in range(28):
+            unit = np.mean(values[-28:]) + 1
+            inputs = Vectors.dense([*(values[-lag] / unit for lag in STEP_LAGS), unit])
+            values.append(max(0, unit * model.predict(inputs)))
+        expected += values[-28:]
+    plans, advance = [], Workspace.advance
+    monkeypatch.setattr(Workspace, "advance", lambda work, state: plans.append(plan_of(state)) or advance(work, state))
+    forecast = settings.forecast_history(history, next_days(history))
+    np.testing.assert_allclose(column(forecast, "prediction"), expected + [series["short"].mean()] * 28)
+    assert len(plans) == 5 and "Python" not in "".join([*plans, plan_of(forecast)])
+    assert column(settings.forecast_history(history.limit(0), next_days(history, 1)), "fallback") == [True] * 3
+
+
 def test_the_sequence_model_minimizes_huber_loss_over_all_windows(spark):
     series = {name: weekly_sales(days, days) for name, days in (("a", 400), ("b", 300), ("c", 56), ("short", 55))}
     series["a"][::37] = 60
@@ -274,50 +290,3 @@ def test_an_ensemble_goes_on_without_a_failed_member(spark, caplog, reweight, ex
     forecast = ensemble.forecast(fold.train(rows), fold.targets(rows))
     assert forecast.select(*members, "prediction").collect() == [(2, 4, None, expected)]
     assert "broken failed" in caplog.text
-
-
-def test_the_global_model_repeats_itself_survives_storage_and_drops_no_row(spark, tmp_path):
-    series = {"slow": weekly_sales(228), "fast": weekly_sales(228, 1, size=60), "new": [None] * 210 + [3] * 18}
-    calendar = {"item_id": F.col("id"), "month": F.month("date"), "event_name_1": F.lit("")}
-    rows, fold = checkpoint(daily(spark, series).dropna().withColumns(calendar)), Fold(1, day(199))
-    train, targets = fold.train(rows), fold.targets(rows)
-    settings = GlobalBoosted(trees=2, leaves=16, min_leaf_rows=5, input_share=1, features=FeatureSet().leak_free())
-    with pytest.raises(FileNotFoundError, match="no trained model"):
-        BoostedModel.load(spark, str(tmp_path))
-
-    settings.fit(train).save(spark, str(tmp_path))
-    forecast = BoostedModel.load(spark, str(tmp_path)).predict(train, targets).drop("sales").toArrow()
-    assert_same_rows(forecast, settings.forecast(train.repartition(3), targets.drop("sales")))
-    scored = forecast.to_pandas().sort_values("date")
-    assert len(scored) == 28 + 28 + 18 and (scored.prediction >= 0).all()
-    np.testing.assert_allclose(scored[scored.id == "fast"].prediction, 60 * np.resize(WEEK, 228)[200:], rtol=0.25)
-    with pytest.raises(ValueError, match="enough history"):
-        replace(settings, target_encoding=False).fit(Fold(1, day(20)).train(rows).drop("item_id"))
-
-
-@pytest.fixture(scope="module")
-def featured(spark):
-    rows = daily(spark, {str(seed): weekly_sales(300, seed, size=1 + seed) for seed in range(12)})
-    return checkpoint(FeatureSet((7, 14), (7,), calendar=False, target_encoding=False).add_to(rows, horizon=7))
-
-
-def test_boosting_in_several_partitions_does_not_depend_on_the_cluster(featured, monkeypatch, setting):
-    monkeypatch.setattr(boosted, "_FEWEST_TASK_ROWS", 600)
-    fold, forecasts = Fold(1, day(292), 7), []
-    for cores in (2, 3):
-        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        setting("spark.sql.shuffle.partitions", cores)
-        rows = featured.repartition(cores)
-        forecasts.append(GlobalBoosted(trees=3, leaves=8).forecast(fold.train(rows), fold.targets(rows)).toArrow())
-    assert_same_rows(*forecasts)
-
-
-def test_boosting_stops_on_its_validation_error_and_gains_are_the_error_removed(featured):
-    settings = GlobalBoosted(leaves=4, learning_rate=0.3)
-    assert 1 < settings.fit(featured).trees.getNumTrees < 30
-    model = replace(settings, trees=4, validation_share=0).fit(featured)
-    assert model.trees.getNumTrees == 4
-    rows = model.predict(featured, featured.dropna(subset="lag_14")).withColumn("unit", model.inputs.unit()).toPandas()
-    constant = (rows.sales / rows.unit).median() * rows.unit
-    removed = (rows.sales - constant).abs().sum() - (rows.sales - rows.prediction).abs().sum()
-    assert sum(model.gains) == pytest.approx(removed / rows.unit.sum(), rel=0.01)
