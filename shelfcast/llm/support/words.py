@@ -39,6 +39,10 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def _eight_bytes_at(data: np.ndarray) -> np.ndarray:
+    return np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+
+
 @dataclass(frozen=True)
 class HashedWords:
     """A 64-bit hash of every word of some texts, in order, and the number of words in each text.
@@ -57,10 +61,9 @@ class HashedWords:
         data, bounds = utf8_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " " * 8))
         edges = np.flatnonzero(np.diff(word_bytes.take(data), prepend=False))
         starts, lengths = edges[0::2], edges[1::2] - edges[0::2]
-        eight_bytes_at = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
 
         def chunk(start: np.ndarray, left: np.ndarray) -> np.ndarray:
-            content = eight_bytes_at[start] & _LOW_BYTES[np.minimum(left, 8)]
+            content = _eight_bytes_at(data)[start] & _LOW_BYTES[np.minimum(left, 8)]
             return scramble(scramble(content) + left.astype(np.uint64) * MULTIPLIER)
 
         hashes = chunk(starts, lengths)
@@ -68,10 +71,10 @@ class HashedWords:
         np.add.at(hashes, word, chunk(starts[word] + 8 * place + 8, lengths[word] - 8 * place - 8))
         return cls(hashes, np.diff(np.searchsorted(starts, bounds)), edges.reshape(-1, 2), data)
 
-    def spelled(self, words: np.ndarray) -> list[str]:
-        """The words with these numbers."""
-        content = self.data.tobytes()
-        return [content[start:end].decode() for start, end in zip(*self.spans[words].T.tolist())]
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words with at least ``size`` bytes, which is at most 8, and a hash of those bytes."""
+        words = np.flatnonzero(self.spans[:, 1] - self.spans[:, 0] >= size)
+        return words, scramble(_eight_bytes_at(self.data)[self.spans[words, 0]] & _LOW_BYTES[size])
 
     def owners(self) -> np.ndarray:
         """For each word, the number of its text."""

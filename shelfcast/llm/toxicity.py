@@ -1,18 +1,18 @@
 """Toxicity scores from logistic regression over hashed word n-grams and skip-grams, fitted by FTRL-proximal.
 
-A text's features are its distinct lower-cased words, and its pairs of words with none, one or two between
-them. FTRL-proximal (McMahan et al., 2013) gives each its own learning rate, and its L1 term keeps nearly all
-at exactly zero, so the model is small enough to broadcast. Weights are never negative: harmless text around
-an insult cannot outweigh it, however long it is.
+A text's features are its distinct lower-cased words, its pairs of words with none, one or two between them, its
+words' stems, and the stems that different words of it share. FTRL-proximal (McMahan et al., 2013) gives each its
+own learning rate, and its L1 term keeps nearly all at exactly zero, so the model is small enough to broadcast.
+Weights are never negative: harmless text around an insult cannot outweigh it, however long it is.
 """
 
 from __future__ import annotations
 
 import math
 import string
-import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +22,17 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.support.batches import map_slices, per_worker
 from shelfcast.llm.support.corpus import binary_labels, bounded_sample, doc_id, whole_text
-from shelfcast.llm.support.words import MULTIPLIER, HashedWords, byte_class
-from shelfcast.session import ship_code_with_tasks
+from shelfcast.llm.support.words import MULTIPLIER, HashedWords, byte_class, scramble
+from shelfcast.session import cached, tree_sum
 from shelfcast.sources.scratch import Workspace
 
 THRESHOLD = 0.7
-_PAIR_DISTANCES = (1, 2, 3)
+PAIR_DISTANCES = (1, 2, 3)
+# Stems of so many bytes let an insult be known in inflections that no labelled text has.
+STEM_BYTES = (4, 5, 7)
 _IN_WORDS = byte_class(string.ascii_lowercase + string.digits) | (np.arange(256) > 127)
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
-_BIAS = -1
+_CANDIDATES_PER_FEATURE = 64
 
 
 @dataclass(frozen=True)
@@ -42,100 +44,124 @@ class ToxicityModel:
     bias: float
 
 
+class Examples(NamedTuple):
+    """Some examples' ``digests`` and ``labels``, and for each feature that one has, its owner and its column."""
+
+    digests: np.ndarray
+    labels: np.ndarray
+    owners: np.ndarray
+    columns: np.ndarray
+
+    @classmethod
+    def of(cls, rows: Iterable[tuple[int, int, list[int]]]) -> Examples:
+        """From each example's digest, label and distinct columns."""
+        rows = list(rows)
+        digests, labels, sizes = np.array([(*row[:2], len(row[2])) for row in rows], np.int64).reshape(-1, 3).T
+        columns = np.fromiter((column for row in rows for column in row[2]), np.int64)
+        return cls(digests.view(np.uint64), labels, np.repeat(np.arange(len(rows)), sizes), columns)
+
+
 @dataclass(frozen=True)
 class Ftrl:
     """How a model is fitted.
 
-    At most ``max_examples`` labelled documents are used, each whole. They are dealt into shards of about
-    ``shard_bytes`` of text, whose features are found side by side. One task then descends over all
-    examples, so the model is the same for any number of shards. ``alpha`` and ``beta`` set the learning
-    rates. ``l1`` and ``l2`` are the penalties per pass over the examples: a feature gets a
-    weight only once its gradients add up to more than ``l1`` times ``epochs``.
+    At most ``max_examples`` labelled documents are used, each whole, in shards of about ``shard_bytes`` of text.
+    The model has at most ``max_features``, each held by ``min_deviations`` standard deviations more toxic texts
+    than chance would have it. Each epoch deals the examples into ``batches`` by hash. Spark sums a batch's
+    gradients over the shards, and one FTRL update with one L1 step follows, so the model is the same for any
+    number of shards. ``alpha`` and ``beta`` set the learning rates. ``l1`` and ``l2`` are the penalties per
+    epoch: a feature gets a weight only once its gradients add up to more than that.
 
     Each step hides the share ``dropout`` of an example's features. Insults come in company, and without
-    that none would get the weight that it needs to be caught alone. The last pass hides nothing, so that
-    the scores are calibrated on whole texts.
+    that none would get the weight that it needs to be caught alone.
     """
 
-    alpha: float = 3.0
+    alpha: float = 1.5
     beta: float = 1.0
-    l1: float = 1.5
+    l1: float = 0.3
     l2: float = 0.0
-    dropout: float = 0.5
-    epochs: int = 16
+    dropout: float = 0.4
+    epochs: int = 10
+    batches: int = 3
     max_examples: int = 50_000
+    max_features: int = 2**12
+    min_deviations: float = 3.5
     shard_bytes: int = 24 * 2**20
 
     def fit(self, docs: DataFrame, labels: DataFrame, column: str = "toxic") -> ToxicityModel:
         """Learn from the documents whose ``column`` in ``labels`` is 0 or 1.
 
-        Copies of a text with one label count once. Null labels and ids are skipped, and 1 wins where a
-        document has both. Without any example, every text scores 0.5.
+        Copies of a text with one label count once in the descent. Null labels and ids, and labels of absent
+        documents, are skipped, and 1 wins where a document has both. Without any example, every text scores 0.5.
         """
-        spark = docs.sparkSession
-        chosen = bounded_sample(binary_labels(labels, column), self.max_examples, "doc_id")
-        labelled = docs.select(doc_id(), whole_text()).join(F.broadcast(chosen), "doc_id")
-        with Workspace(spark) as work:
-            examples = work.stage(labelled.select("text", "label").distinct())
-            shards = examples.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0] // self.shard_bytes + 1
-            dealt = examples.repartition(shards)
-            supported = self._supported_features(dealt)
-            ordered = _with_columns(dealt, supported).repartition(1).sortWithinPartitions("text", "label").drop("text")
-            width = len(supported)
-            ship_code_with_tasks()
-            fit = ordered.mapInArrow(lambda batches: self._fit_columns(batches, width), "column long, weight double")
-            fitted = fit.toArrow()
-        columns, weights = fitted["column"].to_numpy(), fitted["weight"].to_numpy()
-        is_bias = columns == _BIAS
-        return ToxicityModel(supported[columns[~is_bias]], weights[~is_bias], float(weights[is_bias].sum()))
-
-    def _supported_features(self, examples: DataFrame) -> np.ndarray:
-        """The sorted features that can get a weight, judged by all examples."""
+        present = binary_labels(labels, column).join(docs.select(doc_id()).hint("merge"), "doc_id", "left_semi")
+        chosen = F.broadcast(bounded_sample(present, self.max_examples, "doc_id"))
+        with Workspace(docs.sparkSession) as work:
+            texts = work.stage(docs.select(doc_id(), whole_text()).join(chosen, "doc_id").drop("doc_id"))
+            totals = (F.zeroifnull(F.sum(own)) for own in (F.lit(1), "label", F.octet_length("text")))
+            count, toxic, size = texts.agg(*totals).first()
+            features = self._telling(texts, self._candidates(work, texts), toxic / max(count, 1))
+            dealt = _encoded(texts, features).distinct().repartition(size // self.shard_bytes + 1)
+            with cached(dealt.rdd.mapPartitions(lambda rows: [Examples.of(rows)])) as shards:
+                weights, bias = self.descend(
+                    lambda *model: tree_sum(shards.map(lambda examples: self.gradient(examples, *model))),
+                    len(features),
+                    math.log((toxic + 1) / (count - toxic + 1)),
+                )
+        return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+
+    def _candidates(self, work: Workspace, texts: DataFrame) -> np.ndarray:
+        """The sorted features that most toxic texts hold, and at least two do."""
 
         def holders(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             return np.unique(_distinct(*_features(part["text"]))[1].astype(np.int64), return_counts=True)
 
-        # Only toxic texts can raise a weight, and it takes more than ``l1`` of them to outweigh the penalty.
-        counts = map_slices(examples.where("label = 1"), holders, "feature long, holders long")
+        counts = map_slices(texts.where("label = 1"), holders, "feature long, holders long")
         totals = counts.groupBy("feature").agg(F.sum("holders").alias("holders"))
-        supported = totals.where(F.col("holders") > self.l1).select("feature").toArrow()
-        return np.sort(supported["feature"].to_numpy().astype(np.uint32))
-
-    def _fit_columns(self, batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-        labels, sizes = [], []
-        # Texts may be of any length, so their columns are mapped from a file rather than held in memory.
-        with tempfile.TemporaryFile() as file:
-            for batch in batches:
-                labels += batch["label"].to_pylist()
-                sizes += batch["columns"].value_lengths().to_pylist()
-                file.write(batch["columns"].flatten().to_numpy().tobytes())
-            file.flush()
-            columns = np.asarray(np.memmap(file, np.int32, "r") if any(sizes) else [], np.int32)
-            weights, bias = self.descend(np.split(columns, np.cumsum(sizes))[:-1], np.array(labels), width)
-        kept = np.flatnonzero(weights)
-        yield pa.record_batch({"column": np.append(kept, _BIAS), "weight": np.append(weights[kept], bias)})
-
-    def descend(self, examples: list[np.ndarray], labels: np.ndarray, width: int) -> tuple[np.ndarray, float]:
-        """FTRL-proximal over examples given as their distinct feature columns: the weights and the bias."""
-        pull, root_squares = np.zeros((2, width))
-        bias, bias_squares = math.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)), 0.0
-        l1, damping = self.l1 * self.epochs, self.beta + self.alpha * self.l2 * self.epochs
-
-        def weights_of(pull: np.ndarray, root_squares: np.ndarray) -> np.ndarray:
-            return self.alpha * np.maximum(pull - l1, 0) / (damping + root_squares)
-
-        chance = np.random.default_rng(0)
-        for dropout in [self.dropout] * (self.epochs - 1) + [0.0]:
-            for example in chance.permutation(len(examples)):
-                columns = examples[example].compress(chance.random(len(examples[example])) >= dropout).astype(int)
-                own_pull, before = pull[columns], root_squares[columns]
-                weights = weights_of(own_pull, before)
-                gradient = _logistic(bias + weights.sum()) - labels[example]
-                root_squares[columns] = after = np.sqrt(before * before + gradient**2)
-                pull[columns] = own_pull - gradient + (after - before) / self.alpha * weights
-                bias_squares += gradient**2
-                bias -= gradient / (self.beta + math.sqrt(bias_squares))
-        return weights_of(pull, root_squares), bias
+        totals = work.stage(totals.where("holders > 1"))
+        sizes = np.array(sorted(totals.groupBy("holders").count().collect(), reverse=True), np.int64).reshape(-1, 2)
+        too_few = sizes[sizes[:, 1].cumsum() > _CANDIDATES_PER_FEATURE * self.max_features, 0].max(initial=0)
+        return np.sort(totals.where(f"holders > {too_few}").toArrow()["feature"].to_numpy().astype(np.uint32))
+
+    def _telling(self, texts: DataFrame, candidates: np.ndarray, toxic_share: float) -> np.ndarray:
+        """The sorted ``max_features`` candidates whose holders are most significantly more toxic than all texts."""
+        index = per_worker(texts.sparkSession, _FeatureIndex, candidates)
+
+        def holders(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+            owners, columns = index().hits(part["text"])
+            held = np.flatnonzero(counts := np.bincount(columns))
+            return held, counts[held], np.bincount(columns, part["label"].to_numpy()[owners])[held]
+
+        counts = map_slices(texts, holders, "column long, holders long, toxic double", slice_bytes=4 * 2**20)
+        totals = counts.groupBy("column").sum("holders", "toxic").toArrow().sort_by("column")
+        columns, holders, toxic = map(np.asarray, totals.columns)
+        excess = (toxic - toxic_share * holders) / np.sqrt(holders)
+        ranked = np.argsort(-excess, kind="stable")[: self.max_features]
+        is_significant = excess[ranked] > self.min_deviations * math.sqrt(toxic_share * (1 - toxic_share))
+        return np.sort(candidates[columns[ranked[is_significant]]])
+
+    def gradient(self, examples: Examples, weights: np.ndarray, bias: float, step: int) -> np.ndarray:
+        """Of the loss of these examples' part of a step's batch, by each weight and then by the bias."""
+        luck = scramble(examples.digests + np.uint64(step // self.batches))
+        in_batch = luck % self.batches == step % self.batches
+        owners, columns = (own[in_batch[examples.owners]] for own in (examples.owners, examples.columns))
+        is_shown = scramble(luck[owners] + columns.view(np.uint64)) / 2**64 >= self.dropout
+        owners, columns = owners[is_shown], columns[is_shown]
+        errors = (_logistic(bias + np.bincount(owners, weights[columns], len(luck))) - examples.labels) * in_batch
+        # Multiples of a power of two add up exactly, in any order.
+        errors = np.rint(errors * 2**30) / 2**30
+        return np.append(np.bincount(columns, errors[owners], len(weights)), errors.sum())
+
+    def descend(self, gradient_at: Callable, width: int, first_bias: float) -> tuple[np.ndarray, float]:
+        """FTRL-proximal on what ``gradient_at(weights, bias, step)`` sums over all examples: weights and bias."""
+        pull, root_squares, model = np.zeros((3, width + 1))
+        for step in range(self.epochs * self.batches if width else 0):
+            gradient, epochs = gradient_at(model[:-1], first_bias + model[-1], step), (step + 1) / self.batches
+            before, root_squares = root_squares, np.hypot(root_squares, gradient)
+            pull += (root_squares - before) / self.alpha * model - gradient
+            penalized = np.append(np.maximum(pull[:-1] - self.l1 * epochs, 0), pull[-1])
+            model = self.alpha * penalized / (self.beta + root_squares + self.alpha * self.l2 * epochs)
+        return model[:-1], float(first_bias + model[-1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -160,7 +186,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _scorer(docs: DataFrame, model: ToxicityModel):
-    """A function from texts to scores. The model has no more weights than its bounded sample has features."""
+    """A function from texts to scores. The model has at most ``Ftrl.max_features`` weights."""
     index = per_worker(docs.sparkSession, _FeatureIndex, model.features)
     weights, bias = docs.sparkSession.sparkContext.broadcast(model.weights), model.bias
 
@@ -171,16 +197,17 @@ def _scorer(docs: DataFrame, model: ToxicityModel):
     return score
 
 
-def _with_columns(examples: DataFrame, features: np.ndarray) -> DataFrame:
-    """Add ``columns``: the places among the sorted ``features`` of those that each text has."""
-    index = per_worker(examples.sparkSession, _FeatureIndex, features)
+def _encoded(texts: DataFrame, features: np.ndarray) -> DataFrame:
+    """Each text's ``digest``, its ``label`` and the ``columns`` among the sorted ``features`` of those that it has."""
+    index = per_worker(texts.sparkSession, _FeatureIndex, features)
 
     def encode(part: pa.RecordBatch) -> tuple[pa.Array, ...]:
         owners, columns = index().hits(part["text"])
         bounds = np.searchsorted(owners, np.arange(len(part) + 1))
-        return part["text"], part["label"], pa.ListArray.from_arrays(bounds.astype(np.int32), columns.astype(np.int32))
+        return part["digest"], part["label"], pa.ListArray.from_arrays(bounds, columns.astype(np.int32))
 
-    return map_slices(examples, encode, "text string, label int, columns array<int>")
+    digested = texts.withColumn("digest", F.xxhash64("text"))
+    return map_slices(digested, encode, "digest long, label int, columns array<int>")
 
 
 def _logistic(log_odds):
@@ -194,11 +221,17 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     owner, halves = words.owners().astype(np.int32), words.hashes.view(np.uint32)
     as_first, as_second = halves[0::2].copy(), halves[1::2].copy()
     owners, features = [owner], [as_first]
-    for distance in _PAIR_DISTANCES:
+    for distance in PAIR_DISTANCES:
         in_one_text = owner[distance:] == owner[:-distance]
         factor = np.uint32(int(MULTIPLIER) ** distance % 2**32)
         owners.append(owner[distance:][in_one_text])
         features.append((as_first[:-distance] * factor + as_second[distance:])[in_one_text])
+    for long_enough, stems in map(words.stems, STEM_BYTES):
+        # Sorted by text, stem and 12 bits of the word, different words with one stem lie side by side.
+        keys = np.sort(owner[long_enough].astype(np.uint64) << 44 | stems << 32 >> 20 | words.hashes[long_enough] >> 52)
+        varied = keys[1:][(keys[1:] ^ keys[:-1]) - 1 < 2**12 - 1]
+        owners += [owner[long_enough], (varied >> 44).astype(np.int32)]
+        features += [stems.astype(np.uint32), ~(varied >> 12).astype(np.uint32)]
     return np.concatenate(owners), np.concatenate(features)
 
 

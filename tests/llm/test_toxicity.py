@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter, defaultdict
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfcast.llm.toxicity import THRESHOLD, Ftrl, drop_toxic, score_toxicity
+from shelfcast.llm import toxicity
+from shelfcast.llm.support.words import scramble
+from shelfcast.llm.toxicity import THRESHOLD, Examples, Ftrl, drop_toxic, score_toxicity
 from tests.frames import frame
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
@@ -74,11 +82,65 @@ def test_descent_finds_the_likeliest_weights_and_its_penalty_drops_the_idle_ones
     chance = np.random.default_rng(0)
     present = chance.random((400, 6)) < 0.3
     labels = (chance.random(400) < 1 / (1 + np.exp(2 - present @ [4, 2, 0, 0, 0, -2]))).astype(int)
-    examples, best, best_bias = [np.flatnonzero(row) for row in present], np.zeros(6), 0.0
+    examples, best, best_bias = Examples.of(zip(range(400), labels, map(np.flatnonzero, present))), np.zeros(6), 0.0
     for _ in range(5000):
         misses = labels - 1 / (1 + np.exp(-best_bias - present @ best))
         best, best_bias = np.maximum(best + present.T @ misses / 200, 0), best_bias + misses.sum() / 200
-    weights, bias = Ftrl(alpha=0.5, l1=0, dropout=0, epochs=150).descend(examples, labels, 6)
+    free, penalized = Ftrl(alpha=0.5, l1=0, dropout=0, epochs=150), Ftrl(l1=6, dropout=0)
+    weights, bias = free.descend(partial(free.gradient, examples), 6, 0)
     np.testing.assert_allclose([*weights, bias], [*best, best_bias], atol=0.1)
-    sparse, _ = Ftrl(l1=6, dropout=0).descend(examples, labels, 6)
+    sparse, _ = penalized.descend(partial(penalized.gradient, examples), 6, 0)
     assert np.flatnonzero(sparse).tolist() == [0, 1] != np.flatnonzero(weights).tolist()
+
+
+def hashed(text: str) -> set[int]:
+    return set(toxicity._features(pa.array([text]))[1].tolist())
+
+
+def test_hashed_features_overlap_as_the_spelled_ones_do():
+    def spelled(text: str) -> set:
+        words = [word.encode() for word in re.findall(r"\w+", text.lower())]
+        stems = Counter(word[:size] for word in set(words) for size in toxicity.STEM_BYTES if len(word) >= size)
+        pairs = {(apart, *pair) for apart in toxicity.PAIR_DISTANCES for pair in zip(words, words[apart:])}
+        return {*words, *pairs, *((stem, times) for stem in stems for times in (1, 2) if stems[stem] >= times)}
+
+    texts = ["Grawlixes, grawlix! Übel ÜBELSTE", "übel grawlixed", *(prose(seed, 60, 3000) for seed in range(4))]
+    for first in texts:
+        for second in texts:
+            assert len(hashed(first) & hashed(second)) == len(spelled(first) & spelled(second))
+
+
+def test_a_plain_loop_gives_the_same_weights_and_scores(spark, monkeypatch):
+    def scrambled(number: int) -> int:
+        return int(scramble(np.array([number % 2**64], np.uint64))[0])
+
+    def score(features) -> float:
+        return 1 / (1 + math.exp(-math.log(21 / 41) - weights[None] - sum(weights[own] for own in features)))
+
+    (texts, labels), settings = zip(*map(example, range(60))), Ftrl(l2=0.2, epochs=2, shard_bytes=4000)
+    known = sorted(set().union(*map(hashed, texts[:2])))
+    monkeypatch.setattr(Ftrl, "_telling", lambda *_: np.array(known, np.uint32))
+    docs, (weights, pulls, squares) = documents(spark, texts), (defaultdict(float) for _ in range(3))
+    digests = by_id(docs.selectExpr("doc_id", "xxhash64(text) AS digest"), "digest")
+    for step in range(6):
+        gradients, epochs = defaultdict(float), (step + 1) / 3
+        for doc, held in enumerate(map(hashed, texts)):
+            if (luck := scrambled(digests[doc] + step // 3)) % 3 == step % 3:
+                shown = [own for at, own in enumerate(known) if own in held and scrambled(luck + at) >= 0.4 * 2**64]
+                for feature in [None, *shown]:
+                    gradients[feature] += score(shown) - labels[doc]
+        for feature in [None, *known]:
+            before, squares[feature] = squares[feature], squares[feature] + gradients[feature] ** 2
+            pulls[feature] += (squares[feature] ** 0.5 - before**0.5) / 1.5 * weights[feature] - gradients[feature]
+            beyond_penalty = pulls[feature] if feature is None else max(pulls[feature] - 0.3 * epochs, 0)
+            weights[feature] = beyond_penalty / ((1 + squares[feature] ** 0.5) / 1.5 + 0.2 * epochs)
+    model = settings.fit(docs, frame(spark, enumerate(labels), LABELS))
+    expected = {own: weights[own] for own in known if weights[own]}
+    assert dict(zip(model.features, model.weights)) == pytest.approx(expected, abs=1e-6)
+    assert by_id(score_toxicity(docs, model), "score") == pytest.approx(dict(enumerate(map(score, map(hashed, texts)))))
+
+
+def test_labels_of_absent_documents_do_not_use_up_the_sample(spark, training, model):
+    absent = spark.range(10_000, 60_000).selectExpr("id", "int(id % 2)")
+    again = Ftrl(max_examples=900).fit(training[0], training[1].union(absent))
+    np.testing.assert_array_equal([*again.weights, again.bias], [*model.weights, model.bias])
