@@ -82,7 +82,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of packed token pieces: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per ``sequence_id`` of packed token pieces: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
+
+    Every row is a piece, so a repeated one is written twice; ``pack_pieces`` gives none. No rows give no sequences.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda before, own: F.concat(before, own)).alias("ids")
     starts = F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")

@@ -4,29 +4,43 @@ from __future__ import annotations
 
 import re
 import string
+import struct
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from shelfcast.llm.support.batches import bounds_of
 from shelfcast.llm.support.corpus import WHITE_SPACE
-from shelfcast.llm.support.words import HashedWords
 
 ID_TYPE = np.dtype("<u4")
-# An encoder starts afresh once it remembers this many ids, which is some three million words.
-REMEMBERED_IDS = 2**24
+# An encoder starts afresh once it remembers this many ids, which is about a million words and 130 MB.
+REMEMBERED_IDS = 2**22
 # None of these combines with a neighbour when a text is normalised.
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 
 
+class _KnownWords(dict):
+    """The packed ids of each word that has been asked for."""
+
+    def __init__(self, word_ids: Callable[[str], list[int]]):
+        self.word_ids, self.held = word_ids, 0
+
+    def __missing__(self, word: bytes) -> bytes:
+        if self.held > REMEMBERED_IDS:
+            self.clear()
+            self.held = 0
+        ids = self.word_ids(word.decode())
+        self.held += len(ids)
+        return self.setdefault(word, _packed(ids))
+
+
 class TokenEncoder:
     """A tokenizer that marks word ends and drops white space treats every word by itself.
 
-    With such a one, each distinct word is encoded once and then looked up by its 64-bit hash. Any other is
+    With such a one, each distinct word is encoded once and then looked up by its own bytes. Any other is
     given the whole texts.
     """
 
@@ -35,40 +49,16 @@ class TokenEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = getattr(self.tokenizer.model, "end_of_word_suffix", None) and not self._ids(WHITE_SPACE)
-        self._word_ids = self._word_encoder() if self.by_word else None
-        self._forget()
+        self._known = _KnownWords(self._word_encoder()) if self.by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts one after another, and where each text's start and the last one's end."""
-        if not self.by_word:
-            return _flattened([self._ids(text) for text in texts.to_pylist()])
-        words = HashedWords.of(texts)
-        codes, hashes = pd.factorize(words.hashes)
-        entries = self._entries(words, codes, hashes)
-        starts, counts = self.bounds[entries][codes], (self.bounds[entries + 1] - self.bounds[entries])[codes]
-        bounds = bounds_of(counts)
-        ids = self.ids[np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])]
-        return ids, bounds[bounds_of(words.counts)]
-
-    def _forget(self) -> None:
-        """Sorted ``hashes`` lead to ``entries``, whose ``bounds`` delimit their ``ids``. The last hash is no word's."""
-        self.hashes, self.entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
-        self.ids, self.bounds = _flattened([])
-
-    def _entries(self, words: HashedWords, codes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """The entry of each distinct word, after encoding those that have none."""
-        if len(self.ids) > REMEMBERED_IDS:
-            self._forget()
-        order, entries, examples = np.argsort(hashes), np.empty(len(hashes), int), np.empty(len(hashes), int)
-        places = np.searchsorted(self.hashes, hashes[order])
-        is_new = self.hashes[places] != hashes[order]
-        entries[order], new = self.entries[places], order[is_new]
-        entries[new], examples[codes] = len(self.bounds) - 1 + np.arange(len(new)), np.arange(len(codes))
-        ids, bounds = _flattened([self._word_ids(word) for word in words.spelled(examples[new])])
-        self.ids, self.bounds = np.append(self.ids, ids), np.append(self.bounds, len(self.ids) + bounds[1:])
-        self.hashes = np.insert(self.hashes, places[is_new], hashes[new])
-        self.entries = np.insert(self.entries, places[is_new], entries[new])
-        return entries
+        if self.by_word:
+            ids_of = self._known.__getitem__
+            packed = [b"".join(map(ids_of, text.split())) for text in texts.cast(pa.large_binary()).to_pylist()]
+        else:
+            packed = [_packed(self._ids(text)) for text in texts.to_pylist()]
+        return np.frombuffer(b"".join(packed), ID_TYPE), bounds_of(list(map(len, packed))) // ID_TYPE.itemsize
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -103,5 +93,5 @@ class TokenEncoder:
         return word_ids
 
 
-def _flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    return np.fromiter(chain.from_iterable(lists), ID_TYPE), bounds_of(np.fromiter(map(len, lists), int))
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from shelfcast.llm import token_encoder
 from shelfcast.llm.packing import assemble_sequences, best_two_fit, pack_pieces, token_pieces
 from shelfcast.llm.queries import WORD_TOKENIZER, tokenizer_file
+from shelfcast.llm.support import words
 from shelfcast.llm.token_encoder import ID_TYPE, TokenEncoder
 from tests.frames import frame
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -97,6 +98,13 @@ def test_encoding_word_by_word_gives_the_librarys_ids(encoder, texts):
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_no_hash_decides_a_words_ids(encoder, monkeypatch):
+    monkeypatch.setattr(words, "scramble", np.zeros_like)
+    texts = ["y水1ф", "djf5xWMb", "plain words"]
+    expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.encode(pa.array(texts))[0].tolist() == sum(expected, [])
+
+
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_sequences_hold_every_id_of_every_document(spark, name):
     texts, tokenizer = [*ODD_TEXTS, prose(0, 3000), "a " * 127], Tokenizer.from_file(tokenizer_file(name))
