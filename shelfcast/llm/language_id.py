@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.piece_lattice import Lattice, PieceTrie
-from shelfcast.llm.support.batches import bounds_of, enumerate_runs, map_slices, per_worker, slices
+from shelfcast.llm.piece_lattice import WINDOW, PieceTrie, Segmentations
+from shelfcast.llm.support.batches import map_slices, per_worker, slices
 from shelfcast.llm.support.corpus import doc_id, draw, whole_text
 from shelfcast.llm.support.words import coded_words, utf8_bytes
 from shelfcast.session import task_count
@@ -28,8 +28,6 @@ from shelfcast.sources.scratch import Workspace
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 1000
-# A longer run without white space is scored as several words of this many bytes.
-WORD_BYTES = 256
 # A word is scored once per slice of text, so large slices save work.
 _SLICE_BYTES = 8 * 2**20
 _LATTICE_CELLS = 2**19
@@ -107,8 +105,8 @@ def log_likelihoods(texts: pa.Array, trie: PieceTrie, log_probabilities: np.ndar
     """A row per text and a column per language: the log of the summed probability of all its segmentations."""
     owners, codes, words = _letter_words(texts)
     by_word = np.zeros((len(words), log_probabilities.shape[1]))
-    for lattice, word in _lattices(words, trie, log_probabilities.shape[1]):
-        np.add.at(by_word, word, lattice.word_log_likelihoods(log_probabilities))
+    for segmentations, own in _in_slices(words, trie, log_probabilities.shape[1]):
+        by_word[own] = segmentations.log_likelihoods(log_probabilities)
     return np.stack([np.bincount(owners, column[codes], len(texts)) for column in by_word.T.copy()], axis=1)
 
 
@@ -120,14 +118,11 @@ def _letter_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return owners, letters.indices.to_numpy()[codes], letters.dictionary
 
 
-def _lattices(words: pa.Array, trie: PieceTrie, columns: int) -> Iterator[tuple[Lattice, np.ndarray]]:
-    """Lattices of bounded size over all words, each with the numbers of the words that it holds."""
+def _in_slices(words: pa.Array, trie: PieceTrie, columns: int) -> Iterator[tuple[Segmentations, slice]]:
+    """The words in slices whose lattices are of bounded size."""
     data, bounds = utf8_bytes(words)
-    word, part = enumerate_runs(-(-np.diff(bounds) // WORD_BYTES))
-    lengths = np.minimum(np.diff(bounds)[word] - part * WORD_BYTES, WORD_BYTES)
-    edges = bounds_of(lengths)
-    for own in slices(lengths, _LATTICE_CELLS // max(columns, 4)):
-        yield Lattice(trie, data[edges[own.start] : edges[own.stop]], lengths[own]), word[own]
+    for own in slices(np.minimum(np.diff(bounds), WINDOW), _LATTICE_CELLS // max(columns, 4)):
+        yield Segmentations(trie, data, bounds[own.start : own.stop + 1]), own
 
 
 def _word_counts(part: pa.RecordBatch) -> tuple:
@@ -142,10 +137,10 @@ def _expected_counts(words: DataFrame, trie, log_probabilities: np.ndarray) -> n
 
     def expect(part: pa.RecordBatch) -> tuple:
         counts = np.zeros(shape).ravel()
-        for lattice, word in _lattices(part["word"], trie(), 1):
-            rows = word[lattice.words]
-            cells = lattice.pieces * shape[1] + part["language"].to_numpy()[rows]
-            np.add.at(counts, cells, lattice.edge_posteriors(table.value.ravel()[cells]) * part["n"].to_numpy()[rows])
+        for segmentations, own in _in_slices(part["word"], trie(), 1):
+            language, n = (part[name].to_numpy()[own] for name in ("language", "n"))
+            for word, piece, share in segmentations.edge_posteriors(lambda at, piece: table.value[piece, language[at]]):
+                np.add.at(counts, piece * shape[1] + language[word], share * n[word])
         used = np.flatnonzero(counts)
         return used, counts[used]
 

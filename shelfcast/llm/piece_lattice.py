@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import count, pairwise
 
 import numpy as np
@@ -10,6 +11,9 @@ import pandas as pd
 
 from shelfcast.llm.support.batches import bounds_of, enumerate_runs
 
+# Words are read so many bytes at a time, which bounds the memory and never the result.
+WINDOW = 256
+
 
 class PieceTrie:
     """The pieces by their bytes. Node 0 is the root, and node n is reached by the nth of ``steps``."""
@@ -22,6 +26,7 @@ class PieceTrie:
                 node = nodes.setdefault(node << 8 | byte, len(nodes) + 1)
             ends.append(node)
         self.steps = pd.Index(list(nodes))
+        self.longest = max(map(len, pieces))
         self.piece_at = np.full(len(nodes) + 1, -1)
         self.piece_at[ends] = range(len(pieces))
 
@@ -35,13 +40,15 @@ class Lattice:
 
     The words lie one after another in ``data``. Every path from a word's first state to its last is one
     segmentation. Edges are sorted into ``waves``, each of which starts at states that earlier waves have
-    finished, and in which no two edges meet.
+    finished, and in which no two edges meet. None starts past a word's first ``WINDOW`` bytes: the states
+    from there on are its ``exits``, and the first states of its next window.
     """
 
     def __init__(self, trie: PieceTrie, data: np.ndarray, lengths: np.ndarray):
         word, place = enumerate_runs(lengths)
         room = lengths[word] - place
-        starts, nodes, found = np.arange(len(data)), np.zeros(len(data), np.int64), []
+        starts = np.flatnonzero(place < WINDOW)
+        nodes, found = np.zeros(len(starts), np.int64), []
         for width in count(1):
             nodes = trie.follow(nodes, data[starts + width - 1])
             pieces = trie.piece_at[nodes]
@@ -61,28 +68,76 @@ class Lattice:
         self.waves = [slice(start, stop) for start, stop in pairwise(bounds_of(np.bincount(wave))) if start < stop]
         states = bounds_of(lengths + 1)
         self.first_states, self.last_states = states[:-1], states[1:] - 1
+        self.entry_counts = np.minimum(lengths + 1, trie.longest)
+        self.exits = self._first(np.where(lengths > WINDOW, lengths + 1 - WINDOW, 0)) + WINDOW
+
+    def _first(self, counts: np.ndarray) -> np.ndarray:
+        word, place = enumerate_runs(counts)
+        return self.first_states[word] + place
+
+    def forward(self, weights_of: Callable[[slice], np.ndarray], carried: np.ndarray | None) -> np.ndarray:
+        """Per state, the log of the summed probability of all paths from its word's start.
+
+        ``carried`` has the sums at the exits of the window before, if there is one.
+        """
+        sums = np.full((self.last_states[-1] + 1, *weights_of(slice(0)).shape[1:]), -np.inf)
+        if carried is None:
+            sums[self.first_states] = 0
+        else:
+            sums[self._first(self.entry_counts)] = carried
+        return _spread(sums, self.sources, self.targets, self.waves, weights_of)
+
+    def backward(self, weights_of: Callable[[slice], np.ndarray], carried: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for paths to the word's end, given those from the exits; and those for the window before."""
+        sums = np.full(self.last_states[-1] + 1, -np.inf)
+        sums[self.last_states], sums[self.exits] = 0, carried
+        sums = _spread(sums, self.targets, self.sources, self.waves[::-1], weights_of)
+        return sums, sums[self._first(self.entry_counts)]
+
+
+def _spread(sums: np.ndarray, near: np.ndarray, far: np.ndarray, waves: list, weights_of: Callable) -> np.ndarray:
+    for wave in waves:
+        sums[far[wave]] = np.logaddexp(sums.take(far[wave], 0), sums.take(near[wave], 0) + weights_of(wave))
+    return sums
+
 
-    def word_log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
+class Segmentations:
+    """Sums over all segmentations of the words of any length that lie between ``bounds`` in ``data``.
+
+    Only one window's lattice exists at a time. The sums at its exits are carried over to the next.
+    """
+
+    def __init__(self, trie: PieceTrie, data: np.ndarray, bounds: np.ndarray):
+        lengths = np.diff(bounds)
+
+        @lru_cache(1)
+        def window(start: int) -> tuple[np.ndarray, Lattice]:
+            words = np.flatnonzero(lengths > start)
+            read = np.minimum(lengths[words] - start, WINDOW + trie.longest - 1)
+            word, place = enumerate_runs(read)
+            return words, Lattice(trie, data[bounds[words][word] + start + place], read)
+
+        self.count, self.starts, self.window = len(lengths), range(0, lengths.max(initial=0), WINDOW), window
+
+    def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """The forward algorithm. From a row per piece and a column per model: a row per word."""
-        forward = self._path_sums(
-            lambda wave: log_probabilities.take(self.pieces[wave], 0), log_probabilities.shape[1:]
-        )
-        return forward[self.last_states]
-
-    def edge_posteriors(self, edge_log_probabilities: np.ndarray) -> np.ndarray:
-        """Forward-backward: for each edge, the share of its word's probability on the paths through it."""
-        forward = self._path_sums(edge_log_probabilities.__getitem__, ())
-        backward = self._path_sums(edge_log_probabilities.__getitem__, (), backwards=True)
-        through = forward[self.sources] + edge_log_probabilities + backward[self.targets]
-        return np.exp(through - forward[self.last_states][self.words])
-
-    def _path_sums(
-        self, weights_of: Callable[[slice], np.ndarray], shape: tuple, backwards: bool = False
-    ) -> np.ndarray:
-        """Per state, the log of the summed probability of all paths from its word's start, or to its end."""
-        sums = np.full((self.last_states[-1] + 1, *shape), -np.inf)
-        sums[self.last_states if backwards else self.first_states] = 0
-        near, far = (self.targets, self.sources) if backwards else (self.sources, self.targets)
-        for wave in reversed(self.waves) if backwards else self.waves:
-            sums[far[wave]] = np.logaddexp(sums.take(far[wave], 0), sums.take(near[wave], 0) + weights_of(wave))
-        return sums
+        totals, carried = np.zeros((self.count, log_probabilities.shape[1])), None
+        for words, lattice in map(self.window, self.starts):
+            sums = lattice.forward(lambda wave: log_probabilities.take(lattice.pieces[wave], 0), carried)
+            totals[words], carried = sums[lattice.last_states], sums[lattice.exits]
+        return totals
+
+    def edge_posteriors(self, weigh: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple]:
+        """Forward-backward: for the edges of each window, their words, their pieces and the share of the word's
+        probability on the paths through them. ``weigh`` gives log-probabilities for words and pieces.
+        """
+        totals, entering, leaving = np.zeros(self.count), [None], np.empty(0)
+        for words, lattice in map(self.window, self.starts):
+            sums = lattice.forward(weigh(words[lattice.words], lattice.pieces).__getitem__, entering[-1])
+            totals[words] = sums[lattice.last_states]
+            entering.append(sums[lattice.exits])
+        for (words, lattice), carried in zip(map(self.window, self.starts[::-1]), entering[-2::-1]):
+            weights = weigh(owners := words[lattice.words], lattice.pieces)
+            backward, leaving = lattice.backward(weights.__getitem__, leaving)
+            through = lattice.forward(weights.__getitem__, carried)[lattice.sources] + backward[lattice.targets]
+            yield owners, lattice.pieces, np.exp(through + weights - totals[owners])

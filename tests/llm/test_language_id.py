@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfcast.llm import language_id
 from shelfcast.llm.language_id import fit_languages, identify_languages, log_likelihoods
-from shelfcast.llm.piece_lattice import Lattice, PieceTrie
+from shelfcast.llm.piece_lattice import WINDOW, PieceTrie, Segmentations
 from shelfcast.llm.sentence_pieces import vocabulary
 from tests.frames import frame
 from tests.llm.corpora import ODD_TEXTS, by_id, documents
@@ -44,16 +46,51 @@ def test_a_texts_likelihood_sums_all_its_segmentations():
 
 def test_expected_counts_weigh_all_segmentations():
     words, own = [b" ababa", b"b", b"bbbab"], LOG_PROBABILITIES[:, 0]
-    lattice = Lattice(
-        PieceTrie(PIECES), np.frombuffer(b"".join(words), np.uint8), np.array([len(word) for word in words])
-    )
+    every = Segmentations(PieceTrie(PIECES), np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)]))
+    ((_, pieces, shares),) = every.edge_posteriors(lambda _, pieces: own[pieces])
     expected = sum(
         np.average(
             [np.bincount(cut, minlength=len(PIECES)) for cut in cuts], 0, [np.exp(own[cut].sum()) for cut in cuts]
         )
         for cuts in (list(segmentations(word)) for word in words)
     )
-    np.testing.assert_allclose(np.bincount(lattice.pieces, lattice.edge_posteriors(own[lattice.pieces])), expected)
+    np.testing.assert_allclose(np.bincount(pieces, shares), expected)
+
+
+def plain_sums(word: bytes, weights: dict[bytes, float]) -> list[float]:
+    """The forward algorithm, byte by byte."""
+    sums = [0.0]
+    for end in range(1, len(word) + 1):
+        starts = [start for start in range(max(end - 5, 0), end) if word[start:end] in weights]
+        sums.append(np.logaddexp.reduce([sums[start] + weights[word[start:end]] for start in starts]))
+    return sums
+
+
+def test_a_text_without_spaces_is_summed_whole_however_long():
+    lengths = [3, *range(WINDOW - 3, WINDOW + 7), 2 * WINDOW - 1, 2 * WINDOW, 3000]
+    texts = ["".join(random.Random(length).choices("ab", k=length)) for length in lengths]
+    expected = [plain_sums(f" {text}".encode(), dict(zip(PIECES, LOG_PROBABILITIES)))[-1] for text in texts]
+    np.testing.assert_allclose(log_likelihoods(pa.array(texts), PieceTrie(PIECES), LOG_PROBABILITIES), expected)
+
+
+def test_a_fit_equals_plain_expectation_maximisation(spark):
+    texts = {"xx": f"abab ba ba {'abbba' * 130}", "yy": "bbb a aba"}
+    docs = frame(spark, texts.items(), "lang string, text string")
+    model = fit_languages(docs, PIECES, iterations=2)
+    expected = np.full(model.log_probabilities.shape, -np.log(len(model.pieces)))
+    for _ in range(2):
+        counts = np.zeros_like(expected)
+        for language, text in enumerate(texts.values()):
+            weights = dict(zip(model.pieces, expected[:, language].tolist()))
+            for word in (f" {own}".encode() for own in text.split()):
+                forward = plain_sums(word, weights)
+                backward = plain_sums(word[::-1], {piece[::-1]: own for piece, own in weights.items()})[::-1]
+                for start, piece in product(range(len(word)), PIECES):
+                    if word.startswith(piece, start):
+                        through = forward[start] + weights[piece] + backward[start + len(piece)]
+                        counts[model.pieces.index(piece), language] += np.exp(through - forward[-1])
+        expected = language_id._normalised(counts)
+    np.testing.assert_allclose(model.log_probabilities, expected, atol=1e-4)
 
 
 @pytest.fixture(scope="module")
