@@ -36,7 +36,7 @@ _ENDLESS_NUMBER = re.compile(r"&#[0-9]{1000,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. ``names`` are the words of its class, id, role and itemprop, in lower case."""
+    """An element that delimits blocks. ``names`` are the words of its class, id, role and itemprop, in lower case."""
 
     tag: str
     names: frozenset[str]
@@ -46,16 +46,20 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """Text between two block-level tags, and the share of it that lies in links."""
+    """Text between two such elements' tags, its share in links, and whether it follows the last without a space."""
 
     text: str
     link_share: float
     element: Element
+    is_glued: bool
 
 
-def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
-    """A page's blocks and its elements, both in page order. Tags may be unclosed, stray or cut off."""
-    reader = _BlockReader()
+def read_blocks(html: str, telling: frozenset[str] = frozenset()) -> tuple[list[Block], list[Element]]:
+    """A page's blocks and its elements, both in page order. Tags may be unclosed, stray or cut off.
+
+    Elements are those of block level, and the inline ones that have one of the ``telling`` names.
+    """
+    reader = _BlockReader(telling)
     # Python's parser may refuse marked sections and very long numbers; browsers read them as below.
     reader.feed(_ENDLESS_NUMBER.sub("�", _CUT_OFF_TAG.sub("", html)).replace("<![", "<!_["))
     reader.close()
@@ -72,8 +76,9 @@ class _Open:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, telling: frozenset[str]):
         super().__init__()
+        self.telling, self.may_glue = telling, False
         self.elements = [Element("body", frozenset(), None, 0)]
         self.blocks: list[Block] = []
         self.open = [_Open("", self.elements[0], False, False)]
@@ -88,22 +93,22 @@ class _BlockReader(HTMLParser):
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         attributes = {name: value or "" for name, value in attrs}
-        element = self._new_element(tag, attributes) if tag in _BLOCKS else self.open[-1].element
+        named = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")) if attributes else ""
+        names = frozenset(map(str.lower, _NAME_PARTS.findall(named)))
+        element = self._new_element(tag, names) if tag in _BLOCKS or names & self.telling else self.open[-1].element
         around = self.open[-1]
         hidden = attributes and ("hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")))
         linked = around.linked or tag == "a" and "href" in attributes
         self.open.append(_Open(tag, element, around.unread or tag in _UNREAD or bool(hidden), linked))
         self.open_tags[tag] += 1
 
-    def _new_element(self, tag: str, attributes: dict[str, str]) -> Element:
+    def _new_element(self, tag: str, names: frozenset[str]) -> Element:
         inside_unread = self.open[-1].unread and any(self.open_tags[name] for name in _UNREAD)
         if not inside_unread:
-            self.end_block()
-            while (around := self.open[-1].element.tag) == "p" or around in _ENDS.get(tag, ()):
+            self.end_block(is_inline=tag not in _BLOCKS)
+            while tag in _BLOCKS and (around := self.open[-1].element.tag) in {"p", *_ENDS.get(tag, ())}:
                 self.handle_endtag(around)
-        named = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")) if attributes else ""
         parent = self.open[-1].element
-        names = frozenset(map(str.lower, _NAME_PARTS.findall(named)))
         self.elements.append(Element(tag, names, parent, parent.depth + 1))
         return self.elements[-1]
 
@@ -114,8 +119,8 @@ class _BlockReader(HTMLParser):
         ends_blocks = tag in _BLOCKS or tag in _UNREAD or tag == "a" or self.open[-1].unread
         closed = None
         while self.open_tags[tag] and closed != tag and (ends_blocks or self.open[-1].tag not in _BLOCKS):
-            if self.open[-1].tag in _BLOCKS and not self.open[-1].unread:
-                self.end_block()
+            if self.open[-1].element is not self.open[-2].element and not self.open[-1].unread:
+                self.end_block(is_inline=self.open[-1].tag not in _BLOCKS)
             closed = self.open.pop().tag
             self.open_tags[closed] -= 1
 
@@ -125,9 +130,10 @@ class _BlockReader(HTMLParser):
             if self.open[-1].linked:
                 self.linked_parts.append(data)
 
-    def end_block(self) -> None:
-        if self.parts and (words := "".join(self.parts).split()):
+    def end_block(self, is_inline: bool = False) -> None:
+        if words := (raw := "".join(self.parts)).split():
             linked = sum(map(len, "".join(self.linked_parts).split()))
-            text = " ".join(words)
-            self.blocks.append(Block(text, linked / (len(text) - len(words) + 1), self.open[-1].element))
+            text, is_glued = " ".join(words), self.may_glue and not raw[0].isspace()
+            self.blocks.append(Block(text, linked / (len(text) - len(words) + 1), self.open[-1].element, is_glued))
+        self.may_glue = is_inline and (not raw[-1].isspace() if raw else self.may_glue)
         self.parts, self.linked_parts = [], []

@@ -5,57 +5,48 @@ source or to the sink. Blocks that follow each other, and blocks that are siblin
 tied by edges that make it costly to label them differently. The minimum cut is then the best labelling of
 the whole page: a short line inside an article stays, and a wordy one among menus goes.
 
-Pages that mark their article teach the classifier what content looks like, for those that do not.
+Landmarks and class names are features like any other (see ``html_features``), so the evidence of the text and
+of the neighbours can outweigh each of them.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.html_blocks import HEADINGS, Block, Element, read_blocks
+from shelfcast.llm.html_blocks import Element, read_blocks
+from shelfcast.llm.html_features import FEATURES, TELLING_NAMES, block_features
 from shelfcast.llm.min_cut import cheapest_labels
 from shelfcast.llm.support.batches import map_rows
 from shelfcast.llm.support.corpus import bounded_sample, draw, whole_text
 from shelfcast.sources.scratch import Workspace
 
-# The classifier's features, and their log-odds before it has seen any page.
+# The features' log-odds before any page of the corpus is seen, as learned on labelled pages in generated layouts.
 PRIOR_WEIGHTS = {
-    "bias": -3.5,
-    "log_words": 0.5,
-    "link_share": -6.0,
-    "ends_sentence": 0.5,
-    "is_paragraph": 1.0,
-    "is_headline": 3.0,
-    "in_densest": 4.0,
+    "bias": -5.6,
+    "log_words": -0.2,
+    "link_share": -5.9,
+    "ends_sentence": -0.7,
+    "is_paragraph": 3.2,
+    "is_heading": 2.7,
+    "is_headline": 0.7,
+    "in_densest": 9.6,
+    "in_article": 9.7,
+    "in_main": 1.5,
+    "outside_article": 0.5,
+    "minor_article": -6.6,
+    "in_header": -11.5,
+    "furniture_tag": -9.7,
+    "furniture_name": -12.7,
+    "vague_name": -2.1,
 }
-# What a page says about its own parts, in log-odds. The classifier's share is limited to _CERTAINTY.
-_IN_ARTICLE, _OUTSIDE_ARTICLE, _IN_FURNITURE, _CERTAINTY = 4.0, -9.0, -20.0, 6.0
 # What it costs to part two blocks that follow each other as siblings, and two siblings with one tag.
 _ADJACENT, _SIBLINGS = 1.5, 1.0
 _UNITS_PER_LOG_ODDS = 100
-
-# Tags, and words in classes, ids and roles, by which pages name what is not their article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner breadcrumb
-    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer discussion disqus foot footer gdpr login masthead menu menubar modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies reply respond responses search
-    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar topnav trending
-    widget""".split()
-)
-# Words by which pages name a whole layout, as in "has-sidebar", and the container of their article.
-_LAYOUT_NAMES = frozenset("has layout no with".split())
-_STORY_NAMES = frozenset("article content entry main post story".split())
-_PARAGRAPHS = frozenset("blockquote p pre".split())
-# Elements that belong to the text around them, and are no container of their own.
-_FLOW = _PARAGRAPHS | HEADINGS | frozenset("dd dl dt figcaption figure li ol ul".split())
+_LANDMARKS = frozenset("article aside dialog footer form header main menu nav".split())
 
 
 def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = PRIOR_WEIGHTS) -> DataFrame:
@@ -66,102 +57,96 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = PRIOR_WEI
     could as well be either is left out. There is one result per row, repeats and null ids or URLs included.
     Other columns are ignored, and an empty table gives no rows.
     """
-    vector = np.array([weights[name] for name in PRIOR_WEIGHTS])
+    vector = _vector(weights)
 
     def extract(page_id: int | None, url: str | None, html: str) -> Iterator[tuple]:
         page = Page(html)
-        kept = page.content(vector)
-        yield page_id, url, " ".join(block.text for block in kept), len(page.blocks), len(kept)
+        labels = page.labels(vector)
+        yield page_id, url, page.text(labels), len(labels), sum(labels)
 
     rows = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), whole_text("html"))
     return map_rows(rows, extract, "page_id long, url string, text string, n_blocks long, n_kept long", "html")
 
 
 def fit_block_weights(
-    pages: DataFrame, sample_pages: int = 2000, max_blocks: int = 50_000, stiffness: float = 0.1
+    pages: DataFrame,
+    truth: str | None = None,
+    prior: Mapping[str, float] = PRIOR_WEIGHTS,
+    stiffness: float = 0.1,
+    sample_pages: int = 2000,
+    max_blocks: int = 50_000,
 ) -> dict[str, float]:
-    """Fit the classifier to pages that mark their article, whose markup labels their blocks.
+    """Fit the classifier to pages whose true main text is in the column that ``truth`` names.
 
-    About ``sample_pages`` pages are read, and at most ``max_blocks`` of their blocks used. ``stiffness`` pulls
-    the weights toward ``PRIOR_WEIGHTS``, which are the result if no page marks an article.
+    Without one, pages that mark their article teach what content looks like on those that do not: the ``prior``
+    labels their blocks, which are then learned with all landmarks and names hidden. About ``sample_pages`` pages
+    are read, and at most ``max_blocks`` of their blocks used. ``stiffness`` pulls the weights toward the prior,
+    which is the result if there is nothing to learn from.
     """
+    start = _vector(prior)
 
-    def examples(html: str) -> Iterator[tuple]:
+    def examples(html: str, truth: str | None) -> Iterator[tuple]:
         page = Page(html)
-        if page.article:
-            yield from ((features, said > 0) for features, said in zip(page.features(), page.declared_log_odds()))
-
-    sample = pages.select(whole_text("html")).where(draw("html") * pages.count() < sample_pages)
+        if truth is not None:
+            yield from zip(page.features(), (block.text in truth for block in page.blocks))
+        elif any(element.tag in ("article", "main") for element in page.elements):
+            labels = page.labels(start)
+            page.hide_landmarks()
+            yield from zip(page.features(), labels)
+
+    known = pages.select(whole_text("html"), (F.col(truth) if truth else F.lit(None)).cast("string").alias("truth"))
     with Workspace(pages.sparkSession) as work:
+        sample = known.where(draw("html") * pages.count() < sample_pages)
         blocks = map_rows(sample, examples, "features array<double>, label boolean", "html")
         distinct = work.stage(blocks.groupBy("features", "label").count())
         table = bounded_sample(distinct, max_blocks, "features", "label").toArrow()
-    prior = np.array(list(PRIOR_WEIGHTS.values()))
-    features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(prior))
-    labels, counts, weights = table["label"].to_numpy(), table["count"].to_numpy(), prior.copy()
-    weighted = features.T * counts / max(counts.sum(), 1)
-    # Steps under this bound on the curvature never overshoot.
-    curvature = weighted @ features / 4 + stiffness * np.eye(len(prior))
+    features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(start))
+    weights = _fitted(features, table["label"].to_numpy(), table["count"].to_numpy(), start, stiffness)
+    return dict(zip(FEATURES, weights.tolist()))
+
+
+def _vector(weights: Mapping[str, float]) -> np.ndarray:
+    return np.array([weights.get(name, 0.0) for name in FEATURES])
+
+
+def _fitted(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, prior: np.ndarray, stiffness: float):
+    """Logistic regression, in steps under the bound of Jaakkola and Jordan on the curvature, which never overshoot."""
+    weighted, weights = features.T * counts / max(counts.sum(), 1), prior.copy()
     while True:
-        errors = (1 + np.tanh(features @ weights / 2)) / 2 - labels
-        step = np.linalg.solve(curvature, weighted @ errors + stiffness * (weights - prior))
+        log_odds = features @ weights + 1e-12
+        leaning = np.tanh(log_odds / 2) / 2
+        curvature = weighted * (leaning / log_odds) @ features + stiffness * np.eye(len(prior))
+        step = np.linalg.solve(curvature, weighted @ (0.5 + leaning - labels) + stiffness * (weights - prior))
         weights -= step
-        if np.abs(step).max() < 1e-6:
-            return dict(zip(PRIOR_WEIGHTS, weights.tolist()))
+        if np.abs(step).max() < 1e-4:
+            return weights
 
 
 class Page:
-    """A page's blocks, and the sets of its elements that lie in furniture, in its article and in its densest part."""
+    """A page's blocks and elements."""
 
     def __init__(self, html: str):
-        self.blocks, self.elements = read_blocks(html)
-        wrappers = self._wrappers()
-        parts = [element for element in self.elements if element not in wrappers]
-        self.furniture = self._within(
-            part for part in parts if part.tag in _FURNITURE_TAGS or part.names & _FURNITURE_NAMES
-        )
-        self.headers = self._within(part for part in parts if part.tag == "header" or "header" in part.names)
-        prose = [block for block in self.blocks if block.element not in self.furniture]
-        self.article = self._within(self._marked_articles(prose))
-        self.densest = self._within(self._densest([block for block in prose if block.element not in self.headers]))
-
-    def content(self, weights: np.ndarray) -> list[Block]:
-        """The blocks on the source's side of the minimum cut."""
-        if not self.blocks:
-            return []
-        log_odds = np.clip(np.array(self.features()) @ weights, -_CERTAINTY, _CERTAINTY) + self.declared_log_odds()
-        ties = ((a, b, round(cost * _UNITS_PER_LOG_ODDS)) for a, b, cost in self._ties())
-        labels = cheapest_labels(np.rint(log_odds * _UNITS_PER_LOG_ODDS).astype(int).tolist(), ties)
-        return [block for block, is_content in zip(self.blocks, labels) if is_content]
-
-    def features(self) -> list[list[float]]:
-        """Per block, the values that ``PRIOR_WEIGHTS`` names."""
-        return [
-            [
-                1.0,
-                math.log(min(block.text.count(" ") + 1, 100)),
-                block.link_share,
-                float(block.text[-1] in ".!?…。"),
-                float(block.element.tag in _PARAGRAPHS),
-                float(block.element.tag == "h1"),
-                float(block.element in self.densest),
-            ]
-            for block in self.blocks
-        ]
-
-    def declared_log_odds(self) -> list[float]:
-        """Per block, what the page's own landmarks say. Of a header, only an article's headings are content."""
-        titled = self.article or (self.densest if self.elements[0] not in self.densest else ())
-
-        def declared(element: Element) -> float:
-            is_title = element.tag in HEADINGS and element in titled
-            if element in self.furniture or element in self.headers and not is_title:
-                return _IN_FURNITURE
-            if not self.article or element.tag == "h1" and element.parent.tag == "main":
-                return 0.0
-            return _IN_ARTICLE if element in self.article else _OUTSIDE_ARTICLE
-
-        return [declared(block.element) for block in self.blocks]
+        self.blocks, self.elements = read_blocks(html, TELLING_NAMES)
+
+    def features(self) -> list[tuple[float, ...]]:
+        """Per block, the values of the ``FEATURES``."""
+        return block_features(self.blocks, self.elements)
+
+    def hide_landmarks(self) -> None:
+        """Make the page one that says nothing about its own parts."""
+        for element in self.elements:
+            element.tag, element.names = "div" if element.tag in _LANDMARKS else element.tag, frozenset()
+
+    def labels(self, weights: np.ndarray, smoothness: float = 1.0) -> list[bool]:
+        """Whether each block is on the source's side of the minimum cut. ``smoothness`` scales all ties."""
+        log_odds = np.reshape(self.features(), (-1, len(weights))) @ weights
+        ties = ((a, b, round(smoothness * cost * _UNITS_PER_LOG_ODDS)) for a, b, cost in self._ties())
+        return cheapest_labels(np.rint(log_odds * _UNITS_PER_LOG_ODDS).astype(int).tolist(), ties)
+
+    def text(self, labels: list[bool]) -> str:
+        """The blocks that are labelled as content. Those that only an inline tag parts get no space between them."""
+        kept = zip(self.blocks, labels, [False, *labels])
+        return "".join(" " * (not (own.is_glued and after)) + own.text for own, label, after in kept if label).lstrip()
 
     def _ties(self) -> Iterator[tuple[int, int, float]]:
         """Tie each block to the one before, more weakly the further apart in the tree, and to its last like sibling."""
@@ -175,72 +160,6 @@ class Page:
                 yield last_sibling[kind], index, _SIBLINGS
             last_sibling[kind] = index
 
-    def _within(self, tops) -> set[Element]:
-        inside = set(tops)
-        for element in self.elements if inside else ():
-            if element.parent in inside:
-                inside.add(element)
-        return inside
-
-    def _summed_up(self, own: Counter) -> Counter:
-        """Add to each element's figure those of all elements inside it."""
-        for element in reversed(self.elements[1:]):
-            if element in own:
-                own[element.parent] += own[element]
-        return own
-
-    def _wrappers(self) -> set[Element]:
-        """Elements that hold the article whatever their name, such as a "with-sidebar" layout or a form."""
-        text = self._summed_up(_unlinked_text(self.blocks))
-        leads = self._summed_up(Counter(element for element in self.elements if element.tag in ("h1", "main")))
-        everything = text[self.elements[0]]
-        most = {element for element, own in text.items() if 2 * own > everything}
-        marked = {element for element in leads if element.tag in ("article", "main")}
-        stories = self._summed_up(Counter(marked))
-        layouts = {element for element in most if element in leads and element.tag in ("div", "form", "section")}
-        layouts |= {element for element in most if element.names & _LAYOUT_NAMES}
-        layouts |= {element for element in most if element.tag == "form" and text[element] > 0.9 * everything}
-        return layouts | {element for element in stories if element.tag not in ("aside", "footer", "nav")}
-
-    def _marked_articles(self, prose: list[Block]) -> list[Element]:
-        """The article elements that are no mere teasers beside the longest, or else the main element."""
-        text = self._summed_up(_unlinked_text(prose))
-        for tag in ("article", "main"):
-            if marked := {element: own for element, own in text.items() if element.tag == tag and own}:
-                longest = max(marked.values())
-                return [element for element, own in marked.items() if 3 * own >= longest]
-        return []
-
-    def _densest(self, prose: list[Block]) -> list[Element]:
-        """The container with the most text close below it. A headline or a telling name makes it count more."""
-        scores, titled = Counter(), set()
-        for element, own in _unlinked_text(prose).items():
-            container = _container(element)
-            scores[container] += own
-            if container.parent:
-                scores[container.parent] += own * (0.9 if container is element else 0.5)
-            if element.tag == "h1":
-                titled |= {container, container.parent} - {self.elements[0]}
-        for element in scores:
-            scores[element] *= (4 if element in titled else 1) * (1.5 if element.names & _STORY_NAMES else 1)
-        return [element for element, _ in scores.most_common(1)]
-
-
-def _unlinked_text(blocks: list[Block]) -> Counter:
-    text = Counter()
-    for block in blocks:
-        text[block.element] += len(block.text) * (1 - block.link_share)
-    return text
-
-
-def _container(element: Element, furthest: int = 8) -> Element:
-    """The element itself or the nearest around it that is more than a part of running text."""
-    for _ in range(furthest):
-        if element.tag not in _FLOW:
-            break
-        element = element.parent
-    return element
-
 
 def _distance(a: Element, b: Element, furthest: int = 10) -> int:
     """The steps from one element to another in the tree. Beyond ``furthest``, a tie would cost nothing."""

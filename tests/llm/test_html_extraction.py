@@ -13,10 +13,12 @@ from shelfcast.llm.html_extraction import PRIOR_WEIGHTS, Page, extract_main_text
 from shelfcast.llm.min_cut import cheapest_labels
 from tests.frames import frame
 from tests.llm.corpora import by_id
+from tests.llm.layouts import random_page
 
 FIRST = "The river rose through the night and by morning had covered the lower meadow entirely."
 SECOND = "Farmers moved their herds uphill, and the ferry stayed tied to its post for three days."
 STORY, TEXT = f"<h1>Flood</h1><p>{FIRST}</p><p>No</p><p>{SECOND}</p>", f"Flood {FIRST} No {SECOND}"
+OPENING = f"<h1>Flood</h1><p>{FIRST}</p><p>No</p>"
 CHATTER = "<p>I was there and can say that it looked a good deal worse than this report makes it sound.</p>"
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>All the news</a><li><a href='/shop'>Shop</a></ul>"
 PAGES = {
@@ -39,12 +41,20 @@ PAGES = {
     "unread parts": f"<title>T</title><style>p{{}}</style><script>'</p>x'</script><article>{STORY}<!-- <p>y</p> -->"
     "<p hidden>z</p><div style='display: none'><p>z</p></div><button>Like</button><![if x]></article>",
     "cut off": f"<nav>{MENU}</nav><article><h1>Flood</h1><p><b>{FIRST}<br><p>No</b><p>{SECOND}</p><p cla",
+    "a discussion": f"<article>{OPENING}<section id=discussion><p>{SECOND}</p></section></article>",
+    "related work": f"<main>{OPENING}<section id='related-work'><p>{SECOND}</p></section></main>",
+    "about searching": f"<nav>{MENU}</nav><main><section id='binary-search'>{STORY}</section></main>",
+    "a flag as a class": "<article><h1>Flood</h1><div class='entry-content social-sharing-enabled'>"
+    f"{STORY.partition('</h1>')[2]}</div></article>",
+    "inline furniture": f"<article><h1>Flood</h1><p>{FIRST}<span class='cookie-notice'>We use cookies here.</span></p>"
+    f"<p>No</p><ins class=advert>Buy two umbrellas and get a third.</ins><p>{SECOND}</p></article>",
 }
 FRAGMENTS = "<p> </p> <li> <td> <svg> </svg> <a </a> <div </div> hidden> > < <![ <!-- &# 9 <b> </b> x".split()
 
 
-def main_text(html: str) -> str:
-    return " ".join(block.text for block in Page(html).content(np.array(list(PRIOR_WEIGHTS.values()))))
+def main_text(html: str, weights: dict = PRIOR_WEIGHTS, smoothness: float = 1.0) -> str:
+    page = Page(html)
+    return page.text(page.labels(np.array(list(weights.values())), smoothness))
 
 
 @given(st.lists(st.integers(-9, 9), min_size=7, max_size=7), st.lists(st.tuples(*[st.integers(0, 6)] * 3), max_size=14))
@@ -63,10 +73,27 @@ def test_only_the_story_is_extracted(layout):
 
 
 def test_neighbours_overrule_the_classifier():
-    page = Page(f"<div><p>{FIRST}</p><p><a href=map>See the map</a></p><p>{SECOND}</p></div>")
+    page = Page(f"<div><p>{FIRST}</p><div><a href=map>See the map</a></div><p>{SECOND}</p></div>")
     weights = np.array(list(PRIOR_WEIGHTS.values()))
     assert (np.array(page.features()) @ weights > 0).tolist() == [True, False, True]
-    assert page.content(weights) == page.blocks
+    assert page.labels(weights) == [True] * 3
+
+
+def test_a_second_shorter_article_in_the_main_part_stays():
+    html = f"<main><article>{STORY * 4}</article><article><h2>Later</h2><p>{FIRST}</p></article></main>"
+    assert main_text(html) == " ".join([*[TEXT] * 4, "Later", FIRST])
+
+
+def test_a_named_inline_part_that_stays_is_joined_as_it_was_written():
+    assert main_text(f"<article><p>{FIRST} (<em class=search>re</em>search) {SECOND}") == f"{FIRST} (research) {SECOND}"
+
+
+def test_weights_learned_from_nothing_serve_unseen_layouts_and_better_with_ties(spark):
+    pages = frame(spark, map(random_page, range(300)), "html string, article string")
+    weights = fit_block_weights(pages, truth="article", prior={}, stiffness=3e-5)
+    unseen = [random_page(seed) for seed in range(5000, 5200)]
+    alone, tied = (np.mean([main_text(html, weights, ties) == text for html, text in unseen]) for ties in (0, 1))
+    assert tied > max(alone, 0.85)
 
 
 def test_references_white_space_and_inline_markup():
