@@ -1,8 +1,8 @@
 """Deleting later copies of runs of lines, found with a suffix array, in DataFrame operations only.
 
 Every line that occurs more than once gets an integer id. No repeat can cross any other line, so the
-stretches of such ids are the sequences whose suffixes are sorted. An interval of the suffix array whose
-longest common prefix is long enough holds all copies of one repeated run, of which only the first stays.
+stretches of such ids are the sequences whose suffixes are sorted. An LCP interval of the suffix array holds all
+copies of one repeated run. The deepest in which a line is not the first gives its maximal earlier copy, which goes.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.suffix_array import ADDRESS, build_suffix_array, lcp_intervals
+from shelfcast.llm.suffix_array import ADDRESS, build_suffix_array, longest_earlier_copies
 from shelfcast.llm.support.corpus import WHITE_SPACE, distinct_texts
 from shelfcast.llm.support.ordering import sorted_names
 from shelfcast.llm.support.skew import join_back
@@ -19,15 +19,15 @@ from shelfcast.sources.scratch import Workspace, materialize
 _DIGEST = ["high", "low"]
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 40, min_lines: int = 1) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_chars: int = 1, min_lines: int = 1) -> DataFrame:
     """Delete each line that lies in a run of lines which also starts earlier, by ``doc_id`` and then by line.
 
-    A run counts if it has at least ``min_lines`` lines and ``min_chars`` characters, so a short line such
-    as a closing brace goes only as part of a longer copy. Lines end at ``\\n`` and are compared, by 128-bit
-    digests, without the white space around them. Blank lines neither break a run nor are deleted.
+    A run counts if it has at least ``min_lines`` lines and ``min_chars`` characters. Raise them, and a short
+    line such as a closing brace goes only as part of a longer copy. Lines end at ``\\n`` and are compared, by
+    128-bit digests, without the white space around them. Blank lines neither break a run nor are deleted.
 
     Gives, per document: ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed`` and ``longest_run``,
-    the lines in the longest copy found. A null or empty text gives an empty one of 0 lines. Rows that share
+    the lines in its longest such run. A null or empty text gives an empty one of 0 lines. Rows that share
     an id count once, and rows without one not at all. Other columns are ignored; an empty table gives no rows.
     """
     if min(min_chars, min_lines) < 1:
@@ -38,7 +38,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 40, min_lines: int =
         lines = work.stage(_digested_lines(documents))
         repeated = join_back(lines, sorted_names(work, lines, _DIGEST, at_least=2), _DIGEST)
         symbols = work.stage(_with_run_lengths(repeated, min_chars, min_lines))
-        deletions = materialize(_deletions(symbols, _later_copies(work, symbols)))
+        deletions = materialize(_deletions(symbols, longest_earlier_copies(work, build_suffix_array(work, symbols))))
     numbers = F.transform("lines", lambda _, number: number)
     removed = F.coalesce("removed", F.array())
     kept = F.transform(F.array_except(numbers, removed), lambda number: F.get("lines", number))
@@ -65,11 +65,7 @@ def _digested_lines(documents: DataFrame) -> DataFrame:
 
 
 def _with_run_lengths(lines: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
-    """Add ``room``, the lines left in each stretch, and the lengths ``shortest`` to ``longest`` of tight runs.
-
-    A run that counts is tight if it would not without its first line, or without its last. Every run that
-    counts is covered by the tight runs inside it, so only their depths need searching in the suffix array.
-    """
+    """Add ``room``, the lines left in each stretch, and the length of the ``shortest`` run from here that counts."""
     stretch = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
     whole = Window.partitionBy("doc_id", "stretch")
     ordered = whole.orderBy("place")
@@ -83,31 +79,12 @@ def _with_run_lengths(lines: DataFrame, min_chars: int, min_lines: int) -> DataF
     lines_for_chars = F.count("*").over(whole.orderBy("chars_before").rangeBetween(0, min_chars - 1))
     reachable = F.col("chars_in_all") - F.col("chars_before") >= min_chars
     shortest = F.when(reachable, F.greatest(lines_for_chars, F.lit(min_lines))).otherwise(F.col("room") + 1)
-    longest = F.least(F.greatest("shortest", F.lead("shortest").over(ordered)), "room")
-    return sized.withColumn("shortest", shortest).select(
-        *ADDRESS, "number", "name", "room", "shortest", longest.alias("longest")
-    )
-
-
-def _later_copies(work: Workspace, symbols: DataFrame) -> DataFrame:
-    """Address and ``length`` of runs that count and also start earlier."""
-    array = build_suffix_array(work, symbols)
-    tight = symbols.where("shortest <= longest").select(*ADDRESS, F.sequence("shortest", "longest").alias("depths"))
-    entries = work.stage(array.entries.join(tight, ADDRESS))
-    by_depth = entries.select(*ADDRESS, "position", "room", "lcp", F.explode("depths").alias("depth"))
-    prefixes = lcp_intervals(work, by_depth, array.entries.count()).drop("depth")
-    firsts = entries.select("rank", "size", F.struct(*ADDRESS).alias("first"))
-    whole_suffixes = join_back(array.suffixes, firsts, ["rank"]).select(
-        *ADDRESS, F.col("room").alias("length"), "first"
-    )
-    return prefixes.union(whole_suffixes).where(F.col("first") < F.struct(*ADDRESS)).drop("first")
+    return sized.select(*ADDRESS, "number", "name", "room", shortest.alias("shortest"))
 
 
 def _deletions(symbols: DataFrame, copies: DataFrame) -> DataFrame:
     """Per document with a copy: the numbers of the ``removed`` lines, and its ``longest_run``."""
-    events = symbols.select(*ADDRESS, "number").unionByName(copies, allowMissingColumns=True)
-    reach = F.max(F.col("place") + F.col("length")).over(Window.partitionBy("doc_id").orderBy("place"))
-    covered = events.withColumn("reach", reach).where("reach > place")
-    return covered.groupBy("doc_id").agg(
-        F.collect_list("number").alias("removed"), F.max("length").alias("longest_run")
-    )
+    counted = F.when(F.col("length") >= F.col("shortest"), F.col("length"))
+    reach = F.max(F.col("place") + counted).over(Window.partitionBy("doc_id").orderBy("place"))
+    covered = symbols.join(copies.hint("merge"), ADDRESS).withColumn("reach", reach).where("reach > place")
+    return covered.groupBy("doc_id").agg(F.collect_list("number").alias("removed"), F.max(counted).alias("longest_run"))

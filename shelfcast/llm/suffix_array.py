@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.support.ordering import sorted_names, with_position
-from shelfcast.llm.support.skew import group_size, join_back
-from shelfcast.session import task_count
+from shelfcast.llm.support.skew import HotKeys, group_size, join_back
 from shelfcast.sources.scratch import Workspace
 
 ADDRESS = ["doc_id", "place"]
@@ -21,6 +20,9 @@ _HALVES = ["rank", "next_rank"]
 _END = -1
 # Suffixes are few beside the text that sets the number of partitions, so fewer tasks and files serve them.
 SUFFIXES_PER_TASK = 25_000
+# A node of the tree over the array has so many children, about 16 KB, and a level of so many nodes is broadcast.
+FAN = 256
+_BROADCAST_NODES = 1024
 
 
 @dataclass(frozen=True)
@@ -86,25 +88,68 @@ def _common_prefixes(work: Workspace, entries: DataFrame, levels: list[DataFrame
     return pairs.select("position", "lcp")
 
 
-def lcp_intervals(work: Workspace, entries: DataFrame, total: int) -> DataFrame:
-    """Gather entries, out of ``total``, into the intervals of those that share their first ``depth`` symbols.
+def longest_earlier_copies(work: Workspace, array: SuffixArray) -> DataFrame:
+    """For each suffix, the ``length`` of its longest prefix that also starts at an earlier address; 0 if none does.
 
-    An entry may be given for several of a few depths, but with it all that share so many symbols. Adds the
-    interval's ``length``, the longest prefix common to all of it, and the address of its ``first`` suffix.
+    That is the depth of the deepest LCP interval that holds both it and an earlier suffix, which is the least
+    ``lcp`` on the way to the nearest earlier entry on one side or the other. Each entry looks for those in a tree
+    whose nodes know their least address and ``lcp``: upwards until a node has an earlier one, and then down into it.
     """
-    block_entries = total // task_count(work.spark) + 1
-    opens = F.when(F.col("lcp") < F.col("depth"), F.col("position"))
-    blocks = entries.withColumn("block", F.expr(f"position div {block_entries}"))
-    so_far = Window.partitionBy("depth", "block").orderBy("position")
-    blocks = work.stage(blocks.withColumn("opened", F.max(opens).over(so_far)))
-    # An interval can span many blocks. One row per depth and block tells where it was opened.
-    earlier = Window.partitionBy("depth").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocks.groupBy("depth", "block").agg(F.max(F.max("opened")).over(earlier).alias("carried"))
-    members = blocks.join(F.broadcast(carried), ["depth", "block"]).select(
-        *ADDRESS, "depth", "room", "lcp", F.coalesce("opened", "carried").alias("opened")
+    address = F.struct(*ADDRESS)
+    # Entries stand at the odd indexes, and the lcp between two of them at the even one between.
+    items = array.entries.select("position", "lcp", address.alias("first")).selectExpr(
+        "stack(2, 2 * position, NULL, lcp, 2 * position + 1, first, NULL) AS (index, first, lcp)"
     )
-    inner_lcp = F.when(F.col("lcp") >= F.col("depth"), F.col("lcp"))
-    intervals = members.groupBy("depth", "opened").agg(
-        F.min(F.least(inner_lcp, "room")).alias("length"), F.min(F.struct(*ADDRESS)).alias("first"), group_size()
+    levels, turned = _tree_levels(work, items, 2 * array.entries.count()), []
+    rising = array.entries.select(
+        "rank",
+        address.alias("own"),
+        F.explode(F.lit([-1, 1])).alias("direction"),
+        (2 * F.col("position") + 1).alias("index"),
+        F.col("room").alias("length"),
     )
-    return join_back(members, work.stage(intervals), ["depth", "opened"]).select(*ADDRESS, "depth", "length", "first")
+    for level in levels:
+        beyond = rising.withColumns({"node": F.expr(f"index div {FAN}"), "cursor": F.expr(f"int(index % {FAN})")})
+        scanned = work.stage(_scanned(beyond.join(level, "node")))
+        rising = scanned.where("NOT is_found")
+        turned.append(scanned.where("is_found"))
+    falling = turned.pop()
+    for level in reversed(levels[:-1]):
+        inside = falling.withColumn("node", F.col("index")).join(level, "node")
+        falling = _scanned(inside.withColumn("cursor", F.expr("if(direction > 0, -1, size(children))")))
+        falling = falling.union(turned.pop())
+    lengths = falling.groupBy("rank").agg(F.max("length").alias("length"))
+    firsts = array.entries.select("rank", address.alias("first")).join(lengths.hint("merge"), "rank", "left")
+    length = F.when(F.col("first") < address, F.col("room")).otherwise(F.zeroifnull("length")).alias("length")
+    return HotKeys(array.entries, ["rank"]).join(array.suffixes, firsts).select(*ADDRESS, length)
+
+
+def _tree_levels(work: Workspace, items: DataFrame, count: int) -> list[DataFrame]:
+    """From the lowest level up to the root: each ``node`` with the ``first`` address and ``lcp`` of its children."""
+    levels = []
+    while count > 1 or not levels:
+        count, children = -(-count // FAN), F.sort_array(F.collect_list(F.struct("index", "first", "lcp")))
+        nodes = work.stage(items.groupBy(F.expr(f"index div {FAN}").alias("node")).agg(children.alias("children")))
+        levels.append(nodes.hint("broadcast" if levels and count <= _BROADCAST_NODES else "merge"))
+        items = nodes.select("node", F.array_min("children.first"), F.array_min("children.lcp")).toDF(*items.columns)
+    return levels
+
+
+def _scanned(searches: DataFrame) -> DataFrame:
+    """Pass over the ``children`` beyond the ``cursor`` up to one with an earlier address, while anything is shared.
+
+    The new ``index`` is that child's if there is one, and else the node's own in the level above.
+    """
+    ahead = F.expr(f"if(direction > 0, slice(children, cursor + 2, {FAN}), reverse(slice(children, 1, cursor)))")
+    hit = F.array_position(F.transform("ahead", lambda child: child["first"] < F.col("own")), True)
+    scanned = searches.withColumn("ahead", ahead).withColumn("hit", hit.cast("int")).selectExpr(
+        "rank",
+        "own",
+        "direction",
+        # As a generator, this is computed once and not again for the filter.
+        f"""inline(array(struct(
+            if(hit > 0, node * {FAN} + cursor + direction * hit, node) AS index,
+            least(length, array_min(slice(ahead.lcp, 1, if(hit > 0, hit - 1, {FAN})))) AS length,
+            hit > 0 AS is_found)))""",
+    )
+    return scanned.where("length > 0")

@@ -7,7 +7,7 @@ from itertools import takewhile
 
 import pytest
 
-from shelfcast.llm import queries
+from shelfcast.llm import queries, suffix_array
 from shelfcast.llm.line_dedup import remove_repeated_lines
 from shelfcast.llm.suffix_array import build_suffix_array
 from shelfcast.llm.support.corpus import WHITE_SPACE
@@ -20,18 +20,19 @@ def common_prefix(first, second) -> list:
     return [a for a, _ in takewhile(lambda pair: pair[0] == pair[1], zip(first, second))]
 
 
-def without_copies(texts: list[str | None], min_chars: int, min_lines: int) -> dict[int, str]:
+def without_copies(texts: list[str | None], min_chars: int, min_lines: int) -> dict[int, tuple[str, int]]:
     earlier, kept = [], {}
     for doc, text in enumerate(texts):
         lines = (text or "").split("\n")
         numbers = [number for number, line in enumerate(lines) if line.strip(WHITE_SPACE)]
-        filled, removed = [lines[number].strip(WHITE_SPACE) for number in numbers], set()
+        filled, removed, longest = [lines[number].strip(WHITE_SPACE) for number in numbers], set(), 0
         for start in range(len(filled)):
             run = max((common_prefix(filled[start:], suffix) for suffix in earlier), key=len, default=[])
             if len(run) >= min_lines and sum(map(len, run)) >= min_chars:
                 removed.update(numbers[start : start + len(run)])
+                longest = max(longest, len(run))
             earlier.append(filled[start:])
-        kept[doc] = "\n".join(line for number, line in enumerate(lines) if number not in removed)
+        kept[doc] = "\n".join(line for number, line in enumerate(lines) if number not in removed), longest
     return kept
 
 
@@ -55,19 +56,20 @@ def test_suffixes_are_sorted_and_have_their_common_prefixes(spark, setting, ever
 
 
 @pytest.mark.parametrize("min_chars, min_lines", [(1, 1), (9, 1), (4, 3)])
-def test_every_later_copy_goes_and_nothing_else(spark, everything_is_hot, min_chars, min_lines):
+def test_every_later_copy_goes_and_nothing_else(spark, monkeypatch, everything_is_hot, min_chars, min_lines):
+    monkeypatch.setattr(suffix_array, "FAN", 6 * min_chars + 1)
     chance = random.Random(min_chars)
     lines = ["a", "a", " a\r", "bb", "bb", "ccc", "a long line", "", "  "]
     texts = ["\n".join(chance.choices([*lines, f"only {doc}"], k=chance.randrange(14))) for doc in range(70)]
     texts += [*ODD_TEXTS, texts[3], "\n".join(["z"] * 14)]
     found = remove_repeated_lines(documents(spark, texts), min_chars, min_lines)
-    assert by_id(found, "text") == without_copies(texts, min_chars, min_lines)
+    assert by_id(found, "text", "longest_run") == without_copies(texts, min_chars, min_lines)
 
 
 def test_a_short_line_goes_only_as_part_of_a_longer_copy(spark):
     notice = "All rights reserved by the made-up company of this test."
     texts = {-1: f"one\n{notice}\n}}", 5: f"two\n{notice}\n\n}}\nend", 9: "three\n}", 10: None}
-    assert by_id(remove_repeated_lines(documents(spark, texts)), "text", "n_lines", "n_removed", "longest_run") == {
+    assert by_id(remove_repeated_lines(documents(spark, texts), 40), "text", "n_lines", "n_removed", "longest_run") == {
         -1: (texts[-1], 3, 0, 0),
         5: ("two\n\nend", 5, 2, 2),
         9: (texts[9], 2, 0, 0),
@@ -82,3 +84,8 @@ def test_the_query_keeps_only_the_first_copy_of_a_short_footer(spark, tmp_path):
     assert by_id(queries.line_dedup(spark, str(tmp_path)), "text", "n_removed") == {
         doc: (text, 0) if doc < 2 else (f"page {doc}", 1) for doc, text in enumerate(texts)
     }
+
+
+def test_ten_thousand_repeats_of_a_line_are_one_run(spark):
+    found = remove_repeated_lines(documents(spark, ["again\n" * 10_000 + "end", "end\n" + "again\n" * 700]))
+    assert by_id(found, "text", "n_removed", "longest_run") == {0: ("again\nend", 9999, 9999), 1: ("", 701, 700)}
