@@ -54,6 +54,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """``doc_id`` and the ``text`` of every row's ``ids``.
 
     Null or empty ids give an empty text. An id that is null or outside the vocabulary counts as unknown.
+    There is one result per row, repeats and null ``doc_id`` included.
     """
     codec = _shipped_codec(encoded, model_file)
 

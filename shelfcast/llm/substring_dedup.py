@@ -63,7 +63,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, anchor_words:
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
-    """The rows, with all their columns, after ``remove_repeated_passages``. Those that lost every word go."""
+    """The rows, with all their columns, after ``remove_repeated_passages``. Those that lost every word go.
+
+    A column named ``n_chars`` is recounted.
+    """
     cut = remove_repeated_passages(docs)
     return replace_texts(docs, cut.where("n_removed = 0 OR n_removed < n_words"))
 

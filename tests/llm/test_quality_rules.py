@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.llm import decision_list
 from shelfcast.llm.decision_list import Condition, Rule, first_match, learn_rules
 from shelfcast.llm.quality_rules import fit_quality_rules, judge_quality, text_statistics
 from tests.frames import frame, plan_of
@@ -41,6 +44,26 @@ def test_statistics_are_exact(spark):
     assert by_id(text_statistics(documents(spark, texts)), *names) == dict(enumerate(map(counts, texts)))
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_growing_and_pruning_choose_as_an_exhaustive_search_does(seed):
+    def gain(condition: Condition) -> float:
+        right = wanted[covered & condition.holds(features)]
+        return right.sum() * np.log(right.mean() / wanted[covered].mean()) if right.any() else 0
+
+    (features, wanted), (others, others_wanted) = examples(seed, 80), examples(100 + seed, 40)
+    wanted[::9] ^= True
+    grown, covered = decision_list._grow(features, wanted), np.ones(80, bool)
+    for chosen in grown:
+        edges = [(name, (a + b) / 2) for name, values in features.items() for a, b in pairwise(sorted(values[covered]))]
+        every = [Condition(name, above, edge) for (name, edge), above in product(edges, (False, True))]
+        assert gain(chosen) == pytest.approx(max(map(gain, every)))
+        covered &= chosen.holds(features)
+    assert wanted[covered].all()
+    prefixes = [grown[:length] for length in range(1, len(grown) + 1)]
+    margins = {(): 0} | {own: (2 * others_wanted[Rule(own).holds(others)] - 1).sum() for own in prefixes}
+    assert decision_list._prune(grown, others, others_wanted) == max(margins, key=margins.get)
+
+
 def test_covering_finds_the_true_rules_despite_wrong_labels():
     features, wanted = examples(0, 6000)
     rules = learn_rules(features, wanted ^ (np.random.default_rng(1).random(6000) < 0.05))
