@@ -18,7 +18,7 @@ from shelfcast.llm.jaccard_join import drop_near_duplicates
 from shelfcast.llm.queries import packing_plan, read_table, toxicity_model
 from shelfcast.llm.substring_dedup import drop_repeated_passages
 from shelfcast.llm.toxicity import drop_toxic
-from shelfcast.sources.scratch import Workspace, materialize
+from shelfcast.sources.scratch import Workspace, expiring_stages, materialize
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def jaccard_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 13 words or more that an earlier document has, and drop documents that lose every word."""
+    """Cut passages of 13 words or more that an earlier document has, recount ``n_chars``, and drop emptied ones."""
     return drop_repeated_passages(docs)
 
 
@@ -60,5 +60,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with Workspace(spark) as work:
         docs = read_table(spark, sf_dir, "documents")
         for _, stage in STAGES[:-1]:
-            docs = work.stage(stage(spark, docs, sf_dir))
+            with expiring_stages(spark):
+                docs = work.stage(stage(spark, docs, sf_dir))
         return materialize(STAGES[-1][1](spark, docs, sf_dir))

@@ -11,15 +11,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import PROFILES, Config, load_config
-from shelfcast.plans import benchmark, dashboard, loading, nightly, scoring, serving
+from shelfcast.plans import benchmark, dashboard, loading, nightly, scoring, serving, training
 from shelfcast.plans.coverage_benchmark import run_coverage_benchmark
 from shelfcast.plans.lineup import MODEL_NAMES
 from shelfcast.plans.pretraining import pretrain_on_matrix
 from shelfcast.queries import all_queries
+from shelfcast.queries.training import refit_models_incremental
 from shelfcast.session import build_session
 from shelfcast.sources import schemas
 from shelfcast.sources.published import StoredTable, superseded_under
-from shelfcast.sources.scratch import expiring_stages
+from shelfcast.sources.scratch import expiring_stages, materialize
 from shelfcast.sources.tables import Tables
 from shelfcast.streaming.actuals import BandAlerts, ErrorMonitor, WeekdayForecasts
 from shelfcast.streaming.feed import FeedJob, read_feed
@@ -42,6 +43,7 @@ _OPTIONS = {
     "--model": {"choices": MODEL_NAMES, "default": "boosted"},
     "--models": {"choices": MODEL_NAMES, "nargs": "+", "help": "these models in place of the configured ones"},
     "--resume": {"action": "store_true", "help": "keep what an earlier start finished"},
+    "--from-long": {"action": "store_true", "help": "read what the load command stored, not the raw sources"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see the list command"},
     "job": {"choices": FEEDS},
     "feed": {"help": "folder in which Parquet files land"},
@@ -49,14 +51,19 @@ _OPTIONS = {
 }
 _COMMANDS = {
     "load": ("store the raw sources as one long table", ()),
-    "features": ("store the feature table", ()),
+    "features": ("store the feature table", ("--from-long",)),
     "benchmark": ("backtest the models and publish intervals and the leaderboard", ("--models", "--resume")),
     "leakage": ("benchmark without leaking features, and show what they seem to gain", ("--models", "--resume")),
     "coverage": ("benchmark five models and their ensemble, with next-fold interval coverage", ("--tables",)),
     "intervals": ("calibrate and store conformal intervals around one model", ("--model",)),
     "convert": ("turn the raw sources into a folder of tables", ("--tables",)),
     "train": ("train and store the global boosted model", ("--tables",)),
+    "tune": ("choose the boosted model's number of trees on recent days, then refit and store it", ("--tables",)),
     "score": ("forecast every series from the stored model", ("--tables",)),
+    "train-network": ("train and store the LSTM on all but the last days", ("--tables",)),
+    "score-network": ("forecast those last days from the stored LSTM", ("--tables",)),
+    "estimate": ("store every series' ARIMA coefficients and their forecasts of the last days", ("--tables",)),
+    "refit": ("update the stored trend-and-season fits from the stores' reports, and forecast", ("--tables",)),
     "calibrate": ("train and store the global boosted model with the width of its intervals", ("--tables",)),
     "nightly": ("merge the stores' reports and publish forecasts from the calibrated model", ("--tables",)),
     "pretrain": ("pretrain the zero-shot model on the sales matrix", ("--tables",)),
@@ -123,7 +130,7 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
         case "load":
             return loading.run_load(spark, config)
         case "features":
-            return loading.run_features(spark, config)
+            return (loading.run_features_from_long if options.from_long else loading.run_features)(spark, config)
         case "benchmark":
             return benchmark.run_benchmark(spark, config, options.models, resume=options.resume)
         case "leakage":
@@ -136,8 +143,18 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
             return loading.convert_sources(tables, config)
         case "train":
             return scoring.train_model(scoring.model_rows(tables), config).importance(spark)
+        case "tune":
+            return training.tune_boosted(tables, config).where("chosen")
         case "score":
             return scoring.score_catalogue(*scoring.past_and_future(tables, config.horizon), config)
+        case "train-network":
+            return training.train_network(materialize(training.holdout(tables, config.horizon)[0]), config)
+        case "score-network":
+            return training.forecast_from_network(*training.holdout(tables, config.horizon), config)
+        case "estimate":
+            return training.estimate_arima(*training.holdout(tables, config.horizon), config)
+        case "refit":
+            return refit_models_incremental(spark, options.tables, config)
         case "calibrate":
             return nightly.train_and_calibrate(tables, config)
         case "nightly":

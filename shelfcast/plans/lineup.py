@@ -13,10 +13,13 @@ from shelfcast.models.base import Forecaster
 from shelfcast.models.baselines import GlobalMean, SeriesMean, WeekdayMean, WeeklyNaive
 from shelfcast.models.boosted import GlobalBoosted
 from shelfcast.models.ensemble import ENSEMBLE_WEIGHTS, SERVING_WEIGHTS, Ensemble
+from shelfcast.models.lstm import GlobalLstm
 from shelfcast.models.pretrained import PretrainedSampler
 from shelfcast.models.recursive_boosted import RecursiveBoosted
 from shelfcast.models.recursive_linear import RecursiveLinear
+from shelfcast.models.recursive_pooled import RecursivePooled
 from shelfcast.models.sampling import ResampledPaths, SamplingForecaster
+from shelfcast.models.seasonal_ridge import SeasonalRidge
 from shelfcast.models.sequence import GlobalSequence
 from shelfcast.operators.timeline import HORIZON
 
@@ -25,10 +28,13 @@ DEFAULTS: Mapping[str, Callable[[Config], Forecaster]] = {
     "additive": lambda config: TrendSeasonal(),
     "boosted": lambda config: GlobalBoosted(target_encoding=config.features.target_encoding),
     "recurrent": lambda config: GlobalSequence(horizon=max(config.horizon, HORIZON)),
+    "lstm": lambda config: GlobalLstm(horizon=max(config.horizon, HORIZON)),
     "zeroshot": lambda config: ResampledPaths(),
     "pretrained": lambda config: PretrainedSampler(config.path("pretrained")),
     "recursive_boosted": lambda config: RecursiveBoosted(),
     "recursive_linear": lambda config: RecursiveLinear(horizon=max(config.horizon, HORIZON)),
+    "recursive_pooled": lambda config: RecursivePooled(horizon=max(config.horizon, HORIZON)),
+    "seasonal_ridge": lambda config: SeasonalRidge(),
     "global_mean": lambda config: GlobalMean(),
     "series_mean": lambda config: SeriesMean(),
     "weekly_naive": lambda config: WeeklyNaive(),

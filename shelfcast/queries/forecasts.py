@@ -10,35 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import Config
 from shelfcast.evaluation.bands import SeriesConformal, headline_figures, holdout_split, outlook, with_half_width
-from shelfcast.evaluation.folds import Fold, final_fold
 from shelfcast.evaluation.scores import residual_bins
+from shelfcast.functions.numeric import floor_at_zero
 from shelfcast.models.additive import TrendSeasonal
-from shelfcast.models.arima import SeasonalArima
 from shelfcast.models.base import Forecaster
 from shelfcast.models.baselines import WeekdayMean
 from shelfcast.models.recursive_boosted import RecursiveBoosted
 from shelfcast.models.recursive_linear import RecursiveLinear
+from shelfcast.models.recursive_pooled import RecursivePooled
 from shelfcast.models.sampling import ResampledPaths
 from shelfcast.models.sequence import GlobalSequence
 from shelfcast.operators.history import next_days, pack_history
+from shelfcast.operators.timeline import HORIZON
 from shelfcast.operators.weekdays import weekday_outlook, weekday_totals
 from shelfcast.plans import dashboard, scoring, serving
 from shelfcast.plans.lineup import build_model
 from shelfcast.plans.pretraining import ensure_pretrained
+from shelfcast.plans.training import holdout, holdout_fold
 from shelfcast.queries import job
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import Tables
 
 
-def _last_four_weeks(tables: Tables) -> Fold:
-    return final_fold(tables.raw_daily().dropna(subset="sales"))
-
-
 def _holdout(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Histories before the last four weeks, and the known sales of those weeks."""
-    tables = Tables(spark, folder)
-    fold = _last_four_weeks(tables)
-    return pack_history(tables.raw_daily().where(fold.is_train())), fold.targets(tables.values())
+    return holdout(Tables(spark, folder), HORIZON)
 
 
 @contextmanager
@@ -49,7 +44,7 @@ def _feature_holdout(
     with job(spark, name, config) as config:
         tables = Tables(spark, folder)
         rows = scoring.model_rows(tables)
-        fold = final_fold(tables.raw_daily().dropna(subset="sales"), config.horizon)
+        fold = holdout_fold(tables, config.horizon)
         yield build_model(name, config, leak_free=True), fold.train(rows), fold.targets(rows)
 
 
@@ -71,9 +66,11 @@ def series_conformal_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return outlook(_history(spark, folder), SeriesConformal(WeekdayMean()))
 
 
-def seasonal_arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def seasonal_arima_forecast(spark: SparkSession, folder: str, config: Config | None = None) -> DataFrame:
     """The last four weeks as a weekly seasonal ARIMA of each series would have forecast them."""
-    return SeasonalArima().forecast_history(*_holdout(spark, folder)).drop("step")
+    with job(spark, "arima", config) as config:
+        history, targets = holdout(Tables(spark, folder), config.horizon)
+        return build_model("arima", config).forecast_history(history, targets).drop("step")
 
 
 def trend_seasonal_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,6 +83,12 @@ def recursive_boosted_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return RecursiveBoosted().forecast_history(*_holdout(spark, folder)).drop("step")
 
 
+def pooled_recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The last four weeks from one-step boosted trees shared by all series, fed their own forecasts."""
+    history, targets = _holdout(spark, folder)
+    return RecursivePooled().forecast_history(materialize(history), targets).drop("step")
+
+
 def global_sequence_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The last four weeks from one recurrent network trained on all standardized series."""
     history, targets = _holdout(spark, folder)
@@ -132,15 +135,20 @@ def resampled_path_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return ResampledPaths().summarize(history, next_days(history)).drop("step")
 
 
-def pretrained_zero_shot_forecast(spark: SparkSession, folder: str, config: Config | None = None) -> DataFrame:
-    """Twenty paths per series with their mean, median and 80% band, from a model that never saw these series.
+def pretrained_zero_shot_forecast(
+    spark: SparkSession, folder: str, horizon: int | None = None, paths: int | None = None, config: Config | None = None
+) -> DataFrame:
+    """Twenty paths over the last four weeks, with mean, median and 80% band, from a model that never saw the series.
 
-    Unless the settings name a stored model, one is first pretrained on the sales matrix, whose series are others.
+    Unless the settings name a stored model, one is first pretrained on the sales matrix up to the same cutoff.
     """
     with job(spark, "pretrained", config) as config:
-        ensure_pretrained(Tables(spark, folder), config)
-        history = _history(spark, folder)
-        return build_model("pretrained", config).summarize(history, next_days(history)).drop("step")
+        tables, model = Tables(spark, folder), build_model("pretrained", config)
+        fold = holdout_fold(tables, _with_horizon(config, horizon).horizon)
+        ensure_pretrained(tables, config, fold.cutoff)
+        history = serving.stored_history(fold.train(tables.raw_daily()))
+        drawn = replace(model, paths=paths or model.paths).summarize(history, fold.days_ahead(history)).drop("step")
+        return drawn.withColumns({name: floor_at_zero(name) for name in ("mean", "median", "q10", "q90")})
 
 
 def serve_series_forecasts(

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shelfcast.config import Config
+
 TABLES = (
     "demand_wide",
     "retail_calendar",
@@ -55,3 +60,8 @@ def _kind(kind: pa.DataType) -> str:
     if pa.types.is_nested(kind):
         return f"list of {_kind(kind.value_type)}"
     return str(kind).removeprefix("large_")
+
+
+def published(config: Config, name: str, part: str = "") -> pd.DataFrame:
+    """The latest version of a job's output, or a part of it, read without Spark."""
+    return pd.read_parquet(max(Path(config.path(name)).iterdir()) / part)

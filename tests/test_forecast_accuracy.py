@@ -30,6 +30,7 @@ ERROR_LIMITS = {
     forecasts.trend_seasonal_forecast: 0.8,
     forecasts.global_sequence_forecast: 0.85,
     forecasts.recursive_boosted_forecast: 0.9,
+    forecasts.pooled_recursive_forecast: 0.85,
 }
 # Each query that looks four weeks ahead, with its column for the point forecast.
 OUTLOOKS = {
@@ -38,9 +39,13 @@ OUTLOOKS = {
     forecasts.serve_ensemble_forecasts: "forecast",
     forecasts.recursive_linear_forecast: "prediction",
     forecasts.resampled_path_forecast: "mean",
-    forecasts.pretrained_zero_shot_forecast: "mean",
 }
-OTHERS = (forecasts.holdout_model_comparison, forecasts.model_outlook_table, forecasts.series_residual_histogram)
+OTHERS = (
+    forecasts.holdout_model_comparison,
+    forecasts.model_outlook_table,
+    forecasts.series_residual_histogram,
+    forecasts.pretrained_zero_shot_forecast,
+)
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +84,7 @@ def test_holdout_forecasts_beat_the_series_mean(result, known, query):
     [
         (forecasts.seasonal_arima_forecast, 28),
         (forecasts.recursive_boosted_forecast, 43),
+        (forecasts.pooled_recursive_forecast, 43),
         (forecasts.global_sequence_forecast, 56),
     ],
 )
@@ -99,6 +105,16 @@ def test_a_model_pretrained_on_other_series_beats_the_series_mean(spark, medium_
     assert 70 < scores.coverage_pct.mean() < 95
 
 
+def test_zero_shot_paths_cover_the_holdout_of_every_series_with_a_history(result, known):
+    rows, means = result(forecasts.pretrained_zero_shot_forecast), known[~known.is_held].groupby("id").sales.mean()
+    assert rows.groupby("id").date.nunique().to_dict() == dict.fromkeys(means.index, 28)
+    assert rows.date.nunique() == 28 and rows.date.max() == known.date.max()
+    assert (rows[["mean", "median", "q10", "q90"]] >= 0).all(axis=None)
+    held = rows.merge(known)
+    assert (held.sales - held["median"]).abs().mean() < 0.9 * (held.sales - held.id.map(means).clip(0)).abs().mean()
+    assert 0.7 <= held.sales.between(held.q10, held.q90).mean() <= 0.92
+
+
 def test_additive_components_explain_the_forecast(result):
     rows = result(forecasts.trend_seasonal_forecast).dropna()
     np.testing.assert_allclose(rows.prediction, (rows.trend + rows.weekly + rows.yearly).clip(0), atol=1e-9)

@@ -69,5 +69,7 @@ def test_held_out_sales_never_reach_the_forecast(result, other_future, query):
 @pytest.mark.parametrize("query", OUTLOOKS)
 def test_every_series_with_a_value_gets_an_outlook(result, known, query):
     rows = result(query).to_pandas()
+    if query is forecasts.pretrained_zero_shot_forecast:
+        known = known[known.date <= CUTOFF]
     assert rows.groupby("id").date.nunique().to_dict() == dict.fromkeys(known.id, 28)
     assert rows[OUTLOOKS[query]].between(0, 2**33).all()

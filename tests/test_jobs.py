@@ -168,6 +168,9 @@ def test_the_command_line_from_raw_files_to_forecasts(spark, tmp_path):
     run("features")
     assert_same_rows(PeriodTable(spark, str(tmp_path / "features")).read(), features)
 
+    run("load")
+    assert_same_rows(run("features", "--from-long").select(features.column_names), features)
+
     run("convert", "--tables", tables)
     assert run("query", "zero_sales_share", "--tables", tables).count() == 3
     served = run("serve", "--tables", tables, "--model", "weekday_mean").select("id", "date", "forecast")

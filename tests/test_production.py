@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import BacktestSettings, Config
 from shelfcast.models.boosted import GlobalBoosted
 from shelfcast.models.sequence import GlobalSequence
-from shelfcast.plans import dashboard, intake, nightly, scoring, serving
+from shelfcast.plans import coverage_benchmark, dashboard, intake, nightly, pretraining, scoring, serving
 from shelfcast.queries import forecasts, jobs, upkeep_sql
 from shelfcast.sources.published import Output
 from shelfcast.sources.schemas import HIERARCHY
@@ -179,3 +179,18 @@ def test_a_card_of_a_model_that_fails_shows_the_series_mean(spark, odd_tables, b
         F.greatest(F.avg("sales"), F.lit(0.0)).alias("forecast_mean")
     )
     assert_same_rows(cards.select("id", "forecast_mean"), means)
+
+
+def test_a_rerun_whose_pretraining_fails_goes_on_and_shows_nothing_of_the_run_before(
+    spark, small_tables, tmp_path, monkeypatch, caplog
+):
+    monkeypatch.setattr(coverage_benchmark, "MODELS", ("series_mean", "pretrained"))
+    models = {"ensemble": {"weights": {"series_mean": 1}}}
+    config = Config(str(tmp_path), backtest=BacktestSettings(folds=1), models=models)
+    assert jobs.ensemble_coverage_benchmark_run(spark, small_tables, config).count() == 3
+    assert len(written(spark, config, "pretrained_paths"))
+    monkeypatch.setattr(pretraining, "pretrain", lambda _: 1 / 0)
+    jobs.ensemble_coverage_benchmark_run(spark, small_tables, config)
+    assert written(spark, config, "pretrained_paths").empty and "pretraining failed" in caplog.text
+    assert set(written(spark, config, "banded_predictions").model) == {"series_mean", "ensemble"}
+    assert forecasts.dashboard_model_cards(spark, small_tables, ["pretrained"], config=config).count() > 0
