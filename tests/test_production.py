@@ -21,7 +21,11 @@ from shelfcast.sources.tables import Tables
 from tests.compare import assert_same_rows, run_sql
 from tests.frames import column, daily
 
-SMALL_MODELS = {"boosted": {"trees": 2, "leaves": 16}, "recursive_boosted": {"trees": 30, "learning_rate": 0.15}}
+SMALL_MODELS = {
+    "boosted": {"trees": 2, "leaves": 16},
+    "recursive_boosted": {"trees": 30, "learning_rate": 0.15},
+    "arima": {"exact": False},
+}
 QUERIES = (jobs.ensemble_coverage_benchmark_run, jobs.nightly_forecast_run, forecasts.dashboard_model_cards)
 
 
