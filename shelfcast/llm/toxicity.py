@@ -73,7 +73,8 @@ class Ftrl:
     epoch: a feature gets a weight only once its gradients add up to more than that.
 
     Each step hides the share ``dropout`` of an example's features. Insults come in company, and without
-    that none would get the weight that it needs to be caught alone.
+    that none would get the weight that it needs to be caught alone. The last epoch hides nothing, so that
+    the scores are calibrated on whole texts.
     """
 
     alpha: float = 1.5
@@ -145,7 +146,8 @@ class Ftrl:
         luck = scramble(examples.digests + np.uint64(step // self.batches))
         in_batch = luck % self.batches == step % self.batches
         owners, columns = (own[in_batch[examples.owners]] for own in (examples.owners, examples.columns))
-        is_shown = scramble(luck[owners] + columns.view(np.uint64)) / 2**64 >= self.dropout
+        dropout = self.dropout if step // self.batches < self.epochs - 1 else 0
+        is_shown = scramble(luck[owners] + columns.view(np.uint64)) / 2**64 >= dropout
         owners, columns = owners[is_shown], columns[is_shown]
         errors = (_logistic(bias + np.bincount(owners, weights[columns], len(luck))) - examples.labels) * in_batch
         # Multiples of a power of two add up exactly, in any order.

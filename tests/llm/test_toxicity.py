@@ -123,10 +123,10 @@ def test_a_plain_loop_gives_the_same_weights_and_scores(spark, monkeypatch):
     docs, (weights, pulls, squares) = documents(spark, texts), (defaultdict(float) for _ in range(3))
     digests = by_id(docs.selectExpr("doc_id", "xxhash64(text) AS digest"), "digest")
     for step in range(6):
-        gradients, epochs = defaultdict(float), (step + 1) / 3
+        gradients, epochs, hidden = defaultdict(float), (step + 1) / 3, 0.4 * 2**64 * (step < 3)
         for doc, held in enumerate(map(hashed, texts)):
             if (luck := scrambled(digests[doc] + step // 3)) % 3 == step % 3:
-                shown = [own for at, own in enumerate(known) if own in held and scrambled(luck + at) >= 0.4 * 2**64]
+                shown = [own for at, own in enumerate(known) if own in held and scrambled(luck + at) >= hidden]
                 for feature in [None, *shown]:
                     gradients[feature] += score(shown) - labels[doc]
         for feature in [None, *known]:
