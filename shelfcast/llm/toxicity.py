@@ -77,11 +77,11 @@ class Ftrl:
     the scores are calibrated on whole texts.
     """
 
-    alpha: float = 1.5
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 0.3
+    l1: float = 0.2
     l2: float = 0.0
-    dropout: float = 0.4
+    dropout: float = 0.5
     epochs: int = 10
     batches: int = 3
     max_examples: int = 50_000

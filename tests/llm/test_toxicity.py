@@ -117,7 +117,8 @@ def test_a_plain_loop_gives_the_same_weights_and_scores(spark, monkeypatch):
     def score(features) -> float:
         return 1 / (1 + math.exp(-math.log(21 / 41) - weights[None] - sum(weights[own] for own in features)))
 
-    (texts, labels), settings = zip(*map(example, range(60))), Ftrl(l2=0.2, epochs=2, shard_bytes=4000)
+    texts, labels = zip(*map(example, range(60)))
+    settings = Ftrl(alpha=1.5, l1=0.3, l2=0.2, dropout=0.4, epochs=2, shard_bytes=4000)
     known = sorted(set().union(*map(hashed, texts[:2])))
     monkeypatch.setattr(Ftrl, "_telling", lambda *_: np.array(known, np.uint32))
     docs, (weights, pulls, squares) = documents(spark, texts), (defaultdict(float) for _ in range(3))
