@@ -37,6 +37,33 @@ def setting(spark):
         yield lambda name, value: changes.enter_context(session_settings(spark, {name: str(value)}))
 
 
+@pytest.fixture
+def lose_executors_after(spark, monkeypatch):
+    """After every so many calls of a method, drops all cached blocks and shuffle outputs, as lost executors would."""
+    context = spark.sparkContext._jsc
+
+    def lose() -> None:
+        environment = context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+
+    def after(owner: type, name: str, every: int = 1) -> list[str]:
+        method, calls = getattr(owner, name), []
+
+        def losing(*arguments, **options):
+            result = method(*arguments, **options)
+            if len(calls) % every == 0:
+                lose()
+            calls.append(name)
+            return result
+
+        monkeypatch.setattr(owner, name, losing)
+        return calls
+
+    return after
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
