@@ -32,12 +32,19 @@ def exact_duplicates(docs: DataFrame, ignore: str = WHITE_SPACE, block_bytes: in
     empty and blank texts form one group. Rows that share an id count once, and rows without one not at all.
     Other columns are ignored, and an empty table gives no rows. Text of any length is shuffled once, in blocks.
     """
+    return _groups(distinct_texts(docs), ignore, block_bytes)
+
+
+def drop_exact_duplicates(docs: DataFrame, ignore: str = WHITE_SPACE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows, with all their columns, of the documents that ``exact_duplicates`` keeps."""
+    return keep_documents(docs, lambda texts: _groups(texts, ignore, block_bytes).where("kept"))
+
+
+def _groups(texts: DataFrame, ignore: str, block_bytes: int) -> DataFrame:
     compared = reduce(lambda text, character: F.replace(text, F.lit(character)), ignore, F.col("text"))
-    contents = distinct_texts(docs).select(
-        "doc_id", F.length("text").alias("n_chars"), compared.cast("binary").alias("content")
-    )
+    contents = texts.select("doc_id", F.length("text").alias("n_chars"), compared.cast("binary").alias("content"))
     blocks = _blocks(F.col("content"), block_bytes)
-    with Workspace(docs.sparkSession) as work:
+    with Workspace(texts.sparkSession) as work:
         digest, routes = F.sha2("content", 256).alias("text_sha256"), F.transform(blocks, _route).alias("routes")
         facts = work.stage(contents.select("doc_id", "n_chars", digest, routes))
         common = HotKeys.counted(facts.select(F.explode("routes").alias("route")), ["route"])
@@ -52,11 +59,6 @@ def exact_duplicates(docs: DataFrame, ignore: str = WHITE_SPACE, block_bytes: in
         return materialize(grouped.select("doc_id", "keep_id", F.col("size").alias("group_size"), kept, "text_sha256"))
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows, with all their columns, of the documents that ``exact_duplicates`` keeps."""
-    return keep_documents(docs, exact_duplicates(docs).where("kept"))
-
-
 def _block_count(content: Column, block_bytes: int) -> Column:
     return F.greatest(F.ceil(F.length(content) / block_bytes), F.lit(1)).cast("int")
 

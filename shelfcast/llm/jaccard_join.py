@@ -42,13 +42,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     that share an id count once, and rows without one not at all. Other columns are ignored, and an empty
     table gives no rows. Links inside a group that is already connected are not searched for.
     """
-    join = _ShingleJoin(percent, width)
-    with Workspace(docs.sparkSession) as work:
-        sets, classes, members = join.prepare(work, distinct_texts(docs))
-        found = classes.join(join.components(work, members), "doc_id", "left")
-        labels = found.select("digest", F.coalesce("label", "doc_id").alias("label"))
-        labelled = HotKeys(classes, ["digest"]).join(sets, labels, "left")
-        return materialize(labelled.select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")))
+    return _ShingleJoin(percent, width).groups(distinct_texts(docs))
 
 
 def similar_pairs(docs: DataFrame, percent: int = 75, width: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -67,9 +61,9 @@ def similar_pairs(docs: DataFrame, percent: int = 75, width: int = 5) -> tuple[D
         return materialize(links), materialize(holders.select("doc_id", "set_id"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
     """The rows, with all their columns, of the first document of each group of ``near_duplicates``."""
-    return keep_documents(docs, near_duplicates(docs).where("doc_id = component_id"))
+    return keep_documents(docs, lambda texts: _ShingleJoin(percent, width).groups(texts).where("doc_id = component_id"))
 
 
 @dataclass(frozen=True)
@@ -81,6 +75,15 @@ class _ShingleJoin:
         if not 0 < self.percent <= 100 or self.width < 1:
             raise ValueError("The similarity is a percentage above 0, and a shingle has at least one word.")
 
+    def groups(self, texts: DataFrame) -> DataFrame:
+        """The ``near_duplicates`` of texts whose ids are distinct."""
+        first = F.coalesce("label", "doc_id")
+        with Workspace(texts.sparkSession) as work:
+            sets, classes, members = self.prepare(work, texts)
+            found = classes.join(self.components(work, members), "doc_id", "left")
+            labelled = HotKeys(classes, ["digest"]).join(sets, found.select("digest", first.alias("label")), "left")
+            return materialize(labelled.select("doc_id", "n_shingles", first.alias("component_id")))
+
     def prepare(self, work: Workspace, texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Every document's set by ``digest``, the first holder of each set, and the members of the tree."""
         schema = "doc_id long, n_shingles long, digest binary, probes array<long>"

@@ -33,6 +33,8 @@ from shelfcast.llm.support.words import shingle_sets
 from shelfcast.session import ship_code_with_tasks
 from shelfcast.sources.scratch import Workspace, materialize
 
+REGISTERS = 128
+MISS = 1e-7
 # A cell has at most so many sets, and so many shingles besides those of its last set.
 CELL_SETS = 256
 CELL_SHINGLES = 2**17
@@ -41,7 +43,7 @@ _BITMAP_WORDS = 2**21
 
 
 def near_copy_groups(
-    docs: DataFrame, percent: int = 75, width: int = 5, registers: int = 128, miss: float = 1e-7
+    docs: DataFrame, percent: int = 75, width: int = 5, registers: int = REGISTERS, miss: float = MISS
 ) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are ``percent`` alike, directly or through others.
 
@@ -51,23 +53,13 @@ def near_copy_groups(
     word is linked with nothing; long ones are read whole. Rows that share an id count once, and rows without one
     not at all. Other columns are ignored, and an empty table gives no rows.
     """
-    search, texts = _SketchSearch(percent, width, registers, miss), distinct_texts(docs)
-    with Workspace(docs.sparkSession) as work:
-        schema = "doc_id long, n_shingles long, digest binary, sketch binary"
-        sketched = work.stage(map_slices(texts, search.sketch, schema))
-        worded = sketched.where("n_shingles > 0")
-        equal = worded.groupBy("digest", "n_shingles", "sketch")
-        sets = work.stage(equal.agg(F.min("doc_id").alias("doc_id"), group_size()))
-        found = sets.join(search.labels(work, sets, texts).hint("merge"), "doc_id", "left")
-        groups = found.select("digest", F.coalesce("label", "doc_id").alias("component_id"))
-        grouped = HotKeys(sets, ["digest"]).join(worded.drop("sketch"), groups).drop("digest")
-        result = grouped.union(sketched.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id"))
-        return materialize(result.withColumn("kept", F.col("doc_id") == F.col("component_id")))
+    return _SketchSearch(percent, width, registers, miss).groups(distinct_texts(docs))
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
     """The rows, with all their columns, that ``near_copy_groups`` keeps."""
-    return keep_documents(docs, near_copy_groups(docs, percent, width).where("kept"))
+    search = _SketchSearch(percent, width, REGISTERS, MISS)
+    return keep_documents(docs, lambda texts: search.groups(texts).where("kept"))
 
 
 def band_width(percent: int, registers: int, miss: float) -> int:
@@ -95,6 +87,20 @@ class _SketchSearch:
         width = band_width(self.percent, self.registers, self.miss)
         return range(0, self.registers - width + 1, width)
 
+    def groups(self, texts: DataFrame) -> DataFrame:
+        """The ``near_copy_groups`` of texts whose ids are distinct."""
+        with Workspace(texts.sparkSession) as work:
+            schema = "doc_id long, n_shingles long, digest binary, sketch binary"
+            sketched = work.stage(map_slices(texts, self.sketch, schema))
+            worded = sketched.where("n_shingles > 0")
+            equal = worded.groupBy("digest", "n_shingles", "sketch")
+            sets = work.stage(equal.agg(F.min("doc_id").alias("doc_id"), group_size()))
+            found = sets.join(self.labels(work, sets, texts).hint("merge"), "doc_id", "left")
+            groups = found.select("digest", F.coalesce("label", "doc_id").alias("component_id"))
+            grouped = HotKeys(sets, ["digest"]).join(worded.drop("sketch"), groups).drop("digest")
+            result = grouped.union(sketched.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id"))
+            return materialize(result.withColumn("kept", F.col("doc_id") == F.col("component_id")))
+
     def sketch(self, part: pa.RecordBatch) -> tuple:
         shingles, bounds = shingle_sets(part["text"], self.width)
         digests = [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(bounds)]

@@ -43,7 +43,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 13, anchor_words: int =
     earlier copy. No passage lies inside another, and together they cover every repeated window.
     Odd input is treated as by ``remove_repeated_passages``.
     """
-    _, repeats = _SeedAndExtend(min_words, anchor_words).search(docs)
+    _, repeats = _SeedAndExtend(min_words, anchor_words).search(distinct_texts(docs))
     return repeats.select("doc_id", F.inline("repeats"))
 
 
@@ -56,19 +56,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, anchor_words:
     of any length are read whole. Rows that share an id count once, and rows without one not at all. Other
     columns are ignored, and an empty table gives no rows. ``anchor_words`` changes the cost, not the result.
     """
-    texts, repeats = _SeedAndExtend(min_words, anchor_words).search(docs)
-    return map_rows(
-        texts.join(repeats, "doc_id", "left"), _cut, "doc_id long, text string, n_words long, n_removed long"
-    )
+    return _SeedAndExtend(min_words, anchor_words).cut(distinct_texts(docs))
 
 
-def drop_repeated_passages(docs: DataFrame) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, min_words: int = 13, anchor_words: int = 6) -> DataFrame:
     """The rows, with all their columns, after ``remove_repeated_passages``. Those that lost every word go.
 
     A column named ``n_chars`` is recounted.
     """
-    cut = remove_repeated_passages(docs)
-    return replace_texts(docs, cut.where("n_removed = 0 OR n_removed < n_words"))
+    search = _SeedAndExtend(min_words, anchor_words)
+    return replace_texts(docs, lambda texts: search.cut(texts).where("n_removed = 0 OR n_removed < n_words"))
 
 
 @dataclass(frozen=True)
@@ -85,10 +82,16 @@ class _SeedAndExtend:
         """How far a window can reach beyond its anchor on either side."""
         return self.min_words - self.anchor_words
 
-    def search(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def cut(self, texts: DataFrame) -> DataFrame:
+        """What ``remove_repeated_passages`` leaves of texts whose ids are distinct."""
+        texts, repeats = self.search(texts)
+        schema = "doc_id long, text string, n_words long, n_removed long"
+        return map_rows(texts.join(repeats, "doc_id", "left"), _cut, schema)
+
+    def search(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The texts, laid out for joins on ``doc_id``, and the ``repeats`` of the documents that have some."""
-        texts = clustered(distinct_texts(docs), "doc_id")
-        with Workspace(docs.sparkSession) as work:
+        texts = clustered(texts, "doc_id")
+        with Workspace(texts.sparkSession) as work:
             seeds = self._seeds(work, map_slices(texts, self._winnow, "doc_id long, start int, anchor long"))
             crowded = seeds.where("size > 2").groupBy("doc_id").agg(F.collect_list("start").alias("crowded"))
             seeded = texts.join(self._diagonals(work, texts, seeds), "doc_id", "left").join(crowded, "doc_id", "left")

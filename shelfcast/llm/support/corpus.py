@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,30 +27,36 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     The ids are checked first, so that a table without repeats does not have its texts shuffled.
     """
     docs = docs.dropna(subset="doc_id")
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+    if docs.groupBy(doc_id()).count().where("count > 1").isEmpty():
         return docs
     row = F.struct("*")
-    return docs.groupBy("doc_id").agg(F.max_by(row, F.struct("text", F.to_json(row))).alias("row")).select("row.*")
+    return docs.groupBy(doc_id()).agg(F.max_by(row, F.struct("text", F.to_json(row))).alias("row")).select("row.*")
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of every document, neither of them null."""
-    return one_row_per_id(docs.select(doc_id(), whole_text()))
+    return one_row_per_id(_texts(docs))
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row, with all its columns, of each document whose id is in ``kept``."""
+def keep_documents(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row, with all its columns, of each document that ``choose`` returns when given the ``distinct_texts``."""
+    docs = one_row_per_id(docs)
     # Ids compress so well that Spark would take millions of them for a small table and broadcast it.
-    ids = kept.select("doc_id").hint("merge")
-    return one_row_per_id(docs).join(ids, "doc_id", "left_semi").select(*_columns(docs))
+    ids = choose(_texts(docs)).select("doc_id").hint("merge")
+    return docs.join(ids, "doc_id", "left_semi").select(*_columns(docs))
 
 
-def replace_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The documents that ``texts`` holds, with its text in place of their own and ``n_chars`` recounted."""
-    joined = one_row_per_id(docs).drop("text").join(texts.select("doc_id", "text"), "doc_id")
+def replace_texts(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``rewrite`` returns of the ``distinct_texts``, with its text and ``n_chars`` recounted."""
+    docs = one_row_per_id(docs)
+    joined = docs.drop("text").join(rewrite(_texts(docs)).select("doc_id", "text"), "doc_id")
     return joined.withColumn("n_chars", F.length("text").cast("long")).select(*_columns(docs))
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(doc_id(), whole_text())
+
+
 def _columns(rows: DataFrame) -> list[str]:
     return ["`" + name.replace("`", "``") + "`" for name in rows.columns]
 

@@ -6,13 +6,15 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shelfcast.llm.support import corpus
 from shelfcast.llm.support.batches import slices
 from shelfcast.llm.support.components import connected_components
-from shelfcast.llm.support.corpus import bounded_sample
+from shelfcast.llm.support.corpus import bounded_sample, keep_documents, replace_texts
 from shelfcast.llm.support.ordering import with_position
 from shelfcast.llm.support.skew import HotKeys
 from shelfcast.llm.support.words import HashedWords, coded_words
@@ -81,6 +83,16 @@ def test_components_of_chains_stars_and_loops(spark, everything_is_hot):
     assert found == {node: (group[0], len(group)) for group in groups for node in group}
 
 
+@pytest.mark.parametrize("apply", [keep_documents, replace_texts])
+def test_ids_are_checked_once_and_the_text_that_is_judged_is_the_one_that_stays(spark, monkeypatch, apply):
+    checks, check = [], corpus.one_row_per_id
+    monkeypatch.setattr(corpus, "one_row_per_id", lambda docs: checks.append(docs) or check(docs))
+    rows = [(1, "a", "lesser"), (1, "b", "greater"), (2, "a", "unwanted"), (3, "c", None), (None, "d", "no id")]
+    kept = apply(frame(spark, rows, "doc_id long, text string, source string"), lambda texts: texts.where("text > 'a'"))
+    assert by_id(kept, "text", "source") == {1: ("b", "greater"), 3: ("c", None)}
+    assert len(checks) == 1
+
+
 def test_a_bounded_sample_ignores_the_layout(spark):
     first, second = (bounded_sample(spark.range(5000, numPartitions=parts), 70, "id") for parts in (1, 7))
     assert first.count() == 70
