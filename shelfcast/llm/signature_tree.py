@@ -63,16 +63,38 @@ def surviving_subtrees(work: Workspace, tree: DataFrame, percent: int) -> DataFr
     """Traverse the upper levels: the pairs of subtrees that can hold a link between different labels."""
     height = max(tree.agg(F.zeroifnull(F.max("subtree"))).first()[0].bit_length(), 1)
     pairs = work.spark.range(1).select(*(F.col("id").alias(side) for side in PAIR))
-    for shift in reversed(range(0, height, FAN_BITS)):
+    shifts = range(0, height, FAN_BITS)
+    for shift, words in zip(reversed(shifts), reversed(_bitmap_levels(work, tree, len(shifts)))):
         for side in PAIR:
             eldest = F.shiftleft(side, FAN_BITS)
             pairs = pairs.withColumn(side, F.explode(F.sequence(eldest, eldest + 2**FAN_BITS - 1)))
         level = tree.withColumn("node", F.shiftright("subtree", shift))
         in_range = work.stage(_pruned_by_ranges(pairs.where(F.col("left") <= F.col("right")), level, percent))
-        pairs = work.stage(_pruned_by_bitmaps(in_range, level, percent))
+        pairs = work.stage(_pruned_by_bitmaps(in_range, words, percent))
     return pairs
 
 
+def _bitmap_levels(work: Workspace, tree: DataFrame, count: int) -> list[DataFrame]:
+    """The bitmaps of so many levels from the subtrees up, each ORed together from the level below.
+
+    A ``node`` has a row for each 64-bit ``word`` of its ``bits`` and its ``prefix`` that is not zero, so no task
+    holds a whole bitmap.
+    """
+
+    def ored(words: DataFrame) -> DataFrame:
+        return words.groupBy("node", "word").agg(*(F.bit_or(name).alias(name) for name in ("bits", "prefix")))
+
+    tokens = tree.select("subtree", "n_prefix", F.posexplode("bits").alias("place", "bit"))
+    mask = F.expr("shiftleft(1L, int(bit & 63))")
+    in_prefix = F.when(F.col("place") < F.col("n_prefix"), mask).otherwise(0)
+    leaves = tokens.select("subtree", F.shiftright("bit", 6), mask, in_prefix).toDF("node", "word", "bits", "prefix")
+    levels = [ored(leaves)]
+    while len(levels) < count:
+        levels[-1] = work.stage(levels[-1])
+        levels.append(ored(levels[-1].withColumn("node", F.shiftright("node", FAN_BITS))))
+    return levels
+
+
 def _pruned_by_ranges(pairs: DataFrame, level: DataFrame, percent: int) -> DataFrame:
     def extent(name: str, low: Column | str, high: Column | str) -> Column:
         return F.struct(F.min(low).alias("low"), F.max(high).alias("high")).alias(name)
@@ -89,15 +111,9 @@ def _pruned_by_ranges(pairs: DataFrame, level: DataFrame, percent: int) -> DataF
     return pairs.where(share_a_block & differ & large_enough).select(*PAIR, *sizes)
 
 
-def _pruned_by_bitmaps(pairs: DataFrame, level: DataFrame, percent: int) -> DataFrame:
-    """A node's bitmaps are rows of their 64-bit words that are not zero, so no task holds a whole one."""
-    tokens = level.select("node", "n_prefix", F.posexplode("bits").alias("place", "bit"))
-    mask = F.expr("shiftleft(1L, int(bit & 63))")
-    words = tokens.groupBy("node", F.shiftright("bit", 6)).agg(
-        F.bit_or(mask), F.bit_or(F.when(F.col("place") < F.col("n_prefix"), mask).otherwise(0))
-    )
+def _pruned_by_bitmaps(pairs: DataFrame, words: DataFrame, percent: int) -> DataFrame:
     left, right = (words.toDF(side, "word", f"{side}_bits", f"{side}_prefix") for side in PAIR)
-    common = left.join(broadcast_if_small(pairs), "left").join(right, ["right", "word"])
+    common = left.join(broadcast_if_small(pairs), "left").join(right.hint("merge"), ["right", "word"])
     overlaps = common.groupBy(*pairs.columns).agg(
         *(F.sum(F.expr(f"bit_count(left_{name} & right_{name})")).alias(name) for name in ("bits", "prefix"))
     )

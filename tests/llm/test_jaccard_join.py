@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
@@ -76,6 +77,22 @@ def test_upper_levels_prune_by_bitmap_size_block_and_label(spark):
         assert sorted(pairs.collect()) == [(0, 20), (1, 20)]
 
 
+def test_bitmaps_built_from_the_level_below_hold_the_tokens_of_their_leaves(spark):
+    chance = random.Random(0)
+    members = [(chance.randrange(600), n % 4, sorted(chance.sample(range(300), 20))) for n in range(200)]
+    with Workspace(spark) as work:
+        tree = frame(spark, members, "subtree long, n_prefix int, bits array<long>")
+        levels = [words.collect() for words in signature_tree._bitmap_levels(work, tree, 3)]
+    for level, words in enumerate(levels):
+        expected = defaultdict(lambda: [0, 0])
+        for subtree, n_prefix, bits in members:
+            for place, bit in enumerate(bits):
+                word = expected[subtree >> level * signature_tree.FAN_BITS, bit // 64]
+                word[0] |= 1 << bit % 64
+                word[1] |= (place < n_prefix) << bit % 64
+        assert {(row.node, row.word): [row.bits % 2**64, row.prefix % 2**64] for row in words} == expected
+
+
 def test_a_group_of_near_copies_takes_steps_in_proportion_to_its_size(monkeypatch):
     steps = []
     monkeypatch.setattr(signature_tree, "can_link", lambda *sizes: steps.append(sizes) or True)
