@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from shelfcast.llm import decision_list
 from shelfcast.llm.decision_list import Condition, Rule, first_match, learn_rules
 from shelfcast.llm.quality_rules import fit_quality_rules, judge_quality, text_statistics
+from shelfcast.llm.queries import read_table
+from shelfcast.sources.scratch import materialize
 from tests.frames import frame, plan_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
 
@@ -85,6 +87,14 @@ def test_the_first_rule_that_holds_decides_in_a_plain_expression(spark):
     assert "CASE WHEN" in plan_of(judged) and "Python" not in plan_of(judged)
 
 
+def test_rules_learned_on_half_the_sample_labels_judge_the_other_half(spark, medium_tables):
+    statistics = materialize(text_statistics(read_table(spark, medium_tables, "documents")))
+    labels, held_out = read_table(spark, medium_tables, "labels"), F.xxhash64("doc_id") > 0
+    judged = judge_quality(statistics, fit_quality_rules(statistics, labels.where(~held_out)))
+    unseen = judged.where("NOT base_failed").join(labels.where(held_out), "doc_id").toPandas()
+    assert (unseen.kept == unseen.quality).mean() > max(0.9, unseen.quality.mean())
+
+
 def test_unlabelled_documents_are_judged_by_fixed_and_learned_rules(spark):
     texts = [prose(doc, 60 + doc % 7).upper() if doc % 4 == 0 else prose(doc, 60 + doc % 7) for doc in range(200)]
     texts += [

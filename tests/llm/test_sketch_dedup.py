@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfcast.llm import sketch_dedup
 from shelfcast.llm.set_sketch import BASE, RATE, JointEstimate, merged, sketches
@@ -87,6 +88,13 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, everything_is_hot,
     assert by_id(found, "n_shingles", "component_id") == all_groups(texts, percent, width)
 
 
+def test_losing_the_executors_after_each_stage_changes_no_group(spark, lose_executors_after):
+    texts = [edited(prose(seed % 3, 99), seed, seed % 4) for seed in range(20)]
+    stages = lose_executors_after(DataFrameWriter, "parquet")
+    assert by_id(near_copy_groups(documents(spark, texts)), "n_shingles", "component_id") == all_groups(texts, 75, 5)
+    assert len(stages) > 5
+
+
 def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     story = prose(1, 99)
     rows = [(7, story, "b"), (3, edited(story, 0, 1), "a"), (9, None, "c"), (9, None, "c"), (None, "", "d")]

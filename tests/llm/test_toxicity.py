@@ -10,6 +10,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 
 from shelfcast.llm import toxicity
 from shelfcast.llm.support.words import scramble
@@ -60,6 +61,13 @@ def test_the_model_does_not_depend_on_the_layout(training, model):
     np.testing.assert_allclose([*again.weights, again.bias], [*model.weights, model.bias])
 
 
+def test_losing_the_executors_between_steps_changes_no_weight(training, model, lose_executors_after):
+    steps = lose_executors_after(RDD, "treeReduce", every=15)
+    again = Ftrl(shard_bytes=70_000).fit(*training)
+    np.testing.assert_array_equal([*again.weights, again.bias], [*model.weights, model.bias])
+    assert len(steps) == 30
+
+
 def test_a_rare_insult_gets_the_same_weight_however_many_shards_there_are(spark):
     # The rare insult "quimp" is made up for the test.
     rare = [(f"{prose(seed, 20)} quimp", 1) for seed in range(2000, 2008)]
