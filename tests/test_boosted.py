@@ -93,6 +93,12 @@ def test_neither_the_cluster_nor_the_validation_sales_change_a_tree(featured, mo
     np.testing.assert_equal(SETTINGS.fit(altered, validates=FOLD.is_test()).trees.trees, model.trees.trees)
 
 
+def test_losing_the_executors_after_each_checkpoint_changes_no_tree(featured, model, lose_executors_after):
+    checkpoints = lose_executors_after(type(featured), "checkpoint")
+    np.testing.assert_equal(SETTINGS.fit(featured, validates=FOLD.is_test()).trees.trees, model.trees.trees)
+    assert len(checkpoints) >= 3
+
+
 def test_the_model_survives_storage_as_a_pipeline_and_drops_no_row(spark, tmp_path):
     series = {"slow": weekly_sales(228), "fast": weekly_sales(228, 1, size=60), "new": [None] * 210 + [3] * 18}
     calendar = {"item_id": F.col("id"), "month": F.month("date"), "event_name_1": F.lit("")}

@@ -7,6 +7,7 @@ from dataclasses import asdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 
 from shelfcast.config import Config
 from shelfcast.evaluation.folds import Fold
@@ -75,6 +76,14 @@ def test_training_does_not_depend_on_the_partitions_and_moves_every_layer(histor
         assert (first != start).all()
 
 
+def test_losing_the_executors_after_each_step_changes_no_weight(history, lose_executors_after):
+    settings = GlobalLstm(hidden_size=4, epochs=1, steps_per_epoch=3)
+    undisturbed, _ = settings.fit(history)
+    steps = lose_executors_after(RDD, "treeReduce")
+    np.testing.assert_equal(settings.fit(history)[0].layers, undisturbed.layers)
+    assert len(steps) == 3
+
+
 def test_the_stored_network_learns_the_week_and_gives_the_written_forecasts(history, tmp_path, monkeypatch):
     settings = GlobalLstm(hidden_size=24, epochs=10, steps_per_epoch=4, learning_rate=0.03, dense_dropout=0)
     config = Config(str(tmp_path), models={"lstm": asdict(settings)})
