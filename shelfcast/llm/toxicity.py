@@ -33,6 +33,8 @@ STEM_BYTES = (4, 5, 7)
 _IN_WORDS = byte_class(string.ascii_lowercase + string.digits) | (np.arange(256) > 127)
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _CANDIDATES_PER_FEATURE = 64
+# The sample is scattered over as many files as the corpus has, so its passes are sized by its own bytes.
+SAMPLE_BYTES_PER_TASK = 2**19
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,9 @@ class Ftrl:
             texts = work.stage(docs.select(doc_id(), whole_text()).join(chosen, "doc_id").drop("doc_id"))
             totals = (F.zeroifnull(F.sum(own)) for own in (F.lit(1), "label", F.octet_length("text")))
             count, toxic, size = texts.agg(*totals).first()
-            features = self._telling(texts, self._candidates(work, texts), toxic / max(count, 1))
+            tasks = size // SAMPLE_BYTES_PER_TASK + 2
+            texts = texts.coalesce(tasks)
+            features = self._telling(texts, self._candidates(work, texts, tasks), toxic / max(count, 1))
             dealt = _encoded(texts, features).distinct().repartition(size // self.shard_bytes + 1)
             with cached(dealt.rdd.mapPartitions(lambda rows: [Examples.of(rows)])) as shards:
                 weights, bias = self.descend(
@@ -111,7 +115,7 @@ class Ftrl:
                 )
         return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
-    def _candidates(self, work: Workspace, texts: DataFrame) -> np.ndarray:
+    def _candidates(self, work: Workspace, texts: DataFrame, tasks: int) -> np.ndarray:
         """The sorted features that most toxic texts hold, and at least two do."""
 
         def holders(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +123,7 @@ class Ftrl:
 
         counts = map_slices(texts.where("label = 1"), holders, "feature long, holders long")
         totals = counts.groupBy("feature").agg(F.sum("holders").alias("holders"))
-        totals = work.stage(totals.where("holders > 1"))
+        totals = work.stage(totals.where("holders > 1").coalesce(tasks))
         sizes = np.array(sorted(totals.groupBy("holders").count().collect(), reverse=True), np.int64).reshape(-1, 2)
         too_few = sizes[sizes[:, 1].cumsum() > _CANDIDATES_PER_FEATURE * self.max_features, 0].max(initial=0)
         return np.sort(totals.where(f"holders > {too_few}").toArrow()["feature"].to_numpy().astype(np.uint32))
