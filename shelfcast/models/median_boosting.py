@@ -17,7 +17,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -177,7 +176,7 @@ class MedianBooster(Stage, Estimator):
             F.xxhash64("id", "date").alias("key"), INPUTS, UNIT, "sales", validates.alias(VALIDATES)
         )
         return used.repartition(tasks, "key").sortWithinPartitions("key").select(
-            array_to_vector(INPUTS).alias(INPUTS),
+            INPUTS,
             F.col(UNIT).cast("double"),
             (F.col("sales") / F.col(UNIT)).alias("wanted"),
             VALIDATES,
@@ -190,7 +189,9 @@ class MedianBooster(Stage, Estimator):
     ) -> tuple[RandomForestRegressionModel, DataFrame]:
         """Trees on the signs of the errors, and the state with each row's ``leaves`` in them."""
         settings = self.settings
-        sliced = VectorSlicer(inputCol=INPUTS, outputCol="features", indices=drawn.tolist()).transform(state)
+        # An array of floats takes half a vector's bytes, and generated code picks from it without converting the rest.
+        picked = ", ".join(f"double({INPUTS}[{place}])" for place in drawn)
+        sliced = state.withColumn("features", array_to_vector(F.expr(f"array({picked})")))
         forest = RandomForestRegressor(
             weightCol=UNIT,
             leafCol="reached",
