@@ -58,6 +58,14 @@ class Boosting:
     task_rows: int = 50_000
     seed: int = 42
 
+    def __post_init__(self):
+        if min(self.trees, self.trees_per_step, self.min_leaf_rows, self.task_rows) < 1 or self.leaves < 2:
+            raise ValueError("Boosting needs at least two leaves, and its counts of trees and rows must be positive.")
+        if not all(0 < share <= 1 for share in (self.learning_rate, self.row_share, self.input_share)):
+            raise ValueError("Boosting needs a learning rate, and shares of rows and inputs, above 0 and at most 1.")
+        if min(self.l1, self.l2) < 0:
+            raise ValueError("Boosting needs penalties that are not negative.")
+
 
 class Tree(NamedTuple):
     """Nodes in preorder, so that a left child follows its parent. A leaf's input is -1."""

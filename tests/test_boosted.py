@@ -119,6 +119,15 @@ def test_the_model_survives_storage_as_a_pipeline_and_drops_no_row(spark, tmp_pa
         replace(settings, target_encoding=False).fit(Fold(1, day(20)).train(rows).drop("item_id"))
 
 
+@pytest.mark.parametrize(
+    "name, value",
+    [("trees", 0), ("trees_per_step", 0), ("leaves", 1), ("learning_rate", 2), ("input_share", 0), ("l2", -1)],
+)
+def test_settings_that_could_not_learn_are_refused(name, value):
+    with pytest.raises(ValueError, match="Boosting needs"):
+        replace(SETTINGS, **{name: value})
+
+
 def test_a_fit_stops_without_rows_to_validate_on(featured):
     with pytest.raises(ValueError, match="validation window"):
         SETTINGS.fit(featured, validates=F.lit(False))
