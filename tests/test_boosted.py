@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -17,7 +19,7 @@ from shelfcast.models.stages import INPUTS, UNIT
 from shelfcast.operators.features import FeatureSet
 from shelfcast.plans.scoring import stored_model
 from shelfcast.queries import training, training_sql
-from shelfcast.sources.scratch import checkpoint
+from shelfcast.sources.scratch import Workspace, checkpoint
 from tests.compare import assert_same_rows, published, run_sql
 from tests.frames import WEEK, daily, day, weekly_sales
 
@@ -145,3 +147,33 @@ def test_tuning_refits_and_stores_the_number_of_trees_that_validated_best(spark,
         rows = published(config, f"{name}_predictions")
         assert getattr(chosen, f"{name}_mae") == pytest.approx((rows.sales - rows.prediction).abs().mean())
     assert len(stored_model(spark, config).trees.trees) == 1 + chosen.Index
+
+
+def test_the_stored_state_is_smaller_than_its_inputs_as_floats(featured, model, monkeypatch):
+    sizes, advance = [], Workspace.advance
+
+    def measured(work, state):
+        state = advance(work, state)
+        sizes.append(sum(file.stat().st_size for file in Path(urlparse(work._state).path).glob("part-*")))
+        return state
+
+    monkeypatch.setattr(Workspace, "advance", measured)
+    SETTINGS.fit(featured.coalesce(1))
+    assert 0 < max(sizes) < 4 * len(model.inputs) * featured.count()
+
+
+def test_every_split_is_the_best_one_on_the_signs_of_the_errors(featured):
+    rows = checkpoint(featured.select("id", "date", "sales", "lag_7", "lag_14").dropna())
+    fitted = replace(SETTINGS, trees=1, row_share=1, input_share=1, bins=300).fit(rows)
+    table, (constant, tree) = rows.toArrow().to_pandas(), fitted.trees.trees
+    inputs, signs = table[fitted.inputs].to_numpy(), np.sign(table.sales.to_numpy() - constant.values[0])
+
+    def explained(reach: np.ndarray, left: np.ndarray) -> float:
+        sides = signs[reach & left], signs[reach & ~left]
+        return sum(own.sum() ** 2 / len(own) for own in sides) if min(map(len, sides)) >= SETTINGS.min_leaf_rows else 0
+
+    nodes = nodes_of(tree, inputs, np.ones(len(signs), bool))
+    assert len(nodes) > 7
+    for node in np.flatnonzero(tree.inputs >= 0):
+        best = max(explained(nodes[node], own <= value) for own in inputs.T for value in np.unique(own))
+        assert explained(nodes[node], nodes[node + 1]) == pytest.approx(best)
