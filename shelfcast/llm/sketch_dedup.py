@@ -40,6 +40,7 @@ CELL_SETS = 256
 CELL_SHINGLES = 2**17
 _TILE = ["left", "right"]
 _BITMAP_WORDS = 2**21
+_RAREST = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "hub": pa.int64(), "rarest": pa.list_(pa.int64())})
 
 
 def near_copy_groups(
@@ -123,7 +124,7 @@ class _SketchSearch:
         labels = labelled.select("doc_id", "label")
         if buckets.isEmpty():
             return labels
-        unsettled = join_back(holders, buckets, ["bucket"]).select("doc_id", "label", "connected").distinct()
+        unsettled = join_back(holders, buckets, ["bucket"]).select("doc_id", "label", "connected", "cell").distinct()
         members = work.stage(unsettled.hint("merge").join(members.select("doc_id", "sketch", "text"), "doc_id"))
         linked = self._connected(work, self._tiles_by_rare_shingles(work, members), members)
         relabelled = HotKeys.counted(labels, ["label"]).join(labels, linked, "left")
@@ -163,22 +164,42 @@ class _SketchSearch:
         return sides.join(holders.hint("merge"), ["shingle", "cell"])
 
     def _rarest_shingles(self, work: Workspace, members: DataFrame) -> DataFrame:
-        """Per set, its ``rarest`` shared shingles: one more than it could lack and still link."""
-
-        def listed(part: pa.RecordBatch) -> tuple:
-            shingles, bounds = shingle_sets(part["text"], self.width)
-            return part["doc_id"], np.diff(bounds), pa.ListArray.from_arrays(bounds, shingles)
-
-        sets = map_slices(members.select("doc_id", "text"), listed, "doc_id long, n_shingles long, own array<long>")
-        holders = sets.select("doc_id", "n_shingles", F.explode("own").alias("shingle"))
-        counts = holders.groupBy("shingle").agg(F.min("doc_id").alias("hub"), group_size())
-        shared = join_back(holders, work.stage(counts.where("size > 1")), ["shingle"]).groupBy("doc_id", "n_shingles")
-        ordered = shared.agg(F.sort_array(F.collect_list(F.struct("size", "hub", "shingle"))).alias("shared"))
-        spare = F.expr(f"int(size(shared) - ({self.percent} * n_shingles + 99) div 100)")
-        chosen = {"hub": F.get("shared.hub", spare), "rarest": F.slice("shared.shingle", 1, spare + 1)}
-        rarest = ordered.where(spare >= 0).withColumns(chosen).drop("shared")
+        """Per set, its ``rarest`` shared shingles: one more than it could lack and still link.
+
+        Like sets lie in the same ``cell``, so a shingle is counted and looked up once per cell, not once per set.
+        """
+
+        def counted(cell: pa.Table) -> pa.Table:
+            cell = cell.sort_by("doc_id")
+            shingles, bounds = shingle_sets(cell["text"].combine_chunks(), self.width)
+            distinct, first, holders = np.unique(shingles, return_index=True, return_counts=True)
+            hubs = cell.select(["cell", "doc_id"]).take(np.searchsorted(bounds, first, "right") - 1)
+            return pa.table({"cell": hubs["cell"], "shingle": distinct, "holders": holders, "hub": hubs["doc_id"]})
+
+        ship_code_with_tasks()
+        cells = members.select("cell", "doc_id", "text").groupBy("cell")
+        held = work.stage(cells.applyInArrow(counted, "cell long, shingle long, holders long, hub long"))
+        counts = held.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.min("hub").alias("hub"), group_size())
+        shared = join_back(held.select("cell", "shingle"), work.stage(counts.where("holders > 1")), ["shingle"])
+        rarest = cells.cogroup(shared.drop("size").groupBy("cell")).applyInArrow(
+            lambda cell, own: self._rarest_in(cell, own), "doc_id long, n_shingles long, hub long, rarest array<long>"
+        )
         return rarest.join(members.select("doc_id", "label", "connected").hint("merge"), "doc_id")
 
+    def _rarest_in(self, cell: pa.Table, shared: pa.Table) -> pa.Table:
+        """``_rarest_shingles`` of one cell, given the ``holders`` and ``hub`` of its shared shingles."""
+        shared = shared.sort_by([(name, "ascending") for name in ("holders", "hub", "shingle")])
+        known, hubs = shared["shingle"].to_numpy(), shared["hub"].to_numpy()
+        shingles, bounds = shingle_sets(cell["text"].combine_chunks(), self.width)
+        order, is_shared, rows = known.argsort(), np.isin(shingles, known), []
+        places = np.searchsorted(known[order], shingles)
+        for doc_id, (start, end) in zip(cell["doc_id"].to_pylist(), pairwise(bounds.tolist())):
+            ranks = np.sort(order[places[start:end][is_shared[start:end]]])
+            if (spare := len(ranks) - (self.percent * (end - start) + 99) // 100) >= 0:
+                own = doc_id, end - start, hubs[ranks[spare]], known[ranks[: spare + 1]]
+                rows.append(dict(zip(_RAREST.names, own)))
+        return pa.Table.from_pylist(rows, _RAREST)
+
     def _connected(self, work: Workspace, tiles: DataFrame, members: DataFrame) -> DataFrame:
         """For each ``label`` that a tile links to another: the ``merged`` one, and how many were ``connected``."""
         seats = tiles.select(*_TILE, "doc_id").distinct().hint("merge")

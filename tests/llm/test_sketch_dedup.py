@@ -100,3 +100,19 @@ def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     rows = [(7, story, "b"), (3, edited(story, 0, 1), "a"), (9, None, "c"), (9, None, "c"), (None, "", "d")]
     kept = drop_near_copies(frame(spark, rows, "doc_id long, text string, kept string"))
     assert by_id(kept, "kept") == {3: "a", 9: "c"}
+
+
+def test_the_shingles_of_a_quoted_passage_are_not_looked_up_for_every_document(spark, monkeypatch):
+    looked_up, join_back = [], sketch_dedup.join_back
+
+    def counting(rows, summary, key):
+        if key == ["shingle"]:
+            looked_up.append(rows.count())
+        return join_back(rows, summary, key)
+
+    monkeypatch.setattr(sketch_dedup, "CELL_SETS", 16)
+    monkeypatch.setattr(sketch_dedup, "join_back", counting)
+    texts = [f"{prose(1, 100)} {prose(100 + seed // 2, 20)} {seed}" for seed in range(96)]
+    expected = all_groups(texts, 80, 4)
+    assert by_id(near_copy_groups(documents(spark, texts), 80, 4), "n_shingles", "component_id") == expected
+    assert 0 < sum(looked_up) < sum(size for size, _ in expected.values()) / 4
