@@ -77,3 +77,18 @@ def column(rows: DataFrame, name: str, order: Sequence[str] = ("id", "date")) ->
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count those that all shuffles of their plan wrote."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(place)) for place in range(node.children().size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
