@@ -20,7 +20,7 @@ from shelfcast.operators.rolling import LAGS, WINDOWS, add_lags, add_rolling, re
 from shelfcast.operators.timeline import append_future, distinct_dates, holdout_cutoff, last_rows
 from shelfcast.sources.schemas import HIERARCHY
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.tables import Tables
+from shelfcast.sources.tables import Tables, distinct_days
 
 
 def lag_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,8 +68,8 @@ def target_encoding_by_fold(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     rows, folds = tables.daily(*TARGET_ENCODED), spread_folds(distinct_dates(tables.raw_daily()))
     encoder = TargetEncoder.fit(with_folds(rows, folds, Fold.is_train), by=["fold"])
-    tested = with_folds(rows, folds, Fold.is_test).select("fold", "id", "date", *TARGET_ENCODED)
-    return encoder.transform(tested).drop(*TARGET_ENCODED)
+    tested = distinct_days(with_folds(tables.raw_daily(), folds, Fold.is_test), "fold", *TARGET_ENCODED)
+    return encoder.transform(tested.select("fold", "id", "date", *TARGET_ENCODED)).drop(*TARGET_ENCODED)
 
 
 def label_encoding(spark: SparkSession, folder: str) -> DataFrame:
