@@ -10,6 +10,7 @@ from shelfcast.operators.timeline import date_span, fill_days, gaps
 from shelfcast.plans import intake
 from shelfcast.plans.loading import export_matrix
 from shelfcast.plans.refresh import FeatureStore
+from shelfcast.queries import job
 from shelfcast.sources.schemas import HIERARCHY
 from shelfcast.sources.scratch import new_folder
 from shelfcast.sources.tables import Tables
@@ -56,10 +57,11 @@ def dense_daily_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_demand_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Store the daily history, and merge the stores' new days and recounts into it."""
-    tables, stored = Tables(spark, folder), intake.sales_table(spark, new_folder(spark, "history"))
-    intake.store_history(tables.daily(*HIERARCHY), stored)
-    intake.merge_reports(tables.reports(), stored)
-    return stored.read().drop("reported_at")
+    with job(spark, "history", None) as config:
+        tables, stored = Tables(spark, folder), intake.sales_table(spark, config.output)
+        intake.store_history(tables.daily(*HIERARCHY), stored)
+        intake.merge_reports(tables.reports(), stored)
+        return stored.read().drop("reported_at")
 
 
 def refresh_features_incremental(spark: SparkSession, folder: str) -> DataFrame:
