@@ -13,6 +13,7 @@ from shelfcast.functions.dates import PERIOD, quarter_key
 from shelfcast.operators.reports import DAY_KEY
 from shelfcast.operators.rolling import LAGS, WINDOWS, add_lags, add_rolling, reach
 from shelfcast.operators.timeline import HORIZON, newest_first, oldest_first
+from shelfcast.session import task_count
 from shelfcast.sources.periods import PeriodTable
 from shelfcast.sources.published import StoredTable
 from shelfcast.sources.scratch import checkpoint
@@ -74,13 +75,16 @@ class FeatureStore:
         Features look back a fixed number of rows, so even a day inserted years ago changes only
         that many rows after it. Just those are recomputed, from just as many rows before it.
         """
-        updates = checkpoint(updates.select(*DAY_KEY, F.struct("sales").alias("update")))
+        updates = checkpoint(updates.select(*DAY_KEY, "sales", F.lit(True).alias("is_update")))
         nearby = self._stored(self._within_reach(_periods_of(updates)))
-        stored = nearby.select(*DAY_KEY, F.struct("sales").alias("stored"))
-        merged = stored.join(updates, DAY_KEY, "full").select(
-            *DAY_KEY,
-            F.coalesce("update", "stored").sales.alias("sales"),
-            (F.isnotnull("update") & ~F.equal_null("update", "stored")).alias("is_changed"),
+        both = nearby.select(*DAY_KEY, "sales", F.lit(False).alias("is_update")).union(updates)
+        # One shuffle by series serves the merge and all windows, in tasks small enough not to spill.
+        tasks = task_count(self.spark, updates.select("id").distinct().count())
+        is_update = F.col("is_update")
+        new, old = (F.max(F.when(side, F.col("sales"))) for side in (is_update, ~is_update))
+        merged = both.repartition(tasks, "id").groupBy(*DAY_KEY).agg(
+            F.when(F.bool_or(is_update), new).otherwise(old).alias("sales"),
+            (F.bool_and(is_update) | (F.bool_or(is_update) & ~F.equal_null(new, old))).alias("is_changed"),
         )
         needed = merged.withColumn("is_input", self._follows_change(newest_first()))
         needed = needed.withColumn("is_stale", self._follows_change(oldest_first())).where("is_input OR is_stale")

@@ -66,10 +66,11 @@ def upsert_demand_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_features_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Store lags and rolling means, then recompute only the rows that the stores' reports change."""
-    tables, features = Tables(spark, folder), FeatureStore(spark, new_folder(spark, "features"))
-    features.build(tables.by_series())
-    features.refresh(latest_reports(tables.reports().select(*DAY_KEY, *PRECEDENCE, "sales")))
-    return features.table.read()
+    with job(spark, "features", None) as config:
+        tables, features = Tables(spark, folder), FeatureStore(spark, config.output)
+        features.build(tables.by_series())
+        features.refresh(latest_reports(tables.reports().select(*DAY_KEY, *PRECEDENCE, "sales")))
+        return features.table.read()
 
 
 def export_wide_matrix(spark: SparkSession, folder: str) -> DataFrame:
