@@ -13,7 +13,7 @@ from shelfcast.plans.refit import ModelStore
 from shelfcast.queries import training, training_sql, upkeep_sql
 from shelfcast.sources.periods import PeriodTable
 from tests.compare import assert_same_rows, run_sql
-from tests.frames import column, daily, day, frame, weekly_sales
+from tests.frames import column, daily, day, frame, plan_of, weekly_sales
 
 
 def full_refit(dates, sales) -> np.ndarray:
@@ -66,3 +66,10 @@ def test_the_model_also_serves_in_a_backtest(spark):
     rows = daily(spark, {"a": sales, "new": [None] * 100 + [1]})
     forecast = SeasonalRidge().forecast(fold.train(rows), fold.targets(rows))
     np.testing.assert_allclose(column(forecast, "prediction"), [*full_refit(map(day, range(100)), sales[:100]), 0])
+
+
+def test_sums_take_no_row_per_day_and_term(spark):
+    sums = SeasonalRidge().sums(daily(spark, {"a": [3, None, 5, 9]}).selectExpr("*", "if(sales = 9, -1, 1) AS sign"))
+    assert "Generate" not in plan_of(sums)
+    products = np.reshape(sums.first().products, (28, 29))
+    assert (products[0, 0], products[0, -1]) == (1 + 1 - 1, 3 + 5 - 9)
