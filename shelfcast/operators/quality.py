@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import day_bit, day_block
 from shelfcast.functions.numeric import finite
-from shelfcast.operators.joins import with_calendar_and_prices
+from shelfcast.operators.joins import join_calendar, join_prices
 from shelfcast.sources.schemas import PRICE_KEY
 from shelfcast.sources.tables import distinct_prices
 
@@ -20,21 +21,33 @@ def _as_checks(counts: DataFrame, *keys: str) -> DataFrame:
 
 def history_faults(raw_daily: DataFrame, calendar: DataFrame, raw_prices: DataFrame) -> DataFrame:
     """Repeats, unknown or negative sales, missing attributes and missing days in daily sales."""
-    days = raw_daily.groupBy("id", "date", "store_id", "item_id", F.isnull("cat_id").alias("unclassified")).agg(
-        F.max("sales").alias("sales"), F.count("*").alias("copies")
+    sales, bit = F.col("sales"), F.coalesce(day_bit(), F.lit(1))
+    marks = {"seen": F.lit(True), "known": sales.isNotNull(), "sound": sales >= 0, "sold": sales > 0}
+    kinds = {"unclassified": F.isnull("cat_id"), "undated": F.isnull("d"), "block": day_block()}
+    # A price week's days are bits of one row. Repeats set the same bit, and no single day is shuffled.
+    weeks = (
+        join_calendar(raw_daily, calendar)
+        .withColumns(kinds)
+        .groupBy("id", *PRICE_KEY, *kinds)
+        .agg(
+            *(F.bit_or(F.when(mark, bit).otherwise(0)).alias(name) for name, mark in marks.items()),
+            F.count("*").alias("copies"),
+            F.min("date").alias("first"),
+            F.max("date").alias("last"),
+        )
     )
-    sales = F.col("sales")
+    seen, known, sound, sold = map(F.bit_count, marks)
     series = (
-        with_calendar_and_prices(days, calendar, distinct_prices(raw_prices))
+        join_prices(weeks, distinct_prices(raw_prices))
         .groupBy("id")
         .agg(
-            F.sum(F.col("copies") - 1).alias("daily_repeats"),
-            F.count_if(sales.isNull()).alias("null_sales"),
-            F.count_if(sales < 0).alias("negative_sales"),
-            F.count_if("unclassified").alias("no_category"),
-            F.count_if(F.isnull("d")).alias("no_calendar_day"),
-            F.count_if((sales > 0) & F.isnull("sell_price")).alias("sold_without_price"),
-            (F.datediff(F.max("date"), F.min("date")) + 1 - F.count("*")).alias("missing_days"),
+            F.sum(F.col("copies") - seen).alias("daily_repeats"),
+            F.sum(seen - known).alias("null_sales"),
+            F.sum(known - sound).alias("negative_sales"),
+            F.sum(F.when(F.col("unclassified"), seen)).alias("no_category"),
+            F.sum(F.when(F.col("undated"), seen)).alias("no_calendar_day"),
+            F.sum(F.when(F.isnull("sell_price"), sold)).alias("sold_without_price"),
+            (F.datediff(F.max("last"), F.min("first")) + 1 - F.sum(seen)).alias("missing_days"),
         )
     )
     return _as_checks(series, "id")
