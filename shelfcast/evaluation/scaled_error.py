@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.metrics import residual, wrmsse
 from shelfcast.functions.numeric import as_demand
 from shelfcast.operators.hierarchy import PLACE, node_totals
+from shelfcast.operators.history import pack_history
 from shelfcast.operators.joins import as_lookup, with_calendar_and_prices
 from shelfcast.operators.timeline import distinct_dates
 from shelfcast.sources.scratch import checkpoint
@@ -41,9 +42,19 @@ def _span(cutoffs: Cutoffs) -> list[Column]:
 def naive_scales(daily: DataFrame, cutoffs: Cutoffs, all_levels: bool = False) -> DataFrame:
     """Per node and cutoff, ``scale``: the mean squared change between its days with known sales."""
     known = daily.where(F.col("date") <= _span(cutoffs)[1]).dropna(subset="sales")
-    totals = node_totals(distinct_days(known, *(PLACE if all_levels else ())), ["date"], ["sales"], all_levels)
-    change = F.col("sales").cast("double") - F.lag("sales").over(Window.partitionBy(*_NODE).orderBy("date"))
-    changes = totals.withColumn("change", change).dropna(subset="change")
+    # A series' changes come from its packed history, so its days are neither shuffled nor sorted one by one.
+    days = pack_history(known.dropna(subset="id")).select("*", F.posexplode_outer("values").alias("place", "sales"))
+    changes = days.select(
+        F.col("id").alias("node"),
+        F.lit("item").alias("level"),
+        F.date_from_unix_date(F.get("days", "place")).alias("date"),
+        (F.col("sales").cast("double") - F.get("values", F.col("place") - 1)).alias("change"),
+    )
+    if all_levels:
+        totals = node_totals(distinct_days(known, *PLACE), ["date"], ["sales"]).where("level != 'item'")
+        change = F.col("sales").cast("double") - F.lag("sales").over(Window.partitionBy(*_NODE).orderBy("date"))
+        changes = changes.union(totals.select(*_NODE, "date", change))
+    changes = changes.dropna(subset="change")
     squared = F.col("change") * F.col("change")
     return _for_each_cutoff(changes, cutoffs).groupBy(*_NODE, "cutoff").agg(F.avg(squared).alias("scale"))
 
