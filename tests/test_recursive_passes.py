@@ -21,3 +21,12 @@ def test_a_lag_is_summed_and_counted_in_one_pass(monkeypatch):
     model = recursive_boosted.RecursiveBoosted(trees=2)
     model.predict([as_series(weekly_sales(100))])
     assert len(passes) == model.trees * (model.depth * len(model.lags) + 1)
+
+
+def test_slow_sellers_do_not_pay_for_the_bins_of_a_fast_one(monkeypatch):
+    model, widths = recursive_boosted.RecursiveBoosted(trees=3), set()
+    batch = [as_series(weekly_sales(150, seed, size=0.2 if seed else 50)) for seed in range(40)]
+    alone, best_splits = [model.predict([series])[0] for series in batch], type(model)._best_splits
+    monkeypatch.setattr(type(model), "_best_splits", lambda *given: widths.add(given[-1][1]) or best_splits(*given))
+    np.testing.assert_allclose(model.predict(batch), alone, rtol=1e-12)
+    assert 2 * min(widths) < max(widths) == model.bins
