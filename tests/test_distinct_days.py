@@ -16,3 +16,9 @@ def test_identifiers_are_shuffled_once_per_run_of_days(spark):
     days = distinct_days(rows, "store_id")
     assert_same_rows(days, rows.groupBy("id", "date", "store_id").agg(F.max("sales").alias("sales")).toArrow())
     assert 0 < shuffled_rows(days) < len(records) / 8
+
+
+def test_what_is_held_per_series_does_not_grow_with_its_days(spark):
+    records = [(name, day(number), "s", number) for number in range(1000) for name in "abc"]
+    rows = frame(spark, records, "id string, date date, store_id string, sales int").coalesce(2)
+    assert shuffled_rows(distinct_days(rows, "store_id")) == 2 * 3
