@@ -18,9 +18,10 @@ from shelfcast.operators.history import STEP_LAGS, contexts, lagged_examples, pa
 from shelfcast.operators.joins import join_calendar, priced_history, with_calendar_and_prices
 from shelfcast.operators.rolling import LAGS, WINDOWS, add_lags, add_rolling, reach, standardize
 from shelfcast.operators.timeline import append_future, distinct_dates, holdout_cutoff, last_rows
+from shelfcast.sources.packing import unpack_days
 from shelfcast.sources.schemas import HIERARCHY
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.tables import Tables, distinct_days
+from shelfcast.sources.tables import Tables, distinct_days, packed_days
 
 
 def lag_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,9 +76,11 @@ def target_encoding_by_fold(spark: SparkSession, folder: str) -> DataFrame:
 def label_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Integer codes for the hierarchy, learned before the last four weeks; -1 marks what is new since."""
     tables = Tables(spark, folder)
-    is_train = F.col("date") <= holdout_cutoff(tables.raw_daily())
-    rows = tables.daily(*HIERARCHY).withColumn("is_train", is_train)
-    return LabelEncoder.fit(tables.raw_daily().where(is_train)).transform(rows).drop("sales", *HIERARCHY)
+    cutoff, series = holdout_cutoff(tables.raw_daily()), materialize(packed_days(tables.raw_daily(), *HIERARCHY))
+    # Labels are learned and looked up while the days that share them are still one row.
+    encoder = LabelEncoder.fit(series.where(F.array_min("date") <= cutoff))
+    rows = unpack_days(encoder.transform(series.drop("sales")), ["date"])
+    return rows.select("id", "date", (F.col("date") <= cutoff).alias("is_train"), *encoder.outputs)
 
 
 def future_scoring_features(spark: SparkSession, folder: str) -> DataFrame:
