@@ -22,9 +22,11 @@ from pyspark.sql.types import StructType
 from shelfcast.functions.dates import day_bit, day_block
 from shelfcast.operators.joins import stored_rows_for
 from shelfcast.sources import files
+from shelfcast.sources.packing import pack_days, unpack_days
 from shelfcast.sources.periods import PeriodTable
 from shelfcast.sources.published import StoredTable
-from shelfcast.sources.scratch import checkpoint
+from shelfcast.sources.scratch import Workspace, checkpoint
+from shelfcast.sources.tables import PER_DAY
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
@@ -86,12 +88,17 @@ class SeenDays:
         self.table = PeriodTable(spark, path, ["id", "block"], layout, period=lambda: F.shiftright("block", 3))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows whose day is new, computed now so that they can feed several tables."""
-        blocked = rows.withColumn("block", day_block())
-        span = blocked.agg(F.min("block"), F.max("block")).first()
-        nearby = self.table.read().where(F.col("block").between(*span))
-        marked = blocked.join(nearby, self.table.key, "left").fillna(0, ["seen"])
-        return checkpoint(marked.where(F.col("seen").bitwiseAND(day_bit()) == 0))
+        """The rows whose day is new, repeats once, computed now so that they can feed several tables.
+
+        They are joined and stored packed, as one row per series and block.
+        """
+        blocked, daily = rows.withColumn("block", day_block()), [name for name in PER_DAY if name in rows.columns]
+        with Workspace(rows.sparkSession) as work:
+            packed = work.advance(pack_days(blocked, daily, once_per_day=True))
+            span = packed.agg(F.min("block"), F.max("block")).first()
+            nearby = self.table.read().where(F.col("block").between(*span))
+            marked = checkpoint(packed.join(nearby, self.table.key, "left").fillna(0, ["seen"]))
+        return unpack_days(marked, daily).where(F.col("seen").bitwiseAND(day_bit()) == 0)
 
     def record(self, unseen: DataFrame, label: str) -> None:
         """Mark the days of rows that ``unseen`` returned."""
