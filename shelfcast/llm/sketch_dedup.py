@@ -30,7 +30,7 @@ from shelfcast.llm.support.corpus import distinct_texts, keep_documents
 from shelfcast.llm.support.ordering import with_position
 from shelfcast.llm.support.skew import HotKeys, group_size, join_back
 from shelfcast.llm.support.words import shingle_sets
-from shelfcast.session import ship_code_with_tasks
+from shelfcast.session import ship_code_with_tasks, task_count
 from shelfcast.sources.scratch import Workspace, materialize
 
 REGISTERS = 128
@@ -38,6 +38,11 @@ MISS = 1e-7
 # A cell has at most so many sets, and so many shingles besides those of its last set.
 CELL_SETS = 256
 CELL_SHINGLES = 2**17
+# A shard of all shingles is about as large as so many cells.
+_CELLS_PER_SHARD = 8
+_HELD = ["shingle", "holders", "hub"]
+_COUNTS = "shard long, cell long, shingle array<long>, holders array<long>, hub array<long>"
+_SHARED = "cell long, shingle long, holders long, hub long"
 _TILE = ["left", "right"]
 _BITMAP_WORDS = 2**21
 _RAREST = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "hub": pa.int64(), "rarest": pa.list_(pa.int64())})
@@ -167,18 +172,13 @@ class _SketchSearch:
         """Per set, its ``rarest`` shared shingles: one more than it could lack and still link.
 
         Like sets lie in the same ``cell``, so a shingle is counted and looked up once per cell, not once per set.
+        Most have a single holder, and are dropped while they are still packed in arrays, a ``shard`` at a time.
         """
-
-        def counted(cell: pa.Table) -> pa.Table:
-            cell = cell.sort_by("doc_id")
-            shingles, bounds = shingle_sets(cell["text"].combine_chunks(), self.width)
-            distinct, first, holders = np.unique(shingles, return_index=True, return_counts=True)
-            hubs = cell.select(["cell", "doc_id"]).take(np.searchsorted(bounds, first, "right") - 1)
-            return pa.table({"cell": hubs["cell"], "shingle": distinct, "holders": holders, "hub": hubs["doc_id"]})
-
-        ship_code_with_tasks()
         cells = members.select("cell", "doc_id", "text").groupBy("cell")
-        held = work.stage(cells.applyInArrow(counted, "cell long, shingle long, holders long, hub long"))
+        shards = max(task_count(members.sparkSession), cells.count().count() // _CELLS_PER_SHARD)
+        ship_code_with_tasks()
+        packed = cells.applyInArrow(lambda cell: self._counted(cell, shards), _COUNTS).groupBy("shard")
+        held = work.stage(packed.applyInArrow(lambda shard: _held_twice(shard), _SHARED))
         counts = held.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.min("hub").alias("hub"), group_size())
         shared = join_back(held.select("cell", "shingle"), work.stage(counts.where("holders > 1")), ["shingle"])
         rarest = cells.cogroup(shared.drop("size").groupBy("cell")).applyInArrow(
@@ -186,6 +186,18 @@ class _SketchSearch:
         )
         return rarest.join(members.select("doc_id", "label", "connected").hint("merge"), "doc_id")
 
+    def _counted(self, cell: pa.Table, shards: int) -> pa.Table:
+        """``_COUNTS`` of one cell: by shard, its shingles with the number of their holders and the first of them."""
+        cell = cell.sort_by("doc_id")
+        shingles, bounds = shingle_sets(cell["text"].combine_chunks(), self.width)
+        distinct, first, holders = np.unique(shingles, return_index=True, return_counts=True)
+        hubs = cell["doc_id"].to_numpy()[np.searchsorted(bounds, first, "right") - 1]
+        order = (distinct % shards).argsort(kind="stable")
+        used, starts = np.unique(distinct[order] % shards, return_index=True)
+        offsets = np.append(starts, len(order)).astype(np.int32)
+        lists = (pa.ListArray.from_arrays(offsets, own[order]) for own in (distinct, holders, hubs))
+        return pa.table([used, pa.repeat(cell["cell"][0], len(used)), *lists], ["shard", "cell", *_HELD])
+
     def _rarest_in(self, cell: pa.Table, shared: pa.Table) -> pa.Table:
         """``_rarest_shingles`` of one cell, given the ``holders`` and ``hub`` of its shared shingles."""
         shared = shared.sort_by([(name, "ascending") for name in ("holders", "hub", "shingle")])
@@ -239,6 +251,14 @@ class _SketchSearch:
         return shared
 
 
+def _held_twice(shard: pa.Table) -> pa.Table:
+    """A row for each entry of a shard's ``_COUNTS`` whose shingle has another holder, in its cell or any other."""
+    cells = np.repeat(shard["cell"].to_numpy(), shard["shingle"].combine_chunks().value_lengths().to_numpy())
+    held = {name: shard[name].combine_chunks().flatten().to_numpy() for name in _HELD}
+    _, code, entries = np.unique(held["shingle"], return_inverse=True, return_counts=True)
+    return pa.table({"cell": cells, **held}).filter((entries[code] > 1) | (held["holders"] > 1))
+
+
 def _in_cells(work: Workspace, sets: DataFrame, order: list[str]) -> DataFrame:
     """Add the ``cell`` of each set, when they lie in ``order`` and then by size."""
     weight = F.least(F.greatest("n_shingles", F.lit(CELL_SHINGLES // CELL_SETS)), F.lit(CELL_SHINGLES))

@@ -116,3 +116,19 @@ def test_the_shingles_of_a_quoted_passage_are_not_looked_up_for_every_document(s
     expected = all_groups(texts, 80, 4)
     assert by_id(near_copy_groups(documents(spark, texts), 80, 4), "n_shingles", "component_id") == expected
     assert 0 < sum(looked_up) < sum(size for size, _ in expected.values()) / 4
+
+
+def test_shingles_with_one_holder_never_become_rows(spark, monkeypatch):
+    lone, join_back = [], sketch_dedup.join_back
+
+    def counting(rows, summary, key):
+        if key == ["shingle"]:
+            lone.append(rows.join(summary, key, "left_anti").count())
+        return join_back(rows, summary, key)
+
+    monkeypatch.setattr(sketch_dedup, "CELL_SETS", 8)
+    monkeypatch.setattr(sketch_dedup, "join_back", counting)
+    texts = [f"{prose(1, 100)} {prose(100 + seed // 2, 20)} {seed}" for seed in range(64)]
+    expected = all_groups(texts, 80, 4)
+    assert by_id(near_copy_groups(documents(spark, texts), 80, 4), "n_shingles", "component_id") == expected
+    assert lone == [0]
