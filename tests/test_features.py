@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,7 +15,7 @@ from shelfcast.operators.history import hold_out, pack_history, unpack_history
 from shelfcast.operators.rolling import add_lags, add_rolling, drop_warm_up, standardize
 from shelfcast.queries.insights import recent_history_smoothed
 from tests.compare import assert_same_rows
-from tests.frames import column, daily, day, frame, weekly_sales
+from tests.frames import column, daily, day, frame, plan_of, weekly_sales
 
 
 def test_lags_stay_within_their_series(spark):
@@ -53,6 +55,11 @@ def test_features_of_the_last_rows_equal_those_of_a_full_build(priced):
     assert_same_rows(features.add_to(priced, only=is_last), features.add_to(priced).where(is_last))
 
 
+def test_the_history_before_the_last_rows_is_sorted_without_its_other_columns(priced):
+    rows = FeatureSet(calendar=False, target_encoding=False).add_to(priced, only=F.col("date") > day(185))
+    assert set(re.findall(r"\) WindowGroupLimit\nInput \[(\d+)\]", plan_of(rows))) == {"4"}
+
+
 def test_price_features_are_skipped_without_prices(priced):
     rows = FeatureSet(lags=(1,), windows=(), calendar=False, target_encoding=False).add_to(priced.drop("sell_price"))
     assert rows.columns == ["id", "date", "sales", "cat_id", "wm_yr_wk", "lag_1"]
