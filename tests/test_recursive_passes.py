@@ -5,6 +5,7 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import numpy as np
+import pytest
 
 from shelfcast.models import recursive_boosted
 from tests.frames import as_series, weekly_sales
@@ -30,3 +31,14 @@ def test_slow_sellers_do_not_pay_for_the_bins_of_a_fast_one(monkeypatch):
     monkeypatch.setattr(type(model), "_best_splits", lambda *given: widths.add(given[-1][1]) or best_splits(*given))
     np.testing.assert_allclose(model.predict(batch), alone, rtol=1e-12)
     assert 2 * min(widths) < max(widths) == model.bins
+
+
+@pytest.mark.parametrize(("lags", "bins"), [(4, 32), (1, 2), (6, 300)])
+def test_examples_go_down_a_level_with_one_lookup(monkeypatch, lags, bins):
+    chance, lookups, at = np.random.default_rng(0), [], recursive_boosted._at
+    inputs, node = chance.integers(bins, size=(lags, 500)), chance.integers(20, size=500)
+    lag, threshold = chance.integers(lags, size=20), np.append(chance.integers(bins, size=19), bins)
+    monkeypatch.setattr(recursive_boosted, "_at", lambda *given: lookups.append(given) or at(*given))
+    children = recursive_boosted._Router(inputs, bins).children(node, lag, threshold)
+    np.testing.assert_array_equal(children, 2 * node + (inputs[lag[node], np.arange(500)] > threshold[node]))
+    assert len(lookups) == 1
